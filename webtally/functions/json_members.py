@@ -1,0 +1,88 @@
+"""Strict JSON parsing that keeps every value as it was written, without leaving the JVM.
+
+On its own `from_json` rewrites numbers (1.50 becomes 1.5), can't tell 7 from "7", and ignores whatever follows
+the object. So each string and number is tagged before parsing: "text" becomes ":text" and 1.50 becomes "1.50:".
+The first character of a parsed value then tells its type, and an untagged end marker, which no input can imitate,
+shows that the parser met exactly one value.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_TAG = ":"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# The closing quote is optional so that a cut-off line is scanned once. A number where a name belongs stays
+# untagged, and so invalid.
+_TOKEN = rf'(?s)"({_STRING_BODY})"?|({_NUMBER})(?![ \t\r\n]*+:)'
+_TAGGED_TOKEN = rf'(?s)("){_TAG}({_STRING_BODY}")|"([^":]++){_TAG}"'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+
+
+def parse_object(text: Column, names: list[str]) -> Column:
+    """Parses `text` for `is_object` and `top_member`. Select it as a column of its own, so that it runs once."""
+    tagged = F.regexp_replace(text, _TOKEN, f'"$2{_TAG}$1"')
+    fields = ", ".join(f"`{_TAG}{name}`: string" for name in names)
+    return F.from_json(
+        F.concat(F.lit('{"values":['), tagged, F.lit(',{"end":true}]}')),
+        f"values array<struct<{fields}, end: boolean>>, broken string",
+        _STRICT,
+    )
+
+
+def is_object(parsed: Column) -> Column:
+    """Whether the text was one JSON object with nothing but white space around it."""
+    values = parsed["values"]
+    whole = parsed["broken"].isNull() & (F.size(values) == 2) & F.get(values, 1)["end"]
+    return F.coalesce(whole & F.get(values, 0).isNotNull(), F.lit(False))
+
+
+def top_member(parsed: Column, name: str) -> Column:
+    """The tagged value of one of the names given to `parse_object`."""
+    return F.get(parsed["values"], 0)[_TAG + name]
+
+
+def members_of(value: Column) -> Column:
+    """A tagged object as a map from tagged name to tagged value; null if the value is no object."""
+    return F.when(value.startswith("{"), F.from_json(value, "map<string,string>"))
+
+
+def last_of_each_name(members: Column) -> Column:
+    """`members` with only the last value of a name that is given more than once."""
+    names = F.map_keys(members)
+    last_entries = F.filter(
+        F.map_entries(members),
+        lambda entry, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), entry["key"]),
+    )
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), members).otherwise(F.map_from_entries(last_entries))
+
+
+def member(members: Column, name: str) -> Column:
+    """The text of one member; null if it is missing or null."""
+    return value_text(members[_TAG + name])
+
+
+def name_text(name: Column) -> Column:
+    return F.substr(name, F.lit(len(_TAG) + 1))
+
+
+def value_text(value: Column) -> Column:
+    """Strings unescaped, numbers and booleans as written, objects and arrays as compact JSON."""
+    return (
+        F.when(value.startswith(_TAG), name_text(value))
+        .when(value.endswith(_TAG), F.substring_index(value, _TAG, 1))
+        .otherwise(F.regexp_replace(value, _TAGGED_TOKEN, "$1$2$3"))
+    )
+
+
+def value_type(value: Column) -> Column:
+    """'string', 'number', 'boolean', 'nested' or 'null'."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_TAG), "string")
+        .when(value.endswith(_TAG), "number")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("nested")
+    )

@@ -1,0 +1,67 @@
+"""A folder of exported tables, one `<name>.parquet` file or directory each.
+
+Schemas are stated rather than inferred. That saves a Spark job per read, widens 32-bit counters, and reads
+timestamps without a zone as the UTC instants they mean, whatever the session's time zone.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from webtally.functions import clock
+
+SCHEMAS = {
+    "log_rows": "row_key string, written_at timestamp, time_ms string, event_type string, aid string, uid string,"
+    " tid string, ip string, more_cells array<struct<cell_name: string, cell_value: string>>",
+    "log_lines": "file_path string, byte_offset bigint, line_text string",
+    "log_files": "file_path string, file_bytes bigint",
+    "log_appends": "file_path string, block_no bigint, appended_at timestamp, payload binary",
+    "file_seeks": "path_md5 string, seek_bytes bigint",
+    "user_profiles": "uid string, aid string, tid string, reg_time string",
+    "seen_counters": "counter_key string, hits bigint",
+    "report_updates": "update_id bigint, issued_at timestamp, aid string, report_date date, counter_name string,"
+    " update_kind string, amount bigint",
+    "common_report": "aid bigint, report_date date, pv bigint, uv bigint",
+    "come_report": "aid bigint, report_date date, come3 bigint, come5 bigint, come7 bigint",
+    "job_offsets": "offset_name string, offset_time timestamp",
+}
+
+# The progress of the jobs, in epoch milliseconds: the newest log time that ingest has stored, the newest date
+# folder it has read, and the key time before which the indicators have counted everything.
+INGEST_OFFSET = "ingest"
+SEEK_DAY = "seek_day"
+INDICATOR_OFFSET = "indicator"
+
+
+class MissingOffset(LookupError):
+    """A job can't tell where to go on, because one of the offsets it needs was never saved."""
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def read_offsets(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Those of the three offsets that `job_offsets` holds."""
+    offsets = read_table(spark, folder, "job_offsets")
+    known = offsets.where(F.col("offset_name").isin(INGEST_OFFSET, SEEK_DAY, INDICATOR_OFFSET))
+    return dict(known.select("offset_name", F.unix_millis("offset_time")).collect())
+
+
+def required_offset(offsets: Mapping[str, int], name: str) -> int:
+    if name not in offsets:
+        raise MissingOffset(f"the '{name}' offset has not been saved")
+    return offsets[name]
+
+
+def read_today(spark: SparkSession, folder: str) -> date:
+    """The day that ingest is working on, which is the first day that the log does not cover in full."""
+    return clock.date_at(required_offset(read_offsets(spark, folder), INGEST_OFFSET))
