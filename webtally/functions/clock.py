@@ -21,7 +21,11 @@ _EPOCH = datetime(1970, 1, 1)
 
 def parse_epoch_ms(text: Column) -> Column:
     """The number in a text of 1 to 13 digits; null for anything else."""
-    return F.when(text.rlike(r"\A[0-9]{1,13}\z"), text.try_cast("bigint"))
+    return F.when(is_epoch_ms(text), text.try_cast("bigint"))
+
+
+def is_epoch_ms(text: Column) -> Column:
+    return text.rlike(r"\A[0-9]{1,13}\z")
 
 
 def parse_day(text: Column) -> Column:
@@ -31,23 +35,28 @@ def parse_day(text: Column) -> Column:
 
 def parse_key_text(text: Column) -> Column:
     """Epoch milliseconds of a yyyyMMddHHmmssSSS text; null if it names no time."""
-    day = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)).try_cast("date")
     return F.when(
-        text.rlike(r"\A[0-9]{8}(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]{4}\z"),
-        midnight_ms(day)
+        _has_key_shape(text),
+        midnight_ms(_key_date(text))
         + text.substr(9, 2).try_cast("bigint") * HOUR_MS
         + text.substr(11, 2).try_cast("bigint") * MINUTE_MS
         + text.substr(13, 5).try_cast("bigint"),
     )
 
 
+def parse_key_day(text: Column) -> Column:
+    """The date of a yyyyMMddHHmmssSSS text; null if it names no time."""
+    return F.when(_has_key_shape(text), _key_date(text))
+
+
 def period_no(ms: Column, length_ms: int) -> Column:
     """How many whole periods of this length lie between the epoch and `ms`."""
     return F.floor(ms / length_ms)
 
 
-def period_start(ms: Column, length_ms: int) -> Column:
-    return ms - F.pmod(ms, F.lit(length_ms))
+def period_end(ms: Column, length_ms: int) -> Column:
+    """The first millisecond after the period that `ms` lies in."""
+    return (period_no(ms, length_ms) + 1) * length_ms
 
 
 def day_of(ms: Column) -> Column:
@@ -69,15 +78,10 @@ def in_zone(ms: Column, zone: str | Column) -> Column:
     return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), zone))
 
 
-def clock_text(ms: Column) -> Column:
-    """HH:mm:ss.SSS"""
-    hour, minute, second, milli = _clock_fields(ms)
-    return F.concat(hour, F.lit(":"), minute, F.lit(":"), second, F.lit("."), milli)
-
-
 def iso_text(ms: Column) -> Column:
     """yyyy-MM-dd'T'HH:mm:ss.SSS"""
-    return F.concat(day_of(ms).cast("string"), F.lit("T"), clock_text(ms))
+    hour, minute, second, milli = _clock_fields(ms)
+    return F.concat(day_of(ms).cast("string"), F.lit("T"), F.concat_ws(":", hour, minute, second), F.lit("."), milli)
 
 
 def key_text(ms: Column) -> Column:
@@ -85,29 +89,30 @@ def key_text(ms: Column) -> Column:
     return F.concat(F.replace(day_of(ms).cast("string"), F.lit("-")), *_clock_fields(ms))
 
 
-def format_time(ms: Column, pattern: str) -> Column:
-    """`ms` under any of Spark's datetime patterns; slower than the fixed formats above."""
-    options = {"timestampFormat": pattern, "timeZone": "UTC"}
-    return F.get_json_object(F.to_json(F.struct(F.timestamp_millis(ms).alias("time")), options), "$.time")
-
-
-def key_text_of(ms: int) -> str:
+def key_text_at(ms: int) -> str:
     """`key_text` of a single value."""
     moment = _EPOCH + timedelta(milliseconds=ms)
     return f"{moment.year:04d}{moment:%m%d%H%M%S}{ms % SECOND_MS:03d}"
 
 
-def day_number(day: date) -> int:
-    return (day - _EPOCH.date()).days
-
-
 def date_at(ms: int) -> date:
     return (_EPOCH + timedelta(milliseconds=ms)).date()
 
 
+def start_of(day: date) -> int:
+    return (day - _EPOCH.date()).days * DAY_MS
+
+
+def _has_key_shape(text: Column) -> Column:
+    return text.rlike(r"\A[0-9]{8}(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]{4}\z")
+
+
+def _key_date(text: Column) -> Column:
+    return F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)).try_cast("date")
+
+
 def _clock_fields(ms: Column) -> list[Column]:
     fields = [(HOUR_MS, 24, 2), (MINUTE_MS, 60, 2), (SECOND_MS, 60, 2), (1, 1000, 3)]
     return [
-        F.lpad(F.pmod(period_no(ms, unit), F.lit(limit)).cast("string"), width, "0")
-        for unit, limit, width in fields
+        F.lpad(F.pmod(period_no(ms, unit), F.lit(limit)).cast("string"), width, "0") for unit, limit, width in fields
     ]

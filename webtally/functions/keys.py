@@ -36,9 +36,13 @@ def key_time_ms(key: Column) -> Column:
     return clock.parse_key_text(key_time_text(key))
 
 
-def key_minute(key: Column) -> Column:
-    """The key up to its minute. It sorts as the keys do, and a user has at most 60,000 keys under one."""
-    return key.substr(1, _TIME_POSITION - 1 + len("yyyyMMddHHmm"))
+def key_day(key: Column) -> Column:
+    return clock.parse_key_day(key_time_text(key))
+
+
+def key_block(key: Column) -> Column:
+    """The key up to its ten minutes. It sorts as the keys do, and so cuts a busy user's rows into short runs."""
+    return key.substr(1, _TIME_POSITION - 1 + len("yyyyMMddHHm"))
 
 
 def counter_key(family: str, *parts: Column) -> Column:

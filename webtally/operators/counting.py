@@ -22,6 +22,15 @@ def views_and_visitors(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return visitors.groupBy(*keys).agg(F.sum("pv").alias("pv"), F.count("*").alias("uv"))
 
 
+def calendar_periods() -> Column:
+    """Selects a row twice, with the `period_kind` and `period_start` of its day's week (from Monday) and month."""
+    periods = [
+        F.struct(F.lit(kind).alias("period_kind"), F.trunc("report_date", kind).alias("period_start"))
+        for kind in ("week", "month")
+    ]
+    return F.inline(F.array(*periods))
+
+
 def comeback_counts(days: Sequence[int] = RETENTION_DAYS) -> list[Column]:
     """Aggregates `come<n>`: the rows whose `report_date` is exactly n days after their `reg_date`."""
     age = F.datediff("report_date", "reg_date")

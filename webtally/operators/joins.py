@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webtally.functions.bits import bit
+from webtally.session import estimated_bytes, fits_broadcast
+
 HOT_SHARE = 0.002
-MAX_HOT_KEYS = 100
-SALTS = 256
+SALTS_PER_PARTITION = 4
 FILTER_WORDS = 1 << 20
+FILTER_ABOVE_BYTES = 1 << 30
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,46 +23,42 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def hot_values(rows: DataFrame, value: Column) -> list[int]:
-    """Hashes of the most frequent values, found in one pass and fixed memory."""
-    sketch = F.call_function("approx_top_k", F.xxhash64(value), F.lit(MAX_HOT_KEYS))
-    frequent, total = rows.agg(sketch, F.count("*")).first()
-    return [entry["item"] for entry in frequent if entry["count"] >= max(HOT_SHARE * total, SALTS)]
-
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+    """Joins `rows` to a `table` with one row per key, without sending a hot key to a single task. Null keys match.
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column, spread: Column, how: str = "left"
-) -> DataFrame:
-    """Joins `rows` to a `table` with one row per key, without sending a hot key to a single task.
-
-    Rows for which `is_hot`, an expression over the keys, are dealt out by `spread`, and only their partners in
-    `table` are repeated. Null keys match.
+    A table under the session's broadcast threshold needs no shuffle. Otherwise the rows of hot keys are dealt out
+    by the column `spread_by`, and only their few partners in `table` are repeated.
     """
-    salt = F.when(is_hot, F.pmod(F.hash(spread), F.lit(SALTS))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
-    joined = join_null_safe(rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-    return joined.drop("_salt")
-
-
-def is_among(value: Column, hashes: list[int]) -> Column:
-    """Whether `value` is one of those that `hot_values` found."""
-    return F.xxhash64(value).isin(hashes)
+    hot = [] if fits_broadcast(table) else _hot_key_hashes(rows, keys)
+    if not hot:
+        return join_null_safe(rows, table, keys, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.xxhash64(*keys).isin(hot), partitions * SALTS_PER_PARTITION).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def prefilter(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large `table` whose keys may occur in `wanted`: all that do, and a few more.
+    """The rows of `table` whose keys may occur in `wanted`: all that do, and some more.
 
-    Put before an exact join, it keeps the table out of the shuffle. The wanted keys set three bits each in a Bloom
-    filter of at most FILTER_WORDS numbers, so the broadcast has a fixed bound however many keys there are; beyond
-    some ten million, it just lets more rows through.
+    Put before an exact join, it keeps a large table out of the shuffle; a small one is returned as it is. The wanted
+    keys set three bits each in a Bloom filter of at most FILTER_WORDS numbers, so the broadcast has a fixed bound
+    however many keys there are. Beyond some ten million keys it just lets more rows through.
     """
+    if estimated_bytes(table) < FILTER_ABOVE_BYTES:
+        return table
     key_hash = F.xxhash64(*keys)
     word_no = F.pmod(key_hash, F.lit(FILTER_WORDS))
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(key_hash, shift).bitwiseAND(63).cast("int"))
-        for shift in (32, 40, 48)
-    )
+    first, second, third = (bit(F.shiftright(key_hash, shift).bitwiseAND(63)) for shift in (32, 40, 48))
     bits = first.bitwiseOR(second).bitwiseOR(third)
     words = wanted.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
     all_set = (word_no == F.col("_word_no")) & (F.col("_word").bitwiseAND(bits) == bits)
     return table.join(F.broadcast(words), all_set, "left_semi")
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that hold about HOT_SHARE of the rows or more, found in one pass and fixed memory."""
+    most = int(1 / HOT_SHARE)
+    frequent, total = rows.agg(F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(most)), F.count("*")).first()
+    return [entry["item"] for entry in frequent if entry["count"] >= max(HOT_SHARE * total, most)]

@@ -13,26 +13,30 @@ from pyspark.sql import functions as F
 from webtally.functions import clock, keys
 
 REGISTER = "register"
-TEXT_CELLS = ("event_type", "aid", "uid", "tid", "ip")
+CELLS = ("time_ms", "event_type", "aid", "uid", "tid", "ip")
 
 
 def null_if_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def records(rows: DataFrame, zone: str = "UTC") -> DataFrame:
-    """All rows, with empty cells as null and their times typed. `local_ms` and `report_date` follow `zone`."""
-    cells = {name: null_if_empty(F.col(name)) for name in TEXT_CELLS}
-    times = {"key_ms": keys.key_time_ms(F.col("row_key")), "event_ms": clock.parse_epoch_ms(F.col("time_ms"))}
-    return (
-        rows.withColumns(cells | times)
-        .withColumn("local_ms", clock.in_zone(F.col("event_ms"), zone))
-        .withColumn("report_date", clock.day_of(F.col("local_ms")))
-    )
+def without_empty_cells(rows: DataFrame) -> DataFrame:
+    return rows.replace("", None, [name for name in rows.columns if name in CELLS])
+
+
+def keyed_rows(rows: DataFrame) -> DataFrame:
+    """The rows that have a key time, with it as `key_ms`."""
+    key = F.col("row_key")
+    return rows.where(keys.key_day(key).isNotNull()).withColumn("key_ms", keys.key_time_ms(key))
 
 
 def events(rows: DataFrame, zone: str = "UTC") -> DataFrame:
-    return records(rows, zone).where(F.col("event_ms").isNotNull())
+    """The events among log rows, with empty cells as null. `local_ms` and `report_date` follow `zone`."""
+    time = F.col("time_ms")
+    event_ms = time.try_cast("bigint")
+    local_ms = clock.in_zone(event_ms, zone)
+    times = {"event_ms": event_ms, "local_ms": local_ms, "report_date": clock.day_of(local_ms)}
+    return without_empty_cells(rows.where(clock.is_epoch_ms(time)).withColumns(times))
 
 
 def user_events(rows: DataFrame, event_type: str | None = None) -> DataFrame:
@@ -47,6 +51,12 @@ def with_report_aid(rows: DataFrame) -> DataFrame:
     return rows.withColumn("aid", keys.report_aid(F.col("aid"))).where(F.col("aid").isNotNull())
 
 
+def unreportable_reason() -> Column:
+    """Why the stored reports can't count a log row: 'bad_event_time' or 'bad_aid'; null if they can."""
+    no_time = clock.parse_epoch_ms(F.col("time_ms")).isNull()
+    return F.when(no_time, "bad_event_time").when(keys.report_aid(F.col("aid")).isNull(), "bad_aid")
+
+
 def extra_cell(name: str) -> Column:
     """The first cell of this name outside the fixed record; null if it is missing or empty."""
     cells = F.col("more_cells")
@@ -69,9 +79,3 @@ def as_log_view(log_events: DataFrame) -> DataFrame:
     return log_events.select(
         "row_key", dt.alias("dt"), F.col("event_type").alias("type"), "aid", "uid", "tid", "ip", ext.alias("ext")
     )
-
-
-def as_cells(rows: DataFrame) -> Column:
-    """Each row of any table as a map from column name to text, without its nulls."""
-    pairs = [item for name in rows.columns for item in (F.lit(name), rows[name].cast("string"))]
-    return F.map_filter(F.create_map(*pairs), lambda _, value: value.isNotNull())

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from webtally.functions import clock
+from webtally.operators.upsert import last_given
 
 
 def running(
@@ -24,7 +24,8 @@ def running(
     """Adds columns computed along each key's rows in `order`, which must be unique within a key.
 
     `totals` are sums up to and including the row, `latest` the last non-null values so far, and `following` the
-    values of the next row. `opening` holds per key what the totals and latest values start from.
+    values of the next row, which may be null only in a key's first row. `opening` holds per key what the totals and
+    latest values start from.
 
     `block` cuts a key's rows into consecutive runs; it must be non-null and must not fall along `order`. One window
     over the block summaries works out what each block inherits, and a second finishes every block on its own.
@@ -36,7 +37,7 @@ def running(
     position = F.struct(*order)
     summaries = rows.groupBy(*keys, "_block").agg(
         *[F.sum(name).alias(name) for name in totals],
-        *[F.max_by(name, F.when(F.col(name).isNotNull(), position)).alias(name) for name in latest],
+        *[last_given(name, position) for name in latest],
         *[F.min_by(name, position).alias(name) for name in following],
     )
     if opening is not None:
@@ -71,7 +72,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, block_width:
     middle ranks, and only the values of the one or two blocks that hold them are ranked.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_count"))
-    counts = counts.withColumns({"_key": F.struct(*keys), "_block": clock.period_no(F.col(value), block_width)})
+    counts = counts.withColumns({"_key": F.struct(*keys), "_block": F.floor(F.col(value) / block_width)})
 
     whole_key = Window.partitionBy("_key")
     total = F.sum("_count").over(whole_key)

@@ -1,10 +1,10 @@
-"""Adding to and overwriting the counters of a table with a unique key."""
+"""Merging changes into tables that have a unique key."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,7 +16,7 @@ def upsert(
     add: Mapping[str, str] | None = None,
     overwrite: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """`stored` after `changes`, which has at most one row per key.
+    """A table of counters after `changes`, which has at most one row per key.
 
     `add` and `overwrite` map a counter to the column of `changes` that adds to it or replaces it; with both, the
     amount is added to the new value. A null there changes nothing. A null counter is 0 once something is added to
@@ -36,10 +36,20 @@ def upsert(
         if counter in overwrite:
             value = F.coalesce(F.col(f"_set_{counter}"), value)
         if counter in add:
-            value = F.coalesce(F.coalesce(value, F.lit(0)) + F.col(f"_add_{counter}"), value)
+            value = F.coalesce(F.zeroifnull(value) + F.col(f"_add_{counter}"), value)
         counters[counter] = value
     return merged.withColumns(counters).select(*stored.columns)
 
 
-def zero_filled(rows: DataFrame, counters: Sequence[str]) -> DataFrame:
-    return rows.withColumns({counter: F.coalesce(F.col(counter), F.lit(0)) for counter in counters})
+def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A fold that adds up all other columns per key."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
+
+    return fold
+
+
+def last_given(name: str, order: Column) -> Column:
+    """Aggregates a column to its last value by `order`, so that a null never replaces a value."""
+    return F.max_by(name, F.when(F.col(name).isNotNull(), order)).alias(name)

@@ -4,16 +4,25 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session for these jobs; without `master` it comes from spark-submit."""
-    builder = SparkSession.builder.appName("webtally").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=conf or {}).getOrCreate()
+    settings = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false", **(conf or {})}
+    builder = SparkSession.builder.appName("webtally").config(map=settings)
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -21,7 +30,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not runs_on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="webtally-"))
         shared = context.getCheckpointDir()
@@ -29,7 +38,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """`rows` written to the shared folder and read back, which cuts their lineage."""
+    """`rows` written to the shared folder and read back, which cuts their lineage and tells Spark their size."""
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Parameters or a file listing as a DataFrame. They travel as Arrow, which needs no Python on the executors."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for `rows`; no job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast `rows` of its own accord, under the session's threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
+    """Runs Spark actions at the same time and returns their results. Raises only after all of them have ended."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [outcome.result() for outcome in outcomes]

@@ -12,19 +12,16 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Container, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from webtally.functions import clock
+from webtally.session import side_by_side
 from webtally.sinks.folder import Folder
 
 FOLDERS_PER_MERGE = 16
@@ -35,90 +32,119 @@ class Table:
     """A table's name and layout.
 
     With a `fold`, a change is appended as rows of its own and combined with the earlier ones on reading, so a write
-    costs only as much as the change. The fold must not depend on the order or grouping of the rows. With a
-    `day_column`, rows are filed by day, and readers skip the days they don't ask for.
+    costs only as much as the change. Folding some consecutive commits beforehand must not change the result. With a
+    `day_column`, which is never null, rows are filed by day and readers skip the days they don't ask for. Rows are
+    shuffled into files of even size, unless `rebalance` is off for rows that arrive well grouped.
     """
 
     name: str
     schema: str
-    fold: Callable[[DataFrame], DataFrame] | None = None
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
     day_column: str | None = None
-    days_per_folder: int = 1
     sort_by: tuple[str, ...] = ()
+    rebalance: bool = True
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """`rows` with exactly this table's columns; those they lack are null."""
+        present = set(rows.columns)
+        types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
+        return rows.selectExpr(
+            *[f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in types.items()]
+        )
 
 
 class Part(NamedTuple):
-    """One folder of a table. Without `first_day` it may hold any day; without `merges` it is not the store's own."""
+    """One folder of a table. Without `day` it may hold any day; without `merges` it is not the store's own."""
 
     path: str
-    first_day: int | None
+    day: str | None
     merges: int | None
 
 
 class Snapshot:
-    """The tables and offsets as of one commit."""
+    """The tables and offsets as of one commit. Days are given as yyyy-MM-dd."""
 
     def __init__(self, spark: SparkSession, version: int, parts: dict[str, list[Part]], offsets: dict[str, int]):
-        self.spark, self.version, self.offsets = spark, version, dict(offsets)
-        self._parts = dict(parts)
-
-    def parts(self, table: Table, days: Container[int] | None = None) -> list[Part]:
-        """The folders that may hold rows of these days, given as days since the epoch."""
-        return [
-            part
-            for part in self._parts.get(table.name, [])
-            if days is None
-            or part.first_day is None
-            or any(part.first_day + day in days for day in range(table.days_per_folder))
-        ]
+        self.spark, self.version = spark, version
+        self.parts, self.offsets = dict(parts), dict(offsets)
+
+    def read(self, table: Table) -> DataFrame:
+        return table.fold(self.unfolded(table))
+
+    def days(self, table: Table) -> set[str]:
+        return {part.day for part in self.parts.get(table.name, []) if part.day}
 
-    def unfolded(self, table: Table, days: Container[int] | None = None) -> DataFrame:
-        """The rows of `parts` as they were written, for filtering before the fold."""
-        return self._scan(table, self.parts(table, days))
+    def unfolded(self, table: Table, days: Container[str] | None = None) -> DataFrame:
+        """The rows as they were written, from the folders that may hold these days."""
+        parts = self.parts.get(table.name, [])
+        return self._scan(table, [part for part in parts if days is None or part.day is None or part.day in days])
 
-    def read(self, table: Table, days: Container[int] | None = None) -> DataFrame:
-        return _folded(table, self.unfolded(table, days))
+    def same_days(self, table: Table, rows: DataFrame) -> DataFrame:
+        """`unfolded` for the days that occur in `rows`, of which the calendar allows only so many."""
+        if not self.days(table):
+            return self.unfolded(table)
+        days = rows.select(F.col(table.day_column).cast("string")).distinct().collect()
+        return self.unfolded(table, {day for (day,) in days})
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         if not parts:
-            return _conform(table, self.spark.range(1).select().where(F.lit(False)))
+            return table.conform(self.spark.range(0).select().limit(0))
         reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", "true")
         return reader.parquet(*[part.path for part in parts])
 
 
 class Transaction(Snapshot):
-    """Changes on top of a snapshot. Reads see them at once; they are written when the transaction ends."""
+    """Changes on top of the snapshot `base`. Reads see them at once; they are written when the transaction ends."""
 
     def __init__(self, base: Snapshot):
-        super().__init__(base.spark, base.version, base._parts, base.offsets)
+        super().__init__(base.spark, base.version + 1, base.parts, base.offsets)
+        self.base = base
         self._pending: dict[Table, list[DataFrame]] = defaultdict(list)
         self._cached: list[DataFrame] = []
 
-    def unfolded(self, table: Table, days: Container[int] | None = None) -> DataFrame:
+    def unfolded(self, table: Table, days: Container[str] | None = None) -> DataFrame:
         return reduce(DataFrame.unionByName, self._pending.get(table, []), super().unfolded(table, days))
 
     def adopt(self, table: Table, path: str) -> None:
         """Takes existing Parquet data into a table where it lies. Columns that it lacks read as null."""
-        self._parts[table.name] = [*self.parts(table), Part(path, None, None)]
+        self._add_parts(table, [Part(path, None, None)])
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Adds rows; columns that they lack are null."""
-        self._pending[table].append(_conform(table, rows))
+        self._pending[table].append(table.conform(rows))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self.forget(table, self.parts(table))
-        self._pending[table] = [_conform(table, rows)]
+        self.parts[table.name] = []
+        self._pending[table] = [table.conform(rows)]
 
-    def forget(self, table: Table, parts: list[Part]) -> None:
+    def forget(self, table: Table, is_obsolete: Callable[[Part], bool]) -> None:
         """Takes folders out of a table; their files stay."""
-        gone = set(parts)
-        self._parts[table.name] = [part for part in self.parts(table) if part not in gone]
+        self.parts[table.name] = [part for part in self.parts.get(table.name, []) if not is_obsolete(part)]
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keeps rows that several writes need until the transaction ends."""
         self._cached.append(rows.persist())
         return rows
 
+    def commit(self, folder: Folder) -> None:
+        writes = []
+        for table, pending in self._pending.items():
+            writes.append((table, reduce(DataFrame.unionByName, pending), 0))
+            for merges, parts in _crowded(self.parts.get(table.name, [])).items():
+                writes.append((table, table.conform(table.fold(self._scan(table, parts))), merges + 1))
+                self.forget(table, set(parts).__contains__)
+        written = side_by_side(self.spark, [partial(_write, folder, *write) for write in writes])
+        for (table, _, _), parts in zip(writes, written):
+            self._add_parts(table, parts)
+        if (self.parts, self.offsets) != (self.base.parts, self.base.offsets):
+            folder.create(_commit_file(self.version), json.dumps({"tables": self.parts, "offsets": self.offsets}))
+
+    def release(self) -> None:
+        for rows in reversed(self._cached):
+            rows.unpersist()
+
+    def _add_parts(self, table: Table, parts: list[Part]) -> None:
+        self.parts[table.name] = self.parts.get(table.name, []) + parts
+
 
 class Store:
     def __init__(self, spark: SparkSession, root: str):
@@ -144,24 +170,20 @@ class Store:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commits what the block changed, unless it raises. Fails if another writer has committed meanwhile."""
-        base = self.snapshot()
-        changes = Transaction(base)
+        changes = Transaction(self.snapshot())
         try:
             yield changes
-            if changes._pending or changes._parts != base._parts or changes.offsets != base.offsets:
-                self._commit(changes)
+            changes.commit(self.folder)
         finally:
-            for rows in reversed(changes._cached):
-                rows.unpersist()
+            changes.release()
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest commit does not name: old versions, and what failed or running writes have left.
 
         They can be deleted while the writing job is stopped, once no reader needs an older snapshot.
         """
-        used = {
-            part.path.split("/day=")[0] for parts in self.snapshot()._parts.values() for part in parts
-        }
+        parts = [part for listed in self.snapshot().parts.values() for part in listed]
+        used = {part.path.removesuffix(f"/day={part.day}") for part in parts}
         written = [
             f"{self.folder.uri}/tables/{table}/{name}"
             for table in self.folder.names("tables/*")
@@ -169,68 +191,36 @@ class Store:
         ]
         return [path for path in written if path not in used]
 
-    def _commit(self, changes: Transaction) -> None:
-        writes = []
-        for table, pending in changes._pending.items():
-            writes.append((table, reduce(DataFrame.unionByName, pending), 0))
-            for merges, parts in _crowded(changes.parts(table)).items():
-                writes.append((table, _conform(table, _folded(table, changes._scan(table, parts))), merges + 1))
-                changes.forget(table, parts)
-
-        write = inheritable_thread_target(self.spark)(self._write)
-        with ThreadPoolExecutor(max(len(writes), 1)) as pool:
-            results = [(table, pool.submit(write, table, rows, merges)) for table, rows, merges in writes]
-        for table, result in results:
-            changes._parts[table.name] = changes.parts(table) + result.result()
-        commit = {"tables": changes._parts, "offsets": changes.offsets}
-        self.folder.create(_commit_file(changes.version + 1), json.dumps(commit))
-
-    def _write(self, table: Table, rows: DataFrame, merges: int) -> list[Part]:
-        name = f"tables/{table.name}/{uuid.uuid4().hex}"
-        path = f"{self.folder.uri}/{name}"
-        if table.day_column is None:
-            rows.hint("rebalance").write.parquet(path)
-            return [Part(path, None, merges)]
-        day = F.col(table.day_column)
-        filed = rows.withColumn("day", day - F.pmod(F.unix_date(day), F.lit(table.days_per_folder)))
-        filed.hint("rebalance", "day").sortWithinPartitions("day", *table.sort_by).write.partitionBy("day").parquet(path)
-        return [Part(f"{path}/{folder}", _first_day(folder), merges) for folder in self.folder.names(f"{name}/day=*")]
-
 
 def _commit_file(version: int) -> str:
     return f"commits/{version:012d}.json"
 
 
-def _first_day(folder: str) -> int | None:
-    try:
-        return clock.day_number(date.fromisoformat(folder.removeprefix("day=")))
-    except ValueError:
-        return None
-
-
-def _folded(table: Table, rows: DataFrame) -> DataFrame:
-    return table.fold(rows) if table.fold else rows
-
-
-def _conform(table: Table, rows: DataFrame) -> DataFrame:
-    present = set(rows.columns)
-    return rows.select(
-        *[
-            (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(table.schema)
-        ]
-    )
+def _write(folder: Folder, table: Table, rows: DataFrame, merges: int) -> list[Part]:
+    name = f"tables/{table.name}/{uuid.uuid4().hex}"
+    path = f"{folder.uri}/{name}"
+    days = ["day"] if table.day_column else []
+    if days:
+        rows = rows.withColumn("day", F.col(table.day_column))
+    if table.rebalance:
+        rows = rows.hint("rebalance", *days)
+    if table.sort_by:
+        rows = rows.sortWithinPartitions(*days, *table.sort_by)
+    rows.write.partitionBy(*days).parquet(path)
+    if not days:
+        return [Part(path, None, merges)]
+    return [Part(f"{path}/{day}", day.removeprefix("day="), merges) for day in folder.names(f"{name}/day=*")]
 
 
 def _crowded(parts: list[Part]) -> dict[int, list[Part]]:
-    """Small folders that are due to be merged, by how often they have been merged before.
+    """Folders that are due to be merged, lest frequent commits pile up small files, by how often they have been.
 
     Only folders of the same day and the same count go together, so n commits rewrite a row about log n times.
     """
     alike = defaultdict(list)
     for part in parts:
         if part.merges is not None:
-            alike[part.first_day, part.merges].append(part)
+            alike[part.day, part.merges].append(part)
     due = defaultdict(list)
     for (_, merges), group in alike.items():
         if len(group) >= FOLDERS_PER_MERGE:

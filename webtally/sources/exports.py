@@ -1,4 +1,4 @@
-"""A folder of exported tables, one `<name>.parquet` file or directory each.
+"""An export: a folder of tables, one `<name>.parquet` file or directory each.
 
 Schemas are stated rather than inferred. That saves a Spark job per read, widens 32-bit counters, and reads
 timestamps without a zone as the UTC instants they mean, whatever the session's time zone.
@@ -12,7 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webtally import offsets
 from webtally.functions import clock
+from webtally.session import scratch_folder
+from webtally.sinks.store import Store, Table
 
 SCHEMAS = {
     "log_rows": "row_key string, written_at timestamp, time_ms string, event_type string, aid string, uid string,"
@@ -30,16 +33,6 @@ SCHEMAS = {
     "job_offsets": "offset_name string, offset_time timestamp",
 }
 
-# The progress of the jobs, in epoch milliseconds: the newest log time that ingest has stored, the newest date
-# folder it has read, and the key time before which the indicators have counted everything.
-INGEST_OFFSET = "ingest"
-SEEK_DAY = "seek_day"
-INDICATOR_OFFSET = "indicator"
-
-
-class MissingOffset(LookupError):
-    """A job can't tell where to go on, because one of the offsets it needs was never saved."""
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -51,17 +44,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_offsets(spark: SparkSession, folder: str) -> dict[str, int]:
     """Those of the three offsets that `job_offsets` holds."""
-    offsets = read_table(spark, folder, "job_offsets")
-    known = offsets.where(F.col("offset_name").isin(INGEST_OFFSET, SEEK_DAY, INDICATOR_OFFSET))
+    saved = read_table(spark, folder, "job_offsets")
+    known = saved.where(F.col("offset_name").isin(offsets.INGEST, offsets.SEEK_DAY, offsets.INDICATOR))
     return dict(known.select("offset_name", F.unix_millis("offset_time")).collect())
 
 
-def required_offset(offsets: Mapping[str, int], name: str) -> int:
-    if name not in offsets:
-        raise MissingOffset(f"the '{name}' offset has not been saved")
-    return offsets[name]
+def read_offset(spark: SparkSession, folder: str, name: str) -> int:
+    return offsets.required(read_offsets(spark, folder), name)
+
+
+def read_backlog(spark: SparkSession, folder: str) -> offsets.Slice:
+    saved = read_offsets(spark, folder)
+    return offsets.backlog(saved, saved)
 
 
 def read_today(spark: SparkSession, folder: str) -> date:
     """The day that ingest is working on, which is the first day that the log does not cover in full."""
-    return clock.date_at(required_offset(read_offsets(spark, folder), INGEST_OFFSET))
+    return clock.date_at(read_offset(spark, folder, offsets.INGEST))
+
+
+def trial_store(spark: SparkSession, folder: str, *tables: Table, progress: Mapping[str, int] | None = None) -> Store:
+    """A new store in the shared folder that starts from these exported tables, so a job can run without changing them."""
+    store = Store(spark, scratch_folder(spark, "store"))
+    with store.transaction() as changes:
+        for table in tables:
+            changes.adopt(table, table_path(folder, table.name))
+        changes.offsets.update(progress or {})
+    return store
