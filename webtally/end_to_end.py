@@ -1,0 +1,58 @@
+"""Ingest and the indicators together: once from files to reports, or side by side on live files."""
+
+from __future__ import annotations
+
+import threading
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
+from webtally import offsets, polling
+from webtally.indicators.job import IDLE_SECONDS, IndicatorJob
+from webtally.ingest.job import LogTableSink, follow, ingest
+from webtally.ingest.seeks import DEFAULT_START_DAY
+from webtally.session import side_by_side
+from webtally.sources.log_files import LogRoot, LogSource
+
+
+def files_to_reports(
+    source: LogSource, job: IndicatorJob, start_day: date = DEFAULT_START_DAY, sink: LogTableSink = LogTableSink()
+) -> None:
+    """Ingests what is unread into the job's log table and counts what is then due. Both may start from nothing."""
+    ingest(source, job.log, start_day, sink)
+    _count_what_is_due(job, polling.never)
+
+
+def run_live(
+    root: LogRoot,
+    job: IndicatorJob,
+    should_stop: polling.ShouldStop,
+    start_day: date = DEFAULT_START_DAY,
+    sink: LogTableSink = LogTableSink(),
+) -> None:
+    """Runs both jobs at their own pace until a stop is asked for. If one fails, the other is stopped too."""
+    if job.log.folder.uri == job.state.folder.uri:
+        raise ValueError("a store has one writer at a time, so the log and the indicators need one each")
+    one_has_ended = threading.Event()
+
+    def is_over() -> bool:
+        return one_has_ended.is_set() or should_stop()
+
+    def run(loop: Callable[[], None]) -> None:
+        try:
+            loop()
+        finally:
+            one_has_ended.set()
+
+    loops = [
+        partial(follow, root, job.log, is_over, start_day, sink),
+        partial(polling.poll, partial(_count_what_is_due, job, is_over), IDLE_SECONDS, is_over),
+    ]
+    side_by_side(root.spark, [partial(run, loop) for loop in loops])
+
+
+def _count_what_is_due(job: IndicatorJob, should_stop: polling.ShouldStop) -> None:
+    """A missing offset is no error here: ingest may not have met a valid line yet, and counting starts at the first."""
+    if offsets.INGEST in job.log.snapshot().offsets:
+        job.start_at(offsets.BEFORE_ANY_LOG)
+        job.catch_up(should_stop)
