@@ -16,6 +16,12 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+# A pattern for the yyyyMMddHHmmssSSS texts that name a time. It is several times faster than trying to parse them.
+_ORDINARY_DAY = "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
+_LEAP_YEAR = "[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+_CLOCK = "(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]{4}"
+KEY_TEXT_PATTERN = f"(?:[0-9]{{4}}(?:{_ORDINARY_DAY})|(?:{_LEAP_YEAR})0229){_CLOCK}"
+
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -34,21 +40,18 @@ def parse_day(text: Column) -> Column:
 
 
 def parse_key_text(text: Column) -> Column:
-    """Epoch milliseconds of a yyyyMMddHHmmssSSS text; null if it names no time."""
-    return F.when(
-        _has_key_shape(text),
-        midnight_ms(_key_date(text))
-        + text.substr(9, 2).try_cast("bigint") * HOUR_MS
-        + text.substr(11, 2).try_cast("bigint") * MINUTE_MS
-        + text.substr(13, 5).try_cast("bigint"),
+    """Epoch milliseconds of a text that matches KEY_TEXT_PATTERN; anything for other texts."""
+    number = text.try_cast("bigint")
+    months = (_digits(number, 13, 4) - _EPOCH.year) * 12 + _digits(number, 11, 2) - 1
+    return (
+        midnight_ms(F.add_months(F.lit(_EPOCH.date()), months.cast("int")))
+        + (_digits(number, 9, 2) - 1) * DAY_MS
+        + _digits(number, 7, 2) * HOUR_MS
+        + _digits(number, 5, 2) * MINUTE_MS
+        + number % 10**5
     )
 
 
-def parse_key_day(text: Column) -> Column:
-    """The date of a yyyyMMddHHmmssSSS text; null if it names no time."""
-    return F.when(_has_key_shape(text), _key_date(text))
-
-
 def period_no(ms: Column, length_ms: int) -> Column:
     """How many whole periods of this length lie between the epoch and `ms`."""
     return F.floor(ms / length_ms)
@@ -80,13 +83,16 @@ def in_zone(ms: Column, zone: str | Column) -> Column:
 
 def iso_text(ms: Column) -> Column:
     """yyyy-MM-dd'T'HH:mm:ss.SSS"""
-    hour, minute, second, milli = _clock_fields(ms)
-    return F.concat(day_of(ms).cast("string"), F.lit("T"), F.concat_ws(":", hour, minute, second), F.lit("."), milli)
+    digits = (10**9 + _clock_number(ms)).cast("string")
+    clock = F.concat_ws(":", digits.substr(2, 2), digits.substr(4, 2), digits.substr(6, 2))
+    return F.concat_ws(".", F.concat_ws("T", day_of(ms), clock), digits.substr(8, 3))
 
 
 def key_text(ms: Column) -> Column:
     """yyyyMMddHHmmssSSS, which sorts as the time does."""
-    return F.concat(F.replace(day_of(ms).cast("string"), F.lit("-")), *_clock_fields(ms))
+    day = day_of(ms)
+    day_number = F.year(day) * 10**4 + F.month(day) * 100 + F.dayofmonth(day)
+    return (day_number.cast("bigint") * 10**9 + _clock_number(ms)).cast("string")
 
 
 def key_text_at(ms: int) -> str:
@@ -103,16 +109,11 @@ def start_of(day: date) -> int:
     return (day - _EPOCH.date()).days * DAY_MS
 
 
-def _has_key_shape(text: Column) -> Column:
-    return text.rlike(r"\A[0-9]{8}(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]{4}\z")
-
-
-def _key_date(text: Column) -> Column:
-    return F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)).try_cast("date")
+def _digits(number: Column, skipped: int, count: int) -> Column:
+    """`count` decimal digits of a number, after skipping some from the right."""
+    return F.call_function("div", number, F.lit(10**skipped)) % 10**count
 
 
-def _clock_fields(ms: Column) -> list[Column]:
-    fields = [(HOUR_MS, 24, 2), (MINUTE_MS, 60, 2), (SECOND_MS, 60, 2), (1, 1000, 3)]
-    return [
-        F.lpad(F.pmod(period_no(ms, unit), F.lit(limit)).cast("string"), width, "0") for unit, limit, width in fields
-    ]
+def _clock_number(ms: Column) -> Column:
+    """HHmmssSSS as a number."""
+    return period_no(ms, HOUR_MS) % 24 * 10**7 + period_no(ms, MINUTE_MS) % 60 * 10**5 + ms % MINUTE_MS

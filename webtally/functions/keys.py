@@ -31,13 +31,13 @@ def key_time_text(key: Column) -> Column:
     return key.substr(_TIME_POSITION, len("yyyyMMddHHmmssSSS"))
 
 
-def key_time_ms(key: Column) -> Column:
-    """When the collector got the event; null if the key holds no time."""
-    return clock.parse_key_text(key_time_text(key))
+def has_key_time(key: Column) -> Column:
+    return key.rlike(rf"(?s)\A.{{{_TIME_POSITION - 1}}}{clock.KEY_TEXT_PATTERN}")
 
 
-def key_day(key: Column) -> Column:
-    return clock.parse_key_day(key_time_text(key))
+def key_time_ms(key: Column) -> Column:
+    """When the collector got the event, provided that the key `has_key_time`."""
+    return clock.parse_key_text(key_time_text(key))
 
 
 def key_block(key: Column) -> Column:

@@ -22,6 +22,7 @@ SEEN_COUNTERS = Table(
     f"{SCHEMAS['seen_counters']}, report_date date",
     fold=summed_by("counter_key", "report_date"),
     day_column="report_date",
+    sort_by=("counter_key",),
 )
 
 

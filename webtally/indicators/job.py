@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from webtally import offsets, polling
 from webtally.functions import clock
-from webtally.ingest.log_table import read_log
+from webtally.ingest.log_table import LOG_WRITES, read_log
 from webtally.operators import records
 from webtally.sinks.store import Store, Table, Transaction
 
@@ -82,7 +82,10 @@ class IndicatorJob:
                 span = span._replace(end_ms=min(span.end_ms, span.start_ms + self.longest_slice_ms))
             if not span.is_due:
                 return None
-            rows = changes.cache(read_log(log, span).select("row_key", *records.CELLS))
+            rows = read_log(log, span).select("row_key", *records.CELLS)
+            # Merging the writes is worth doing once. A plain scan of a few columns is cheaper than a cache.
+            if log.days(LOG_WRITES):
+                changes.cache(rows)
             quarantine_rows(changes, rows)
             tick = Tick(span, records.events(rows, self.zone), changes)
             with _log_view(tick.events):

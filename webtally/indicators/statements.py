@@ -21,7 +21,10 @@ COUNTER_NAMES = [name for names in reports.COUNTERS.values() for name in names]
 COUNTER = [*reports.KEY, "counter_name"]
 
 APPLIED_STATEMENTS = Table(
-    "applied_statements", SCHEMAS["report_updates"].replace("aid string", "aid bigint"), day_column="report_date"
+    "applied_statements",
+    SCHEMAS["report_updates"].replace("aid string", "aid bigint"),
+    day_column="report_date",
+    sort_by=("update_id",),
 )
 REJECTED_STATEMENTS = Table(
     "rejected_statements", f"{SCHEMAS['report_updates']}, reason string", fold=lambda rows: rows.distinct()

@@ -45,7 +45,7 @@ def write_lines(changes: Transaction, valid_lines: DataFrame) -> None:
 def import_rows(changes: Transaction, rows: DataFrame) -> None:
     """Copies an exported log table into the store, filed by day. Rows without a key time are kept apart."""
     dated = keyed_rows(rows).withColumn("key_day", clock.day_of(F.col("key_ms")))
-    changes.append(LOG_WRITES, dated.hint("rebalance", "key_day"))
+    changes.append(LOG_WRITES, dated.repartitionByRange("key_ms"))
     changes.append(ADOPTED_LOG, rows.where(~keyed_between()))
 
 

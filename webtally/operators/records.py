@@ -27,7 +27,7 @@ def without_empty_cells(rows: DataFrame) -> DataFrame:
 def keyed_rows(rows: DataFrame) -> DataFrame:
     """The rows that have a key time, with it as `key_ms`."""
     key = F.col("row_key")
-    return rows.where(keys.key_day(key).isNotNull()).withColumn("key_ms", keys.key_time_ms(key))
+    return rows.where(keys.has_key_time(key)).withColumn("key_ms", keys.key_time_ms(key))
 
 
 def events(rows: DataFrame, zone: str = "UTC") -> DataFrame:

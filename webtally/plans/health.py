@@ -20,8 +20,8 @@ def quality_by_day(rows: DataFrame) -> DataFrame:
     A retry repeats an event's cells under a greater key. Retries are counted as the events less the originals,
     which takes an aggregate but no window over the copies of an event.
     """
-    key_day = keys.key_day(F.col("row_key")).alias("key_day")
-    event_ms, uid = F.col("event_ms"), F.col("uid")
+    key, event_ms, uid = F.col("row_key"), F.col("event_ms"), F.col("uid")
+    key_day = F.when(keys.has_key_time(key), clock.day_of(keys.key_time_ms(key))).alias("key_day")
     cells = records.without_empty_cells(rows).select(
         key_day, clock.parse_epoch_ms(F.col("time_ms")).alias("event_ms"), "aid", "uid"
     )

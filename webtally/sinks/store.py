@@ -33,8 +33,9 @@ class Table:
 
     With a `fold`, a change is appended as rows of its own and combined with the earlier ones on reading, so a write
     costs only as much as the change. Folding some consecutive commits beforehand must not change the result. With a
-    `day_column`, which is never null, rows are filed by day and readers skip the days they don't ask for. Rows are
-    shuffled into files of even size, unless `rebalance` is off for rows that arrive well grouped.
+    `day_column`, which is never null, rows are filed by day and readers skip the days they don't ask for; within a day
+    they are ordered, and a busy day is split, by `sort_by`. Rows are shuffled into files of even size, unless
+    `rebalance` is off for rows that arrive well grouped.
     """
 
     name: str
@@ -199,16 +200,13 @@ def _commit_file(version: int) -> str:
 def _write(folder: Folder, table: Table, rows: DataFrame, merges: int) -> list[Part]:
     name = f"tables/{table.name}/{uuid.uuid4().hex}"
     path = f"{folder.uri}/{name}"
-    days = ["day"] if table.day_column else []
-    if days:
-        rows = rows.withColumn("day", F.col(table.day_column))
-    if table.rebalance:
-        rows = rows.hint("rebalance", *days)
-    if table.sort_by:
-        rows = rows.sortWithinPartitions(*days, *table.sort_by)
-    rows.write.partitionBy(*days).parquet(path)
-    if not days:
+    if table.day_column is None:
+        (rows.hint("rebalance") if table.rebalance else rows).write.parquet(path)
         return [Part(path, None, merges)]
+    rows, order = rows.withColumn("day", F.col(table.day_column)), ["day", *table.sort_by]
+    if table.rebalance:
+        rows = rows.repartitionByRange(*order)
+    rows.sortWithinPartitions(*order).write.partitionBy("day").parquet(path)
     return [Part(f"{path}/{day}", day.removeprefix("day="), merges) for day in folder.names(f"{name}/day=*")]
 
 

@@ -18,7 +18,7 @@ _DIGIT_FORMATS = {10: "d", 16: "x"}
 def keyed_between(start_ms: int | None = None, end_ms: int | None = None) -> Column:
     """Whether a row has a key time from `start_ms` up to, but excluding, `end_ms`, whatever its salt."""
     key = F.col("row_key")
-    condition = keys.key_day(key).isNotNull()
+    condition = keys.has_key_time(key)
     if start_ms is not None:
         condition = (keys.key_time_text(key) >= clock.key_text_at(start_ms)) & condition
     if end_ms is not None:
