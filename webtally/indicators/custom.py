@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from webtally.functions import clock
-from webtally.indicators.job import Indicator, Tick
+from webtally.indicators.job import LOG_VIEW, Indicator, Tick
 from webtally.sinks.store import Table
 
 # Values are kept per slice: counts and sums may be added up over slices, but distinct counts may not.
@@ -35,8 +35,8 @@ class SqlIndicators:
 
     def register(self, name: str, description: str, aggregate: str, where: str = "true") -> SqlIndicators:
         """Adds an aggregate, such as `count(DISTINCT uid)`, over each application's matching events of a day."""
-        query = f"SELECT aid, dt.date AS report_date, {aggregate} AS indicator_value FROM log WHERE {where} GROUP BY 1, 2"
-        return self.register_query(name, description, query)
+        columns = f"aid, dt.date AS report_date, {aggregate} AS indicator_value"
+        return self.register_query(name, description, f"SELECT {columns} FROM {LOG_VIEW} WHERE {where} GROUP BY 1, 2")
 
 
 def _store_result(name: str, run_order: int, query: str, tick: Tick) -> None:

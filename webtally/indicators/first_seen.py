@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from webtally.functions import keys
 from webtally.operators.joins import prefilter
 from webtally.operators.running import running
-from webtally.operators.running import running
 from webtally.operators.upsert import summed_by
 from webtally.sinks.store import Snapshot, Table, Transaction
 from webtally.sources.exports import SCHEMAS
@@ -58,7 +57,7 @@ def all_hits(events: DataFrame) -> DataFrame:
 
 def stored_hits(state: Snapshot, wanted: DataFrame) -> DataFrame:
     """The `stored_hits` of at least the wanted counters. Only the folders of their days are read."""
-    candidates = prefilter(state.same_days(SEEN_COUNTERS, wanted), wanted, ["counter_key"])
+    candidates = prefilter(state.same_days(SEEN_COUNTERS, wanted), wanted, "counter_key")
     return candidates.groupBy("counter_key").agg(F.sum("hits").alias("stored_hits"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from webtally import offsets, polling
 from webtally.functions import clock
-from webtally.ingest.log_table import LOG_WRITES, read_log
+from webtally.ingest.log_table import LOG_WRITES, read_log, skip_empty_days
 from webtally.operators import records
 from webtally.sinks.store import Store, Table, Transaction
 
@@ -20,7 +20,9 @@ IDLE_SECONDS = 3
 LOG_VIEW = "log"
 
 REJECTED_ROWS = Table(
-    "rejected_rows", "row_key string, reason string, time_ms string, event_type string, aid string, uid string"
+    "rejected_rows",
+    "row_key string, reason string, time_ms string, event_type string, aid string, uid string",
+    fold=lambda rows: rows.distinct(),
 )
 
 _log = logging.getLogger(__name__)
@@ -60,6 +62,7 @@ class IndicatorJob:
     zone: str = "UTC"
     wait_ms: int = offsets.LATE_WAIT_MS
     longest_slice_ms: int | None = None
+    idle_seconds: float = IDLE_SECONDS
 
     def __post_init__(self) -> None:
         names = [indicator.name for indicator in self.indicators]
@@ -79,7 +82,7 @@ class IndicatorJob:
         with self.state.transaction() as changes:
             span = offsets.backlog(changes.offsets, log.offsets, self.wait_ms)
             if self.longest_slice_ms:
-                span = span._replace(end_ms=min(span.end_ms, span.start_ms + self.longest_slice_ms))
+                span = span._replace(end_ms=min(span.end_ms, skip_empty_days(log, span) + self.longest_slice_ms))
             if not span.is_due:
                 return None
             rows = read_log(log, span).select("row_key", *records.CELLS)
@@ -102,9 +105,9 @@ class IndicatorJob:
             counted.append(span)
         return counted
 
-    def follow(self, should_stop: polling.ShouldStop, idle_seconds: float = IDLE_SECONDS) -> None:
+    def follow(self, should_stop: polling.ShouldStop) -> None:
         """Stays caught up with a running ingest."""
-        polling.poll(lambda: self.catch_up(should_stop), idle_seconds, should_stop)
+        polling.poll(lambda: self.catch_up(should_stop), self.idle_seconds, should_stop)
 
 
 def quarantine_rows(changes: Transaction, rows: DataFrame) -> None:

@@ -44,5 +44,5 @@ def save_profiles(changes: Transaction, profiles: DataFrame, table: Table = USER
 
 def registration_days(state: Snapshot, users: DataFrame) -> DataFrame:
     """`uid` and `reg_date` of at least those profiles that belong to `users`."""
-    profiles = USER_PROFILES.fold(prefilter(state.unfolded(USER_PROFILES), users, ["uid"]))
+    profiles = USER_PROFILES.fold(prefilter(state.unfolded(USER_PROFILES), users, "uid"))
     return profiles.select("uid", registration_day(F.col("reg_time")).alias("reg_date"))

@@ -1,4 +1,4 @@
-"""The indicator jobs and their audits, run on an export. Jobs write to a trial store and return what it holds afterwards."""
+"""The indicator jobs and their audits, run on an export. A job writes to a trial store and returns what that holds."""
 
 from __future__ import annotations
 
@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally import offsets
-from webtally.end_to_end import files_to_reports
 from webtally.functions import clock, keys
-from webtally.indicators import first_seen, publish, repair, statements
+from webtally.indicators import audits, first_seen, publish, repair, statements
 from webtally.indicators.custom import CUSTOM_REPORT, SqlIndicators
+from webtally.indicators.end_to_end import files_to_reports
 from webtally.indicators.first_seen import SEEN_COUNTERS
 from webtally.indicators.job import Indicator, IndicatorJob, Tick, quarantine_rows
 from webtally.indicators.profiles import USER_PROFILES
 from webtally.indicators.reports import COME_REPORT, COMMON_REPORT, KEY
-from webtally.indicators.standard import JOURNAL, PAGE_VIEWS, RETENTION, USERS, VISITORS
-from webtally.ingest.job import LogTableSink
+from webtally.indicators.standard import JOURNAL, PAGE_VIEWS_ONLY, RETENTION, TRAFFIC, USERS, VISITORS_ONLY
+from webtally.ingest.job import IngestJob, LogTableSink
 from webtally.ingest.log_table import ADOPTED_LOG
 from webtally.operators import records
 from webtally.session import materialize
@@ -32,12 +32,10 @@ from webtally.sources.log_files import ExportedLogs
 FIRST_LOGGED_DAY = date(2024, 2, 15)
 RECORD_VIEW = "log_records"
 
-_USERS_AND_TRAFFIC = (USERS, PAGE_VIEWS, VISITORS)
-
 
 def indicator_tick(spark: SparkSession, folder: str) -> DataFrame:
     """The daily report after one tick has updated users, page views and visitors with all that is due."""
-    store = _caught_up(spark, folder, _USERS_AND_TRAFFIC, [USER_PROFILES, SEEN_COUNTERS, COMMON_REPORT])
+    store = _caught_up(spark, folder, [USERS, TRAFFIC], [USER_PROFILES, SEEN_COUNTERS, COMMON_REPORT])
     return store.read(COMMON_REPORT).fillna(0)
 
 
@@ -48,7 +46,7 @@ def indicator_loop_restart(spark: SparkSession, folder: str, slice_days: int = 7
 
     def new_job() -> IndicatorJob:
         store = Store(spark, root)
-        return IndicatorJob(store, store, _USERS_AND_TRAFFIC, longest_slice_ms=slice_days * clock.DAY_MS)
+        return IndicatorJob(store, store, [USERS, TRAFFIC], longest_slice_ms=slice_days * clock.DAY_MS)
 
     new_job().tick()
     new_job().catch_up()
@@ -63,14 +61,14 @@ def user_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def pv_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The report rows that the due slice adds page views to, with the amount and the new totals."""
-    store = _caught_up(spark, folder, [PAGE_VIEWS], [COMMON_REPORT])
+    store = _caught_up(spark, folder, [PAGE_VIEWS_ONLY], [COMMON_REPORT])
     added = store.read(JOURNAL).select(*KEY, F.col("pv").alias("pv_added"))
     return added.join(store.read(COMMON_REPORT), KEY).fillna(0)
 
 
 def uv_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The report rows that the due slice adds visitors to, with the new and known visitors and the new total."""
-    store = _caught_up(spark, folder, [VISITORS], [SEEN_COUNTERS, COMMON_REPORT])
+    store = _caught_up(spark, folder, [VISITORS_ONLY], [SEEN_COUNTERS, COMMON_REPORT])
     added = store.read(JOURNAL).where(F.col("uv") > 0).select(*KEY, F.col("uv").alias("uv_added"), "known_visitors")
     return added.join(store.read(COMMON_REPORT).drop("pv"), KEY)
 
@@ -111,10 +109,13 @@ def custom_indicator_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The daily report after both jobs have run from nothing over all date folders."""
-    job = IndicatorJob(trial_store(spark, folder), trial_store(spark, folder), _USERS_AND_TRAFFIC)
-    source = ExportedLogs(read_table(spark, folder, "log_lines"))
-    files_to_reports(source, job, start_day=date.min, sink=LogTableSink(distrust_future=False))
-    return job.state.read(COMMON_REPORT)
+    log, state = trial_store(spark, folder), trial_store(spark, folder)
+    files_to_reports(
+        ExportedLogs(read_table(spark, folder, "log_lines")),
+        IngestJob(log, start_day=date.min, sink=LogTableSink(distrust_future=False)),
+        IndicatorJob(log, state, [USERS, TRAFFIC]),
+    )
+    return state.read(COMMON_REPORT)
 
 
 def log_record_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,21 +157,41 @@ def apply_report_updates(spark: SparkSession, folder: str) -> DataFrame:
 def common_report_backfill(spark: SparkSession, folder: str, first_day: date = FIRST_LOGGED_DAY) -> DataFrame:
     """The daily report after a recount from `first_day` on, and whether each row was replaced, inserted or kept."""
     store = trial_store(spark, folder, COMMON_REPORT)
-    repair.backfill(store, read_table(spark, folder, "log_rows"), first_day)
-    origins = store.read(repair.BACKFILLED_ROWS).select(*KEY, "origin")
-    return store.read(COMMON_REPORT).join(origins, KEY, "left").fillna({"origin": "kept"})
+    repair.backfill_traffic(store, read_table(spark, folder, "log_rows"), first_day)
+    return repair.report_with_origins(store.snapshot(), COMMON_REPORT)
+
+
+def come_report_backfill(spark: SparkSession, folder: str, first_day: date = FIRST_LOGGED_DAY) -> DataFrame:
+    """The retention report after a recount from `first_day` on, for days on which retention failed or did not run."""
+    store = trial_store(spark, folder, COME_REPORT, USER_PROFILES)
+    repair.backfill_retention(store, read_table(spark, folder, "log_rows"), first_day)
+    return repair.report_with_origins(store.snapshot(), COME_REPORT)
+
+
+def seen_counter_rebuild(spark: SparkSession, folder: str, first_day: date = FIRST_LOGGED_DAY) -> DataFrame:
+    """The first-seen counters after a recount that restores the missing, drops the stale and files them all by day."""
+    store = trial_store(spark, folder, ADOPTED_LOG, SEEN_COUNTERS, progress=read_offsets(spark, folder))
+    before = store.snapshot()
+    repair.rebuild_counters(store, repair.counted_rows(before, before), first_day)
+    return store.read(SEEN_COUNTERS)
 
 
 def common_report_audit(spark: SparkSession, folder: str, first_day: date = FIRST_LOGGED_DAY) -> DataFrame:
     """Where the stored daily report differs from the log that it should have counted."""
     rows, report = read_table(spark, folder, "log_rows"), read_table(spark, folder, "common_report")
-    return repair.audit_report(rows, report, read_offset(spark, folder, offsets.INDICATOR), first_day)
+    return audits.audit_report(rows, report, read_offset(spark, folder, offsets.INDICATOR), first_day)
 
 
 def seen_counter_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Where the stored first-seen counters differ from the log that they should have counted."""
     rows, counters = read_table(spark, folder, "log_rows"), read_table(spark, folder, "seen_counters")
-    return repair.audit_counters(rows, counters, read_offset(spark, folder, offsets.INDICATOR))
+    return audits.audit_counters(rows, counters, read_offset(spark, folder, offsets.INDICATOR))
+
+
+def user_profile_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the stored user table differs from the registrations that it should have taken in."""
+    rows, profiles = read_table(spark, folder, "log_rows"), read_table(spark, folder, "user_profiles")
+    return audits.audit_profiles(rows, profiles, read_offset(spark, folder, offsets.INDICATOR))
 
 
 def publish_report_to_database(spark: SparkSession, folder: str) -> DataFrame:

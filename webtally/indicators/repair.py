@@ -1,4 +1,7 @@
-"""Checking the stored state against the log, and rebuilding it from there."""
+"""Rebuilding the stored state from the log. Each repair is one commit, and repeating it changes nothing.
+
+If the indicator job is to go on afterwards, pass only the `counted_rows`; it would add the others again.
+"""
 
 from __future__ import annotations
 
@@ -7,70 +10,73 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webtally import offsets
 from webtally.indicators import first_seen, reports
 from webtally.indicators.job import quarantine_rows
+from webtally.indicators.profiles import USER_PROFILES
+from webtally.ingest.log_table import read_log
 from webtally.operators import records
 from webtally.operators.counting import views_and_visitors
-from webtally.operators.upsert import upsert
-from webtally.sinks.store import Store, Table
+from webtally.plans import retention
+from webtally.sinks.store import Snapshot, Store, Table, Transaction
 from webtally.sources.key_ranges import keyed_between
 
 # The rows that the last backfill wrote, with the counters they had before.
 BACKFILLED_ROWS = Table(
-    "backfilled_rows", "aid bigint, report_date date, origin string, stored_pv bigint, stored_uv bigint"
+    "backfilled_rows",
+    "aid bigint, report_date date, origin string, pv bigint, uv bigint, come3 bigint, come5 bigint, come7 bigint",
 )
 
 
-def backfill(store: Store, rows: DataFrame, first_day: date, zone: str = "UTC") -> None:
-    """Recounts the daily report from `first_day` on and overwrites the stored rows, all of them or none.
+def counted_rows(log: Snapshot, state: Snapshot) -> DataFrame:
+    """The rows of the log table that `state` is meant to have counted."""
+    return read_log(log).where(keyed_between(end_ms=offsets.required(state.offsets, offsets.INDICATOR)))
 
-    Rows of the report that `rows` has no events for stay. If the indicator job is to go on afterwards, pass only the
-    rows before its offset; it would add the others again.
-    """
+
+def recount_traffic(rows: DataFrame, first_day: date, zone: str = "UTC") -> DataFrame:
+    """The rows of the daily report from `first_day` on, from the log alone."""
+    events = records.events(rows, zone).where(F.col("report_date") >= first_day)
+    return records.with_report_aid(views_and_visitors(events, reports.KEY))
+
+
+def backfill_traffic(store: Store, rows: DataFrame, first_day: date, zone: str = "UTC") -> None:
+    """Overwrites the daily report from `first_day` on with a recount. Report rows without events stay."""
     with store.transaction() as changes:
         quarantine_rows(changes, rows)
-        stored, recounted = changes.read(reports.COMMON_REPORT), changes.cache(_recount(rows, first_day, zone))
-        origin = F.when(F.col("is_stored"), "replaced").otherwise("inserted")
-        changes.replace(BACKFILLED_ROWS, recounted.join(_marked(stored), reports.KEY, "left").withColumn("origin", origin))
-        changes.replace(reports.COMMON_REPORT, upsert(stored, recounted, reports.KEY, overwrite={"pv": "pv", "uv": "uv"}))
-
-
-def audit_report(rows: DataFrame, report: DataFrame, counted_until_ms: int, first_day: date) -> DataFrame:
-    """The daily report next to a recount of the rows it should hold. 'over' points to doubled updates, 'under' to lost."""
-    recounted = _recount(rows.where(keyed_between(end_ms=counted_until_ms)), first_day)
-    both = _marked(report.where(F.col("report_date") >= first_day)).join(
-        recounted.withColumnsRenamed({"pv": "log_pv", "uv": "log_uv"}), reports.KEY, "full"
-    )
-    pv_surplus, uv_surplus = (F.col(f"stored_{name}") - F.col(f"log_{name}") for name in ("pv", "uv"))
-    status = (
-        F.when(F.col("is_stored").isNull(), "missing")
-        .when(F.col("log_pv") == 0, "no_log")
-        .when((pv_surplus == 0) & (uv_surplus == 0), "equal")
-        .when((pv_surplus > 0) | (uv_surplus > 0), "over")
-        .otherwise("under")
-    )
-    return both.fillna(0).withColumn("status", status).drop("is_stored")
-
-
-def audit_counters(rows: DataFrame, counters: DataFrame, counted_until_ms: int) -> DataFrame:
-    """Each first-seen counter next to a recount. An 'orphan' can be dropped; a 'missing' one will count a user twice."""
-    hits = first_seen.all_hits(records.events(rows.where(keyed_between(end_ms=counted_until_ms))))
-    stored = counters.groupBy("counter_key").agg(F.sum("hits").alias("stored_hits"))
-    status = (
-        F.when(F.col("stored_hits").isNull(), "missing")
-        .when(F.col("hits").isNull(), "orphan")
-        .when(F.col("hits") == F.col("stored_hits"), "equal")
-        .otherwise("differs")
-    )
-    return stored.join(hits, "counter_key", "full").select(
-        "counter_key", "family", "stored_hits", F.col("hits").alias("log_hits"), status.alias("status")
-    )
-
-
-def _recount(rows: DataFrame, first_day: date, zone: str = "UTC") -> DataFrame:
+        _overwrite(changes, reports.COMMON_REPORT, recount_traffic(rows, first_day, zone))
+
+
+def backfill_retention(store: Store, rows: DataFrame, first_day: date, zone: str = "UTC") -> None:
+    """Overwrites the retention report from `first_day` on with what a tick every minute would have counted.
+
+    Earlier rows are needed too, for their registrations.
+    """
+    with store.transaction() as changes:
+        counts = retention.as_of_tick(rows, changes.read(USER_PROFILES), offsets.MIN_SLICE_MS, zone=zone)
+        recounted = records.with_report_aid(counts.where(F.col("report_date") >= first_day))
+        _overwrite(changes, reports.COME_REPORT, recounted)
+
+
+def rebuild_counters(store: Store, rows: DataFrame, first_day: date, zone: str = "UTC") -> None:
+    """Replaces all first-seen counters with a recount of the days from `first_day` on.
+
+    Unlike imported counters, the new ones know their day, so a tick reads only the days it meets and old days can
+    expire.
+    """
     events = records.events(rows, zone).where(F.col("report_date") >= first_day)
-    return records.with_report_aid(views_and_visitors(events, reports.KEY))
+    with store.transaction() as changes:
+        changes.replace(first_seen.SEEN_COUNTERS, changes.cache(first_seen.all_hits(events)))
+
+
+def report_with_origins(state: Snapshot, report: Table) -> DataFrame:
+    """A report right after its backfill, each row with its `origin`: 'replaced', 'inserted' or 'kept'."""
+    origins = state.read(BACKFILLED_ROWS).select(*reports.KEY, "origin")
+    return state.read(report).join(origins, reports.KEY, "left").fillna({"origin": "kept"})
 
 
-def _marked(report: DataFrame) -> DataFrame:
-    return report.withColumnsRenamed({"pv": "stored_pv", "uv": "stored_uv"}).withColumn("is_stored", F.lit(True))
+def _overwrite(changes: Transaction, report: Table, recounted: DataFrame) -> None:
+    changes.cache(recounted)
+    before = changes.read(report).withColumn("origin", F.lit("replaced"))
+    written = recounted.select(*reports.KEY).join(before, reports.KEY, "left")
+    changes.replace(BACKFILLED_ROWS, written.fillna({"origin": "inserted"}))
+    reports.overwrite_in_report(changes, report, recounted)

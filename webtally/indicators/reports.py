@@ -10,14 +10,19 @@ from webtally.sources.exports import SCHEMAS
 
 KEY = ["aid", "report_date"]
 
-COMMON_REPORT = Table("common_report", SCHEMAS["common_report"])
-COME_REPORT = Table("come_report", SCHEMAS["come_report"])
+COMMON_REPORT = Table("common_report", SCHEMAS["common_report"], rebalance=False)
+COME_REPORT = Table("come_report", SCHEMAS["come_report"], rebalance=False)
 
 COUNTERS = {COMMON_REPORT: ("pv", "uv"), COME_REPORT: ("come3", "come5", "come7")}
 
 
 def add_to_report(changes: Transaction, report: Table, amounts: DataFrame) -> None:
     """Adds those of the report's counters that `amounts` has; its other counters and rows stay as they are."""
-    stored = changes.read(report)
-    counters = set(stored.columns).intersection(amounts.columns).difference(KEY)
-    changes.replace(report, upsert(stored, amounts, KEY, add={counter: counter for counter in sorted(counters)}))
+    given = {counter: counter for counter in COUNTERS[report] if counter in amounts.columns}
+    changes.replace(report, upsert(changes.read(report), amounts, KEY, add=given))
+
+
+def overwrite_in_report(changes: Transaction, report: Table, totals: DataFrame) -> None:
+    """Sets all counters of the rows in `totals`; the report's other rows stay as they are."""
+    every = {counter: counter for counter in COUNTERS[report]}
+    changes.replace(report, upsert(changes.read(report), totals, KEY, overwrite=every))

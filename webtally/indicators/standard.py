@@ -1,7 +1,9 @@
-"""The four standard indicators: users, page views, visitors and retention."""
+"""The standard indicators: users, page views, visitors and retention."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,19 +24,29 @@ JOURNAL = Table(
 )
 
 
+def counter_expiry(keep_days: int) -> Indicator:
+    """Bounds the first-seen state to the days since `keep_days` before the slice. Without it, the state only grows."""
+
+    def expire(tick: Tick) -> None:
+        first_seen.expire_counters(tick.changes, clock.date_at(tick.span.start_ms) - timedelta(days=keep_days))
+
+    return Indicator("counter_expiry", f"Forgets who was seen over {keep_days} days ago", expire)
+
+
 def _update_users(tick: Tick) -> None:
     profiles.save_profiles(tick.changes, profiles.latest_profiles(tick.events))
 
 
+def _add_traffic(tick: Tick) -> None:
+    _add(tick, reports.COMMON_REPORT, _count_visitors(tick))
+
+
 def _add_page_views(tick: Tick) -> None:
-    views = tick.events.groupBy(*reports.KEY).agg(F.count("*").alias("pv"))
-    _add(tick, reports.COMMON_REPORT, views)
+    _add(tick, reports.COMMON_REPORT, tick.events.groupBy(*reports.KEY).agg(F.count("*").alias("pv")))
 
 
 def _add_visitors(tick: Tick) -> None:
-    visitors = first_seen.raise_counters(tick.changes, first_seen.visitor_hits(tick.events))
-    counts = [F.count_if("is_new").alias("uv"), F.count_if(~F.col("is_new")).alias("known_visitors")]
-    _add(tick, reports.COMMON_REPORT, visitors.groupBy(*reports.KEY).agg(*counts))
+    _add(tick, reports.COMMON_REPORT, _count_visitors(tick).drop("pv"))
 
 
 def _add_comebacks(tick: Tick) -> None:
@@ -44,6 +56,15 @@ def _add_comebacks(tick: Tick) -> None:
     _add(tick, reports.COME_REPORT, aged.groupBy(*reports.KEY).agg(*comeback_counts()))
 
 
+def _count_visitors(tick: Tick) -> DataFrame:
+    visitors = first_seen.raise_counters(tick.changes, first_seen.visitor_hits(tick.events))
+    return visitors.groupBy(*reports.KEY).agg(
+        F.sum("hits").alias("pv"),
+        F.count_if("is_new").alias("uv"),
+        F.count_if(~F.col("is_new")).alias("known_visitors"),
+    )
+
+
 def _add(tick: Tick, report: Table, counts: DataFrame) -> None:
     amounts = tick.changes.cache(with_report_aid(counts))
     reports.add_to_report(tick.changes, report, amounts)
@@ -51,11 +72,13 @@ def _add(tick: Tick, report: Table, counts: DataFrame) -> None:
 
 
 USERS = Indicator("users", "Keeps each user's last registration", _update_users)
-PAGE_VIEWS = Indicator("page_views", "Events per application and day", _add_page_views)
-VISITORS = Indicator("visitors", "Exact unique visitors per application and day", _add_visitors)
 RETENTION = Indicator(
     "retention", "Users back 3, 5 or 7 days after registering, for the application they visit first", _add_comebacks
 )
+# These three are alternatives. They share a name, so a job refuses to combine them and can't count anything twice.
+TRAFFIC = Indicator("traffic", "Events and exact visitors per application and day, in one pass", _add_traffic)
+PAGE_VIEWS_ONLY = Indicator("traffic", "Events per application and day, which needs no state", _add_page_views)
+VISITORS_ONLY = Indicator("traffic", "Exact visitors per application and day", _add_visitors)
 
 # Retention comes after the users, because it must see the slice's own registrations.
-STANDARD = (USERS, PAGE_VIEWS, VISITORS, RETENTION)
+STANDARD = (USERS, TRAFFIC, RETENTION)

@@ -8,19 +8,23 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from webtally import offsets, polling
 from webtally.functions import clock
 from webtally.ingest import lines, log_table, seeks
+from webtally.operators.records import CELLS, unreportable_reason
+from webtally.session import cached
 from webtally.sinks.store import Store, Table, Transaction
 from webtally.sources.log_files import LogRoot, LogSource
 
 POLL_SECONDS = 1
+COMMIT_BYTES = 64 << 30
 
 SHRUNK_FILES = Table("shrunk_files", "file_path string, start_byte bigint, end_byte bigint")
 
+# Turns the lines from `parse_once` into changes of a store.
 LineSink = Callable[[Transaction, DataFrame], None]
 
 _log = logging.getLogger(__name__)
@@ -28,10 +32,10 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LogTableSink:
-    """Writes parsed lines to the log table or the quarantine, and moves the 'ingest' offset to their newest time.
+    """Writes parsed lines to the log table or the quarantine, and notes their newest time.
 
-    The indicators follow that offset and never go back. With `distrust_future`, a line dated after the present is
-    stored but doesn't move it, so that one collector's wrong clock can't make them skip the days between.
+    The indicators follow that time and never go back. With `distrust_future`, a line dated after the present is
+    stored but not noted, so that one collector's wrong clock can't make them skip the days between.
     """
 
     fail_on_bad_line: bool = False
@@ -42,58 +46,97 @@ class LogTableSink:
         valid = lines.valid(parsed)
         log_table.write_lines(changes, valid)
         if self.distrust_future:
-            valid = valid.where(F.col("log_ms") <= F.unix_millis(F.current_timestamp()))
-        _advance(changes, offsets.INGEST, valid.agg(F.max("log_ms")).first()[0])
-
-
-def ingest(
-    source: LogSource, store: Store, start_day: date = seeks.DEFAULT_START_DAY, sink: LineSink = LogTableSink()
-) -> None:
-    """One pass over the files. `start_day` matters only until the store has saved a newest folder."""
-    with store.transaction() as changes:
-        first_day = seeks.first_folder_day(changes.offsets, start_day)
-        plan = changes.cache(seeks.pending_ranges(source.files(first_day), changes.read(seeks.FILE_SEEKS), first_day))
-        is_shrunk = F.col("status") == "shrunk"
-        newest_folder, shrunk = plan.agg(F.max(clock.midnight_ms(F.col("folder_day"))), F.count_if(is_shrunk)).first()
-        if newest_folder is None:
-            return
-        if shrunk:
-            _log.warning("%d files have shrunk and are not read; see table %s", shrunk, SHRUNK_FILES.name)
-        changes.replace(SHRUNK_FILES, plan.where(is_shrunk))
-
-        parsed = parse_once(changes, source.lines(plan.where(F.col("pending_bytes") > 0)))
-        sink(changes, parsed)
-        seeks.save_seeks(changes, parsed)
-        # A stray folder dated in the future must not hide the real ones from the next pass.
-        _advance(changes, offsets.SEEK_DAY, min(newest_folder, int(time.time() * clock.SECOND_MS)))
-
-
-def follow(
-    root: LogRoot,
-    store: Store,
-    should_stop: polling.ShouldStop,
-    start_day: date = seeks.DEFAULT_START_DAY,
-    sink: LineSink = LogTableSink(),
-    poll_seconds: float = POLL_SECONDS,
-) -> None:
-    """Polls a log root, and runs a pass whenever a file has appeared or changed its length."""
-    last_listing = None
-
-    def ingest_changes() -> None:
-        nonlocal last_listing
-        listing = root.listing(seeks.first_folder_day(store.snapshot().offsets, start_day))
-        if listing != last_listing:
-            ingest(root, store, start_day, sink)
-        last_listing = listing
-
-    polling.poll(ingest_changes, poll_seconds, should_stop)
+            valid = valid.where(F.col("log_ms") <= _now_ms())
+        _advance(changes, offsets.NEWEST_LINE, valid.agg(F.max("log_ms")).first()[0])
+
+
+@dataclass(frozen=True)
+class IngestJob:
+    """Passes each line of the log files to `sink` once, and keeps the read positions in the same `store`.
+
+    `start_day` matters only until the store has saved a newest folder. A backlog is committed in batches of date
+    folders, each ending once it has `commit_bytes`, which bounds the cache and the work that a crash can waste.
+    """
+
+    store: Store
+    start_day: date = seeks.DEFAULT_START_DAY
+    sink: LineSink = LogTableSink()
+    commit_bytes: int = COMMIT_BYTES
+    poll_seconds: float = POLL_SECONDS
+
+    def catch_up(self, source: LogSource) -> None:
+        """One pass over all that is unread."""
+        saved = self.store.snapshot()
+        first_day = seeks.first_folder_day(saved.offsets, self.start_day)
+        ranges = seeks.pending_ranges(source.files(first_day), saved.read(seeks.FILE_SEEKS), first_day)
+        with cached(ranges.withColumn("day_ms", clock.midnight_ms(F.col("folder_day")))) as plan:
+            folders = _folder_sizes(plan)
+            for first_ms, last_ms in _batches(folders, self.commit_bytes):
+                unread = plan.where(F.col("day_ms").between(first_ms, last_ms) & (F.col("pending_bytes") > 0))
+                with self.store.transaction() as changes:
+                    parsed = parse_once(changes, source.lines(unread))
+                    self.sink(changes, parsed)
+                    seeks.save_seeks(changes, parsed)
+                    # A stray folder dated in the future must not hide the real ones from the next pass.
+                    _advance(changes, offsets.SEEK_DAY, min(last_ms, _now_ms()))
+                    if last_ms == folders[-1].day_ms:
+                        _report_shrunk_files(changes, plan, sum(folder.shrunk_files for folder in folders))
+                        finish_pass(changes)
+
+    def follow(self, root: LogRoot, should_stop: polling.ShouldStop) -> None:
+        """Polls a log root, and runs a pass whenever a file has appeared or changed its length."""
+
+        def listing() -> dict[str, int]:
+            return root.listing(seeks.first_folder_day(self.store.snapshot().offsets, self.start_day))
+
+        polling.poll(polling.on_change(listing, lambda: self.catch_up(root)), self.poll_seconds, should_stop)
 
 
 def parse_once(changes: Transaction, new_lines: DataFrame) -> DataFrame:
-    """Parsed lines, kept for the several tables that a sink writes."""
-    return changes.cache(lines.parse_lines(new_lines).drop("event"))
+    """Parsed lines, kept for the several tables that a sink writes. Only those it may quarantine keep their text."""
+    is_suspect = F.coalesce("reason", unreportable_reason()).isNotNull()
+    text = F.when(is_suspect, F.col("line_text")).alias("line_text")
+    place, event = ["file_path", "byte_offset", "line_bytes"], ["log_ms", "row_key", *CELLS, "more_cells"]
+    return changes.cache(lines.parse_lines(new_lines).select(*place, "reason", text, *event))
+
+
+def finish_pass(changes: Transaction) -> None:
+    """Lets the indicators move on. Doing so midway would lose the late lines in folders that are still unread."""
+    _advance(changes, offsets.INGEST, changes.offsets.get(offsets.NEWEST_LINE))
+    changes.offsets[offsets.LAST_PASS] = _now_ms()
+
+
+def _folder_sizes(plan: DataFrame) -> list[Row]:
+    """One row per date folder, oldest first."""
+    sizes = plan.groupBy("day_ms").agg(
+        F.sum("pending_bytes").alias("pending_bytes"), F.count_if(F.col("status") == "shrunk").alias("shrunk_files")
+    )
+    return sorted(sizes.collect())
+
+
+def _batches(folders: list[Row], commit_bytes: int) -> list[tuple[int, int]]:
+    """The first and the last `day_ms` of each batch."""
+    batches, size = [], commit_bytes
+    for folder in folders:
+        if size >= commit_bytes:
+            batches.append([])
+            size = 0
+        batches[-1].append(folder.day_ms)
+        size += folder.pending_bytes
+    return [(days[0], days[-1]) for days in batches]
+
+
+def _report_shrunk_files(changes: Transaction, plan: DataFrame, count: int) -> None:
+    changes.clear(SHRUNK_FILES)
+    if count:
+        _log.warning("%d files have shrunk and are not read; see table %s", count, SHRUNK_FILES.name)
+        changes.append(SHRUNK_FILES, plan.where(F.col("status") == "shrunk"))
 
 
 def _advance(changes: Transaction, name: str, reached_ms: int | None) -> None:
     if reached_ms is not None:
         changes.offsets[name] = max(reached_ms, changes.offsets.get(name, reached_ms))
+
+
+def _now_ms() -> int:
+    return int(time.time() * clock.SECOND_MS)

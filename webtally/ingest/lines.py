@@ -21,7 +21,7 @@ class BadLine(ValueError):
 
 
 def parse_lines(lines: DataFrame, parser: Callable[[Column], Column] = json_lines.parse) -> DataFrame:
-    """Adds the map `data`, the fixed cells, the collector's time `log_ms`, the `row_key` and a `reason`.
+    """Adds the map `data`, its fixed and `more_cells`, the collector's time `log_ms`, the `row_key` and a `reason`.
 
     The reason is null for valid lines; for the others, the added columns mean nothing.
     """
@@ -37,7 +37,8 @@ def parse_lines(lines: DataFrame, parser: Callable[[Column], Column] = json_line
         .when(F.length(uid) < keys.KEYED_UID_LENGTH, "short_uid")
     )
     cells = {column: data[member] for member, column in FIXED_CELLS.items()}
-    typed = parsed.withColumns({"data": data, "log_ms": log_ms, "reason": reason, **cells})
+    others = F.map_entries(F.map_filter(data, lambda name, value: value.isNotNull() & ~name.isin(*FIXED_CELLS)))
+    typed = parsed.withColumns({"data": data, "log_ms": log_ms, "reason": reason, **cells, "more_cells": others})
     return typed.withColumn("row_key", keys.row_key(F.col("uid"), F.col("log_ms")))
 
 

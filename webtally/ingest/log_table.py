@@ -8,6 +8,8 @@ reading files in another order, changes nothing.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,24 +31,21 @@ LOG_WRITES = Table(
 )
 # An exported table, one row per key, that a store reads where it lies. `import_rows` makes slices of it cheaper.
 ADOPTED_LOG = Table("log_rows", SCHEMAS["log_rows"])
+# Imported rows whose keys hold no time, and which are therefore in no slice.
+UNDATED_ROWS = Table("undated_rows", SCHEMAS["log_rows"])
 
 
 def write_lines(changes: Transaction, valid_lines: DataFrame) -> None:
-    others = F.map_filter("data", lambda name, value: value.isNotNull() & ~name.isin(*FIXED_CELLS))
-    columns = {
-        "more_cells": F.map_entries(others),
-        "written_at": F.current_timestamp(),
-        "key_ms": F.col("log_ms"),
-        "key_day": clock.day_of(F.col("log_ms")),
-    }
+    log_ms = F.col("log_ms")
+    columns = {"written_at": F.current_timestamp(), "key_ms": log_ms, "key_day": clock.day_of(log_ms)}
     changes.append(LOG_WRITES, valid_lines.withColumns(columns))
 
 
 def import_rows(changes: Transaction, rows: DataFrame) -> None:
-    """Copies an exported log table into the store, filed by day. Rows without a key time are kept apart."""
+    """Copies an exported log table into the store, filed by day."""
     dated = keyed_rows(rows).withColumn("key_day", clock.day_of(F.col("key_ms")))
     changes.append(LOG_WRITES, dated.repartitionByRange("key_ms"))
-    changes.append(ADOPTED_LOG, rows.where(~keyed_between()))
+    changes.append(UNDATED_ROWS, rows.where(~keyed_between()))
 
 
 def read_log(snapshot: Snapshot, span: Slice | None = None) -> DataFrame:
@@ -54,21 +53,29 @@ def read_log(snapshot: Snapshot, span: Slice | None = None) -> DataFrame:
 
     Adopted rows take part in the merge, and so in a shuffle, only on days that ingest has written to.
     """
-    adopted, days = snapshot.read(ADOPTED_LOG), snapshot.days(LOG_WRITES)
+    adopted = snapshot.read(ADOPTED_LOG)
     if span:
-        first, last = (clock.date_at(ms).isoformat() for ms in (span.start_ms, span.end_ms - 1))
-        adopted, days = adopted.where(keyed_between(*span)), {day for day in days if first <= day <= last}
+        days, adopted = _stored_days(snapshot, span), adopted.where(keyed_between(*span))
+        writes = snapshot.unfolded(LOG_WRITES, days).where(F.col("key_ms").between(span.start_ms, span.end_ms - 1))
+    else:
+        days, adopted = snapshot.days(LOG_WRITES), adopted.unionByName(snapshot.read(UNDATED_ROWS))
+        writes = snapshot.unfolded(LOG_WRITES)
     if not days:
         return adopted
-    writes = snapshot.unfolded(LOG_WRITES, days)
-    if span:
-        writes = writes.where((F.col("key_ms") >= span.start_ms) & (F.col("key_ms") < span.end_ms))
     day_text = keys.key_time_text(F.col("row_key")).substr(1, len("yyyyMMdd"))
     shares_day = day_text.isin([day.replace("-", "") for day in days])
     merged = merged_rows(writes.unionByName(adopted.where(shares_day), allowMissingColumns=True))
     return adopted.where(~shares_day).unionByName(merged.drop("line_count"))
 
 
+def skip_empty_days(snapshot: Snapshot, span: Slice) -> int:
+    """The first key time of a slice that the table may have a row for, as far as its folders tell."""
+    if ADOPTED_LOG.name in snapshot.parts:
+        return span.start_ms
+    starts = (clock.start_of(date.fromisoformat(day)) for day in _stored_days(snapshot, span))
+    return max(min(starts, default=span.end_ms), span.start_ms)
+
+
 def merged_rows(writes: DataFrame) -> DataFrame:
     """One row per key, with the `line_count` written to it. Spark drops the join if `more_cells` is not selected."""
     fixed = writes.groupBy("row_key").agg(
@@ -90,6 +97,11 @@ def merged_cells(writes: DataFrame) -> DataFrame:
     return _latest_cells(writes, F.concat(F.array(*fixed), F.coalesce("more_cells", F.array())))
 
 
+def _stored_days(snapshot: Snapshot, span: Slice) -> set[str]:
+    first, last = (clock.date_at(ms).isoformat() for ms in (span.start_ms, span.end_ms - 1))
+    return {day for day in snapshot.days(LOG_WRITES) if first <= day <= last}
+
+
 def _latest_cells(writes: DataFrame, cells: Column) -> DataFrame:
     given = writes.select("row_key", "file_path", "byte_offset", F.inline(cells))
     given = given.dropna(subset=["cell_name", "cell_value"])

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.ingest import audits, lines, log_table, seeks
-from webtally.ingest.job import ingest
-from webtally.session import materialize
+from webtally.ingest.job import IngestJob
+from webtally.session import materialize, spread
 from webtally.sources import blocks
 from webtally.sources.exports import read_offsets, read_table, trial_store
 from webtally.sources.log_files import ExportedLogs
@@ -16,14 +16,15 @@ from webtally.sources.log_files import ExportedLogs
 def ingest_log_folders(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of the log table after a first pass over all date folders."""
     store = trial_store(spark, folder)
-    ingest(ExportedLogs(read_table(spark, folder, "log_lines")), store)
+    IngestJob(store).catch_up(ExportedLogs(read_table(spark, folder, "log_lines")))
     return log_table.merged_cells(store.read(log_table.LOG_WRITES))
 
 
 def ingest_resume_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The whole log table after a pass that goes on from the saved seeks, with the number of each row's other cells."""
     store = trial_store(spark, folder, log_table.ADOPTED_LOG, seeks.FILE_SEEKS, progress=read_offsets(spark, folder))
-    ingest(ExportedLogs(read_table(spark, folder, "log_lines"), read_table(spark, folder, "log_files")), store)
+    source = ExportedLogs(read_table(spark, folder, "log_lines"), read_table(spark, folder, "log_files"))
+    IngestJob(store).catch_up(source)
     names = F.filter("more_cells", lambda cell: cell["cell_name"].isNotNull() & cell["cell_value"].isNotNull())
     more_count = F.zeroifnull(F.array_size(F.array_distinct(names["cell_name"]))).alias("more_count")
     return log_table.read_log(store.snapshot()).select("row_key", *lines.FIXED_CELLS.values(), more_count)
@@ -53,7 +54,7 @@ def split_appended_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid line with its row key, its fixed cells and the number of all its cells."""
-    parsed = lines.valid(lines.parse_lines(read_table(spark, folder, "log_lines")))
+    parsed = lines.valid(lines.parse_lines(_lines(spark, folder)))
     cell_count = F.size(F.array_compact(F.map_values("data"))).alias("cell_count")
     columns = ["file_path", "byte_offset", "log_ms", "row_key", *lines.FIXED_CELLS.values()]
     return parsed.select(*columns, cell_count).distinct()
@@ -63,20 +64,24 @@ def log_line_rejects(spark: SparkSession, folder: str, fail_on_bad_line: bool =
     """The quarantine table after checking every line: those that can't be keyed, each with the first reason."""
     store = trial_store(spark, folder)
     with store.transaction() as changes:
-        lines.quarantine(changes, lines.parse_lines(read_table(spark, folder, "log_lines")), fail_on_bad_line)
+        lines.quarantine(changes, lines.parse_lines(_lines(spark, folder)), fail_on_bad_line)
     return store.read(lines.REJECTED_LINES)
 
 
 def row_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Row keys that several lines share, telling harmless resends from lost events."""
-    return audits.key_collisions(read_table(spark, folder, "log_lines"))
+    return audits.key_collisions(_lines(spark, folder))
 
 
 def ingest_folder_progress(spark: SparkSession, folder: str) -> DataFrame:
     """How much each date folder holds, how much of it is valid or late, and the log time reached."""
-    return audits.folder_progress(read_table(spark, folder, "log_lines"))
+    return audits.folder_progress(_lines(spark, folder))
 
 
 def cell_name_census(spark: SparkSession, folder: str) -> DataFrame:
     """The open schema of the logs: every cell name in use, with its JSON types."""
-    return audits.cell_census(read_table(spark, folder, "log_lines"))
+    return audits.cell_census(_lines(spark, folder))
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(read_table(spark, folder, "log_lines"))

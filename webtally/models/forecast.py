@@ -35,7 +35,7 @@ def hourly_views(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
 
 
 def forecast(hourly: DataFrame, first_day: date, last_day: date, days_ahead: int) -> DataFrame:
-    """`forecast_pv` for each hour of the days after `last_day`, from the `hourly_views` of `first_day` to `last_day`."""
+    """`forecast_pv` for each hour of the days ahead, learnt from the `hourly_views` of `first_day` to `last_day`."""
     history = _without_bursts(hourly.where(F.col("report_date").between(first_day, last_day)))
     history = history.withColumn("day_no", F.datediff("report_date", F.lit(first_day)))
 

@@ -7,11 +7,13 @@ from typing import NamedTuple
 
 from webtally.functions.clock import MINUTE_MS
 
-# The names of the offsets, each a time in epoch milliseconds: the newest log time that ingest has stored, the newest
-# date folder it has read, and the key time before which the indicators have counted everything.
-INGEST = "ingest"
-SEEK_DAY = "seek_day"
-INDICATOR = "indicator"
+# The names of the offsets, each a time in epoch milliseconds.
+NEWEST_LINE = "newest_line"  # the newest log time that ingest has stored
+INGEST = "ingest"  # the same as of its last finished pass; the indicators follow this one
+SEEK_DAY = "seek_day"  # the newest date folder that ingest has read
+LAST_PASS = "last_pass"  # when ingest last finished a pass, by the clock: its sign of life
+INDICATOR = "indicator"  # the key time before which the indicators have counted everything
+TIMES = (NEWEST_LINE, INGEST, SEEK_DAY, LAST_PASS, INDICATOR)
 
 # The indicators stay three minutes behind ingest, so that slower collectors can catch up, and wait for a full minute.
 LATE_WAIT_MS = 3 * MINUTE_MS

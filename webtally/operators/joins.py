@@ -7,13 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webtally.functions.bits import bit
-from webtally.session import estimated_bytes, fits_broadcast
+from webtally.session import fits_broadcast
 
+# A key is hot from this share of the rows on, so there are at most 500 hot keys.
 HOT_SHARE = 0.002
 SALTS_PER_PARTITION = 4
-FILTER_WORDS = 1 << 20
-FILTER_ABOVE_BYTES = 1 << 30
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,22 +37,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     return join_null_safe(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def prefilter(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `table` whose keys may occur in `wanted`: all that do, and some more.
+def prefilter(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows of `table` whose `key` occurs in `wanted`.
 
-    Put before an exact join, it keeps a large table out of the shuffle; a small one is returned as it is. The wanted
-    keys set three bits each in a Bloom filter of at most FILTER_WORDS numbers, so the broadcast has a fixed bound
-    however many keys there are. Beyond some ten million keys it just lets more rows through.
+    Put before a join or an aggregate, it keeps most of a large table out of the shuffle, provided that the wanted
+    keys are under the session's broadcast threshold. If they are not, the table is returned whole.
     """
-    if estimated_bytes(table) < FILTER_ABOVE_BYTES:
+    wanted_keys = wanted.select(key)
+    if fits_broadcast(table) or not fits_broadcast(wanted_keys):
         return table
-    key_hash = F.xxhash64(*keys)
-    word_no = F.pmod(key_hash, F.lit(FILTER_WORDS))
-    first, second, third = (bit(F.shiftright(key_hash, shift).bitwiseAND(63)) for shift in (32, 40, 48))
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    words = wanted.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
-    all_set = (word_no == F.col("_word_no")) & (F.col("_word").bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(words), all_set, "left_semi")
+    return table.join(F.broadcast(wanted_keys), key, "left_semi")
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -39,11 +39,11 @@ def events(rows: DataFrame, zone: str = "UTC") -> DataFrame:
     return without_empty_cells(rows.where(clock.is_epoch_ms(time)).withColumns(times))
 
 
-def user_events(rows: DataFrame, event_type: str | None = None) -> DataFrame:
+def user_events(rows: DataFrame, event_type: str | None = None, zone: str = "UTC") -> DataFrame:
     """Events that have a uid, of one type if given. The filters go on the stored cells, so they reach the scan."""
     if event_type is not None:
         rows = rows.where(F.col("event_type") == event_type)
-    return events(rows.where(F.col("uid") != ""))
+    return events(rows.where(F.col("uid") != ""), zone)
 
 
 def with_report_aid(rows: DataFrame) -> DataFrame:

@@ -28,17 +28,17 @@ def upsert(
         *[F.col(source).alias(f"_add_{counter}") for counter, source in add.items()],
         *[F.col(source).alias(f"_set_{counter}") for counter, source in overwrite.items()],
     )
-    merged = stored.withColumn("_stored", F.lit(True)).join(amounts, list(keys), "full")
+    both = stored.withColumn("_stored", F.lit(True)).unionByName(amounts, allowMissingColumns=True)
 
-    counters = {}
+    counters = []
     for counter in stored.drop(*keys).columns:
-        value = F.when(F.col("_stored"), F.col(counter)).otherwise(0)
+        value = F.when(F.max("_stored"), F.max(counter)).otherwise(0)
         if counter in overwrite:
-            value = F.coalesce(F.col(f"_set_{counter}"), value)
+            value = F.coalesce(F.max(f"_set_{counter}"), value)
         if counter in add:
-            value = F.coalesce(F.zeroifnull(value) + F.col(f"_add_{counter}"), value)
-        counters[counter] = value
-    return merged.withColumns(counters).select(*stored.columns)
+            value = F.coalesce(F.zeroifnull(value) + F.sum(f"_add_{counter}"), value)
+        counters.append(value.alias(counter))
+    return both.groupBy(*keys).agg(*counters)
 
 
 def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:

@@ -22,7 +22,7 @@ from webtally.sources.key_ranges import keyed_between
 
 
 def daily(rows: DataFrame, profiles: DataFrame, days: Sequence[int] = RETENTION_DAYS) -> DataFrame:
-    """Each day's users, credited to the application they visit first, and those whose last registration is n days old."""
+    """Each day's users, credited to the application they visit first, and those who last registered n days before."""
     logged = records.user_events(rows, records.REGISTER).select("uid", "row_key", _reg_date())
     latest = (
         logged.unionByName(_stored_days(profiles), allowMissingColumns=True)
@@ -33,20 +33,22 @@ def daily(rows: DataFrame, profiles: DataFrame, days: Sequence[int] = RETENTION_
     return visits.groupBy("aid", "report_date").agg(F.count("*").alias("users"), *comeback_counts(days))
 
 
-def as_of_tick(rows: DataFrame, profiles: DataFrame, tick_ms: int, days: Sequence[int] = RETENTION_DAYS) -> DataFrame:
-    """Retention as a job ticking every `tick_ms` reports it: a visit meets the last registration of its tick or before.
+def as_of_tick(
+    rows: DataFrame, profiles: DataFrame, tick_ms: int, days: Sequence[int] = RETENTION_DAYS, zone: str = "UTC"
+) -> DataFrame:
+    """Retention as a job ticking every `tick_ms` reports it: a visit meets the last registration up to its tick.
 
     Registrations are reduced to one per user and tick, and visits pick up the last one as they pass in tick order.
     """
     keyed = rows.where(keyed_between())
     tick = clock.period_no(keys.key_time_ms(F.col("row_key")), tick_ms).alias("tick")
-    logged = records.user_events(keyed, records.REGISTER).select("uid", tick, "row_key", _reg_date())
+    logged = records.user_events(keyed, records.REGISTER, zone).select("uid", tick, "row_key", _reg_date())
     registrations = (
         logged.unionByName(_stored_days(profiles), allowMissingColumns=True)
         .groupBy("uid", "tick")
         .agg(F.max(F.struct("row_key", "reg_date")).alias("registration"))
     )
-    visits = _first_visits(records.user_events(keyed)).select("uid", tick, "aid", "report_date")
+    visits = _first_visits(records.user_events(keyed, zone=zone)).select("uid", tick, "aid", "report_date")
     known = F.max("registration").over(Window.partitionBy("uid").orderBy(F.asc_nulls_first("tick")))
     timeline = visits.unionByName(registrations, allowMissingColumns=True).withColumn("reg_date", known["reg_date"])
     return timeline.where(F.col("report_date").isNotNull()).groupBy("aid", "report_date").agg(*comeback_counts(days))
@@ -61,7 +63,7 @@ def cohort_rates(rows: DataFrame, profiles: DataFrame, today: date, days: Sequen
 
 
 def curve(rows: DataFrame, profiles: DataFrame, today: date, last_day: int) -> DataFrame:
-    """Per application and `day_no` after registering: newcomers old enough, back on that day, and back then or later."""
+    """Per application and `day_no` after registering: newcomers old enough, back that day, and back then or later."""
     day_no = F.col("day_no")
     newcomers = _newcomers(rows, profiles, today, F.col("aid"), last_day)
     points = (

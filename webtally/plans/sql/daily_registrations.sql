@@ -1,5 +1,7 @@
 WITH days AS (
-    SELECT aid, report_date, count(*) AS registrations, count(DISTINCT uid) AS users, count(*) FILTER (is_new) AS new_users
+    SELECT
+        aid, report_date, count(*) AS registrations, count(DISTINCT uid) AS users,
+        count(*) FILTER (is_new) AS new_users
     FROM (
         SELECT
             *,

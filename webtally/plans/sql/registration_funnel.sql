@@ -3,7 +3,8 @@ WITH views AS (
 ),
 signups AS (
     SELECT
-        *, min(event_ms) FILTER (event_type = 'register' AND event_ms > view_ms) OVER (PARTITION BY aid, uid) AS signup_ms
+        *,
+        min(event_ms) FILTER (event_type = 'register' AND event_ms > view_ms) OVER (PARTITION BY aid, uid) AS signup_ms
     FROM views
     WHERE event_ms <= view_ms + 604800000
 ),

@@ -85,7 +85,10 @@ def weekly_and_monthly(rows: DataFrame) -> DataFrame:
 
 
 def top_applications(rows: DataFrame, places: int) -> DataFrame:
-    """Each day's most visited applications, and how they stood the day before. The windows see one row per app and day."""
+    """Each day's most visited applications, and how they stood the day before.
+
+    The windows see one row per application and day, not the events.
+    """
     whole_day = Window.partitionBy("report_date")
     ranked = daily(rows.where(F.col("aid") != "")).select(
         "report_date",

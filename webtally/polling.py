@@ -25,11 +25,27 @@ def poll(step: Callable[[], object], pause_seconds: float, should_stop: ShouldSt
             time.sleep(pause_seconds)
 
 
+def on_change(observe: Callable[[], object], step: Callable[[], object]) -> Callable[[], None]:
+    """`step`, but skipped whenever `observe` returns what it did before the last time."""
+    handled = object()
+
+    def step_if_changed() -> None:
+        nonlocal handled
+        if (observed := observe()) != handled:
+            step()
+            handled = observed
+
+    return step_if_changed
+
+
 def request_stop(store: Store) -> None:
     """Asks the jobs that now watch `store`, in whatever process, to end. Jobs started later are not affected."""
     store.folder.create(f"{_STOP_REQUESTS}/{uuid.uuid4().hex}", "")
 
 
-def watch_stop_requests(store: Store) -> ShouldStop:
-    earlier = set(store.folder.names(f"{_STOP_REQUESTS}/*"))
-    return lambda: not earlier.issuperset(store.folder.names(f"{_STOP_REQUESTS}/*"))
+def watch_stop_requests(*stores: Store) -> ShouldStop:
+    def requests() -> set[str]:
+        return {name for store in stores for name in store.folder.names(f"{_STOP_REQUESTS}/*")}
+
+    earlier = requests()
+    return lambda: not earlier.issuperset(requests())

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,11 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Recording the Python call site of every expression slows planning down. The last setting lets Spark shrink a small
+# cached result to a few partitions.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+# By default, Spark gives a task no less of a file than this.
+SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session for these jobs; without `master` it comes from spark-submit."""
-    settings = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false", **(conf or {})}
-    builder = SparkSession.builder.appName("webtally").config(map=settings)
+    builder = SparkSession.builder.appName("webtally").config(map=SESSION_DEFAULTS | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -44,6 +54,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keeps `rows` for the length of a block. Their lineage stays, so a lost executor's share is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """Parameters or a file listing as a DataFrame. They travel as Arrow, which needs no Python on the executors."""
     fields = StructType.fromDDL(schema)
@@ -61,6 +80,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deals out a table that is too small to be split over all cores, ahead of work that is costly per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Runs Spark actions at the same time and returns their results. Raises only after all of them have ended."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

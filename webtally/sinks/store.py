@@ -12,7 +12,7 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Container, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from webtally.session import side_by_side
+from webtally.session import cached, side_by_side
 from webtally.sinks.folder import Folder
 
 FOLDERS_PER_MERGE = 16
@@ -101,21 +101,25 @@ class Transaction(Snapshot):
         super().__init__(base.spark, base.version + 1, base.parts, base.offsets)
         self.base = base
         self._pending: dict[Table, list[DataFrame]] = defaultdict(list)
-        self._cached: list[DataFrame] = []
+        self._caches = ExitStack()
 
     def unfolded(self, table: Table, days: Container[str] | None = None) -> DataFrame:
         return reduce(DataFrame.unionByName, self._pending.get(table, []), super().unfolded(table, days))
 
     def adopt(self, table: Table, path: str) -> None:
         """Takes existing Parquet data into a table where it lies. Columns that it lacks read as null."""
-        self._add_parts(table, [Part(path, None, None)])
+        self._add_parts(table, [Part(Folder(self.spark, path).uri, None, None)])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._pending[table].append(table.conform(rows))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self.parts[table.name] = []
-        self._pending[table] = [table.conform(rows)]
+        self.clear(table)
+        self.append(table, rows)
+
+    def clear(self, table: Table) -> None:
+        self.parts.pop(table.name, None)
+        self._pending.pop(table, None)
 
     def forget(self, table: Table, is_obsolete: Callable[[Part], bool]) -> None:
         """Takes folders out of a table; their files stay."""
@@ -123,8 +127,7 @@ class Transaction(Snapshot):
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keeps rows that several writes need until the transaction ends."""
-        self._cached.append(rows.persist())
-        return rows
+        return self._caches.enter_context(cached(rows))
 
     def commit(self, folder: Folder) -> None:
         writes = []
@@ -140,14 +143,15 @@ class Transaction(Snapshot):
             folder.create(_commit_file(self.version), json.dumps({"tables": self.parts, "offsets": self.offsets}))
 
     def release(self) -> None:
-        for rows in reversed(self._cached):
-            rows.unpersist()
+        self._caches.close()
 
     def _add_parts(self, table: Table, parts: list[Part]) -> None:
         self.parts[table.name] = self.parts.get(table.name, []) + parts
 
 
 class Store:
+    """The tables and offsets under one root folder, which need not exist yet."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)

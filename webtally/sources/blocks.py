@@ -6,6 +6,8 @@ and decoded as UTF-8 only once a line is whole. No step puts a whole file into o
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,13 +74,18 @@ def reached_positions(blocks: DataFrame) -> DataFrame:
         F.length("payload").cast("bigint").alias("size"),
         F.length(F.substring_index(_characters(), "\n", -1)).alias("unfinished"),
     )
-    placed = running(sizes, ["file_path"], ["block_no"], _run(), totals={"end_byte": F.col("size")})
+    placed = along_files(sizes, {"end_byte": F.col("size")})
     line_end = F.when(F.col("unfinished") < F.col("size"), F.col("end_byte") - F.col("unfinished")).otherwise(0)
     return placed.groupBy("file_path").agg(
         F.max(line_end).alias("seek_bytes"), (F.max("end_byte") - F.max(line_end)).alias("waiting_bytes")
     )
 
 
+def along_files(blocks: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    """Adds these sums over each file's blocks, up to and including the block."""
+    return running(blocks, ["file_path"], ["block_no"], _run(), totals=totals)
+
+
 def _characters() -> Column:
     return F.decode("payload", _ONE_CHARACTER_PER_BYTE)
 

@@ -64,7 +64,7 @@ def read_today(spark: SparkSession, folder: str) -> date:
 
 
 def trial_store(spark: SparkSession, folder: str, *tables: Table, progress: Mapping[str, int] | None = None) -> Store:
-    """A new store in the shared folder that starts from these exported tables, so a job can run without changing them."""
+    """A new store in the shared folder that starts from these exported tables; no job on it can change them."""
     store = Store(spark, scratch_folder(spark, "store"))
     with store.transaction() as changes:
         for table in tables:

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.functions import keys
-from webtally.session import local_rows
+from webtally.session import local_rows, spread
 from webtally.sources import line_reader
 
+# A task reads about one chunk. Less than that is still shared out, but not in pieces under the minimum.
 CHUNK_BYTES = 32 << 20
+MIN_TASK_BYTES = 256 << 10
 
 # The reader travels with the tasks, so the executors don't need this package installed.
 cloudpickle.register_pickle_by_value(line_reader)
@@ -48,13 +50,13 @@ class LogRoot:
 
     def lines(self, ranges: DataFrame) -> DataFrame:
         unread = ranges.agg(F.sum(F.col("end_byte") - F.col("start_byte"))).first()[0] or 0
-        tasks = max(unread // CHUNK_BYTES, min(unread >> 18, self.spark.sparkContext.defaultParallelism), 1)
+        tasks = max(unread // CHUNK_BYTES, min(unread // MIN_TASK_BYTES, self.spark.sparkContext.defaultParallelism), 1)
         read = partial(line_reader.read_chunks, self._filesystem, self._path)
         return _chunks(ranges).repartition(tasks, "file_path", "chunk_no").mapInArrow(read, line_reader.SCHEMA)
 
     def _log_files(self, first_day: date) -> Iterator[fs.FileInfo]:
         for folder in self._filesystem.get_file_info(fs.FileSelector(self._path)):
-            if folder.type == fs.FileType.Directory and first_day.isoformat() <= folder.base_name <= str(date.max):
+            if folder.type == fs.FileType.Directory and _names_day_since(folder.base_name, first_day):
                 entries = self._filesystem.get_file_info(fs.FileSelector(folder.path, recursive=True))
                 yield from (entry for entry in entries if entry.is_file and entry.path.endswith(keys.LOG_SUFFIX))
 
@@ -72,11 +74,11 @@ class ExportedLogs:
     def files(self, first_day: date) -> DataFrame:
         if self.listing is not None:
             return self.listing
-        ends = self._sized_lines().where(F.col("file_path") >= first_day.isoformat()).groupBy("file_path")
+        ends = _with_sizes(self.log_lines).where(F.col("file_path") >= first_day.isoformat()).groupBy("file_path")
         return ends.agg(F.max(F.col("byte_offset") + F.col("line_bytes")).alias("file_bytes"))
 
     def lines(self, ranges: DataFrame) -> DataFrame:
-        lines, offset = self._sized_lines(), F.col("byte_offset")
+        lines, offset = _with_sizes(spread(self.log_lines)), F.col("byte_offset")
         return (
             lines.withColumn("chunk_no", F.floor(offset / CHUNK_BYTES))
             .join(_chunks(ranges), ["file_path", "chunk_no"])
@@ -84,8 +86,17 @@ class ExportedLogs:
             .select(*lines.columns)
         )
 
-    def _sized_lines(self) -> DataFrame:
-        return self.log_lines.withColumn("line_bytes", F.octet_length("line_text").cast("bigint") + 1)
+
+def _names_day_since(name: str, first_day: date) -> bool:
+    try:
+        day = date.fromisoformat(name)
+    except ValueError:
+        return False
+    return day >= first_day and name == day.isoformat()
+
+
+def _with_sizes(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_bytes", F.octet_length("line_text").cast("bigint") + 1)
 
 
 def _chunks(ranges: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ newcomers AS (
     QUALIFY row_number() OVER (PARTITION BY uid ORDER BY event_ms, row_key) = 1
 ),
 newcomer_ages AS (
-    SELECT newcomers.*, (SELECT list(DISTINCT report_date - reg_date) FROM user_events WHERE uid = newcomers.uid) AS ages
+    SELECT *, (SELECT list(DISTINCT report_date - reg_date) FROM user_events WHERE uid = newcomers.uid) AS ages
     FROM newcomers
 ),
 progress AS (
@@ -101,7 +101,8 @@ line_objects AS (
 parsed_lines AS (
     SELECT
         *,
-        try_cast(nullif(regexp_extract(file_path, '^([0-9]{4}-[0-9]{2}-[0-9]{2})/.*\.log$', 1), '') AS DATE) AS folder_day,
+        try_cast(nullif(regexp_extract(file_path, '^([0-9]{4}-[0-9]{2}-[0-9]{2})/.*\.log$', 1), '') AS DATE)
+            AS folder_day,
         CASE WHEN regexp_full_match(object ->> 'time', '[0-9]{1,13}') THEN try_cast(object ->> 'time' AS BIGINT) END
             AS log_ms,
         CASE WHEN json_type(object, 'data') = 'OBJECT' THEN json_extract(object, 'data') END AS data,
@@ -126,7 +127,8 @@ line_cells AS (
 file_ranges AS (
     SELECT
         file_path, seek_bytes, coalesce(seek_bytes, 0) AS start_byte, file_bytes AS end_byte,
-        try_cast(nullif(regexp_extract(file_path, '^([0-9]{4}-[0-9]{2}-[0-9]{2})/.*\.log$', 1), '') AS DATE) AS folder_day
+        try_cast(nullif(regexp_extract(file_path, '^([0-9]{4}-[0-9]{2}-[0-9]{2})/.*\.log$', 1), '') AS DATE)
+            AS folder_day
     FROM log_files LEFT JOIN file_seeks ON path_md5 = md5(file_path)
     WHERE folder_day >= (SELECT seek_day - 1 FROM progress)
 )

@@ -1,4 +1,7 @@
-"""Ingest from a stream of the blocks that are appended to log files, as a log shipper forwards them."""
+"""Ingest from a stream of the blocks that are appended to log files, as a log shipper forwards them.
+
+Where Spark can reach the files themselves, `IngestJob.follow` polls their root and feeds the same sinks.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtally.indicators.direct import count_lines
-from webtally.ingest.job import LineSink, LogTableSink, parse_once
+from webtally.ingest.job import LineSink, LogTableSink, finish_pass, parse_once
 from webtally.sinks.store import Table, Transaction
 from webtally.sources.blocks import cut_lines, finished_lines
 from webtally.streaming.job import StreamJob
@@ -23,7 +26,7 @@ class BlockOutOfOrder(ValueError):
 
 def line_job(name: str, sink: LineSink) -> StreamJob:
     """A job that hands each line to `sink` once its LF has arrived. Within a batch, blocks may be in any order."""
-    return StreamJob(name, partial(_pass_on_lines, sink))
+    return StreamJob(name, "log_appends", partial(_pass_on_lines, sink))
 
 
 def _pass_on_lines(sink: LineSink, changes: Transaction, blocks: DataFrame) -> None:
@@ -35,6 +38,7 @@ def _pass_on_lines(sink: LineSink, changes: Transaction, blocks: DataFrame) -> N
     lines = changes.cache(cut_lines(blocks, open_lines))
     changes.replace(OPEN_LINES, lines.where(~F.col("finished")))
     sink(changes, parse_once(changes, finished_lines(lines)))
+    finish_pass(changes)
 
 
 LOG_TABLE_JOB = line_job("log_table", LogTableSink())

@@ -26,13 +26,15 @@ STREAM_DEFAULTS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """`apply_batch` turns each micro-batch into changes of a store, after an optional `stateful` step in Spark's state.
+    """A job over a stream of rows like those of the exported table that it `reads`.
 
+    `apply_batch` turns each micro-batch into changes of a store, after an optional `stateful` step in Spark's state.
     The batch's number is committed with the changes. A batch that Spark runs again, because it stopped between that
     commit and its own, changes nothing. The checkpoint lies in the store, so the two can't be separated by mistake.
     """
 
     name: str
+    reads: str
     apply_batch: Callable[[Transaction, DataFrame], None]
     stateful: Callable[[DataFrame], DataFrame] | None = None
 

@@ -13,7 +13,7 @@ from webtally.streaming.job import StreamJob
 
 
 def replay(job: StreamJob, rows: DataFrame, arrival: Column, store: Store, deliveries: int = 2) -> None:
-    """Runs a job that has not run in `store` before over `rows`, delivered in equal spans of the whole number `arrival`.
+    """Runs a job that is new to `store` over `rows`, delivered in equal spans of the whole number `arrival`.
 
     Each delivery is one micro-batch, and the job is resumed from its checkpoint for each.
     """

@@ -87,8 +87,8 @@ def _adding_to(table: Table) -> Callable[[Transaction, DataFrame], None]:
 
 
 # Each day closes three minutes after midnight; what arrives for it later is only counted in `late_rows`.
-DAILY_JOB = StreamJob("daily_traffic", _adding_to(DAILY_TRAFFIC), _daily_changes)
+DAILY_JOB = StreamJob("daily_traffic", "log_rows", _adding_to(DAILY_TRAFFIC), _daily_changes)
 # The last five minutes of key time, for every minute. Rows stored over three minutes after their minute are left out.
-ONLINE_JOB = StreamJob("online_traffic", _adding_to(ONLINE_TRAFFIC), _online_changes)
+ONLINE_JOB = StreamJob("online_traffic", "log_rows", _adding_to(ONLINE_TRAFFIC), _online_changes)
 # Each visitor's first arriving event. Nothing is too late for it, so its state is never dropped.
-FIRST_VISITS_JOB = StreamJob("first_visits", _adding_to(FIRST_VISITS), _first_visits)
+FIRST_VISITS_JOB = StreamJob("first_visits", "log_rows", _adding_to(FIRST_VISITS), _first_visits)

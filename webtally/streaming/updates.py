@@ -3,4 +3,4 @@
 from webtally.indicators.statements import apply_statements
 from webtally.streaming.job import StreamJob
 
-STATEMENTS_JOB = StreamJob("report_statements", apply_statements)
+STATEMENTS_JOB = StreamJob("report_statements", "report_updates", apply_statements)

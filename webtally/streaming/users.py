@@ -7,7 +7,6 @@ Where a result depends on the order of single rows, the state is a table of the
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +37,10 @@ def _latest_profiles(rows: DataFrame) -> DataFrame:
     return profiles.latest_profiles(records.user_events(rows, records.REGISTER))
 
 
+def _save_profiles(changes: Transaction, changed: DataFrame) -> None:
+    profiles.save_profiles(changes, changed, COUNTED_PROFILES)
+
+
 def _number_events(changes: Transaction, rows: DataFrame) -> None:
     uncounted = rows.where(keyed_between(start_ms=offsets.required(changes.offsets, offsets.INDICATOR)))
     events = records.events(uncounted)
@@ -73,8 +76,8 @@ def _arrival_block() -> Column:
 
 
 # Spark's state remembers the key behind each field, so an older registration that arrives later only fills gaps.
-PROFILES_JOB = StreamJob("user_profiles", partial(profiles.save_profiles, table=COUNTED_PROFILES), _latest_profiles)
+PROFILES_JOB = StreamJob("user_profiles", "log_rows", _save_profiles, _latest_profiles)
 # Numbers each event within its day, application and user. The stored counters cover all before the 'indicator' offset.
-COUNTER_JOB = StreamJob("visit_counter", _number_events)
+COUNTER_JOB = StreamJob("visit_counter", "log_rows", _number_events)
 # A user's first arrival of a day is aged by the last registration to have arrived by then.
-COMEBACKS_JOB = StreamJob("comebacks", _add_comebacks)
+COMEBACKS_JOB = StreamJob("comebacks", "log_rows", _add_comebacks)
