@@ -116,4 +116,5 @@ def _digits(number: Column, skipped: int, count: int) -> Column:
 
 def _clock_number(ms: Column) -> Column:
     """HHmmssSSS as a number."""
-    return period_no(ms, HOUR_MS) % 24 * 10**7 + period_no(ms, MINUTE_MS) % 60 * 10**5 + ms % MINUTE_MS
+    minute = F.pmod(period_no(ms, MINUTE_MS), F.lit(60))
+    return hour_of(ms) * 10**7 + minute * 10**5 + F.pmod(ms, F.lit(MINUTE_MS))

@@ -71,15 +71,15 @@ class IngestJob:
         ranges = seeks.pending_ranges(source.files(first_day), saved.read(seeks.FILE_SEEKS), first_day)
         with cached(ranges.withColumn("day_ms", clock.midnight_ms(F.col("folder_day")))) as plan:
             folders = _folder_sizes(plan)
-            for first_ms, last_ms in _batches(folders, self.commit_bytes):
-                unread = plan.where(F.col("day_ms").between(first_ms, last_ms) & (F.col("pending_bytes") > 0))
+            for days in _batches(folders, self.commit_bytes):
+                unread = plan.where(F.col("day_ms").between(days[0], days[-1]) & (F.col("pending_bytes") > 0))
                 with self.store.transaction() as changes:
                     parsed = parse_once(changes, source.lines(unread))
                     self.sink(changes, parsed)
                     seeks.save_seeks(changes, parsed)
                     # A stray folder dated in the future must not hide the real ones from the next pass.
-                    _advance(changes, offsets.SEEK_DAY, min(last_ms, _now_ms()))
-                    if last_ms == folders[-1].day_ms:
+                    _advance(changes, offsets.SEEK_DAY, max((day for day in days if day <= _now_ms()), default=None))
+                    if days[-1] == folders[-1].day_ms:
                         _report_shrunk_files(changes, plan, sum(folder.shrunk_files for folder in folders))
                         finish_pass(changes)
 
@@ -114,8 +114,8 @@ def _folder_sizes(plan: DataFrame) -> list[Row]:
     return sorted(sizes.collect())
 
 
-def _batches(folders: list[Row], commit_bytes: int) -> list[tuple[int, int]]:
-    """The first and the last `day_ms` of each batch."""
+def _batches(folders: list[Row], commit_bytes: int) -> list[list[int]]:
+    """The `day_ms` of the folders in each batch."""
     batches, size = [], commit_bytes
     for folder in folders:
         if size >= commit_bytes:
@@ -123,7 +123,7 @@ def _batches(folders: list[Row], commit_bytes: int) -> list[tuple[int, int]]:
             size = 0
         batches[-1].append(folder.day_ms)
         size += folder.pending_bytes
-    return [(days[0], days[-1]) for days in batches]
+    return batches
 
 
 def _report_shrunk_files(changes: Transaction, plan: DataFrame, count: int) -> None:

@@ -18,18 +18,28 @@ from webtally.session import scratch_folder
 from webtally.sinks.store import Store, Table
 
 SCHEMAS = {
+    # The log table: one row per key, with when it was stored. `tid` is the device; every cell is text.
     "log_rows": "row_key string, written_at timestamp, time_ms string, event_type string, aid string, uid string,"
     " tid string, ip string, more_cells array<struct<cell_name: string, cell_value: string>>",
+    # The whole lines of the log files, by path below the log root.
     "log_lines": "file_path string, byte_offset bigint, line_text string",
+    # A listing of the log root.
     "log_files": "file_path string, file_bytes bigint",
+    # Files that are still being written, as the blocks flushed to them.
     "log_appends": "file_path string, block_no bigint, appended_at timestamp, payload binary",
+    # The bytes read so far, under the MD5 of each path.
     "file_seeks": "path_md5 string, seek_bytes bigint",
+    # Each user's last registration.
     "user_profiles": "uid string, aid string, tid string, reg_time string",
+    # Events counted per visitor and day; see `keys.counter_key`.
     "seen_counters": "counter_key string, hits bigint",
+    # Queued changes to single counters of the reports.
     "report_updates": "update_id bigint, issued_at timestamp, aid string, report_date date, counter_name string,"
     " update_kind string, amount bigint",
+    # Page views and visitors, and the users who came back 3, 5 or 7 days after registering.
     "common_report": "aid bigint, report_date date, pv bigint, uv bigint",
     "come_report": "aid bigint, report_date date, come3 bigint, come5 bigint, come7 bigint",
+    # How far the jobs have come; see `offsets`.
     "job_offsets": "offset_name string, offset_time timestamp",
 }
 
