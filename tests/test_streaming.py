@@ -74,7 +74,8 @@ def test_online_windows_span_batches_and_are_then_forgotten(deliver, store):
     windows = rows_of(store.read(traffic.ONLINE_TRAFFIC).where("aid = '7'"), "window_start_ms", "pv", "uv")
     views = [1, 1, 1, 2, 2, 1, 1, 1]
     assert windows == [(ms("2024-03-01 09:56") + step * MINUTE_MS, pv, 1) for step, pv in enumerate(views)]
-    assert 0 < rows_in_state(query) <= traffic.ONLINE_MINUTES
+    # What is left are the two runs of windows around 11:00.
+    assert rows_in_state(query) == 2
 
 
 def test_a_first_visit_is_the_first_to_arrive_and_is_never_repeated(deliver, store):

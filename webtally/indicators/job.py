@@ -86,8 +86,8 @@ class IndicatorJob:
             if not span.is_due:
                 return None
             rows = read_log(log, span).select("row_key", *records.CELLS)
-            # Merging the writes is worth doing once. A plain scan of a few columns is cheaper than a cache.
-            if log.days(LOG_WRITES):
+            # For a single indicator, and with no writes to merge, scanning a few columns is cheaper than a cache.
+            if len(self.indicators) > 1 or log.days(LOG_WRITES):
                 changes.cache(rows)
             quarantine_rows(changes, rows)
             tick = Tick(span, records.events(rows, self.zone), changes)

@@ -78,23 +78,15 @@ def skip_empty_days(snapshot: Snapshot, span: Slice) -> int:
 
 def merged_rows(writes: DataFrame) -> DataFrame:
     """One row per key, with the `line_count` written to it. Spark drops the join if `more_cells` is not selected."""
-    fixed = writes.groupBy("row_key").agg(
-        F.max("written_at").alias("written_at"),
-        *[last_given(column, _position()) for column in FIXED_CELLS.values()],
-        F.count("file_path").alias("line_count"),
-    )
-    others = _latest_cells(writes, F.col("more_cells")).groupBy("row_key")
     more_cells = F.sort_array(F.collect_list(F.struct("cell_name", "cell_value"))).alias("more_cells")
-    return fixed.join(others.agg(more_cells), "row_key", "left")
+    return _fixed_cells(writes).join(_other_cells(writes).groupBy("row_key").agg(more_cells), "row_key", "left")
 
 
 def merged_cells(writes: DataFrame) -> DataFrame:
     """One row per key and `cell_name`, with its `cell_value`."""
-    fixed = [
-        F.struct(F.lit(member).alias("cell_name"), F.col(column).alias("cell_value"))
-        for member, column in FIXED_CELLS.items()
-    ]
-    return _latest_cells(writes, F.concat(F.array(*fixed), F.coalesce("more_cells", F.array())))
+    members = [F.col(column).alias(member) for member, column in FIXED_CELLS.items()]
+    fixed = _fixed_cells(writes).unpivot("row_key", members, "cell_name", "cell_value")
+    return fixed.dropna(subset="cell_value").unionByName(_other_cells(writes))
 
 
 def _stored_days(snapshot: Snapshot, span: Slice) -> set[str]:
@@ -102,9 +94,17 @@ def _stored_days(snapshot: Snapshot, span: Slice) -> set[str]:
     return {day for day in snapshot.days(LOG_WRITES) if first <= day <= last}
 
 
-def _latest_cells(writes: DataFrame, cells: Column) -> DataFrame:
-    given = writes.select("row_key", "file_path", "byte_offset", F.inline(cells))
-    given = given.dropna(subset=["cell_name", "cell_value"])
+def _fixed_cells(writes: DataFrame) -> DataFrame:
+    return writes.groupBy("row_key").agg(
+        F.max("written_at").alias("written_at"),
+        *[last_given(column, _position()) for column in FIXED_CELLS.values()],
+        F.count("file_path").alias("line_count"),
+    )
+
+
+def _other_cells(writes: DataFrame) -> DataFrame:
+    cells = writes.select("row_key", "file_path", "byte_offset", F.inline("more_cells"))
+    given = cells.dropna(subset=["cell_name", "cell_value"])
     return given.groupBy("row_key", "cell_name").agg(F.max_by("cell_value", _position()).alias("cell_value"))
 
 

@@ -18,9 +18,9 @@ from webtally.functions import keys
 from webtally.session import local_rows, spread
 from webtally.sources import line_reader
 
-# A task reads about one chunk. Less than that is still shared out, but not in pieces under the minimum.
+# A task reads about one chunk. Chunks shrink towards the minimum when there would be too few for all cores.
 CHUNK_BYTES = 32 << 20
-MIN_TASK_BYTES = 256 << 10
+MIN_CHUNK_BYTES = 256 << 10
 
 # The reader travels with the tasks, so the executors don't need this package installed.
 cloudpickle.register_pickle_by_value(line_reader)
@@ -50,9 +50,9 @@ class LogRoot:
 
     def lines(self, ranges: DataFrame) -> DataFrame:
         unread = ranges.agg(F.sum(F.col("end_byte") - F.col("start_byte"))).first()[0] or 0
-        tasks = max(unread // CHUNK_BYTES, min(unread // MIN_TASK_BYTES, self.spark.sparkContext.defaultParallelism), 1)
-        read = partial(line_reader.read_chunks, self._filesystem, self._path)
-        return _chunks(ranges).repartition(tasks, "file_path", "chunk_no").mapInArrow(read, line_reader.SCHEMA)
+        chunk_bytes = min(max(unread // self.spark.sparkContext.defaultParallelism, MIN_CHUNK_BYTES), CHUNK_BYTES)
+        chunks = _chunks(ranges, chunk_bytes).repartition(max(unread // chunk_bytes, 1))
+        return chunks.mapInArrow(partial(line_reader.read_chunks, self._filesystem, self._path), line_reader.SCHEMA)
 
     def _log_files(self, first_day: date) -> Iterator[fs.FileInfo]:
         for folder in self._filesystem.get_file_info(fs.FileSelector(self._path)):
@@ -78,10 +78,13 @@ class ExportedLogs:
         return ends.agg(F.max(F.col("byte_offset") + F.col("line_bytes")).alias("file_bytes"))
 
     def lines(self, ranges: DataFrame) -> DataFrame:
-        lines, offset = _with_sizes(spread(self.log_lines)), F.col("byte_offset")
+        # The bounds reach the scan, which can then skip the folders that have been read or are not yet due.
+        first_path, last_path = ranges.agg(F.min("file_path"), F.max("file_path")).first()
+        lines = _with_sizes(spread(self.log_lines.where(F.col("file_path").between(first_path, last_path))))
+        offset = F.col("byte_offset")
         return (
             lines.withColumn("chunk_no", F.floor(offset / CHUNK_BYTES))
-            .join(_chunks(ranges), ["file_path", "chunk_no"])
+            .join(_chunks(ranges, CHUNK_BYTES), ["file_path", "chunk_no"])
             .where((offset >= F.col("start_byte")) & (offset < F.col("end_byte")))
             .select(*lines.columns)
         )
@@ -99,13 +102,13 @@ def _with_sizes(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_bytes", F.octet_length("line_text").cast("bigint") + 1)
 
 
-def _chunks(ranges: DataFrame) -> DataFrame:
-    """Non-empty ranges cut at the multiples of CHUNK_BYTES, so that one large file is the work of many tasks."""
+def _chunks(ranges: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Non-empty ranges cut at the multiples of `chunk_bytes`, so that one large file is the work of many tasks."""
     start, end, number = F.col("start_byte"), F.col("end_byte"), F.col("chunk_no")
-    numbers = F.sequence(F.floor(start / CHUNK_BYTES), F.floor((end - 1) / CHUNK_BYTES))
+    numbers = F.sequence(F.floor(start / chunk_bytes), F.floor((end - 1) / chunk_bytes))
     return ranges.withColumn("chunk_no", F.explode(numbers)).select(
         "file_path",
         "chunk_no",
-        F.greatest(start, number * CHUNK_BYTES).alias("start_byte"),
-        F.least(end, (number + 1) * CHUNK_BYTES).alias("end_byte"),
+        F.greatest(start, number * chunk_bytes).alias("start_byte"),
+        F.least(end, (number + 1) * chunk_bytes).alias("end_byte"),
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from webtally.indicators import statements
 from webtally.indicators.first_seen import SEEN_COUNTERS
@@ -74,16 +73,16 @@ def stream_files_to_report(spark: SparkSession, folder: str) -> DataFrame:
 def stream_report_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The counters that the queued statements name, after these have arrived in batches."""
     store = trial_store(spark, folder, COMMON_REPORT, COME_REPORT)
-    replay(STATEMENTS_JOB, read_table(spark, folder, "report_updates"), F.col("update_id"), store)
+    replay(STATEMENTS_JOB, read_table(spark, folder, "report_updates"), "update_id", store)
     return statements.updated_counters(store.snapshot())
 
 
 def _replay_log(job: StreamJob, store: Store, folder: str, *columns: str) -> None:
     rows = read_table(store.spark, folder, "log_rows").select("written_at", *columns)
-    replay(job, rows, F.unix_micros("written_at"), store)
+    replay(job, rows, "written_at", store)
 
 
 def _replay_appends(job: StreamJob, spark: SparkSession, folder: str) -> Store:
     store = trial_store(spark, folder)
-    replay(job, read_table(spark, folder, "log_appends"), F.col("block_no"), store)
+    replay(job, read_table(spark, folder, "log_appends"), "block_no", store)
     return store

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtally.session import scratch_folder
@@ -12,17 +12,17 @@ from webtally.sinks.store import Store
 from webtally.streaming.job import StreamJob
 
 
-def replay(job: StreamJob, rows: DataFrame, arrival: Column, store: Store, deliveries: int = 2) -> None:
-    """Runs a job that is new to `store` over `rows`, delivered in equal spans of the whole number `arrival`.
+def replay(job: StreamJob, rows: DataFrame, arrival: str, store: Store, deliveries: int = 2) -> None:
+    """Runs a job that is new to `store` over `rows`, delivered in equal spans of a time or whole number, `arrival`.
 
     Each delivery is one micro-batch, and the job is resumed from its checkpoint for each.
     """
-    spark = rows.sparkSession
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    spark, column, kind = rows.sparkSession, F.col(arrival), rows.schema[arrival].dataType
+    first, last = rows.agg(F.min(column).cast("bigint"), F.max(column).cast("bigint")).first()
     if first is None:
         return
     inbox = scratch_folder(spark, "inbox")
     bounds = sorted({first + (last + 1 - first) * step // deliveries for step in range(deliveries + 1)})
-    for start, end in pairwise(bounds):
-        rows.where(arrival.between(start, end - 1)).write.mode("append").parquet(inbox)
+    for start, end in pairwise(F.lit(bound).cast(kind) for bound in bounds):
+        rows.where((column >= start) & (column < end)).write.mode("append").parquet(inbox)
         job.start(spark.readStream.schema(rows.schema).parquet(inbox), store).awaitTermination()

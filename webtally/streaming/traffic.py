@@ -1,4 +1,9 @@
-"""Page views and exact visitors from a stream of log rows that arrive in the order of `written_at`."""
+"""Page views and exact visitors from a stream of log rows that arrive in the order of `written_at`.
+
+Who has been seen is kept in Spark's state by aggregations. `dropDuplicates` would send all rows of a hot visitor to
+one task, whereas an aggregation is reduced before the shuffle. It emits a key in every batch that has it, and the key
+is new if its first and its last row have the same batch time.
+"""
 
 from __future__ import annotations
 
@@ -15,6 +20,7 @@ from webtally.sinks.store import Table, Transaction
 from webtally.streaming.job import StreamJob
 
 ONLINE_MINUTES = 5
+WINDOWS_PER_RUN = 15
 
 DAILY_TRAFFIC = Table(
     "daily_traffic",
@@ -32,54 +38,82 @@ FIRST_VISITS = Table(
 )
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Each key once, in the batch where it first occurs, with `aggregates` over its rows there.
+def _daily_changes(rows: DataFrame) -> DataFrame:
+    day, day_end_ms = ["aid", "report_date"], clock.midnight_ms(F.col("report_date")) + clock.DAY_MS
+    events, in_time = records.events(rows), _arrived_in_time(day_end_ms)
+    views = events.select(*day, "written_at", in_time.cast("int").alias("pv")).withColumn("late_rows", 1 - F.col("pv"))
+    visitors = _first_sightings(_ending_at(events.where(in_time), day_end_ms), [*day, "uid", "ends_at"])
+    return _views_and_visitors(views, visitors.select(*day))
+
 
-    `dropDuplicates` would send all rows of a hot key to one task, and keep any one of them. An aggregation is reduced
-    before the shuffle. It emits a key whenever the key occurs; the key is new if its rows share one batch time.
-    """
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
-    sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new, *aggregates)
-    return sightings.where("_is_new").drop("_is_new")
+def _online_changes(rows: DataFrame) -> DataFrame:
+    minute = F.col("minute")
+    kept = (
+        records.without_empty_cells(records.keyed_rows(rows))
+        .where(_arrived_in_time(clock.period_end(F.col("key_ms"), clock.MINUTE_MS)))
+        .select("aid", "uid", "written_at", clock.period_no(F.col("key_ms"), clock.MINUTE_MS).alias("minute"))
+    )
+    views = kept.select("aid", "written_at", F.explode(F.sequence(minute - ONLINE_MINUTES + 1, minute)).alias("start"))
+    changes = _views_and_visitors(views.withColumn("pv", F.lit(1)), _new_to_windows(kept))
+    start_ms = F.col("start") * clock.MINUTE_MS
+    return changes.withColumns({"window_start_ms": start_ms, "window_day": clock.day_of(start_ms)}).drop("start")
 
 
-def views_and_new_visitors(stream: DataFrame, keys: Sequence[str], period_end_ms: Column) -> DataFrame:
-    """The rows as they come, plus one row with `uv` 1 for each uid that is new to its keys among rows with `pv` 1.
+def _new_to_windows(rows: DataFrame) -> DataFrame:
+    """`aid` and the `start` minute of a window, once for each visitor who is new to it.
 
-    A period's visitors are forgotten once arrivals are LATE_WAIT_MS past its end. Spark takes the lesser of the two
-    watermarks here, so a clock that runs ahead can't close a period early.
+    One row of state serves a whole run of windows, so that an event touches one or two rows and not five.
     """
-    visits = stream.where(F.col("pv") == 1).select(*keys, "uid", F.timestamp_millis(period_end_ms).alias("ends_at"))
-    visitors = first_sightings(visits.withWatermark("ends_at", "0 seconds"), [*keys, "uid", "ends_at"])
-    views = stream.withWatermark("written_at", f"{LATE_WAIT_MS} milliseconds").drop("written_at", "uid")
-    return views.unionByName(visitors.select(*keys, F.lit(1).alias("uv")), allowMissingColumns=True)
+    minute, run_start = F.col("minute"), F.col("run") * WINDOWS_PER_RUN
+    runs = F.sequence(F.floor((minute - ONLINE_MINUTES + 1) / WINDOWS_PER_RUN), F.floor(minute / WINDOWS_PER_RUN))
+    run_end_ms = (run_start + WINDOWS_PER_RUN - 1 + ONLINE_MINUTES) * clock.MINUTE_MS
+    first_seen = [
+        F.min(F.when((minute - run_start - window).between(0, ONLINE_MINUTES - 1), F.col("batch_time")))
+        for window in range(WINDOWS_PER_RUN)
+    ]
+    return (
+        _ending_at(_with_batch_time(rows).withColumn("run", F.explode(runs)), run_end_ms)
+        .groupBy("aid", "uid", "run", "ends_at")
+        .agg(F.array(*first_seen).alias("windows"), F.max("batch_time").alias("last_seen"))
+        .select("aid", "run", "last_seen", F.posexplode("windows").alias("window", "first_seen"))
+        .where(F.col("first_seen") == F.col("last_seen"))
+        .select("aid", (run_start + F.col("window")).alias("start"))
+    )
 
 
-def _daily_changes(rows: DataFrame) -> DataFrame:
-    day_end_ms = clock.midnight_ms(F.col("report_date")) + clock.DAY_MS
-    late = (F.unix_millis("written_at") >= day_end_ms + LATE_WAIT_MS).cast("int")
-    events = records.events(rows).select(
-        "aid", "report_date", "uid", "written_at", (1 - late).alias("pv"), late.alias("late_rows")
-    )
-    return views_and_new_visitors(events, ["aid", "report_date"], day_end_ms)
+def _first_visits(rows: DataFrame) -> DataFrame:
+    visitor = ["uid", "aid", "report_date"]
+    first = F.min(F.struct("written_at", "row_key", "event_ms", "event_type")).alias("first")
+    return _first_sightings(records.events(rows), visitor, first).select(*visitor, "first.*")
 
 
-def _online_changes(rows: DataFrame) -> DataFrame:
-    minute_end_ms, length_ms = clock.period_end(F.col("key_ms"), clock.MINUTE_MS), ONLINE_MINUTES * clock.MINUTE_MS
-    starts = F.sequence(minute_end_ms - length_ms, minute_end_ms - 1, F.lit(clock.MINUTE_MS))
-    windows = (
-        records.without_empty_cells(records.keyed_rows(rows))
-        .where(F.unix_millis("written_at") < minute_end_ms + LATE_WAIT_MS)
-        .select("aid", "uid", "written_at", F.explode(starts).alias("window_start_ms"), F.lit(1).alias("pv"))
-    )
-    changes = views_and_new_visitors(windows, ["aid", "window_start_ms"], F.col("window_start_ms") + length_ms)
-    return changes.withColumn("window_day", clock.day_of(F.col("window_start_ms")))
+def _first_sightings(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each key once, in the batch where it first occurs, with `aggregates` over its rows there."""
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return _with_batch_time(rows).groupBy(*keys).agg(is_new, *aggregates).where("is_new")
 
 
-def _first_visits(rows: DataFrame) -> DataFrame:
-    visitor = ["report_date", "aid", "uid"]
-    first = F.min(F.struct("written_at", "row_key", "event_ms", "event_type")).alias("first")
-    return first_sightings(records.events(rows), visitor[::-1], first).select(*visitor, "first.*")
+def _with_batch_time(rows: DataFrame) -> DataFrame:
+    """Spark fixes the current time per batch, and gives a replayed batch the same."""
+    return rows.withColumn("batch_time", F.current_timestamp())
+
+
+def _arrived_in_time(end_ms: Column) -> Column:
+    return F.unix_millis("written_at") < end_ms + LATE_WAIT_MS
+
+
+def _ending_at(rows: DataFrame, end_ms: Column) -> DataFrame:
+    return rows.withColumn("ends_at", F.timestamp_millis(end_ms)).withWatermark("ends_at", "0 seconds")
+
+
+def _views_and_visitors(views: DataFrame, new_visitors: DataFrame) -> DataFrame:
+    """Both as one stream of amounts to add, each new visitor with a `uv` of 1.
+
+    The visitors' state is dropped once arrivals are LATE_WAIT_MS past its `ends_at`. Spark takes the lesser of the two
+    watermarks, so a client clock that runs ahead can't end anything early.
+    """
+    arrivals = views.withWatermark("written_at", f"{LATE_WAIT_MS} milliseconds").drop("written_at")
+    return arrivals.unionByName(new_visitors.withColumn("uv", F.lit(1)), allowMissingColumns=True)
 
 
 def _adding_to(table: Table) -> Callable[[Transaction, DataFrame], None]:
