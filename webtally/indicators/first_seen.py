@@ -1,26 +1,43 @@
-"""Counters that outlive a slice, and so tell whether a user has been counted that day already."""
+"""Counters that outlive a slice, and so tell whether a user has been counted that day already.
+
+Nearly all of a slice's counters belong to a few busy days, but wrong client clocks scatter the rest over any number of
+others. These strays are treated apart, lest each cost a folder of its own and a shuffle of its whole day.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtally.functions import keys
+from webtally.operators.counting import rows_per_day
 from webtally.operators.joins import prefilter
 from webtally.operators.running import running
 from webtally.operators.upsert import summed_by
+from webtally.session import broadcast_limit, fits_broadcast
 from webtally.sinks.store import Snapshot, Table, Transaction
 from webtally.sources.exports import SCHEMAS
 
-# A key's hits are the sum of its rows. Adopted counters have no day, since the key doesn't reveal it.
+# A day is busy if it has this share of a slice's counters, or this many.
+BUSY_SHARE, BUSY_COUNTERS = 0.1, 100_000
+# What a broadcast needs for one key, which is always 32 digits long.
+BYTES_PER_KEY = 48
+
+
+def _summed_hits(rows: DataFrame) -> DataFrame:
+    days = [F.max(name).alias(name) for name in ("report_date", "busy_day")]
+    return rows.groupBy("counter_key").agg(F.sum("hits").alias("hits"), *days)
+
+
+# Strays have no `busy_day`. Adopted counters have no `report_date` either, since the key doesn't reveal it.
 SEEN_COUNTERS = Table(
     "seen_counters",
-    f"{SCHEMAS['seen_counters']}, report_date date",
-    fold=summed_by("counter_key", "report_date"),
-    day_column="report_date",
+    f"{SCHEMAS['seen_counters']}, report_date date, busy_day date",
+    fold=_summed_hits,
+    day_column="busy_day",
     sort_by=("counter_key",),
 )
 
@@ -55,18 +72,16 @@ def all_hits(events: DataFrame) -> DataFrame:
     return summed_by("counter_key", "family", "report_date")(hits.where(F.col("counter_key").isNotNull()))
 
 
-def stored_hits(state: Snapshot, wanted: DataFrame) -> DataFrame:
-    """The `stored_hits` of at least the wanted counters. Only the folders of their days are read."""
-    candidates = prefilter(state.same_days(SEEN_COUNTERS, wanted), wanted, "counter_key")
-    return candidates.groupBy("counter_key").agg(F.sum("hits").alias("stored_hits"))
-
-
 def raise_counters(changes: Transaction, hits: DataFrame) -> DataFrame:
-    """Adds `hits` to their counters, and returns them with `is_new` for those that were not stored before."""
-    hits = changes.cache(hits)
-    changes.append(SEEN_COUNTERS, hits)
-    known = hits.join(stored_hits(changes.base, hits), "counter_key", "left")
-    return known.withColumn("is_new", F.col("stored_hits").isNull())
+    """Adds `hits` to their counters. Returns them with their `stored_hits` before, and `is_new` if there were none."""
+    day, sizes = F.col("report_date"), rows_per_day(changes.cache(hits))
+    least_busy = min(BUSY_SHARE * sum(sizes.values()), BUSY_COUNTERS)
+    busy_days = {name for name, size in sizes.items() if size >= least_busy}
+    changes.append(SEEN_COUNTERS, hits.withColumn("busy_day", F.when(_is_among(busy_days), day)))
+
+    candidates = prefilter(_counters_for(changes.base, hits, sizes, busy_days), hits, "counter_key")
+    stored = candidates.groupBy("counter_key").agg(F.sum("hits").alias("stored_hits"))
+    return hits.join(stored, "counter_key", "left").withColumn("is_new", F.col("stored_hits").isNull())
 
 
 def number_events(events: DataFrame, stored: DataFrame, order: Sequence[str], block: Column) -> DataFrame:
@@ -81,5 +96,28 @@ def number_events(events: DataFrame, stored: DataFrame, order: Sequence[str], bl
 
 
 def expire_counters(changes: Transaction, before: date) -> None:
-    """Lets go of the counters of earlier days. A user who still turns up for such a day counts as new again."""
-    changes.forget(SEEN_COUNTERS, lambda part: part.day is not None and part.day < before.isoformat())
+    """Lets go of the counters of earlier days. A user who still turns up for such a day counts as new again.
+
+    The strays have to be rewritten for that, so they wait until a busy day goes too.
+    """
+    old_days = {day for day in changes.days(SEEN_COUNTERS) if day < before.isoformat()}
+    if old_days:
+        strays = changes.base.unfolded(SEEN_COUNTERS, days=())
+        changes.forget(SEEN_COUNTERS, lambda part: part.day in {None, *old_days} and not part.is_adopted)
+        changes.append(SEEN_COUNTERS, strays.where(F.col("report_date") >= before))
+
+
+def _counters_for(state: Snapshot, hits: DataFrame, sizes: Mapping[str, int], busy_days: set[str]) -> DataFrame:
+    """The stored rows of the days in `hits`. If the strays are few enough to broadcast, their days give only them."""
+    stray_days, everything = sizes.keys() - busy_days, state.unfolded(SEEN_COUNTERS, sizes)
+    stray_bytes = BYTES_PER_KEY * sum(sizes[day] for day in stray_days)
+    if stray_bytes > broadcast_limit(state.spark) or fits_broadcast(everything):
+        return everything
+    is_stray = F.col("report_date").isNotNull() & ~_is_among(busy_days)
+    stray_keys = F.broadcast(hits.where(is_stray).select("counter_key"))
+    strays = state.unfolded(SEEN_COUNTERS, stray_days).where(is_stray).join(stray_keys, "counter_key", "left_semi")
+    return state.unfolded(SEEN_COUNTERS, busy_days).where(~is_stray).unionByName(strays)
+
+
+def _is_among(days: set[str]) -> Column:
+    return F.col("report_date").isin([date.fromisoformat(day) for day in sorted(days)])

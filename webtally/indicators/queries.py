@@ -83,7 +83,7 @@ def seen_counter_update(spark: SparkSession, folder: str) -> DataFrame:
     """The first-seen counters of visitors and retention after the due slice, with what it added to each."""
 
     def raise_both_families(tick: Tick) -> None:
-        tick.changes.append(SEEN_COUNTERS, first_seen.all_hits(tick.events))
+        first_seen.raise_counters(tick.changes, first_seen.all_hits(tick.events))
 
     counters = Indicator("counters", "Raises the first-seen counters without reporting", raise_both_families)
     rows = _caught_up(spark, folder, [counters], [SEEN_COUNTERS]).snapshot().unfolded(SEEN_COUNTERS)
@@ -173,7 +173,7 @@ def seen_counter_rebuild(spark: SparkSession, folder: str, first_day: date = FIR
     store = trial_store(spark, folder, ADOPTED_LOG, SEEN_COUNTERS, progress=read_offsets(spark, folder))
     before = store.snapshot()
     repair.rebuild_counters(store, repair.counted_rows(before, before), first_day)
-    return store.read(SEEN_COUNTERS)
+    return store.read(SEEN_COUNTERS).select("counter_key", "report_date", "hits")
 
 
 def common_report_audit(spark: SparkSession, folder: str, first_day: date = FIRST_LOGGED_DAY) -> DataFrame:

@@ -65,7 +65,8 @@ def rebuild_counters(store: Store, rows: DataFrame, first_day: date, zone: str =
     """
     events = records.events(rows, zone).where(F.col("report_date") >= first_day)
     with store.transaction() as changes:
-        changes.replace(first_seen.SEEN_COUNTERS, changes.cache(first_seen.all_hits(events)))
+        changes.clear(first_seen.SEEN_COUNTERS)
+        first_seen.raise_counters(changes, first_seen.all_hits(events))
 
 
 def report_with_origins(state: Snapshot, report: Table) -> DataFrame:

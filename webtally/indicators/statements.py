@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from webtally.functions import keys
 from webtally.indicators import reports
-from webtally.operators.joins import lookup
+from webtally.operators.counting import rows_per_day
+from webtally.operators.joins import lookup, prefilter
 from webtally.operators.records import with_report_aid
 from webtally.operators.upsert import upsert
 from webtally.sinks.store import Snapshot, Table, Transaction
@@ -37,8 +38,8 @@ def apply_statements(changes: Transaction, statements: DataFrame) -> None:
     changes.append(REJECTED_STATEMENTS, checked.where(F.col("reason").isNotNull()))
     valid = with_report_aid(checked.where(F.col("reason").isNull()).drop("reason"))
 
-    earlier = changes.same_days(APPLIED_STATEMENTS, valid)
-    fresh = changes.cache(valid.distinct().join(earlier, "update_id", "left_anti"))
+    earlier = changes.unfolded(APPLIED_STATEMENTS, rows_per_day(valid) if changes.days(APPLIED_STATEMENTS) else ())
+    fresh = changes.cache(valid.distinct().join(prefilter(earlier, valid, "update_id"), "update_id", "left_anti"))
     changes.append(APPLIED_STATEMENTS, fresh)
 
     effects = changes.cache(_effects(fresh, earlier))

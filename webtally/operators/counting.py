@@ -22,6 +22,11 @@ def views_and_visitors(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return visitors.groupBy(*keys).agg(F.sum("pv").alias("pv"), F.count("*").alias("uv"))
 
 
+def rows_per_day(rows: DataFrame) -> dict[str, int]:
+    """How many rows each `report_date` has, as yyyy-MM-dd. The calendar bounds the size of the answer."""
+    return dict(rows.groupBy("report_date").count().select(F.col("report_date").cast("string"), "count").collect())
+
+
 def calendar_periods() -> Column:
     """Selects a row twice, with the `period_kind` and `period_start` of its day's week (from Monday) and month."""
     periods = [

@@ -75,9 +75,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark will broadcast `rows` of its own accord, under the session's threshold."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether Spark will broadcast `rows` of its own accord."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def spread(rows: DataFrame) -> DataFrame:

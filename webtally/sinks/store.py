@@ -9,6 +9,7 @@ one writing job at a time and any number of readers. Nothing is ever deleted her
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Container, Iterator
@@ -26,16 +27,19 @@ from webtally.sinks.folder import Folder
 
 FOLDERS_PER_MERGE = 16
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's name and layout.
 
-    With a `fold`, a change is appended as rows of its own and combined with the earlier ones on reading, so a write
-    costs only as much as the change. Folding some consecutive commits beforehand must not change the result. With a
-    `day_column`, which is never null, rows are filed by day and readers skip the days they don't ask for; within a day
-    they are ordered, and a busy day is split, by `sort_by`. Rows are shuffled into files of even size, unless
-    `rebalance` is off for rows that arrive well grouped.
+    fold: Combines the rows of several commits on reading, so that a write costs only as much as the change. Folding
+        some consecutive commits beforehand must not change the result.
+    day_column: Rows are filed under this date, and readers skip the days they don't ask for. Rows where it is null
+        share a folder that is always read.
+    sort_by: Orders the rows within a day, and splits a busy day.
+    rebalance: Shuffles rows into files of even size. Turn it off for rows that arrive well grouped.
     """
 
     name: str
@@ -55,12 +59,16 @@ class Table:
 
 
 class Part(NamedTuple):
-    """One folder of a table. Without `day` it may hold any day; without `merges` it is not the store's own."""
+    """One folder of a table, and how often its rows have been merged. Without `day` it may hold any day."""
 
     path: str
     day: str | None
     merges: int | None
 
+    @property
+    def is_adopted(self) -> bool:
+        return self.merges is None
+
 
 class Snapshot:
     """The tables and offsets as of one commit. Days are given as yyyy-MM-dd."""
@@ -80,13 +88,6 @@ class Snapshot:
         parts = self.parts.get(table.name, [])
         return self._scan(table, [part for part in parts if days is None or part.day is None or part.day in days])
 
-    def same_days(self, table: Table, rows: DataFrame) -> DataFrame:
-        """`unfolded` for the days that occur in `rows`, of which the calendar allows only so many."""
-        if not self.days(table):
-            return self.unfolded(table)
-        days = rows.select(F.col(table.day_column).cast("string")).distinct().collect()
-        return self.unfolded(table, {day for (day,) in days})
-
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         if not parts:
             return table.conform(self.spark.range(0).select().limit(0))
@@ -188,7 +189,7 @@ class Store:
         They can be deleted while the writing job is stopped, once no reader needs an older snapshot.
         """
         parts = [part for listed in self.snapshot().parts.values() for part in listed]
-        used = {part.path.removesuffix(f"/day={part.day}") for part in parts}
+        used = {re.sub("/day=[^/]*$", "", part.path) for part in parts}
         written = [
             f"{self.folder.uri}/tables/{table}/{name}"
             for table in self.folder.names("tables/*")
@@ -211,7 +212,8 @@ def _write(folder: Folder, table: Table, rows: DataFrame, merges: int) -> list[P
     if table.rebalance:
         rows = rows.repartitionByRange(*order)
     rows.sortWithinPartitions(*order).write.partitionBy("day").parquet(path)
-    return [Part(f"{path}/{day}", day.removeprefix("day="), merges) for day in folder.names(f"{name}/day=*")]
+    days = [partition.removeprefix("day=") for partition in folder.names(f"{name}/day=*")]
+    return [Part(f"{path}/day={day}", None if day == _NULL_PARTITION else day, merges) for day in days]
 
 
 def _crowded(parts: list[Part]) -> dict[int, list[Part]]:
@@ -221,7 +223,7 @@ def _crowded(parts: list[Part]) -> dict[int, list[Part]]:
     """
     alike = defaultdict(list)
     for part in parts:
-        if part.merges is not None:
+        if not part.is_adopted:
             alike[part.day, part.merges].append(part)
     due = defaultdict(list)
     for (_, merges), group in alike.items():

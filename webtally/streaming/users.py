@@ -44,11 +44,9 @@ def _save_profiles(changes: Transaction, changed: DataFrame) -> None:
 def _number_events(changes: Transaction, rows: DataFrame) -> None:
     uncounted = rows.where(keyed_between(start_ms=offsets.required(changes.offsets, offsets.INDICATOR)))
     events = records.events(uncounted)
-    hits = changes.cache(first_seen.visitor_hits(events))
-    stored = first_seen.stored_hits(changes.base, hits)
+    stored = first_seen.raise_counters(changes, first_seen.visitor_hits(events)).where(~F.col("is_new"))
     keyed = events.withColumn("counter_key", keys.visitor_key())
     changes.append(NUMBERED_EVENTS, first_seen.number_events(keyed, stored, ARRIVAL, _arrival_block()))
-    changes.append(first_seen.SEEN_COUNTERS, hits)
 
 
 def _add_comebacks(changes: Transaction, rows: DataFrame) -> None:
