@@ -14,15 +14,16 @@ from webtally.session import local_rows
 from webtally.sources import key_ranges
 
 
-@pytest.mark.parametrize("block_width", [1, 7, 1_000])
+@pytest.mark.parametrize("block_width", [None, 1, 7, 1_000])
 def test_running_equals_one_window_per_key(spark, block_width):
     pick = random.Random(0)
-    keys = ["hot", "hot", "cold", None]
-    values = [(pick.choice(keys), step, pick.choice([None, None, -1, 5])) for step in range(200)]
+    keys = ["hot"] * 60 + [None] * 30 + [f"cold {number}" for number in range(60)]
+    values = [(pick.choice(keys), step, pick.choice([None, None, -1, 5])) for step in range(600)]
     rows = local_rows(spark, values, "key string, step int, value bigint")
-    block, value = F.floor(F.col("step") / block_width), F.col("value")
+    step, value = F.col("step"), F.col("value")
+    block = F.floor(step / block_width) if block_width else None
     result = running(
-        rows, ["key"], ["step"], block, totals={"sum": value}, latest={"last": value}, following={"next": F.col("step")}
+        rows, ["key"], ["step"], totals={"sum": value}, latest={"last": value}, following={"next": step}, block=block
     )
     whole_key = Window.partitionBy("key").orderBy("step")
     plain = [F.sum(value), F.last(value, ignorenulls=True), F.lead("step")]
@@ -30,10 +31,20 @@ def test_running_equals_one_window_per_key(spark, block_width):
 
 
 def test_running_goes_on_from_an_opening(spark):
-    rows = local_rows(spark, [("a", 1), ("a", 2), ("b", 1)], "key string, step int")
-    opening = local_rows(spark, [("a", 2**40), ("idle", 5)], "key string, seen bigint")
-    result = running(rows, ["key"], ["step"], F.col("step"), totals={"seen": F.lit(1)}, opening=opening)
-    assert rows_of(result) == [("a", 1, 2**40 + 1), ("a", 2, 2**40 + 2), ("b", 1, 1)]
+    rows = local_rows(spark, [("a", 1), ("a", 2), ("b", 1), ("c", 1)], "key string, step int")
+    opening = local_rows(spark, [("a", 2**40), ("c", 7), ("idle", 5)], "key string, seen bigint")
+    result = running(rows, ["key"], ["step"], totals={"seen": F.lit(1)}, opening=opening)
+    assert rows_of(result) == [("a", 1, 2**40 + 1), ("a", 2, 2**40 + 2), ("b", 1, 1), ("c", 1, 8)]
+
+
+def test_running_spreads_a_key_whose_rows_all_arrive_at_once(spark):
+    name = F.concat(F.lpad(F.col("id").cast("string"), 6, "0"), F.md5(F.col("id").cast("string"))).alias("name")
+    rows = spark.range(200_000).select("id", F.lit("hot").alias("key"), F.timestamp_micros(F.lit(1)).alias("at"), name)
+    numbered = running(rows, ["key"], ["at", "name"], totals={"number": F.lit(1)})
+    tasks = numbered.withColumn("task", F.spark_partition_id()).groupBy("task")
+    right = [row.right for row in tasks.agg(F.count_if(F.col("number") == F.col("id") + 1).alias("right")).collect()]
+    assert sum(right) == 200_000
+    assert max(right) < 160_000
 
 
 def test_median_is_exact(spark):

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from types import SimpleNamespace
 
@@ -70,9 +71,20 @@ def test_frequent_commits_leave_few_folders(store, monkeypatch):
     for _ in range(7):
         add_hits(store, TUESDAY)
     assert rows_of(store.read(HITS)) == [(MONDAY, 1), (TUESDAY, 8)]
-    parts = store.snapshot().parts[HITS.name]
-    assert len(parts) <= 5
-    assert not any(part.path.startswith(unused) for part in parts for unused in store.unused_folders())
+    assert len(store.snapshot().parts[HITS.name]) <= 5
+
+
+def test_a_copy_of_a_store_needs_neither_the_original_nor_its_unused_folders(spark, store, tmp_path):
+    add_hits(store, MONDAY, TUESDAY)
+    for count in (1, 2):
+        with store.transaction() as changes:
+            changes.replace(NOTES, spark.range(count))
+    copy = Store(spark, str(shutil.copytree(tmp_path / "store", tmp_path / "copy")))
+
+    (unused,) = copy.unused_folders()
+    files = copy.read(HITS).inputFiles() + copy.read(NOTES).inputFiles()
+    assert all("/copy/tables/" in path and unused.rpartition("/")[2] not in path for path in files)
+    assert (rows_of(copy.read(HITS)), copy.read(NOTES).count()) == ([(MONDAY, 1), (TUESDAY, 1)], 2)
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
+from inspect import getdoc
+from textwrap import indent
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -180,6 +182,9 @@ def _parser() -> ArgumentParser:
     table = command(_table, "store", name=catalog.TABLES)
     query = command(_query, "export", name=catalog.QUERIES)
 
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n\n".join(f"{name}\n{indent(getdoc(run), '    ')}" for name, run in catalog.QUERIES.items())
+
     day = date.fromisoformat
     sinks = ingest.add_mutually_exclusive_group()
     sinks.add_argument("--fail-on-bad-line", action="store_true", help="fail instead of setting the line aside")

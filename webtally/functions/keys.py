@@ -40,11 +40,6 @@ def key_time_ms(key: Column) -> Column:
     return clock.parse_key_text(key_time_text(key))
 
 
-def key_block(key: Column) -> Column:
-    """The key up to its ten minutes. It sorts as the keys do, and so cuts a busy user's rows into short runs."""
-    return key.substr(1, _TIME_POSITION - 1 + len("yyyyMMddHHm"))
-
-
 def counter_key(family: str, *parts: Column) -> Column:
     texts = [F.coalesce(part.cast("string"), F.lit(NULL_TEXT)) for part in parts]
     return F.md5(F.concat_ws(SEPARATOR, *texts, F.lit(family)))

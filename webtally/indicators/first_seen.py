@@ -84,14 +84,14 @@ def raise_counters(changes: Transaction, hits: DataFrame) -> DataFrame:
     return hits.join(stored, "counter_key", "left").withColumn("is_new", F.col("stored_hits").isNull())
 
 
-def number_events(events: DataFrame, stored: DataFrame, order: Sequence[str], block: Column) -> DataFrame:
+def number_events(events: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
     """Gives each event the value of its counter after counting it, as `render`. 1 marks a first sight.
 
-    `stored` holds the `stored_hits` per `counter_key`; `order` and `block` are as in `running`.
+    `stored` holds the `stored_hits` per `counter_key`.
     """
     opening = stored.select("counter_key", F.col("stored_hits").alias("render"))
     narrow = events.select(*dict.fromkeys(["row_key", "counter_key", *order]))
-    numbered = running(narrow, ["counter_key"], order, block, totals={"render": F.lit(1)}, opening=opening)
+    numbered = running(narrow, ["counter_key"], order, totals={"render": F.lit(1)}, opening=opening)
     return numbered.select("row_key", "counter_key", "render")
 
 

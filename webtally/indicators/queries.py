@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtally import offsets
+from webtally import offsets, polling
 from webtally.functions import clock, keys
 from webtally.indicators import audits, first_seen, publish, repair, statements
 from webtally.indicators.custom import CUSTOM_REPORT, SqlIndicators
@@ -34,47 +34,70 @@ RECORD_VIEW = "log_records"
 
 
 def indicator_tick(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily report after one tick has updated users, page views and visitors with all that is due."""
+    """The daily report after one tick has updated users, page views and visitors with all that is due.
+
+    The slice runs from the 'indicator' offset to three minutes before the 'ingest' offset. Its tables and the new
+    offset are committed together, so repeating the tick adds nothing.
+    """
     store = _caught_up(spark, folder, [USERS, TRAFFIC], [USER_PROFILES, SEEN_COUNTERS, COMMON_REPORT])
     return store.read(COMMON_REPORT).fillna(0)
 
 
 def indicator_loop_restart(spark: SparkSession, folder: str, slice_days: int = 7) -> DataFrame:
-    """What each tick adds while the backlog is worked off by a job that stops after one tick and by its successor."""
+    """What each tick adds while the backlog is worked off by a job that is asked to stop, and by its successor.
+
+    One row per slice, application and day. The successor knows only what the store holds, and the slices add up to what
+    a single tick would count.
+    """
     tables = [ADOPTED_LOG, USER_PROFILES, SEEN_COUNTERS, COMMON_REPORT]
     root = trial_store(spark, folder, *tables, progress=read_offsets(spark, folder)).folder.uri
 
-    def new_job() -> IndicatorJob:
-        store = Store(spark, root)
-        return IndicatorJob(store, store, [USERS, TRAFFIC], longest_slice_ms=slice_days * clock.DAY_MS)
+    def run(stop_during_first_tick: bool) -> None:
+        store, indicators = Store(spark, root), [USERS, TRAFFIC]
+        if stop_during_first_tick:
+            indicators.append(Indicator("stop", "Files a stop request", lambda tick: polling.request_stop(store)))
+        job = IndicatorJob(store, store, indicators, longest_slice_ms=slice_days * clock.DAY_MS)
+        job.catch_up(polling.watch_stop_requests(store))
 
-    new_job().tick()
-    new_job().catch_up()
+    run(stop_during_first_tick=True)
+    run(stop_during_first_tick=False)
     added = Store(spark, root).read(JOURNAL)
     return added.select("slice_start", *KEY, F.col("pv").alias("pv_added"), F.col("uv").alias("uv_added"))
 
 
 def user_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The user table after the due slice's registrations."""
+    """The user table after the due slice's registrations.
+
+    Each field takes its value from the user's last registration that has one, and otherwise stays as stored.
+    """
     return _caught_up(spark, folder, [USERS], [USER_PROFILES]).read(USER_PROFILES).drop("commit_no")
 
 
 def pv_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The report rows that the due slice adds page views to, with the amount and the new totals."""
+    """The report rows that the due slice adds page views to, with the amount and the new totals.
+
+    Every event is a page view, whatever its type and even without a uid.
+    """
     store = _caught_up(spark, folder, [PAGE_VIEWS_ONLY], [COMMON_REPORT])
     added = store.read(JOURNAL).select(*KEY, F.col("pv").alias("pv_added"))
     return added.join(store.read(COMMON_REPORT), KEY).fillna(0)
 
 
 def uv_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The report rows that the due slice adds visitors to, with the new and known visitors and the new total."""
+    """The report rows that the due slice adds visitors to, with the new and known visitors and the new total.
+
+    A visitor is known if the stored counters have seen them in that application on that day.
+    """
     store = _caught_up(spark, folder, [VISITORS_ONLY], [SEEN_COUNTERS, COMMON_REPORT])
     added = store.read(JOURNAL).where(F.col("uv") > 0).select(*KEY, F.col("uv").alias("uv_added"), "known_visitors")
     return added.join(store.read(COMMON_REPORT).drop("pv"), KEY)
 
 
 def come_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The retention report after the due slice, whose own registrations are taken into account."""
+    """The retention report after the due slice, whose own registrations are taken into account.
+
+    A user counts once a day, for the application of their first event.
+    """
     store = _caught_up(spark, folder, [USERS, RETENTION], [USER_PROFILES, SEEN_COUNTERS, COME_REPORT])
     return store.read(COME_REPORT).fillna(0)
 
@@ -96,7 +119,10 @@ def seen_counter_update(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def custom_indicator_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Four indicators that are plugged in as SQL, run in order over the due slice."""
+    """Four indicators that are plugged in as SQL, run in order over the due slice.
+
+    One row per indicator, application and day with a value. It serves as the example for `SqlIndicators`.
+    """
     indicators = (
         SqlIndicators()
         .register("registrations", "Registrations", "count(*)", where="type = 'register'")
@@ -108,7 +134,10 @@ def custom_indicator_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily report after both jobs have run from nothing over all date folders."""
+    """The daily report after both jobs have run from nothing over all date folders.
+
+    The last three minutes of the logs are stored, but wait for the next run to be counted.
+    """
     log, state = trial_store(spark, folder), trial_store(spark, folder)
     files_to_reports(
         ExportedLogs(read_table(spark, folder, "log_lines")),
@@ -119,7 +148,10 @@ def log_files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_record_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Offers the whole log as the view `log_records`, in the shape that indicators see, and returns it flattened."""
+    """Offers the whole log as the view `log_records`, in the shape that indicators see, and returns it flattened.
+
+    Rows without a usable event time are set aside, and empty cells read as null.
+    """
     rows = read_table(spark, folder, "log_rows")
     with trial_store(spark, folder).transaction() as changes:
         quarantine_rows(changes, rows.where(clock.parse_epoch_ms(F.col("time_ms")).isNull()))
@@ -139,15 +171,22 @@ def log_record_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_visit_counter(spark: SparkSession, folder: str) -> DataFrame:
-    """Numbers the due slice's events per day, application and user, going on from the stored counters."""
+    """Numbers the due slice's events per day, application and user, going on from the stored counters.
+
+    `render` is the counter's value after the event, so 1 marks a visitor's first event of the day.
+    """
     rows = due_rows(read_table(spark, folder, "log_rows"), read_backlog(spark, folder))
     events = records.events(rows).withColumn("counter_key", keys.visitor_key())
     stored = read_table(spark, folder, "seen_counters").withColumnRenamed("hits", "stored_hits")
-    return first_seen.number_events(events, stored, ["row_key"], keys.key_block(F.col("row_key")))
+    return first_seen.number_events(events, stored, ["row_key"])
 
 
 def apply_report_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Both reports after the queued statements."""
+    """Both reports after the queued statements.
+
+    One row per application and day, with all five counters and the number of statements `applied`. Invalid statements
+    are set aside.
+    """
     store = trial_store(spark, folder, COMMON_REPORT, COME_REPORT)
     with store.transaction() as changes:
         statements.apply_statements(changes, read_table(spark, folder, "report_updates"))
@@ -177,25 +216,38 @@ def seen_counter_rebuild(spark: SparkSession, folder: str, first_day: date = FIR
 
 
 def common_report_audit(spark: SparkSession, folder: str, first_day: date = FIRST_LOGGED_DAY) -> DataFrame:
-    """Where the stored daily report differs from the log that it should have counted."""
+    """Where the stored daily report differs from the log that it should have counted.
+
+    One row per application and day from `first_day` on, with both pairs of counters and a `status`.
+    """
     rows, report = read_table(spark, folder, "log_rows"), read_table(spark, folder, "common_report")
     return audits.audit_report(rows, report, read_offset(spark, folder, offsets.INDICATOR), first_day)
 
 
 def seen_counter_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Where the stored first-seen counters differ from the log that they should have counted."""
+    """Where the stored first-seen counters differ from the log that they should have counted.
+
+    One row per counter, with both numbers of hits and a `status`.
+    """
     rows, counters = read_table(spark, folder, "log_rows"), read_table(spark, folder, "seen_counters")
     return audits.audit_counters(rows, counters, read_offset(spark, folder, offsets.INDICATOR))
 
 
 def user_profile_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Where the stored user table differs from the registrations that it should have taken in."""
+    """Where the stored user table differs from the registrations that it should have taken in.
+
+    One row per user, with both versions of the profile and a `status`.
+    """
     rows, profiles = read_table(spark, folder, "log_rows"), read_table(spark, folder, "user_profiles")
     return audits.audit_profiles(rows, profiles, read_offset(spark, folder, offsets.INDICATOR))
 
 
 def publish_report_to_database(spark: SparkSession, folder: str) -> DataFrame:
-    """The report table of an embedded trial database, after the rows beyond the 'indicator' offset were published."""
+    """The report table of an embedded trial database, after the rows beyond the 'indicator' offset were published.
+
+    Page views are added and visitors overwritten. The database lives inside this process, so on a cluster call
+    `publish` with a `Database` that the executors can reach.
+    """
     with embedded_database(spark) as database:
         counted_until_ms = read_offset(spark, folder, offsets.INDICATOR)
         publish.create_report(database, read_table(spark, folder, "common_report"), counted_until_ms)

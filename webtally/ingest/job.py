@@ -82,6 +82,7 @@ class IngestJob:
                     if days[-1] == folders[-1].day_ms:
                         _report_shrunk_files(changes, plan, sum(folder.shrunk_files for folder in folders))
                         finish_pass(changes)
+                _log.info("read the folders %s to %s", clock.date_at(days[0]), clock.date_at(days[-1]))
 
     def follow(self, root: LogRoot, should_stop: polling.ShouldStop) -> None:
         """Polls a log root, and runs a pass whenever a file has appeared or changed its length."""

@@ -14,14 +14,22 @@ from webtally.sources.log_files import ExportedLogs
 
 
 def ingest_log_folders(spark: SparkSession, folder: str) -> DataFrame:
-    """The cells of the log table after a first pass over all date folders."""
+    """The cells of the log table after a first pass over all date folders.
+
+    One row per key and cell. The pass also sets invalid lines aside, and saves its read positions and the log time it
+    has reached.
+    """
     store = trial_store(spark, folder)
     IngestJob(store).catch_up(ExportedLogs(read_table(spark, folder, "log_lines")))
     return log_table.merged_cells(store.read(log_table.LOG_WRITES))
 
 
 def ingest_resume_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole log table after a pass that goes on from the saved seeks, with the number of each row's other cells."""
+    """The whole log table after a pass that goes on from the saved seeks, with the number of each row's other cells.
+
+    One row per key. Only unread bytes from the day before the newest saved folder on are merged in; a cell that no new
+    line gives keeps its stored value.
+    """
     store = trial_store(spark, folder, log_table.ADOPTED_LOG, seeks.FILE_SEEKS, progress=read_offsets(spark, folder))
     source = ExportedLogs(read_table(spark, folder, "log_lines"), read_table(spark, folder, "log_files"))
     IngestJob(store).catch_up(source)
@@ -38,7 +46,10 @@ def pending_file_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tail_seek_commit(spark: SparkSession, folder: str) -> DataFrame:
-    """Saves the end of each growing file's last whole line as its seek, and shows all seeks before and after."""
+    """Saves the end of each growing file's last whole line as its seek, and shows all seeks before and after.
+
+    A seek never moves back. `waiting_bytes` is the length of the unfinished line after it.
+    """
     store = trial_store(spark, folder, seeks.FILE_SEEKS)
     reached = blocks.reached_positions(read_table(spark, folder, "log_appends"))
     with store.transaction() as changes:
@@ -48,7 +59,10 @@ def tail_seek_commit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_appended_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole lines in the blocks of growing files, with their exact place in the file."""
+    """The whole lines in the blocks of growing files, with their exact place in the file.
+
+    `line_bytes` includes the line end, and `last_block` is the block that completed the line.
+    """
     return blocks.finished_lines(blocks.cut_lines(read_table(spark, folder, "log_appends")))
 
 
@@ -61,7 +75,10 @@ def parse_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_line_rejects(spark: SparkSession, folder: str, fail_on_bad_line: bool = False) -> DataFrame:
-    """The quarantine table after checking every line: those that can't be keyed, each with the first reason."""
+    """The quarantine table after checking every line: those that can't be keyed, each with the first reason.
+
+    In the order they are tried, the reasons are 'blank', 'not_object', 'bad_time', 'no_data', 'no_uid' and 'short_uid'.
+    """
     store = trial_store(spark, folder)
     with store.transaction() as changes:
         lines.quarantine(changes, lines.parse_lines(_lines(spark, folder)), fail_on_bad_line)
@@ -69,17 +86,27 @@ def log_line_rejects(spark: SparkSession, folder: str, fail_on_bad_line: bool =
 
 
 def row_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Row keys that several lines share, telling harmless resends from lost events."""
+    """Row keys that several lines share, telling harmless resends from lost events.
+
+    The log table keeps one row per key, so every 'overwrite' or 'clash' here is a page view that no report will show.
+    """
     return audits.key_collisions(_lines(spark, folder))
 
 
 def ingest_folder_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """How much each date folder holds, how much of it is valid or late, and the log time reached."""
+    """How much each date folder holds, how much of it is valid or late, and the log time reached.
+
+    A line is late if its time lies before its folder's day. `progress_ms` is the newest time up to and including the
+    folder.
+    """
     return audits.folder_progress(_lines(spark, folder))
 
 
 def cell_name_census(spark: SparkSession, folder: str) -> DataFrame:
-    """The open schema of the logs: every cell name in use, with its JSON types."""
+    """The open schema of the logs: every cell name in use, with its JSON types.
+
+    It shows when a client starts to send a new cell, or an old one in another type.
+    """
     return audits.cell_census(_lines(spark, folder))
 
 

@@ -17,7 +17,10 @@ HELD_OUT_DAYS = 7
 def come7_prediction(
     spark: SparkSession, folder: str, first_day: date = date(2024, 2, 15), last_day: date = date(2024, 2, 29)
 ) -> DataFrame:
-    """Learns from the newcomers of these days, and gives the next week's their chance of coming back on day 7."""
+    """Learns from the newcomers of these days, and gives the next week's their chance of coming back on day 7.
+
+    The `probability` uses only a user's first three days; `came_back` is what happened.
+    """
     rows, profiles = read_table(spark, folder, "log_rows"), read_table(spark, folder, "user_profiles")
     users = materialize(comeback.newcomers(rows, profiles, first_day, last_day + timedelta(HELD_OUT_DAYS)), "newcomers")
     model = comeback.fit(users.where(F.col("reg_date") <= last_day))
@@ -28,7 +31,10 @@ def come7_prediction(
 def hourly_pv_forecast(
     spark: SparkSession, folder: str, first_day: date = date(2024, 2, 15), last_day: date = date(2024, 3, 7)
 ) -> DataFrame:
-    """Learns from the traffic of these days, and forecasts each application's hourly page views of the next week."""
+    """Learns from the traffic of these days, and forecasts each application's hourly page views of the next week.
+
+    `forecast_pv` uses nothing after `last_day`; `actual_pv` is what happened.
+    """
     rows = read_table(spark, folder, "log_rows")
     hourly = materialize(forecast.hourly_views(rows, first_day, last_day + timedelta(HELD_OUT_DAYS)), "hourly")
     slot = ["aid", "report_date", "hour_of_day"]

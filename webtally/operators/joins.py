@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webtally.session import fits_broadcast
+from webtally.session import fits_broadcast, shuffle_partitions
 
 # A key is hot from this share of the rows on, so there are at most 500 hot keys.
 HOT_SHARE = 0.002
@@ -30,8 +30,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     hot = [] if fits_broadcast(table) else _hot_key_hashes(rows, keys)
     if not hot:
         return join_null_safe(rows, table, keys, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*keys).isin(hot), partitions * SALTS_PER_PARTITION).otherwise(1)
+    hot_salts = shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION
+    salts = F.when(F.xxhash64(*keys).isin(hot), hot_salts).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(dealt, repeated, [*keys, "_salt"], how).drop("_salt")

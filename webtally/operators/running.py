@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from webtally.operators.upsert import last_given
+from webtally.session import shuffle_partitions
+
+CUTS_PER_PARTITION = 16
+
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
     *,
     totals: Mapping[str, Column] | None = None,
     latest: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
     opening: DataFrame | None = None,
+    block: Column | None = None,
 ) -> DataFrame:
     """Adds columns computed along each key's rows in `order`, which must be unique within a key.
 
@@ -27,42 +34,43 @@ def running(
     values of the next row, which may be null only in a key's first row. `opening` holds per key what the totals and
     latest values start from.
 
-    `block` cuts a key's rows into consecutive runs; it must be non-null and must not fall along `order`. One window
-    over the block summaries works out what each block inherits, and a second finishes every block on its own.
+    Large keys are cut into blocks of consecutive rows. One window over the block summaries works out what each block
+    inherits, and a second finishes every block on its own. Finding the cuts takes two light passes over `rows`, which
+    a caller can save by giving a `block` number that is never null and never falls along `order`.
     """
     totals, latest, following = totals or {}, latest or {}, following or {}
-    values = {**totals, **latest, **following}
-    rows = rows.withColumns({"_block": block, **values})
-
-    position = F.struct(*order)
-    summaries = rows.groupBy(*keys, "_block").agg(
-        *[F.sum(name).alias(name) for name in totals],
-        *[last_given(name, position) for name in latest],
-        *[F.min_by(name, position).alias(name) for name in following],
+
+    def along(steps: DataFrame, start: DataFrame | None, group: list[str], by: Sequence[str], lag: int) -> DataFrame:
+        """The values of `steps` worked out within each group, from its row in `start` up to `lag` rows before."""
+        steps = steps.withColumn("_is_start", F.lit(False))
+        if start is not None:
+            steps = steps.unionByName(start.withColumn("_is_start", F.lit(True)), allowMissingColumns=True)
+        window = Window.partitionBy(*group).orderBy(F.desc("_is_start"), *by)
+        so_far = window.rowsBetween(Window.unboundedPreceding, -lag)
+        results = {name: F.sum(name).over(so_far) for name in totals}
+        results |= {name: F.last(name, ignorenulls=True).over(so_far) for name in latest}
+        for name in following:
+            after_group = F.first(F.when(F.col("_is_start"), F.col(name))).over(so_far)
+            results[name] = F.coalesce(F.lead(name).over(window), after_group)
+        return steps.withColumns(results).where(~F.col("_is_start")).drop("_is_start")
+
+    is_cut, block = _even_blocks(rows, keys, order) if block is None else (F.lit(True), block)
+    rows = rows.withColumns({"_block": F.when(is_cut, block), **totals, **latest, **following})
+    summaries = (
+        rows.where(is_cut)
+        .groupBy(*keys, "_block")
+        .agg(
+            *[F.sum(name).alias(name) for name in totals],
+            *[last_given(name, F.struct(*order)) for name in latest],
+            *[F.min_by(name, F.struct(*order)).alias(name) for name in following],
+        )
     )
-    if opening is not None:
-        summaries = summaries.unionByName(opening, allowMissingColumns=True)
-
-    blocks = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_block"))
-    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    inherited = summaries.select(
-        *keys,
-        "_block",
-        F.lit(True).alias("_inherited"),
-        *[F.sum(name).over(earlier).alias(name) for name in totals],
-        *[F.last(name, ignorenulls=True).over(earlier).alias(name) for name in latest],
-        *[F.lead(name).over(blocks).alias(name) for name in following],
-    ).where(F.col("_block").isNotNull() & F.array_contains(F.array(*map(F.isnotnull, values)), True))
-
-    inside = Window.partitionBy(*keys, "_block").orderBy(F.desc_nulls_last("_inherited"), *order)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    results = {name: F.sum(name).over(so_far) for name in totals}
-    results |= {name: F.last(name, ignorenulls=True).over(so_far) for name in latest}
-    for name in following:
-        in_next_block = F.first(F.when(F.col("_inherited"), F.col(name))).over(so_far)
-        results[name] = F.coalesce(F.lead(name).over(inside), in_next_block)
-    finished = rows.unionByName(inherited, allowMissingColumns=True).withColumns(results)
-    return finished.where(F.col("_inherited").isNull()).drop("_block", "_inherited")
+    if opening is None:
+        inherited = along(summaries, None, [*keys], ["_block"], lag=1)
+    else:
+        inherited = along(summaries, opening.where(is_cut), [*keys], ["_block"], lag=1)
+        inherited = inherited.unionByName(opening.where(~is_cut), allowMissingColumns=True)
+    return along(rows, inherited, [*keys, "_block"], order, lag=0).drop("_block")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, block_width: int) -> DataFrame:
@@ -89,3 +97,29 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, block_width:
     ranked = counts.join(middle_blocks, ["_key", "_block"]).withColumn("_rank", last_rank)
     low, high = (F.min(F.when(F.col("_rank") >= F.col(rank), F.col(value))) for rank in ("_low", "_high"))
     return ranked.groupBy(*keys).agg(((low + high) / 2).alias("median"))
+
+
+def _even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column]:
+    """Whether a row's key is large enough to be cut, and if so the number of the row's block.
+
+    A few rows per shuffle partition are drawn at random, and a key that is drawn repeatedly is cut at those rows.
+    The draw decides only how the work is shared: any cuts give the same result.
+    """
+    key_hash = F.xxhash64(*keys)
+    position = F.struct(key_hash.alias("_key"), *order)
+    wanted = shuffle_partitions(rows.sparkSession) * CUTS_PER_PARTITION
+    draw = rows.sample(wanted / max(rows.count(), wanted), seed=0).select(position.alias("cut"))
+    drawn = draw.select("cut._key", F.to_json("cut", _EXACT_TIMES)).collect()
+    large = {key for key, times in Counter(key for key, _ in drawn).items() if times > 1}
+    if not large:
+        return F.lit(False), F.lit(0)
+
+    texts = [text for key, text in drawn if key in large]
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(draw.schema["cut"].dataType)))
+
+    def leap(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    # A binary search for the number of cuts that the row has passed.
+    steps = [2**power for power in reversed(range(len(texts).bit_length()))]
+    return key_hash.isin(large), F.aggregate(F.lit(steps), F.lit(0), leap)

@@ -17,7 +17,10 @@ RANGE_START, RANGE_END = "20240301000000000", "20240308000000000"
 
 
 def daily_pv_uv(spark: SparkSession, folder: str) -> DataFrame:
-    """Page views and exact visitors per application and day."""
+    """Page views and exact visitors per application and day.
+
+    Unlike the stored report, it covers the whole log and takes every aid as it is, null included.
+    """
     return traffic.daily(_log(spark, folder))
 
 
@@ -29,12 +32,18 @@ def local_day_pv_uv(
 
 
 def hourly_pv_uv(spark: SparkSession, folder: str) -> DataFrame:
-    """The day as it builds up: each hour's page views and visitors, and the totals so far."""
+    """The day as it builds up: each hour's page views and visitors, and the totals so far.
+
+    Hours without events have no row. A day's last row holds its daily totals.
+    """
     return traffic.hourly(_log(spark, folder))
 
 
 def pv_uv_by_type_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily page views and visitors by application and event type, with exact totals over either or both."""
+    """Daily page views and visitors by application and event type, with exact totals over either or both.
+
+    `breakdown` names the columns that a row is grouped by, which tells a total from a null aid or type.
+    """
     return traffic.by_type_with_totals(_log(spark, folder))
 
 
@@ -44,12 +53,18 @@ def weekly_monthly_uv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_apps_daily(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
-    """Each day's most visited applications, and their change from the day before."""
+    """Each day's most visited applications, and their change from the day before.
+
+    They are ranked by visitors, then by page views.
+    """
     return traffic.top_applications(_log(spark, folder), places)
 
 
 def top_pages(spark: SparkSession, folder: str, places: int = 20) -> DataFrame:
-    """Each application's most viewed pages."""
+    """Each application's most viewed pages.
+
+    The page is a cell outside the fixed record; `pv_share` is its part of the application's views.
+    """
     return traffic.top_pages(_log(spark, folder), places)
 
 
@@ -64,27 +79,42 @@ def new_returning_visitors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def app_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """The users that two applications share, and the user-days on which retention can credit only one of them."""
+    """The users that two applications share, and the user-days on which retention can credit only one of them.
+
+    One row per two applications that have a user in common.
+    """
     return audience.overlap(_log(spark, folder))
 
 
 def heavy_visitors_daily(spark: SparkSession, folder: str, places: int = 20) -> DataFrame:
-    """The uids that inflate each day's page views."""
+    """The uids that inflate each day's page views.
+
+    Many devices and addresses point to a shared id, and a high `peak_minute_pv` to a script.
+    """
     return users.heavy_visitors(_log(spark, folder), places)
 
 
 def visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Visits: runs of a user's events in one application with no pause over 30 minutes."""
+    """Visits: runs of a user's events in one application with no pause over 30 minutes.
+
+    One row per visit, numbered per user and application, with the types of its first and last event.
+    """
     return users.visits(_log(spark, folder))
 
 
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Every known user's activity, and who has gone quiet or never came back."""
+    """Every known user's activity, and who has gone quiet or never came back.
+
+    Today is the day of the 'ingest' offset; events dated later are ignored.
+    """
     return users.activity(_log(spark, folder), _profiles(spark, folder), read_today(spark, folder))
 
 
 def visitor_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The uids that share devices, directly or through others: how far visitor counts overstate households."""
+    """The uids that share devices, directly or through others: how far visitor counts overstate households.
+
+    One row per uid, with its group named after the group's least uid.
+    """
     return identity.device_groups(_log(spark, folder), _profiles(spark, folder))
 
 
@@ -109,7 +139,10 @@ def registration_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_come(spark: SparkSession, folder: str) -> DataFrame:
-    """Users back 3, 5 and 7 days after their latest registration, per application and day."""
+    """Users back 3, 5 and 7 days after their latest registration, per application and day.
+
+    It looks back from the end of the log, so a second registration also changes the age of earlier visits.
+    """
     return retention.daily(_log(spark, folder), _profiles(spark, folder))
 
 
@@ -119,17 +152,27 @@ def come_as_of_tick(spark: SparkSession, folder: str, tick_hours: int = 6) -> Da
 
 
 def cohort_come_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Retention as rates of each registration day's cohort, with unfinished days left open."""
+    """Retention as rates of each registration day's cohort, with unfinished days left open.
+
+    A cohort is the users without a stored profile who first registered in one application on one day. They may come
+    back to any application.
+    """
     return retention.cohort_rates(_log(spark, folder), _profiles(spark, folder), read_today(spark, folder))
 
 
 def retention_curve(spark: SparkSession, folder: str, last_day: int = 28) -> DataFrame:
-    """Retention for each day after registering, per application."""
+    """Retention for each day after registering, per application.
+
+    Only users who have had the time to come back are `eligible` for a day.
+    """
     return retention.curve(_log(spark, folder), _profiles(spark, folder), read_today(spark, folder), last_day)
 
 
 def come_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """Retention by the channel that brought users in."""
+    """Retention by the channel that brought users in.
+
+    One row per channel and week of the first registration, for users whose seventh day is over.
+    """
     return retention.by_channel(_log(spark, folder), _profiles(spark, folder), read_today(spark, folder))
 
 
@@ -144,12 +187,18 @@ def tick_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_rows_lost(spark: SparkSession, folder: str, waits_in_minutes: Sequence[int] = (3, 30, 180)) -> DataFrame:
-    """What the indicators lose to late rows with the usual wait, and what they would with longer ones."""
+    """What the indicators lose to late rows with the usual wait, and what they would with longer ones.
+
+    A row is lost if it was stored after the tick for its minute had run.
+    """
     return health.late_losses(_log(spark, folder), waits_in_minutes)
 
 
 def salted_range_scan(spark: SparkSession, folder: str, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
-    """A range of key time under the 256 hexadecimal salts."""
+    """A range of key time under the 256 hexadecimal salts.
+
+    It includes `start` but not `end`, and misses keys with any other salt.
+    """
     rows = key_ranges.scan_ranges(_log(spark, folder), start, end, key_ranges.numbered_salts("0", "ff", 16))
     return without_empty_cells(rows.select("row_key", "salt", "time_ms", "event_type", "aid", "uid"))
 

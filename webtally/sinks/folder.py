@@ -11,8 +11,8 @@ class Folder:
     """A folder on one of Hadoop's file systems; it need not exist yet."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self.spark = spark
+        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._new_path(uri).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.uri = self._fs.makeQualified(self._new_path(uri)).toString()
 

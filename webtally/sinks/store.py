@@ -59,7 +59,10 @@ class Table:
 
 
 class Part(NamedTuple):
-    """One folder of a table, and how often its rows have been merged. Without `day` it may hold any day."""
+    """One folder of a table, and how often its rows have been merged. Without `day` it may hold any day.
+
+    Unless the folder is adopted, its `path` is relative to the store, which can therefore be copied or moved.
+    """
 
     path: str
     day: str | None
@@ -73,8 +76,8 @@ class Part(NamedTuple):
 class Snapshot:
     """The tables and offsets as of one commit. Days are given as yyyy-MM-dd."""
 
-    def __init__(self, spark: SparkSession, version: int, parts: dict[str, list[Part]], offsets: dict[str, int]):
-        self.spark, self.version = spark, version
+    def __init__(self, folder: Folder, version: int, parts: dict[str, list[Part]], offsets: dict[str, int]):
+        self.spark, self.folder, self.version = folder.spark, folder, version
         self.parts, self.offsets = dict(parts), dict(offsets)
 
     def read(self, table: Table) -> DataFrame:
@@ -91,15 +94,15 @@ class Snapshot:
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         if not parts:
             return table.conform(self.spark.range(0).select().limit(0))
-        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*[part.path for part in parts])
+        paths = [part.path if part.is_adopted else f"{self.folder.uri}/{part.path}" for part in parts]
+        return self.spark.read.schema(table.schema).option("recursiveFileLookup", "true").parquet(*paths)
 
 
 class Transaction(Snapshot):
     """Changes on top of the snapshot `base`. Reads see them at once; they are written when the transaction ends."""
 
     def __init__(self, base: Snapshot):
-        super().__init__(base.spark, base.version + 1, base.parts, base.offsets)
+        super().__init__(base.folder, base.version + 1, base.parts, base.offsets)
         self.base = base
         self._pending: dict[Table, list[DataFrame]] = defaultdict(list)
         self._caches = ExitStack()
@@ -130,18 +133,18 @@ class Transaction(Snapshot):
         """Keeps rows that several writes need until the transaction ends."""
         return self._caches.enter_context(cached(rows))
 
-    def commit(self, folder: Folder) -> None:
+    def commit(self) -> None:
         writes = []
         for table, pending in self._pending.items():
             writes.append((table, reduce(DataFrame.unionByName, pending), 0))
             for merges, parts in _crowded(self.parts.get(table.name, [])).items():
                 writes.append((table, table.conform(table.fold(self._scan(table, parts))), merges + 1))
                 self.forget(table, set(parts).__contains__)
-        written = side_by_side(self.spark, [partial(_write, folder, *write) for write in writes])
+        written = side_by_side(self.spark, [partial(_write, self.folder, *write) for write in writes])
         for (table, _, _), parts in zip(writes, written):
             self._add_parts(table, parts)
         if (self.parts, self.offsets) != (self.base.parts, self.base.offsets):
-            folder.create(_commit_file(self.version), json.dumps({"tables": self.parts, "offsets": self.offsets}))
+            self.folder.create(_commit_file(self.version), json.dumps({"tables": self.parts, "offsets": self.offsets}))
 
     def release(self) -> None:
         self._caches.close()
@@ -165,10 +168,10 @@ class Store:
             version += 1
         self._known_version = version
         if version == 0:
-            return Snapshot(self.spark, 0, {}, {})
+            return Snapshot(self.folder, 0, {}, {})
         commit = json.loads(self.folder.read(_commit_file(version)))
         parts = {name: [Part(*part) for part in listed] for name, listed in commit["tables"].items()}
-        return Snapshot(self.spark, version, parts, commit["offsets"])
+        return Snapshot(self.folder, version, parts, commit["offsets"])
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -179,7 +182,7 @@ class Store:
         changes = Transaction(self.snapshot())
         try:
             yield changes
-            changes.commit(self.folder)
+            changes.commit()
         finally:
             changes.release()
 
@@ -190,12 +193,9 @@ class Store:
         """
         parts = [part for listed in self.snapshot().parts.values() for part in listed]
         used = {re.sub("/day=[^/]*$", "", part.path) for part in parts}
-        written = [
-            f"{self.folder.uri}/tables/{table}/{name}"
-            for table in self.folder.names("tables/*")
-            for name in self.folder.names(f"tables/{table}/*")
-        ]
-        return [path for path in written if path not in used]
+        tables = self.folder.names("tables/*")
+        written = [f"tables/{table}/{name}" for table in tables for name in self.folder.names(f"tables/{table}/*")]
+        return [f"{self.folder.uri}/{path}" for path in written if path not in used]
 
 
 def _commit_file(version: int) -> str:
@@ -203,16 +203,15 @@ def _commit_file(version: int) -> str:
 
 
 def _write(folder: Folder, table: Table, rows: DataFrame, merges: int) -> list[Part]:
-    name = f"tables/{table.name}/{uuid.uuid4().hex}"
-    path = f"{folder.uri}/{name}"
+    path = f"tables/{table.name}/{uuid.uuid4().hex}"
     if table.day_column is None:
-        (rows.hint("rebalance") if table.rebalance else rows).write.parquet(path)
+        (rows.hint("rebalance") if table.rebalance else rows).write.parquet(f"{folder.uri}/{path}")
         return [Part(path, None, merges)]
     rows, order = rows.withColumn("day", F.col(table.day_column)), ["day", *table.sort_by]
     if table.rebalance:
         rows = rows.repartitionByRange(*order)
-    rows.sortWithinPartitions(*order).write.partitionBy("day").parquet(path)
-    days = [partition.removeprefix("day=") for partition in folder.names(f"{name}/day=*")]
+    rows.sortWithinPartitions(*order).write.partitionBy("day").parquet(f"{folder.uri}/{path}")
+    days = [partition.removeprefix("day=") for partition in folder.names(f"{path}/day=*")]
     return [Part(f"{path}/day={day}", None if day == _NULL_PARTITION else day, merges) for day in days]
 
 

@@ -38,7 +38,7 @@ def cut_lines(blocks: DataFrame, open_lines: DataFrame | None = None) -> DataFra
     line_feed = F.col("finished").cast("bigint")
     size = F.length("text") + line_feed
     totals = {"end_byte": size, "line_feeds": line_feed}
-    placed = running(pieces, ["file_path"], ["block_no", "piece_no"], _run(), totals=totals, opening=opening)
+    placed = running(pieces, ["file_path"], ["block_no", "piece_no"], totals=totals, opening=opening, block=_run())
     placed = placed.withColumns({"byte_offset": F.col("end_byte") - size, "line_no": F.col("line_feeds") - line_feed})
 
     lines = placed.groupBy("line_no", "file_path").agg(
@@ -83,7 +83,7 @@ def reached_positions(blocks: DataFrame) -> DataFrame:
 
 def along_files(blocks: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
     """Adds these sums over each file's blocks, up to and including the block."""
-    return running(blocks, ["file_path"], ["block_no"], _run(), totals=totals)
+    return running(blocks, ["file_path"], ["block_no"], totals=totals, block=_run())
 
 
 def _characters() -> Column:

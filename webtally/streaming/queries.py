@@ -18,21 +18,30 @@ from webtally.streaming.updates import STATEMENTS_JOB
 
 
 def stream_daily_pv_uv(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily page views and visitors with each day closed three minutes after midnight, and the rows that came later."""
+    """Daily page views and visitors with each day closed three minutes after midnight, and the rows that came later.
+
+    Closing a day is what lets the job forget its visitors.
+    """
     store = trial_store(spark, folder)
     _replay_log(traffic.DAILY_JOB, store, folder, "time_ms", "aid", "uid")
     return store.read(traffic.DAILY_TRAFFIC)
 
 
 def stream_online_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    """Page views and visitors of the last five minutes, for every minute."""
+    """Page views and visitors of the last five minutes, for every minute.
+
+    Windows follow the collector's clock, and a row that is stored over three minutes after its minute is left out.
+    """
     store = trial_store(spark, folder)
     _replay_log(traffic.ONLINE_JOB, store, folder, "row_key", "aid", "uid")
     return store.read(traffic.ONLINE_TRAFFIC).drop("window_day")
 
 
 def stream_first_visits(spark: SparkSession, folder: str) -> DataFrame:
-    """The first event to arrive of each visitor, per application and day."""
+    """The first event to arrive of each visitor, per application and day.
+
+    Nothing is too late for it, and no row is ever withdrawn, so other jobs can act on each one as it appears.
+    """
     store = trial_store(spark, folder)
     _replay_log(traffic.FIRST_VISITS_JOB, store, folder, "row_key", "time_ms", "event_type", "aid", "uid")
     return store.read(traffic.FIRST_VISITS)
@@ -60,18 +69,29 @@ def stream_come_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_tail_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The log table built from the blocks of growing files, with the number of lines written to each key."""
+    """The log table built from the blocks of growing files, with the number of lines written to each key.
+
+    A line counts once its LF has arrived. Byte offsets and unfinished lines are committed with each batch. To follow a
+    log root instead of a stream of blocks, see `IngestJob.follow`.
+    """
     store = _replay_appends(appends.LOG_TABLE_JOB, spark, folder)
     return log_table.merged_rows(store.read(log_table.LOG_WRITES)).drop("written_at", "more_cells")
 
 
 def stream_files_to_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily report built straight from the blocks of growing files."""
+    """The daily report built straight from the blocks of growing files.
+
+    There is no log table and no wait for late rows; a resent line still counts once.
+    """
     return _replay_appends(appends.REPORT_JOB, spark, folder).read(COMMON_REPORT)
 
 
 def stream_report_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """The counters that the queued statements name, after these have arrived in batches."""
+    """The counters that the queued statements name, after these have arrived in batches.
+
+    The result is as if each statement had been applied once, in the order of issue. `last_set_id` names the overwrite
+    that a value builds on.
+    """
     store = trial_store(spark, folder, COMMON_REPORT, COME_REPORT)
     replay(STATEMENTS_JOB, read_table(spark, folder, "report_updates"), "update_id", store)
     return statements.updated_counters(store.snapshot())

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtally import offsets
-from webtally.functions import clock, keys
+from webtally.functions import keys
 from webtally.indicators import first_seen, profiles
 from webtally.operators import records
 from webtally.operators.counting import comeback_counts
@@ -46,7 +46,7 @@ def _number_events(changes: Transaction, rows: DataFrame) -> None:
     events = records.events(uncounted)
     stored = first_seen.raise_counters(changes, first_seen.visitor_hits(events)).where(~F.col("is_new"))
     keyed = events.withColumn("counter_key", keys.visitor_key())
-    changes.append(NUMBERED_EVENTS, first_seen.number_events(keyed, stored, ARRIVAL, _arrival_block()))
+    changes.append(NUMBERED_EVENTS, first_seen.number_events(keyed, stored, ARRIVAL))
 
 
 def _add_comebacks(changes: Transaction, rows: DataFrame) -> None:
@@ -58,10 +58,9 @@ def _add_comebacks(changes: Transaction, rows: DataFrame) -> None:
         registrations.select("uid", *ARRIVAL, F.col("report_date").alias("reg_date")), allowMissingColumns=True
     )
     aged = running(
-        timeline,
+        changes.cache(timeline),
         ["uid"],
         [*ARRIVAL, "report_date"],
-        _arrival_block(),
         latest={"reg_date": F.col("reg_date")},
         opening=profiles.registration_days(changes.base, user_days),
     )
@@ -69,10 +68,6 @@ def _add_comebacks(changes: Transaction, rows: DataFrame) -> None:
     profiles.save_profiles(changes, profiles.latest_profiles(registrations, ARRIVAL))
 
 
-def _arrival_block() -> Column:
-    return clock.period_no(F.unix_millis("written_at"), 10 * clock.MINUTE_MS)
-
-
 # Spark's state remembers the key behind each field, so an older registration that arrives later only fills gaps.
 PROFILES_JOB = StreamJob("user_profiles", "log_rows", _save_profiles, _latest_profiles)
 # Numbers each event within its day, application and user. The stored counters cover all before the 'indicator' offset.
