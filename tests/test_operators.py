@@ -31,10 +31,10 @@ def test_running_equals_one_window_per_key(spark, block_width):
 
 
 def test_running_goes_on_from_an_opening(spark):
-    rows = local_rows(spark, [("a", 1), ("a", 2), ("b", 1), ("c", 1)], "key string, step int")
+    rows = local_rows(spark, [*[("a", step) for step in range(1, 9)], ("b", 1), ("c", 1)], "key string, step int")
     opening = local_rows(spark, [("a", 2**40), ("c", 7), ("idle", 5)], "key string, seen bigint")
     result = running(rows, ["key"], ["step"], totals={"seen": F.lit(1)}, opening=opening)
-    assert rows_of(result) == [("a", 1, 2**40 + 1), ("a", 2, 2**40 + 2), ("b", 1, 1), ("c", 1, 8)]
+    assert rows_of(result) == [*[("a", step, 2**40 + step) for step in range(1, 9)], ("b", 1, 1), ("c", 1, 8)]
 
 
 def test_running_spreads_a_key_whose_rows_all_arrive_at_once(spark):

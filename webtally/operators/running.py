@@ -12,7 +12,8 @@ from pyspark.sql.types import ArrayType
 from webtally.operators.upsert import last_given
 from webtally.session import shuffle_partitions
 
-CUTS_PER_PARTITION = 16
+# Together, these cut the keys that would fill about a quarter of a shuffle partition or more.
+CUTS_PER_PARTITION, LEAST_CUTS = 16, 4
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -54,8 +55,11 @@ def running(
             results[name] = F.coalesce(F.lead(name).over(window), after_group)
         return steps.withColumns(results).where(~F.col("_is_start")).drop("_is_start")
 
-    is_cut, block = _even_blocks(rows, keys, order) if block is None else (F.lit(True), block)
-    rows = rows.withColumns({"_block": F.when(is_cut, block), **totals, **latest, **following})
+    if block is None:
+        rows, is_cut = _with_even_blocks(rows, keys, order)
+    else:
+        rows, is_cut = rows.withColumn("_block", block), F.lit(True)
+    rows = rows.withColumns({**totals, **latest, **following})
     summaries = (
         rows.where(is_cut)
         .groupBy(*keys, "_block")
@@ -99,8 +103,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, block_width:
     return ranked.groupBy(*keys).agg(((low + high) / 2).alias("median"))
 
 
-def _even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column]:
-    """Whether a row's key is large enough to be cut, and if so the number of the row's block.
+def _with_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Column]:
+    """`rows` with a `_block` number if their key is large enough to be cut, and the test for such a key.
 
     A few rows per shuffle partition are drawn at random, and a key that is drawn repeatedly is cut at those rows.
     The draw decides only how the work is shared: any cuts give the same result.
@@ -109,17 +113,16 @@ def _even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     position = F.struct(key_hash.alias("_key"), *order)
     wanted = shuffle_partitions(rows.sparkSession) * CUTS_PER_PARTITION
     draw = rows.sample(wanted / max(rows.count(), wanted), seed=0).select(position.alias("cut"))
-    drawn = draw.select("cut._key", F.to_json("cut", _EXACT_TIMES)).collect()
-    large = {key for key, times in Counter(key for key, _ in drawn).items() if times > 1}
-    if not large:
-        return F.lit(False), F.lit(0)
-
-    texts = [text for key, text in drawn if key in large]
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(draw.schema["cut"].dataType)))
-
-    def leap(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    # A binary search for the number of cuts that the row has passed.
-    steps = [2**power for power in reversed(range(len(texts).bit_length()))]
-    return key_hash.isin(large), F.aggregate(F.lit(steps), F.lit(0), leap)
+    in_order = draw.agg(F.sort_array(F.collect_list("cut")).alias("cuts")).select(F.explode("cuts").alias("cut"))
+    drawn = in_order.select("cut._key", F.to_json("cut", _EXACT_TIMES)).collect()
+    large = {key for key, times in Counter(key for key, _ in drawn).items() if times >= LEAST_CUTS}
+    cuts = [cut for key, cut in drawn if key in large]
+
+    is_cut = key_hash.isin(large)
+    rows = rows.withColumn("_block", F.when(is_cut, 0))
+    # A binary search among the cuts, one step per bit of the block number.
+    for step in [2**bit for bit in reversed(range(len(cuts).bit_length()))]:
+        middles = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), ArrayType(draw.schema[0].dataType))
+        has_passed = F.when(F.get(middles, "_block") <= position, 1).otherwise(0)
+        rows = rows.withColumn("_block", F.col("_block") * 2 + has_passed)
+    return rows, is_cut

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.functions import keys
+from webtally.operators.joins import lookup
 from webtally.session import local_rows, spread
 from webtally.sources import line_reader
 
@@ -80,14 +81,13 @@ class ExportedLogs:
     def lines(self, ranges: DataFrame) -> DataFrame:
         # The bounds reach the scan, which can then skip the folders that have been read or are not yet due.
         first_path, last_path = ranges.agg(F.min("file_path"), F.max("file_path")).first()
-        lines = _with_sizes(spread(self.log_lines.where(F.col("file_path").between(first_path, last_path))))
-        offset = F.col("byte_offset")
-        return (
-            lines.withColumn("chunk_no", F.floor(offset / CHUNK_BYTES))
-            .join(_chunks(ranges, CHUNK_BYTES), ["file_path", "chunk_no"])
-            .where((offset >= F.col("start_byte")) & (offset < F.col("end_byte")))
-            .select(*lines.columns)
-        )
+        lines, offset = self.log_lines.where(F.col("file_path").between(first_path, last_path)), F.col("byte_offset")
+        # Copies of a line differ in nothing but their place in the export, so that is what deals them out.
+        places = {"chunk_no": F.floor(offset / CHUNK_BYTES), "row_no": F.monotonically_increasing_id()}
+        chunks = _chunks(ranges, CHUNK_BYTES)
+        placed = lookup(spread(lines.withColumns(places)), chunks, ["file_path", "chunk_no"], "row_no", how="inner")
+        unread = placed.where((offset >= F.col("start_byte")) & (offset < F.col("end_byte")))
+        return _with_sizes(unread.select(*lines.columns))
 
 
 def _names_day_since(name: str, first_day: date) -> bool:
