@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what that statement does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.builders import assert_matches_sql, write_export
@@ -11,15 +13,24 @@ STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
 
 
 @pytest.fixture(scope="module")
-def odd_export(spark, tmp_path_factory):
-    return write_export(tmp_path_factory.mktemp("odd"), **odd_tables())
+def comparisons(spark, sample_export, tmp_path_factory, request):
+    """The selected comparisons, running four at a time, since a query on so few rows leaves most cores idle."""
+    folders = {"odd": write_export(tmp_path_factory.mktemp("odd"), **odd_tables()), "sample": sample_export}
+
+    def compare(name, export):
+        query, folder = QUERIES[name], folders[export]
+        assert_matches_sql(query(spark.newSession(), folder), plain_sql(query), folder)
+
+    cases = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["export"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("export", ["odd_export", "sample_export"])
+@pytest.mark.parametrize("export", ["odd", "sample"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, export):
-    folder = request.getfixturevalue(export)
-    assert_matches_sql(QUERIES[name](spark, folder), plain_sql(QUERIES[name]), folder)
+def test_query_matches_its_sql(comparisons, name, export):
+    comparisons[name, export].result()
 
 
 def test_only_estimates_and_models_lack_sql():

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -14,13 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Recording the Python call site of every expression slows planning down. The last setting lets Spark shrink a small
-# cached result to a few partitions.
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
+# Recording the Python call site of every expression slows planning down.
+SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+# Lets Spark shrink a small cached result to a few partitions.
+CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 # By default, Spark gives a task no less of a file than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -31,6 +28,19 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fills in the settings that the user has left open, for the length of a block."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -57,8 +67,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keeps `rows` for the length of a block. Their lineage stays, so a lost executor's share is computed again."""
+    with default_settings(rows.sparkSession, CACHE_DEFAULTS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

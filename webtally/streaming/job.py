@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from webtally.session import runs_on_one_machine
+from webtally.session import default_settings, runs_on_one_machine
 from webtally.sinks.store import Store, Transaction
 
 # State that grows with the visitors belongs on disk. No result here waits for a watermark, so batches without data
@@ -41,7 +40,7 @@ class StreamJob:
     def start(self, stream: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
         """Starts or resumes the job. It runs `every` so often, such as '3 seconds', or else until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _defaults(stream.sparkSession):
+        with default_settings(stream.sparkSession, _defaults(stream.sparkSession)):
             return (
                 (self.stateful(stream) if self.stateful else stream)
                 .writeStream.outputMode("update")
@@ -62,17 +61,7 @@ class StreamJob:
                 batch.write.format("noop").mode("append").save()
 
 
-@contextmanager
-def _defaults(spark: SparkSession) -> Iterator[None]:
-    """Fills in the settings that the user has left open, for as long as it takes a starting query to copy them."""
-    defaults = dict(STREAM_DEFAULTS)
-    if runs_on_one_machine(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _defaults(spark: SparkSession) -> dict[str, str]:
+    """A query copies these as it starts. Every shuffle partition has a state store, and one machine needs few."""
+    local = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STREAM_DEFAULTS | (local if runs_on_one_machine(spark) else {})
