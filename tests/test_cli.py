@@ -1,12 +1,16 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import ANN, BOB, append, frame, log_line, log_row, md5, moment, ms, rows_of, write_export
+from tests.waiting import wait_until
 from webtally import cli, polling
 from webtally.indicators import publish
 from webtally.indicators.reports import COME_REPORT, COMMON_REPORT
 from webtally.sinks.database import embedded_database
+from webtally.sources.exports import read_offsets, read_table
 
 DAY = date(2024, 3, 4)
 
@@ -51,6 +55,21 @@ def test_taking_over_from_an_export(spark, tmp_path, log_store, store, capsys):
     assert "/tables/common_report/" in capsys.readouterr().out
 
 
+def test_an_export_comes_back_as_it_was_imported(spark, sample_export, tmp_path):
+    for part in ("log", "state"):
+        run("import", part, sample_export, tmp_path / part)
+    run("export", tmp_path / "log", tmp_path / "state", tmp_path / "again")
+
+    def contents(folder):
+        tables = ["file_seeks", "user_profiles", "seen_counters", "common_report", "come_report"]
+        log = read_table(spark, folder, "log_rows")
+        cells = log.select("row_key", F.inline("more_cells")).dropna()
+        parts = [log.drop("more_cells"), cells, *(read_table(spark, folder, name) for name in tables)]
+        return read_offsets(spark, folder), [rows_of(part) for part in parts]
+
+    assert contents(str(tmp_path / "again")) == contents(sample_export)
+
+
 def test_from_files_to_a_saved_report(spark, tmp_path):
     append(tmp_path / "logs/2024-03-04/a.log", log_line("2024-03-04 09:00") + log_line("2024-03-04 10:00"))
     run("run", tmp_path / "logs", tmp_path / "log", tmp_path / "state")
@@ -74,6 +93,23 @@ def test_a_stream_and_a_query(spark, tmp_path, capsys):
     assert ANN in capsys.readouterr().out
 
 
+def test_a_stream_and_its_publisher_follow_until_they_are_stopped(spark, tmp_path, store, caplog):
+    inbox, statement = tmp_path / "inbox", (1, moment(0), "7", DAY, "come3", "inc", 5)
+    inbox.mkdir()
+    with embedded_database(spark) as database, ThreadPoolExecutor(2) as pool:
+        jobs = [
+            pool.submit(run, "stream", "report_statements", inbox, store.folder.uri, "--follow"),
+            pool.submit(run, "publish", store.folder.uri, database.url, "--follow"),
+        ]
+        try:
+            frame(spark, "report_updates", [statement]).write.mode("append").parquet(str(inbox))
+            wait_until(lambda: "published commit 1" in caplog.messages, jobs)
+        finally:
+            run("stop", store.folder.uri)
+        assert [job.result() for job in jobs] == [None, None]
+        assert rows_of(publish.read_report(database, COME_REPORT)) == [(7, DAY, 5, 0, 0)]
+
+
 def test_a_stop_reaches_running_jobs_only(store):
     should_stop = polling.watch_stop_requests(store)
     assert not should_stop()

@@ -131,5 +131,19 @@ def test_a_backlog_resumes_after_its_last_committed_batch(logs, store):
     assert saved.offsets[offsets.INGEST] == ms("2024-03-09 10:00")
 
 
+def test_lines_that_are_read_again_after_a_lost_cache_are_the_same(spark, logs, store):
+    line = log_line("2024-03-01 10:00")
+    append(logs / "2024-03-01/a.log", line)
+
+    def losing_all_executors(changes, parsed):
+        LogTableSink()(changes, parsed)
+        append(logs / "2024-03-01/a.log", log_line("2024-03-01 11:00", BOB))
+        spark.catalog.clearCache()
+
+    saved = ingest(logs, store, sink=losing_all_executors)
+    assert rows_of(read_log(saved), "uid") == [(ANN,)]
+    assert rows_of(saved.read(FILE_SEEKS), "seek_bytes") == [(len(line),)]
+
+
 def test_an_empty_root_commits_nothing(logs, store):
     assert ingest(logs, store).version == 0

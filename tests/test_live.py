@@ -1,6 +1,5 @@
 """Both jobs side by side while their files grow."""
 
-import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
@@ -8,6 +7,7 @@ from datetime import date
 import pytest
 
 from tests.builders import BOB, append, log_line, ms, rows_of
+from tests.waiting import wait_until
 from webtally import offsets, polling
 from webtally.indicators.end_to_end import run_live
 from webtally.indicators.job import IndicatorJob
@@ -18,7 +18,6 @@ from webtally.ingest.lines import BadLine
 from webtally.sources.log_files import LogRoot
 
 PAUSE_SECONDS = 0.05
-PATIENCE_SECONDS = 300
 
 
 @contextmanager
@@ -28,10 +27,7 @@ def live(logs, log_store, store):
     counting = IndicatorJob(log_store, store, [TRAFFIC], idle_seconds=PAUSE_SECONDS)
 
     def wait_for(time_text):
-        deadline = time.monotonic() + PATIENCE_SECONDS
-        while store.snapshot().offsets.get(offsets.INDICATOR) != ms(time_text):
-            assert time.monotonic() < deadline and not jobs.done()
-            time.sleep(PAUSE_SECONDS)
+        wait_until(lambda: store.snapshot().offsets.get(offsets.INDICATOR) == ms(time_text), [jobs])
 
     with ThreadPoolExecutor(1) as pool:
         root = LogRoot(store.spark, str(logs))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tests.builders import frame, log_row, rows_of
 from webtally.operators.components import connected_components
 from webtally.operators.joins import lookup, prefilter
-from webtally.operators.running import exact_median, running
+from webtally.operators.median import exact_median
+from webtally.operators.running import running
 from webtally.operators.upsert import upsert
 from webtally.session import local_rows
 from webtally.sources import key_ranges

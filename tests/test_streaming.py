@@ -86,6 +86,13 @@ def test_a_first_visit_is_the_first_to_arrive_and_is_never_repeated(deliver, sto
     assert visits == [(None, ms("2024-03-01 09:00")), (ANN, ms("2024-03-01 10:00"))]
 
 
+def test_a_checkpoint_that_does_not_belong_to_the_store_is_refused(deliver, store):
+    with store.transaction() as changes:
+        changes.offsets[f"batch of {STATEMENTS_JOB.name}"] = 7
+    with pytest.raises(StreamingQueryException, match="CheckpointMismatch"):
+        deliver(STATEMENTS_JOB, [(1, moment(0), "7", FIRST, "pv", "inc", 1)])
+
+
 def test_a_replayed_batch_raises_no_counter_twice(deliver, store):
     with store.transaction() as changes:
         changes.offsets[offsets.INDICATOR] = ms("2024-03-01 09:00")

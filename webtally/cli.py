@@ -105,6 +105,13 @@ def _import(spark: SparkSession, options: Namespace) -> None:
     fill(options.export, Store(spark, options.store))
 
 
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """write the tables of both stores to a new folder, for queries to run on"""
+    # The state is fixed first, so that the log has all that it counted even while the jobs run.
+    state = Store(spark, options.state_store).snapshot()
+    migration.export(Store(spark, options.log_store).snapshot(), state, options.export, options.first_day)
+
+
 def _repair(spark: SparkSession, options: Namespace) -> None:
     """recount a part of the state from the log; stop the counting job first"""
     log, state = Store(spark, options.log_store).snapshot(), Store(spark, options.state_store)
@@ -176,6 +183,7 @@ def _parser() -> ArgumentParser:
     command(_stop, "store")
     publishing = command(_publish, "store", "jdbc_url")
     command(_import, "export", "store", part=["log", "state"])
+    export = command(_export, "log_store", "state_store", "export")
     repairing = command(_repair, "log_store", "state_store", part=REPAIRS)
     command(_status, "store")
     command(_unused, "store")
@@ -190,6 +198,7 @@ def _parser() -> ArgumentParser:
     sinks.add_argument("--fail-on-bad-line", action="store_true", help="fail instead of setting the line aside")
     sinks.add_argument("--direct", action="store_true", help="count into the daily report and keep no log table")
     count.add_argument("--start-day", type=day, help="where a new state store begins to count")
+    export.add_argument("--first-day", type=day, help="leave out the log before this day")
     repairing.add_argument("first_day", type=day, help="yyyy-mm-dd")
     for arguments in (ingest, run):
         arguments.add_argument("--start-day", type=day, default=DEFAULT_START_DAY, help="where a new store begins")

@@ -1,7 +1,7 @@
 """Counters that outlive a slice, and so tell whether a user has been counted that day already.
 
 Nearly all of a slice's counters belong to a few busy days, but wrong client clocks scatter the rest over any number of
-others. These strays are treated apart, lest each cost a folder of its own and a shuffle of its whole day.
+others. These strays are treated apart. Otherwise each would cost a folder of its own and a shuffle of its whole day.
 """
 
 from __future__ import annotations

@@ -20,11 +20,12 @@ from webtally.indicators.reports import COME_REPORT, COMMON_REPORT, KEY
 from webtally.indicators.standard import JOURNAL, PAGE_VIEWS_ONLY, RETENTION, TRAFFIC, USERS, VISITORS_ONLY
 from webtally.ingest.job import IngestJob, LogTableSink
 from webtally.ingest.log_table import ADOPTED_LOG
+from webtally.migration import trial_store
 from webtally.operators import records
 from webtally.session import materialize
 from webtally.sinks.database import embedded_database
 from webtally.sinks.store import Store, Table
-from webtally.sources.exports import read_backlog, read_offset, read_offsets, read_table, trial_store
+from webtally.sources.exports import read_backlog, read_offset, read_offsets, read_table
 from webtally.sources.key_ranges import due_rows
 from webtally.sources.log_files import ExportedLogs
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from webtally.ingest import audits, lines, log_table, seeks
 from webtally.ingest.job import IngestJob
+from webtally.migration import trial_store
 from webtally.session import materialize, spread
 from webtally.sources import blocks
-from webtally.sources.exports import read_offsets, read_table, trial_store
+from webtally.sources.exports import read_offsets, read_table
 from webtally.sources.log_files import ExportedLogs
 
 

@@ -1,15 +1,33 @@
-"""Starting from an export of the tables that another system has kept so far."""
+"""From exports to stores and back: to take over from another system, to try a job out, or to query a store."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
 from webtally import offsets
+from webtally.functions import clock
 from webtally.indicators.first_seen import SEEN_COUNTERS
 from webtally.indicators.profiles import USER_PROFILES
 from webtally.indicators.reports import COME_REPORT, COMMON_REPORT
-from webtally.ingest.log_table import import_rows
+from webtally.ingest.log_table import import_rows, read_log
 from webtally.ingest.seeks import FILE_SEEKS
-from webtally.sinks.store import Store
-from webtally.sources.exports import read_offsets, read_table, table_path
+from webtally.session import local_rows, scratch_folder
+from webtally.sinks.store import Snapshot, Store, Table
+from webtally.sources.exports import read_offsets, read_table, table_path, write_table
+
+
+def trial_store(spark: SparkSession, folder: str, *tables: Table, progress: Mapping[str, int] | None = None) -> Store:
+    """A new store in the shared folder that starts from these exported tables; no job on it can change them."""
+    store = Store(spark, scratch_folder(spark, "store"))
+    with store.transaction() as changes:
+        for table in tables:
+            changes.adopt(table, table_path(folder, table.name))
+        changes.offsets.update(progress or {})
+    return store
 
 
 def import_log(folder: str, store: Store) -> None:
@@ -35,6 +53,20 @@ def import_state(folder: str, store: Store) -> None:
         changes.offsets.update(saved)
 
 
+def export(log: Snapshot, state: Snapshot, folder: str, first_day: date | None = None) -> None:
+    """Writes the tables of both stores, with the whole log or its key times from `first_day` on. Replaces nothing."""
+    span = first_day and offsets.Slice(clock.start_of(first_day), clock.start_of(date.max))
+    progress = {name: log.offsets[name] for name in (offsets.INGEST, offsets.SEEK_DAY) if name in log.offsets}
+    progress[offsets.INDICATOR] = offsets.required(state.offsets, offsets.INDICATOR)
+    saved = local_rows(log.spark, progress.items(), "offset_name string, ms bigint")
+
+    write_table(saved.withColumn("offset_time", F.timestamp_millis("ms")), folder, "job_offsets")
+    write_table(read_log(log, span), folder, "log_rows")
+    write_table(log.read(FILE_SEEKS), folder, FILE_SEEKS.name)
+    for table in (USER_PROFILES, SEEN_COUNTERS, COMMON_REPORT, COME_REPORT):
+        write_table(state.read(table), folder, table.name)
+
+
 def _saved_offsets(folder: str, new_store: Store, *names: str) -> dict[str, int]:
     if new_store.snapshot().version:
         raise FileExistsError(f"{new_store.folder.uri} is in use already")

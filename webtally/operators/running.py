@@ -77,32 +77,6 @@ def running(
     return along(rows, inherited, [*keys, "_block"], order, lag=0).drop("_block")
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, block_width: int) -> DataFrame:
-    """The `median` per key of a whole-number column without nulls; the mean of the middle two for an even count.
-
-    Spark's own median holds all distinct values of a key in one task. Here a histogram of blocks locates the
-    middle ranks, and only the values of the one or two blocks that hold them are ranked.
-    """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_count"))
-    counts = counts.withColumns({"_key": F.struct(*keys), "_block": F.floor(F.col(value) / block_width)})
-
-    whole_key = Window.partitionBy("_key")
-    total = F.sum("_count").over(whole_key)
-    before = F.sum("_count").over(whole_key.orderBy("_block")) - F.col("_count")
-    middle_blocks = (
-        counts.groupBy("_key", "_block")
-        .agg(F.sum("_count").alias("_count"))
-        .withColumns({"_before": before, "_low": F.floor((total + 1) / 2), "_high": F.floor(total / 2) + 1})
-        .where((F.col("_before") < F.col("_high")) & (F.col("_before") + F.col("_count") >= F.col("_low")))
-        .drop("_count")
-    )
-
-    last_rank = F.col("_before") + F.sum("_count").over(Window.partitionBy("_key", "_block").orderBy(value))
-    ranked = counts.join(middle_blocks, ["_key", "_block"]).withColumn("_rank", last_rank)
-    low, high = (F.min(F.when(F.col("_rank") >= F.col(rank), F.col(value))) for rank in ("_low", "_high"))
-    return ranked.groupBy(*keys).agg(((low + high) / 2).alias("median"))
-
-
 def _with_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Column]:
     """`rows` with a `_block` number if their key is large enough to be cut, and the test for such a key.
 

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from webtally.functions import clock
+from webtally.migration import trial_store
 from webtally.operators.records import without_empty_cells
 from webtally.plans import audience, health, identity, registrations, retention, sketches, traffic, users
 from webtally.sources import key_ranges
-from webtally.sources.exports import read_backlog, read_table, read_today, trial_store
+from webtally.sources.exports import read_backlog, read_table, read_today
 
 # The key times that the range reports look at, unless they are given others.
 RANGE_START, RANGE_END = "20240301000000000", "20240308000000000"

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from webtally.functions import clock
 from webtally.operators import records
 from webtally.operators.joins import join_null_safe, lookup
-from webtally.operators.running import exact_median, running
+from webtally.operators.median import exact_median
+from webtally.operators.running import running
 from webtally.session import materialize
 
 FUNNEL_MS = 168 * clock.HOUR_MS

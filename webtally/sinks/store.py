@@ -216,7 +216,7 @@ def _write(folder: Folder, table: Table, rows: DataFrame, merges: int) -> list[P
 
 
 def _crowded(parts: list[Part]) -> dict[int, list[Part]]:
-    """Folders that are due to be merged, lest frequent commits pile up small files, by how often they have been.
+    """The folders that are due to be merged, by how often they have been. Frequent commits would pile up small files.
 
     Only folders of the same day and the same count go together, so n commits rewrite a row about log n times.
     """

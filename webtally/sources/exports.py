@@ -6,16 +6,14 @@ timestamps without a zone as the UTC instants they mean, whatever the session's
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from webtally import offsets
 from webtally.functions import clock
-from webtally.session import scratch_folder
-from webtally.sinks.store import Store, Table
 
 SCHEMAS = {
     # The log table: one row per key, with when it was stored. `tid` is the device; every cell is text.
@@ -52,6 +50,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def write_table(rows: DataFrame, folder: str, name: str) -> None:
+    rows.select(*StructType.fromDDL(SCHEMAS[name]).names).write.parquet(table_path(folder, name))
+
+
 def read_offsets(spark: SparkSession, folder: str) -> dict[str, int]:
     """Those of the three offsets that `job_offsets` holds."""
     saved = read_table(spark, folder, "job_offsets")
@@ -71,13 +73,3 @@ def read_backlog(spark: SparkSession, folder: str) -> offsets.Slice:
 def read_today(spark: SparkSession, folder: str) -> date:
     """The day that ingest is working on, which is the first day that the log does not cover in full."""
     return clock.date_at(read_offset(spark, folder, offsets.INGEST))
-
-
-def trial_store(spark: SparkSession, folder: str, *tables: Table, progress: Mapping[str, int] | None = None) -> Store:
-    """A new store in the shared folder that starts from these exported tables; no job on it can change them."""
-    store = Store(spark, scratch_folder(spark, "store"))
-    with store.transaction() as changes:
-        for table in tables:
-            changes.adopt(table, table_path(folder, table.name))
-        changes.offsets.update(progress or {})
-    return store

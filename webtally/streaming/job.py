@@ -23,6 +23,10 @@ STREAM_DEFAULTS = {
 }
 
 
+class CheckpointMismatch(RuntimeError):
+    """A job's checkpoint was removed or replaced. Going on would skip or lose batches unnoticed."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A job over a stream of rows like those of the exported table that it `reads`.
@@ -53,7 +57,10 @@ class StreamJob:
     def _commit_once(self, store: Store, batch: DataFrame, batch_no: int) -> None:
         progress = f"batch of {self.name}"
         with store.transaction() as changes:
-            if batch_no > changes.offsets.get(progress, -1):
+            last_no = changes.offsets.get(progress, -1)
+            if batch_no not in (last_no, last_no + 1):
+                raise CheckpointMismatch(f"{self.name} is given batch {batch_no}, but its store is at batch {last_no}")
+            if batch_no > last_no:
                 self.apply_batch(changes, batch)
                 changes.offsets[progress] = batch_no
             elif self.stateful:

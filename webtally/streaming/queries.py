@@ -9,8 +9,9 @@ from webtally.indicators.first_seen import SEEN_COUNTERS
 from webtally.indicators.profiles import USER_PROFILES
 from webtally.indicators.reports import COME_REPORT, COMMON_REPORT
 from webtally.ingest import log_table
+from webtally.migration import trial_store
 from webtally.sinks.store import Store
-from webtally.sources.exports import read_offsets, read_table, trial_store
+from webtally.sources.exports import read_offsets, read_table
 from webtally.streaming import appends, traffic, users
 from webtally.streaming.job import StreamJob
 from webtally.streaming.replay import replay
