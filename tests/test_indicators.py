@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 
 from tests.builders import ANN, BOB, CY, frame, log_row, ms, rows_of
+from tests.odd_tables import odd_log_rows
 from webtally import offsets, polling
 from webtally.functions.clock import DAY_MS
 from webtally.indicators import repair
@@ -14,6 +15,7 @@ from webtally.indicators.profiles import USER_PROFILES
 from webtally.indicators.reports import COME_REPORT, COMMON_REPORT
 from webtally.indicators.standard import PAGE_VIEWS_ONLY, STANDARD, TRAFFIC, USERS, counter_expiry
 from webtally.ingest.log_table import import_rows, read_log
+from webtally.sinks.store import Store
 
 WEEK = [
     log_row("2024-03-01 09:00", event_type="register", tid="phone"),
@@ -68,6 +70,18 @@ def test_totals_do_not_depend_on_the_slices(job_over, store, slice_ms, ticks):
     ]
 
 
+def test_many_ticks_with_merged_folders_equal_one_tick(spark, job_over, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("webtally.sinks.store.FOLDERS_PER_MERGE", 2)
+    job = job_over(odd_log_rows(), [USERS, TRAFFIC], start="2024-02-26", ingested="2024-03-12")
+    job.tick()
+    stepwise = replace(job, state=Store(spark, str(tmp_path / "stepwise")), longest_slice_ms=5 * DAY_MS // 2)
+    stepwise.start_at(ms("2024-02-26"))
+    assert len(stepwise.catch_up()) == 6
+    for table in (COMMON_REPORT, USER_PROFILES, SEEN_COUNTERS, REJECTED_ROWS):
+        at_once, in_steps = (state.read(table).drop("commit_no", "busy_day") for state in (store, stepwise.state))
+        assert rows_of(in_steps) == rows_of(at_once)
+
+
 def test_a_tick_that_dies_after_writing_counts_once(job_over, store, monkeypatch):
     def crash(name, text):
         raise OSError("killed before the commit")

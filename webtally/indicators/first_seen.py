@@ -39,6 +39,7 @@ SEEN_COUNTERS = Table(
     fold=_summed_hits,
     day_column="busy_day",
     sort_by=("counter_key",),
+    rebalance=True,
 )
 
 

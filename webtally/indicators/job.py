@@ -23,6 +23,7 @@ REJECTED_ROWS = Table(
     "rejected_rows",
     "row_key string, reason string, time_ms string, event_type string, aid string, uid string",
     fold=lambda rows: rows.distinct(),
+    rebalance=True,
 )
 
 _log = logging.getLogger(__name__)

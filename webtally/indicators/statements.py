@@ -26,9 +26,13 @@ APPLIED_STATEMENTS = Table(
     SCHEMAS["report_updates"].replace("aid string", "aid bigint"),
     day_column="report_date",
     sort_by=("update_id",),
+    rebalance=True,
 )
 REJECTED_STATEMENTS = Table(
-    "rejected_statements", f"{SCHEMAS['report_updates']}, reason string", fold=lambda rows: rows.distinct()
+    "rejected_statements",
+    f"{SCHEMAS['report_updates']}, reason string",
+    fold=lambda rows: rows.distinct(),
+    rebalance=True,
 )
 
 

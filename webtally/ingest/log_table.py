@@ -27,12 +27,11 @@ LOG_WRITES = Table(
     f"{SCHEMAS['log_rows']}, key_ms bigint, key_day date, file_path string, byte_offset bigint",
     day_column="key_day",
     sort_by=("key_ms",),
-    rebalance=False,
 )
 # An exported table, one row per key, that a store reads where it lies. `import_rows` makes slices of it cheaper.
 ADOPTED_LOG = Table("log_rows", SCHEMAS["log_rows"])
 # Imported rows whose keys hold no time, and which are therefore in no slice.
-UNDATED_ROWS = Table("undated_rows", SCHEMAS["log_rows"])
+UNDATED_ROWS = Table("undated_rows", SCHEMAS["log_rows"], rebalance=True)
 
 
 def write_lines(changes: Transaction, valid_lines: DataFrame) -> None:

@@ -39,7 +39,7 @@ class Table:
     day_column: Rows are filed under this date, and readers skip the days they don't ask for. Rows where it is null
         share a folder that is always read.
     sort_by: Orders the rows within a day, and splits a busy day.
-    rebalance: Shuffles rows into files of even size. Turn it off for rows that arrive well grouped.
+    rebalance: Shuffles rows into files of even size. It is for rows that are thinly spread over tasks or days.
     """
 
     name: str
@@ -47,7 +47,7 @@ class Table:
     fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
     day_column: str | None = None
     sort_by: tuple[str, ...] = ()
-    rebalance: bool = True
+    rebalance: bool = False
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """`rows` with exactly this table's columns; those they lack are null."""

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from math import ceil
 from typing import Protocol
 
 from pyarrow import fs
@@ -19,9 +20,11 @@ from webtally.operators.joins import lookup
 from webtally.session import local_rows, spread
 from webtally.sources import line_reader
 
-# A task reads about one chunk. Chunks shrink towards the minimum when there would be too few for all cores.
-CHUNK_BYTES = 32 << 20
-MIN_CHUNK_BYTES = 256 << 10
+# A task reads several chunks, which evens out files of any size. Chunks shrink towards the minimum when there would
+# be too few for all cores.
+CHUNKS_PER_TASK = 8
+CHUNK_BYTES = 8 << 20
+MIN_CHUNK_BYTES = 32 << 10
 
 # The reader travels with the tasks, so the executors don't need this package installed.
 cloudpickle.register_pickle_by_value(line_reader)
@@ -51,8 +54,9 @@ class LogRoot:
 
     def lines(self, ranges: DataFrame) -> DataFrame:
         unread = ranges.agg(F.sum(F.col("end_byte") - F.col("start_byte"))).first()[0] or 0
-        chunk_bytes = min(max(unread // self.spark.sparkContext.defaultParallelism, MIN_CHUNK_BYTES), CHUNK_BYTES)
-        chunks = _chunks(ranges, chunk_bytes).repartition(max(unread // chunk_bytes, 1))
+        wanted_chunks = self.spark.sparkContext.defaultParallelism * CHUNKS_PER_TASK
+        chunk_bytes = min(max(ceil(unread / wanted_chunks), MIN_CHUNK_BYTES), CHUNK_BYTES)
+        chunks = _chunks(ranges, chunk_bytes).repartition(max(ceil(unread / chunk_bytes / CHUNKS_PER_TASK), 1))
         return chunks.mapInArrow(partial(line_reader.read_chunks, self._filesystem, self._path), line_reader.SCHEMA)
 
     def _log_files(self, first_day: date) -> Iterator[fs.FileInfo]:

@@ -17,7 +17,9 @@ from webtally.sources.blocks import cut_lines, finished_lines
 from webtally.streaming.job import StreamJob
 
 # Per file, the byte offset that has been read and the unfinished line that starts there.
-OPEN_LINES = Table("open_lines", "file_path string, byte_offset bigint, payload binary, last_block bigint")
+OPEN_LINES = Table(
+    "open_lines", "file_path string, byte_offset bigint, payload binary, last_block bigint", rebalance=True
+)
 
 
 class BlockOutOfOrder(ValueError):

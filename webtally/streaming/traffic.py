@@ -32,6 +32,8 @@ ONLINE_TRAFFIC = Table(
     "aid string, window_start_ms bigint, pv bigint, uv bigint, window_day date",
     fold=summed_by("aid", "window_start_ms", "window_day"),
     day_column="window_day",
+    sort_by=("window_start_ms",),
+    rebalance=True,
 )
 FIRST_VISITS = Table(
     "first_visits", "report_date date, aid string, uid string, row_key string, event_ms bigint, event_type string"
