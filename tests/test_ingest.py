@@ -58,9 +58,9 @@ def test_an_unfinished_line_waits_and_is_then_read_once(logs, store):
 
 def test_a_large_file_is_read_in_chunks(spark, logs, monkeypatch):
     monkeypatch.setattr(log_files, "CHUNK_BYTES", 100)
-    texts = ["x" * length for length in (5, 250, 0, 42, 99, 100)]
+    texts = ["x" * length for length in (5, 250, 0, 42, 99, 100) * 8]
     append(logs / "a.log", "".join(f"{text}\n" for text in texts).encode())
-    ranges = spark.sql("SELECT 'a.log' AS file_path, 6L AS start_byte, 502L AS end_byte")
+    ranges = spark.sql("SELECT 'a.log' AS file_path, 6L AS start_byte, 502L * 8 AS end_byte")
     lines = LogRoot(spark, str(logs)).lines(ranges)
     assert lines.rdd.getNumPartitions() > 1
     assert [text for _, text in rows_of(lines, "byte_offset", "line_text")] == texts[1:]

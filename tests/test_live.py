@@ -63,6 +63,20 @@ def test_a_failing_job_stops_the_other(spark, tmp_path, log_store, store):
         run_live(LogRoot(spark, str(tmp_path / "logs")), ingest, counting, polling.never)
 
 
+def test_an_interrupt_ends_both_loops(spark, tmp_path, log_store, store, monkeypatch):
+    loops = []
+
+    def interrupted_wait(spark, actions):
+        loops.extend(actions)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr("webtally.indicators.end_to_end.side_by_side", interrupted_wait)
+    root, counting = LogRoot(spark, str(tmp_path)), IndicatorJob(log_store, store, [])
+    with pytest.raises(KeyboardInterrupt):
+        run_live(root, IngestJob(log_store), counting, lambda: pytest.fail("a loop goes on"))
+    assert [loop() for loop in loops] == [None, None]
+
+
 def test_the_jobs_may_not_share_a_store(spark, tmp_path, store):
     with pytest.raises(ValueError, match="one writer"):
         run_live(LogRoot(spark, str(tmp_path)), IngestJob(store), IndicatorJob(store, store, []), polling.never)

@@ -23,22 +23,23 @@ def run_live(root: LogRoot, ingest: IngestJob, counting: IndicatorJob, should_st
     """Runs both jobs at their own pace until a stop is asked for. If one fails, the other is stopped too."""
     if ingest.store.folder.uri == counting.state.folder.uri:
         raise ValueError("a store has one writer at a time, so the log and the indicators need one each")
-    one_has_ended = threading.Event()
+    aborted = threading.Event()
 
     def is_over() -> bool:
-        return one_has_ended.is_set() or should_stop()
+        return aborted.is_set() or should_stop()
 
-    def run(loop: Callable[[], None]) -> None:
+    def ending_all(action: Callable[[], object]) -> None:
         try:
-            loop()
+            action()
         finally:
-            one_has_ended.set()
+            aborted.set()
 
     loops = [
         partial(ingest.follow, root, is_over),
         partial(polling.poll, partial(_count_what_is_due, counting, is_over), counting.idle_seconds, is_over),
     ]
-    side_by_side(root.spark, [partial(run, loop) for loop in loops])
+    # The wait is wrapped too, so that an interrupt from the keyboard reaches the loops.
+    ending_all(lambda: side_by_side(root.spark, [partial(ending_all, loop) for loop in loops]))
 
 
 def _count_what_is_due(counting: IndicatorJob, should_stop: polling.ShouldStop) -> None:

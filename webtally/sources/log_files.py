@@ -87,9 +87,9 @@ class ExportedLogs:
         first_path, last_path = ranges.agg(F.min("file_path"), F.max("file_path")).first()
         lines, offset = self.log_lines.where(F.col("file_path").between(first_path, last_path)), F.col("byte_offset")
         # Copies of a line differ in nothing but their place in the export, so that is what deals them out.
-        places = {"chunk_no": F.floor(offset / CHUNK_BYTES), "row_no": F.monotonically_increasing_id()}
-        chunks = _chunks(ranges, CHUNK_BYTES)
-        placed = lookup(spread(lines.withColumns(places)), chunks, ["file_path", "chunk_no"], "row_no", how="inner")
+        numbered = spread(lines.withColumn("row_no", F.monotonically_increasing_id()))
+        wanted = ranges.select("file_path", "start_byte", "end_byte")
+        placed = lookup(numbered, wanted, ["file_path"], spread_by="row_no", how="inner")
         unread = placed.where((offset >= F.col("start_byte")) & (offset < F.col("end_byte")))
         return _with_sizes(unread.select(*lines.columns))
 
@@ -112,7 +112,6 @@ def _chunks(ranges: DataFrame, chunk_bytes: int) -> DataFrame:
     numbers = F.sequence(F.floor(start / chunk_bytes), F.floor((end - 1) / chunk_bytes))
     return ranges.withColumn("chunk_no", F.explode(numbers)).select(
         "file_path",
-        "chunk_no",
         F.greatest(start, number * chunk_bytes).alias("start_byte"),
         F.least(end, (number + 1) * chunk_bytes).alias("end_byte"),
     )
