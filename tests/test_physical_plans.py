@@ -5,6 +5,7 @@ import re
 import pytest
 
 from webtally.catalog import QUERIES
+from webtally.ingest.seeks import FILE_SEEKS
 
 
 @pytest.fixture
@@ -43,6 +44,12 @@ def test_lines_are_parsed_once_and_in_the_jvm(plan_of):
     assert "Python" not in plan
 
 
+def test_a_table_that_was_never_written_costs_no_join(spark, store, capsys):
+    files = spark.range(3).selectExpr("CAST(id AS string) AS path_md5")
+    files.join(store.read(FILE_SEEKS), "path_md5", "left").explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert count_nodes(plan_of("top_pages"), "WindowGroupLimit") == 2
 

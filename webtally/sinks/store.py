@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from webtally.session import cached, side_by_side
+from webtally.session import cached, local_rows, side_by_side
 from webtally.sinks.folder import Folder
 
 FOLDERS_PER_MERGE = 16
@@ -93,7 +93,7 @@ class Snapshot:
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         if not parts:
-            return table.conform(self.spark.range(0).select().limit(0))
+            return local_rows(self.spark, [], table.schema)
         paths = [part.path if part.is_adopted else f"{self.folder.uri}/{part.path}" for part in parts]
         return self.spark.read.schema(table.schema).option("recursiveFileLookup", "true").parquet(*paths)
 
