@@ -102,6 +102,15 @@ def test_a_replayed_batch_raises_no_counter_twice(deliver, store):
     assert rows_of(store.read(users.NUMBERED_EVENTS), "render", "row_key") == list(enumerate(arrivals, 1))
 
 
+def test_visitors_who_share_a_counter_go_on_from_it_once(deliver, store):
+    """A missing aid is spelled "null" in the key, just like an aid of that name."""
+    with store.transaction() as changes:
+        changes.offsets[offsets.INDICATOR] = 0
+    deliver(users.COUNTER_JOB, [log_row("2024-03-01 10:00", aid=None)])
+    deliver(users.COUNTER_JOB, [log_row("2024-03-01 11:00", aid="null"), log_row("2024-03-01 12:00", aid=None)])
+    assert rows_of(store.read(users.NUMBERED_EVENTS), "render") == [(1,), (2,), (3,)]
+
+
 def test_an_older_registration_that_arrives_later_only_fills_gaps(deliver, store):
     deliver(users.PROFILES_JOB, [log_row("2024-03-02 10:00", event_type="register", aid="8")])
     older = log_row("2024-03-01 10:00", event_type="register", tid="phone", delay_ms=2 * DAY_MS)

@@ -44,7 +44,10 @@ SEEN_COUNTERS = Table(
 
 
 def visitor_hits(events: DataFrame) -> DataFrame:
-    """One row per day, application and user, with its `counter_key` and `hits`."""
+    """One row per day, application and user, with its `counter_key` and `hits`.
+
+    Rows whose aids the reports refuse may share a key: a missing aid is spelled like the aid "null".
+    """
     uid = F.coalesce("uid", F.lit(keys.NULL_TEXT)).alias("uid")
     visitors = events.groupBy("report_date", "aid", uid).agg(F.count("*").alias("hits"))
     return visitors.select(keys.visitor_key().alias("counter_key"), "hits", "report_date", "aid")
@@ -88,7 +91,7 @@ def raise_counters(changes: Transaction, hits: DataFrame) -> DataFrame:
 def number_events(events: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
     """Gives each event the value of its counter after counting it, as `render`. 1 marks a first sight.
 
-    `stored` holds the `stored_hits` per `counter_key`.
+    `stored` has at most one row per `counter_key`, with its `stored_hits`.
     """
     opening = stored.select("counter_key", F.col("stored_hits").alias("render"))
     narrow = events.select(*dict.fromkeys(["row_key", "counter_key", *order]))

@@ -44,7 +44,8 @@ def _save_profiles(changes: Transaction, changed: DataFrame) -> None:
 def _number_events(changes: Transaction, rows: DataFrame) -> None:
     uncounted = rows.where(keyed_between(start_ms=offsets.required(changes.offsets, offsets.INDICATOR)))
     events = records.events(uncounted)
-    stored = first_seen.raise_counters(changes, first_seen.visitor_hits(events)).where(~F.col("is_new"))
+    known = first_seen.raise_counters(changes, first_seen.visitor_hits(events)).where(~F.col("is_new"))
+    stored = known.select("counter_key", "stored_hits").distinct()
     keyed = events.withColumn("counter_key", keys.visitor_key())
     changes.append(NUMBERED_EVENTS, first_seen.number_events(keyed, stored, ARRIVAL))
 
