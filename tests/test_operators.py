@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, log_row, rows_of
 from webtally.operators.components import connected_components
-from webtally.operators.joins import lookup, prefilter
+from webtally.operators.joins import lookup, prefilter, sparse_lookup
 from webtally.operators.median import exact_median
 from webtally.operators.running import running
 from webtally.operators.upsert import upsert
@@ -70,12 +70,24 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, broadcast_threshold):
     assert max(row.size for row in sizes) < 0.8 * totals["hot"]
 
 
-def test_prefilter_broadcasts_only_what_fits(spark, broadcast_threshold):
-    table, wanted = spark.range(1_000), spark.range(5, 8)
-    broadcast_threshold(100)
-    assert rows_of(prefilter(table, wanted, "id")) == [(5,), (6,), (7,)]
-    broadcast_threshold(10)
-    assert prefilter(table, wanted, "id") is table
+@pytest.mark.parametrize("threshold", [100, -1])
+def test_prefilter_thins_a_table_without_a_shuffle(spark, broadcast_threshold, threshold):
+    broadcast_threshold(threshold)
+    assert rows_of(prefilter(spark.range(1_000), spark.range(5, 8), "id")) == [(5,), (6,), (7,)]
+
+    thinned = prefilter(spark.range(500_000), spark.range(0, 500_000, 100), "id")
+    assert "Exchange" not in thinned._jdf.queryExecution().executedPlan().toString()
+    assert thinned.where("id % 100 = 0").count() == 5_000
+    assert thinned.count() < 5_500
+    assert prefilter(spark.range(1_000), spark.range(0), "id").isEmpty()
+
+
+def test_sparse_lookup_is_a_left_join_in_which_nulls_match(spark, broadcast_threshold):
+    broadcast_threshold(-1)
+    rows = local_rows(spark, [(None,), (1,), (1,), (2,)], "key bigint")
+    table = local_rows(spark, [(None, "none"), (1, "one"), (3, "unused")], "key bigint, name string")
+    joined = sparse_lookup(rows, table, ["key"]).orderBy("key").collect()
+    assert joined == [(None, "none"), (1, "one"), (1, "one"), (2, None)]
 
 
 def test_components_of_a_chain_a_star_and_a_ring(spark):

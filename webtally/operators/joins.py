@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webtally.operators.bloom import might_occur_in
 from webtally.session import fits_broadcast, shuffle_partitions
 
 # A key is hot from this share of the rows on, so there are at most 500 hot keys.
@@ -37,16 +38,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     return join_null_safe(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def prefilter(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """At least the rows of `table` whose `key` occurs in `wanted`.
+def prefilter(table: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The rows of `table` whose `keys` occur in `wanted`, and a few others. `wanted` is read at once.
 
-    Put before a join or an aggregate, it keeps most of a large table out of the shuffle, provided that the wanted
-    keys are under the session's broadcast threshold. If they are not, the table is returned whole.
+    Put before a join or an aggregate, it keeps the rest of a large table out of the shuffle. A table under the
+    session's broadcast threshold is not worth the trouble and is returned whole.
     """
-    wanted_keys = wanted.select(key)
-    if fits_broadcast(table) or not fits_broadcast(wanted_keys):
-        return table
-    return table.join(F.broadcast(wanted_keys), key, "left_semi")
+    return table if fits_broadcast(table) else table.where(might_occur_in(wanted, *keys))
+
+
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join for wide `rows` of which few have a partner: the others are not shuffled. Null keys match."""
+    if fits_broadcast(table):
+        return join_null_safe(rows, table, keys, "left")
+    maybe = might_occur_in(table, *keys)
+    joined = join_null_safe(rows.where(maybe), table, keys, "left")
+    return joined.unionByName(rows.where(~maybe), allowMissingColumns=True)
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -8,9 +8,10 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -82,6 +83,11 @@ def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataF
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def constant_array(spark: SparkSession, values: np.ndarray) -> Column:
+    """A lookup table of bounded size as an array that expressions can index. Unlike a literal, no plan prints it."""
+    return spark.createDataFrame(pa.table({"values": pa.array([values])})).scalar()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner assumes for `rows`; no job is run."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
