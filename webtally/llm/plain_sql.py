@@ -2,4 +2,8 @@
 
 from importlib import resources
 
-EXACT_DUPLICATES = (resources.files(__package__) / "sql" / "exact_duplicates.sql").read_text("utf-8")
+_FOLDER = resources.files(__package__) / "sql"
+
+EXACT_DUPLICATES = (_FOLDER / "exact_duplicates.sql").read_text("utf-8")
+# The columns of `license_labels` that come from phrases.
+LICENSE_PHRASES = (_FOLDER / "license_phrases.sql").read_text("utf-8")
