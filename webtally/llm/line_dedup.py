@@ -32,7 +32,7 @@ WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # than they are, which costs time but never a match: any order is right if all lines use the same.
 COUNT_CELLS = 1 << 20
 # The join runs in this many parts, one after the other, so that only one part's shuffle is on disk at a time.
-WAVES = 3
+WAVES = 2
 # A key is crowded if it has this many lines in a sample of one in CROWD_SAMPLING. This steers the plan only.
 CROWD_HITS = 4
 CROWD_SAMPLING = 16
@@ -57,44 +57,47 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, waves:
     filters = JaccardFilters(similarity)
     # The `version` tells apart different texts under one id.
     texts = ids_and_texts(docs).withColumn("version", F.hash("text"))
-    lines = spread(texts.where(F.col("doc_id").isNotNull())).select(
-        "doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
-    outlines = stored(_outlines(lines, filters), "outlines")
+    ordered = texts.where(F.col("doc_id").isNotNull())
+    outlines = stored(_outlines(spread(ordered), filters), "outlines")
     first = F.min(F.struct(*_PLACE, "version", *_OUTLINE, "prefix")).alias("first")
     grouped = outlines.groupBy(*_DIGEST).agg(first, F.count("*").alias("copies"))
     sets = stored(grouped.select(*_DIGEST, "copies", "first.*"), "sets")
 
     crowded = _crowded_keys(sets, filters)
-    settled = _verified(_pairs_with_first(sets, crowded, filters), lines, filters)
+    settled = _verified(_pairs_with_first(sets, crowded, filters), ordered, filters)
     marked = sparse_lookup(sets, settled.withColumn("settled", F.lit(True)), [*_PLACE, "version"]).fillna(False)
     pairs = [stored(_open_pairs(marked, crowded, filters, wave, waves), "line-pairs") for wave in range(waves)]
-    matched = settled.union(_verified(reduce(DataFrame.union, pairs), lines, filters))
+    matched = settled.union(_verified(reduce(DataFrame.union, pairs), ordered, filters))
     return _without_lines(texts, _removed_lines(outlines, sets, matched))
 
 
-def _words(line: str) -> Column:
-    return F.array_remove(F.split(F.lower(line), WORD_GAP), "")
+def _lines(texts: DataFrame) -> DataFrame:
+    return texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+
+
+def _words(text: str) -> Column:
+    """The words, and an empty string where the text starts or ends with a gap."""
+    return F.split(F.lower(text), WORD_GAP)
 
 
-def _outlines(lines: DataFrame, filters: JaccardFilters) -> DataFrame:
-    """Each line with words as a digest of its set, its `size`, its parities and the `prefix` of its rarest words."""
+def _outlines(texts: DataFrame, filters: JaccardFilters) -> DataFrame:
+    """Each line as a digest of its set, its `size`, its parities and the `prefix` of its rarest words."""
 
-    def cell(word_hash: Column) -> Column:
-        return word_hash.bitwiseAND(COUNT_CELLS - 1).cast("int")
+    def cell(word: Column) -> Column:
+        return F.hash(word).bitwiseAND(COUNT_CELLS - 1)
 
-    def token(word_hash: Column) -> Column:
-        """The word's frequency in the high bits, so that tokens sort from rare to frequent."""
-        frequency = F.get("frequencies", cell(word_hash)).cast("bigint")
-        return F.shiftleft(frequency, _TOKEN_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _TOKEN_BITS))
+    def token(word: Column) -> Column:
+        """A hash with the word's frequency in the high bits, so that tokens sort from rare to frequent."""
+        frequency = F.get("frequencies", cell(word)).cast("bigint")
+        return F.shiftleft(frequency, _TOKEN_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _TOKEN_BITS))
 
-    words = lines.select(F.explode(_words("line")).alias("word"))
-    counts = words.groupBy(cell(F.xxhash64("word")).alias("cell")).count().toArrow()
+    words = texts.select(F.explode(_words("text")).alias("word"))
+    counts = words.groupBy(cell(F.col("word")).alias("cell")).count().toArrow()
     frequencies = np.zeros(COUNT_CELLS, np.int8)
     frequencies[counts["cell"].to_numpy()] = 2 * np.log2(counts["count"].to_numpy())
 
-    tokens = F.sort_array(F.array_distinct(F.transform(F.transform(_words("line"), lambda w: F.xxhash64(w)), token)))
-    tabled = lines.withColumn("frequencies", constant_array(lines.sparkSession, frequencies))
+    tokens = F.sort_array(F.array_distinct(F.transform(F.array_remove(_words("line"), ""), token)))
+    tabled = _lines(texts).withColumn("frequencies", constant_array(texts.sparkSession, frequencies))
     ordered = tabled.select(*_PLACE, "version", tokens.alias("tokens"))
     size = F.size("tokens")
     return ordered.select(
@@ -131,12 +134,10 @@ def _crowded_keys(sets: DataFrame, filters: JaccardFilters) -> Column:
 
 
 def _pairs_with_first(sets: DataFrame, crowded: Column, filters: JaccardFilters) -> DataFrame:
-    postings = _postings(sets, filters).where(crowded)
-    first = F.min(F.struct(*_PLACE, *_OUTLINE, "position")).alias("posting")
-    firsts = stored(postings.groupBy("key").agg(first), "first-lines")
     # A line's postings serve as probes too, as the first line may be the longer of the two.
     entry = F.struct(*_PLACE, *_OUTLINE, "position").alias("probe")
-    probes = stored(postings.select("key", "digest", entry), "crowded-lines")
+    probes = stored(_postings(sets, filters).where(crowded).select("key", "digest", entry), "crowded-lines")
+    firsts = probes.groupBy("key").agg(F.min("probe").alias("posting"))
     met = lookup(probes, firsts, ["key"], spread_by="digest", how="inner")
     return _ordered_pairs(met.where(filters.might_match("probe", "posting")))
 
@@ -174,13 +175,13 @@ def _ordered_pairs(met: DataFrame) -> DataFrame:
     return pairs.select(F.greatest(*places).alias("later"), F.least(*places).alias("earlier")).distinct()
 
 
-def _verified(candidates: DataFrame, lines: DataFrame, filters: JaccardFilters) -> DataFrame:
+def _verified(candidates: DataFrame, texts: DataFrame, filters: JaccardFilters) -> DataFrame:
     """The place and `version` of each `later` line that does match its `earlier` one, judged by the words."""
     pairs = stored(candidates.distinct(), "line-candidates")
     involved = pairs.select(F.inline(F.array("later", "earlier")))
-    words = F.array_distinct(_words("line")).alias("words")
-    fetched = prefilter(lines, involved, *_PLACE).select(F.struct(*_PLACE).alias("later"), "version", words)
-    fetched = stored(fetched, "candidate-words")
+    lines = prefilter(_lines(prefilter(texts, involved, "doc_id")), involved, *_PLACE)
+    words = F.array_distinct(F.array_remove(_words("line"), "")).alias("words")
+    fetched = stored(lines.select(F.struct(*_PLACE).alias("later"), "version", words), "candidate-words")
     earlier = fetched.select(F.col("later").alias("earlier"), F.col("words").alias("earlier_words"))
     both = lookup(pairs, earlier, ["earlier"], spread_by="later", how="inner").join(fetched, "later")
     matching = both.where(filters.match(F.col("words"), F.col("earlier_words")))

@@ -7,15 +7,14 @@ duplicate detection" (2008). The parity filter is that of Sandes, Teodoro and Me
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import reduce
 from math import log
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PARITIES = ["parity_0", "parity_1", "parity_2", "parity_3"]
-# A smaller set is told from others by 64 bits; its other parities stay 0.
-WIDE_SIZE = 64
+# Each parity covers the elements whose hash has all the bits of its mask, and is kept from a size of the set on.
+# Together they split the elements into one, two or four parts of 64 bits each, as larger sets need more bits.
+PARITIES = {"parity_0": (0, 0), "parity_1": (64, 64), "parity_2": (128, 150), "parity_3": (192, 150)}
 
 
 class JaccardFilters:
@@ -51,22 +50,19 @@ class JaccardFilters:
         return F.greatest(size - overlap + 1, F.lit(0)).cast("int")
 
     def parities(self, hashes: Column) -> list[Column]:
-        """The columns PARITIES. Each element flips one of their bits, chosen by the low bits of its hash."""
+        """The columns PARITIES. An element flips the bit that the six lowest bits of its hash name."""
 
-        def flips(elements: Column) -> Column:
+        def flips(mask: int) -> Column:
             def flip(bits: Column, element: Column) -> Column:
-                return bits.bitwiseXOR(F.call_function("shiftleft", one, element.bitwiseAND(63).cast("int")))
+                flipped = bits.bitwiseXOR(F.call_function("shiftleft", one, element.bitwiseAND(63).cast("int")))
+                return F.when(element.bitwiseAND(mask) == mask, flipped).otherwise(bits) if mask else flipped
 
-            return F.aggregate(elements, one - 1, flip)
-
-        def share(number: int) -> Column:
-            return F.filter(hashes, lambda element: element.bitwiseAND(64 * (len(PARITIES) - 1)) == 64 * number)
+            return F.aggregate(hashes, one - 1, flip)
 
         one = F.lit(1).cast("bigint")
-        is_wide = F.size(hashes) >= WIDE_SIZE
         return [
-            F.when(is_wide, flips(share(number))).otherwise(0 if number else flips(hashes)).alias(name)
-            for number, name in enumerate(PARITIES)
+            F.when(F.size(hashes) >= least_size, flips(mask)).otherwise(0).alias(name)
+            for name, (mask, least_size) in PARITIES.items()
         ]
 
     def might_match(self, one: str, other: str) -> Column:
@@ -77,9 +73,14 @@ class JaccardFilters:
         """
         sizes = F.col(f"{one}.size"), F.col(f"{other}.size")
         left = F.least(sizes[0] - F.col(f"{one}.position"), sizes[1] - F.col(f"{other}.position"))
-        differences = [F.col(f"{one}.{name}").bitwiseXOR(F.col(f"{other}.{name}")) for name in PARITIES]
-        folded = F.bit_count(reduce(lambda bits, more: bits.bitwiseXOR(more), differences))
-        unshared = F.when(F.least(*sizes) >= WIDE_SIZE, sum(map(F.bit_count, differences))).otherwise(folded)
+        every, low, high, both = (F.col(f"{one}.{name}").bitwiseXOR(F.col(f"{other}.{name}")) for name in PARITIES)
+        not_low, only_high = every.bitwiseXOR(low), high.bitwiseXOR(both)
+        quarters = both, low.bitwiseXOR(both), only_high, not_low.bitwiseXOR(only_high)
+        unshared = (
+            F.when(F.least(*sizes) < PARITIES["parity_1"][1], F.bit_count(every))
+            .when(F.least(*sizes) < PARITIES["parity_3"][1], F.bit_count(low) + F.bit_count(not_low))
+            .otherwise(sum(map(F.bit_count, quarters)))
+        )
         by_length, by_position = self._suffices(F.least(*sizes), *sizes), self._suffices(left, *sizes)
         return by_length & by_position & self._suffices(F.shiftright(sizes[0] + sizes[1] - unshared, 1), *sizes)
 
