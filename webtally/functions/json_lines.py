@@ -4,6 +4,10 @@ On its own `from_json` ignores whatever follows the object, rewrites numbers (1.
 from "7". Against the first, the line is put in an array between two markers that must be found intact. Against the
 others, `parse_typed` tags each token beforehand: "text" becomes ":text" and 1.50 becomes "1.50:". Tagging more than
 doubles the cost, so `parse` resorts to it only for the lines that need it.
+
+Inside a nested value, `from_json` also keeps both members of a repeated name, and escapes characters beyond U+FFFF.
+The few values that may be affected are mended afterwards. Its limits hold throughout: a line that nests over 1,000
+deep, or has a name of over 50,000 characters, is no object.
 """
 
 from __future__ import annotations
@@ -21,6 +25,10 @@ _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _TOKEN = rf'(?s)"({_STRING_BODY})"?|({_NUMBER})(?![ \t\r\n]*+:)'
 _TAGGED_TOKEN = rf'(?s)("){_TAG}({_STRING_BODY}")|"([^":]++){_TAG}"'
 _NUMBER_THAT_IS_REWRITTEN = r"[:,\[][ \t\r\n]*+(?:-0|-?+[0-9]++[.eE])"
+_NAME = rf'("{_STRING_BODY}"):|"{_STRING_BODY}"?'
+_ITEM = rf'"{_STRING_BODY}"|[\[\]{{}}]|[a-z]++'
+# An escaped surrogate pair, or else one or two backslashes.
+_PAIR_OR_BACKSLASHES = r"(\\uD[89AB]\w\w\\uD[C-F]\w\w)|(\\\\?)"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -31,7 +39,7 @@ def parse(line: Column) -> Column:
     null if it is no object. Of a name given twice, the last value holds.
     """
     plain = F.when(~line.rlike(_NUMBER_THAT_IS_REWRITTEN), _one_object(line, "time: string, data: map<string, string>"))
-    unambiguous = _once(plain, lambda event: F.when(_has_unique_names(event["data"]), event))
+    unambiguous = _once(plain, lambda event: F.when(_is_as_written(event["data"]), event))
     return F.coalesce(unambiguous, _once(parse_typed(line), lambda event: event.dropFields("types")))
 
 
@@ -39,7 +47,8 @@ def parse_typed(line: Column) -> Column:
     """As `parse`, plus the `types` of data's members in order: 'string', 'number', 'boolean', 'nested' or 'null'."""
 
     def untagged(time: Column, members: Column) -> Column:
-        texts = F.transform(members, lambda member: F.struct(_without_tag(member["key"]), _text(member["value"])))
+        values = F.transform(members["value"], _mended)
+        texts = F.zip_with(members["key"], values, lambda name, value: F.struct(_without_tag(name), _text(value)))
         types = F.transform(members["value"], _type)
         return F.struct(_text(time).alias("time"), F.map_from_entries(texts).alias("data"), types.alias("types"))
 
@@ -72,6 +81,48 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def _is_as_written(members: Column) -> Column:
+    return _has_unique_names(members) & ~F.exists(F.map_values(members), _may_need_mending).eqNullSafe(True)
+
+
+def _may_need_mending(value: Column) -> Column:
+    names = F.array_remove(F.regexp_extract_all(value, F.lit(_NAME), 1), "")
+    repeats_a_name = _once(names, lambda found: F.size(F.array_distinct(found)) < F.size(found))
+    return (value.startswith("{") | value.startswith("[")) & (value.contains(r"\uD") | repeats_a_name)
+
+
+def _mended(value: Column) -> Column:
+    """A tagged value; if it is nested, with the last member of each name and with its characters unescaped."""
+    items = F.regexp_extract_all(value, F.lit(_ITEM), 0)
+    unique = F.aggregate(items, F.array(F.array()).cast("array<array<string>>"), _take_item)[0][0]
+    # Everything but the pairs is escaped once more, and then the whole is read as one JSON string.
+    escaped = F.replace(F.regexp_replace(unique, _PAIR_OR_BACKSLASHES, "$1$2$2"), F.lit('"'), F.lit(r'\"'))
+    unescaped = F.from_json(F.concat(F.lit('["'), escaped, F.lit('"]')), "array<string>")[0]
+    return F.when(_may_need_mending(value), unescaped).otherwise(value)
+
+
+def _take_item(stack: Column, item: Column) -> Column:
+    """`stack` has the items so far of each open array or object. Both are in reverse order."""
+
+    def added(text: Column, depth: int) -> Column:
+        return F.concat(F.array(F.array_prepend(stack[depth], text)), F.slice(stack, depth + 2, F.size(stack)))
+
+    items = stack[0]
+    members = _once(
+        F.filter(items, lambda _, place: place % 2 == 1),
+        lambda names: F.transform(
+            F.array_distinct(F.reverse(names)),
+            lambda name: F.concat_ws(":", name, items[2 * F.array_position(names, name) - 2]),
+        ),
+    )
+    return (
+        F.when(item.isin("[", "{"), F.concat(F.array(F.array()), stack))
+        .when(item == "]", added(F.concat(F.lit("["), F.array_join(F.reverse(items), ","), item), 1))
+        .when(item == "}", added(F.concat(F.lit("{"), F.array_join(members, ","), item), 1))
+        .otherwise(added(item, 0))
+    )
+
+
 def _has_unique_names(members: Column) -> Column:
     return F.size(F.array_distinct(F.map_keys(members))) == F.size(members)
 
