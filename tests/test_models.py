@@ -6,10 +6,14 @@ from collections import Counter
 from datetime import date, timedelta
 from statistics import fmean
 
+import pytest
+
 from tests.builders import log_row, moment, ms, rows_of, write_export
 from tests.odd_tables import odd_log_rows
 from webtally.functions.clock import DAY_MS, HOUR_MS
+from webtally.models.forecast import forecast
 from webtally.models.queries import come7_prediction, hourly_pv_forecast
+from webtally.session import local_rows
 
 START_MS = ms("2024-02-15")
 
@@ -46,6 +50,17 @@ def test_comebacks_are_predicted_from_the_first_three_days_alone(spark, tmp_path
     assert rows_of(blind, "uid", "probability") == rows_of(result, "uid", "probability")
 
 
+def test_each_of_forty_channels_has_its_effect(spark, tmp_path):
+    rows = []
+    for number in range(1_640):
+        uid, reg_ms = f"user{number:04}", START_MS + (0 if number < 1_600 else 15 * DAY_MS)
+        rows.append(log_row(reg_ms, uid, event_type="register", more_cells=[("channel", f"c{number % 40}")]))
+        rows += [log_row(reg_ms + 7 * DAY_MS, uid)] * (number % 2)
+    predictions = come7_prediction(spark, write_export(tmp_path, log_rows=rows)).collect()
+    assert len(predictions) == 40
+    assert all(abs(row.probability - row.came_back) < 0.4 for row in predictions)
+
+
 def test_a_newcomer_gets_a_probability_when_there_is_nobody_to_learn_from(spark, tmp_path):
     folder = write_export(tmp_path, log_rows=[log_row("2024-03-01", event_type="register")])
     assert rows_of(come7_prediction(spark, folder), "came_back", "probability") == [(False, 0.5)]
@@ -72,5 +87,17 @@ def test_the_forecast_beats_last_week_and_never_looks_ahead(spark, tmp_path):
     assert rows_of(blind.drop("actual_pv")) == rows_of(result.drop("actual_pv"))
 
 
+@pytest.mark.parametrize("days", [1, 13, 22])
+def test_an_application_launched_on_the_last_day_is_forecast_by_its_size(spark, days):
+    last_day = date(2024, 3, 7)
+    rows = [("old", last_day - timedelta(age), 12, 100_000) for age in range(days)]
+    rows += [("small", last_day, 12, 100), ("large", last_day, 12, 10_000)]
+    hourly = local_rows(spark, rows, "aid string, report_date date, hour_of_day int, pv bigint")
+    noon = forecast(hourly, last_day - timedelta(days - 1), last_day, days_ahead=1).where("hour_of_day = 12")
+    views = dict(rows_of(noon, "aid", "forecast_pv"))
+    assert views["large"] == pytest.approx(100 * views["small"]) and views["large"] > 500
+    assert views["old"] == pytest.approx(100_000, rel=0.02)
+
+
 def test_an_empty_log_gives_no_forecast(spark, tmp_path):
     assert hourly_pv_forecast(spark, write_export(tmp_path)).collect() == []

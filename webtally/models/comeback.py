@@ -5,11 +5,12 @@ A logistic regression on how much and how regularly the user was active, and on
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from webtally.operators import records
 
 OBSERVED_DAYS = 3
 TARGET_DAY = 7
-# The commonest channels get a weight each, and all others share the intercept.
-NAMED_CHANNELS = 16
+# Every channel is hashed to one of this many weights.
+CHANNEL_SLOTS = 2048
 # The ridge penalty, as a number of users: it steadies a small cohort and fades in a large one.
 PRIOR_USERS = 20
 # Sums over tasks differ in their last bits from run to run. Weights cut to these decimals don't.
@@ -30,14 +31,15 @@ WEIGHT_DECIMALS = 5
 
 @dataclass(frozen=True)
 class ComebackModel:
-    channels: list[str]
     weights: list[float]
+    weight_by_slot: dict[str, float]
     intercept: float
 
     def probability(self) -> Column:
-        """The prediction for a row of `newcomers`."""
-        terms = [weight * feature for weight, feature in zip(self.weights, _features(self.channels))]
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        """The prediction for a row of `newcomers`. A slot that no training user had adds nothing."""
+        terms = [weight * feature for weight, feature in zip(self.weights, _activity())]
+        by_slot = F.from_json(F.lit(json.dumps(self.weight_by_slot)), "map<string, double>")
+        return 1 / (1 + F.exp(-sum(terms, F.zeroifnull(by_slot[_channel_slot()]) + self.intercept)))
 
 
 def newcomers(rows: DataFrame, profiles: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -86,19 +88,27 @@ def fit(training: DataFrame) -> ComebackModel:
     """Learns from `newcomers` whose day 7 is over. If all or none of them came back, it predicts a constant."""
     users, returned = training.agg(F.count("*"), F.count_if("came_back")).first()
     if returned in (0, users):
-        return ComebackModel([], [], math.log((returned + 1) / (users - returned + 1)))
-
-    by_size = training.dropna(subset="channel").groupBy("channel").count().orderBy(F.desc("count"), "channel")
-    channels = [row.channel for row in by_size.take(NAMED_CHANNELS)]
-    features = {f"feature{i}": feature for i, feature in enumerate(_features(channels))}
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(
-        training.withColumns({**features, "label": F.col("came_back").cast("double")})
-    )
+        return ComebackModel([], {}, math.log((returned + 1) / (users - returned + 1)))
+
+    features = {f"feature{i}": feature for i, feature in enumerate(_activity())}
+    columns = {**features, "label": F.col("came_back").cast("double"), "slot": F.array(_channel_slot())}
+    examples, inputs = training.withColumns(columns), list(features)
+    slots = sorted(slot for (slot,) in training.select(_channel_slot()).distinct().collect())
+    # A slot that everyone has would only repeat the intercept.
+    if len(slots) > 1:
+        examples = CountVectorizerModel.from_vocabulary(slots, "slot", "channel_feature").transform(examples)
+        inputs.append("channel_feature")
+    examples = VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
     fitted = GeneralizedLinearRegression(family="binomial", regParam=PRIOR_USERS / users).fit(examples)
     *weights, intercept = (round(float(value), WEIGHT_DECIMALS) for value in [*fitted.coefficients, fitted.intercept])
-    return ComebackModel(channels, weights, intercept)
+    return ComebackModel(weights[: len(features)], dict(zip(slots, weights[len(features) :])), intercept)
 
 
-def _features(channels: list[str]) -> list[Column]:
+def _activity() -> list[Column]:
     amounts = ["events", "payments", "hours_before", *[f"hours_on_day{day}" for day in range(OBSERVED_DAYS)]]
-    return [*map(F.log1p, amounts), *[F.col("channel").eqNullSafe(name).cast("double") for name in channels]]
+    return list(map(F.log1p, amounts))
+
+
+def _channel_slot() -> Column:
+    """Having no channel is a channel too."""
+    return F.pmod(F.xxhash64("channel"), CHANNEL_SLOTS).cast("string")

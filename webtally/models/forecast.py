@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtally.functions import clock
@@ -23,8 +23,8 @@ TREND_DAMPING = 0.9
 SHARE_HALF_LIFE_DAYS = 14
 # The page views at which an application's own daily rhythm weighs as much as the common one.
 OWN_RHYTHM_VIEWS = 20_000
-# An hour is a one-off burst beyond this multiple of the second busiest day's same hour, plus the allowance.
-BURST_FACTOR, BURST_ALLOWANCE = 3, 30
+# These pull the slope towards 0 and each weekday's factor towards 1. They fade as the history grows.
+SLOPE_PRIOR, WEEKDAY_PRIOR = 10, 0.1
 
 
 def hourly_views(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -36,7 +36,7 @@ def hourly_views(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
 
 def forecast(hourly: DataFrame, first_day: date, last_day: date, days_ahead: int) -> DataFrame:
     """`forecast_pv` for each hour of the days ahead, learnt from the `hourly_views` of `first_day` to `last_day`."""
-    history = _without_bursts(hourly.where(F.col("report_date").between(first_day, last_day)))
+    history = hourly.where(F.col("report_date").between(first_day, last_day))
     history = history.withColumn("day_no", F.datediff("report_date", F.lit(first_day)))
 
     totals = np.zeros(((last_day - first_day).days + 1, HOURS))
@@ -66,21 +66,16 @@ def forecast(hourly: DataFrame, first_day: date, last_day: date, days_ahead: int
     )
 
 
-def _without_bursts(hourly: DataFrame) -> DataFrame:
-    same_hour = Window.partitionBy("aid", "hour_of_day").orderBy(F.desc("pv"))
-    second = F.nth_value("pv", 2).over(same_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return hourly.withColumn("pv", F.least("pv", BURST_FACTOR * F.zeroifnull(second) + BURST_ALLOWANCE))
-
-
 def _coming_totals(daily: np.ndarray, days_ahead: int) -> np.ndarray:
-    """The daily totals continued as a damped straight line times a factor per weekday; their mean under two weeks."""
-    if len(daily) < 2 * WEEK or not daily.any():
-        return np.full(days_ahead, daily.mean())
-    past = np.arange(len(daily))
-    weekly_means = np.convolve(daily, np.ones(WEEK) / WEEK, mode="valid")
-    trend = np.polynomial.Polynomial.fit(past[: len(weekly_means)] + WEEK // 2, weekly_means, deg=1)
-    expected = np.maximum(trend(past), daily.mean() / 10)
-    weekday_factors = np.bincount(past % WEEK, daily) / np.bincount(past % WEEK, expected)
+    """The daily totals, however few, continued as a damped straight line times a factor per weekday."""
+    past, window = np.arange(len(daily)), np.ones(min(WEEK, len(daily)))
+    centres, means = (np.convolve(series, window / len(window), mode="valid") for series in (past, daily))
+    spread = centres - centres.mean()
+    slope = spread @ means / (spread @ spread + SLOPE_PRIOR)
+    trend = np.polynomial.Polynomial([means.mean() - slope * centres.mean(), slope])
+    expected, prior = np.maximum(trend(past), daily.mean() / 10), WEEKDAY_PRIOR * max(daily.mean(), 1)
+    seen, due = (np.bincount(past % WEEK, views, WEEK) + prior for views in (daily, expected))
+    weekday_factors = seen / due
 
     ahead = np.arange(1, days_ahead + 1)
     level = trend(past[-1] + np.cumsum(TREND_DAMPING**ahead))
