@@ -48,8 +48,8 @@ def scan_ranges(
 ) -> DataFrame:
     """The rows with salt + separator + start <= row_key < salt + separator + end for a salt, and that `salt`.
 
-    Without salts there are no ranges, and the whole table is read. However many salts there are, a row is tested by
-    one set lookup per salt width; the bounds around all ranges are what Parquet can use to skip row groups.
+    Without salts there are no ranges, and the whole table is read. The ranges reach the scan one by one, so
+    in a table that is sorted by key, Parquet skips the row groups and pages between them.
     """
     key = F.col("row_key")
     if not salts:
@@ -58,9 +58,7 @@ def scan_ranges(
     for width in sorted({len(salt) for salt in salts}):
         is_named = key.substr(1, width).isin([salt for salt in salts if len(salt) == width])
         matches.append(F.when(_in_range(width, start, end, separator) & is_named, key.substr(1, width)))
-    lowest = min(salt + separator + start for salt in salts)
-    highest = max(salt + separator + end for salt in salts)
-    bounded = rows.where((key >= lowest) & (key < highest))
+    bounded = rows.where(_in_any([(salt + separator + start, salt + separator + end) for salt in salts]))
     return bounded.withColumn("salt", F.coalesce(*matches)).where(F.col("salt").isNotNull())
 
 
@@ -98,6 +96,31 @@ def split_sizes(rows: DataFrame, start: str, end: str, settings: dict[str, Seque
     )
 
 
+def _in_any(ranges: Sequence[tuple[str, str]]) -> Column:
+    """Whether `row_key` is in one of these half-open ranges, as a search tree of plain comparisons.
+
+    It is written as SQL, since hundreds of separate column expressions take long to build.
+    """
+    apart: list[list[str]] = []
+    for low, high in sorted(ranges):
+        if apart and low <= apart[-1][1]:
+            apart[-1][1] = max(apart[-1][1], high)
+        else:
+            apart.append([low, high])
+
+    def key_is(comparison: str, bound: str) -> str:
+        return f"row_key {comparison} CAST(X'{bound.encode().hex()}' AS string)"
+
+    def outside_gaps(part: list[list[str]]) -> str:
+        if len(part) == 1:
+            return ""
+        left, right = part[: len(part) // 2], part[len(part) // 2 :]
+        below, above = key_is("<", left[-1][1]), key_is(">=", right[0][0])
+        return f" AND ({below}{outside_gaps(left)} OR {above}{outside_gaps(right)})"
+
+    return F.expr(f"{key_is('>=', apart[0][0])} AND {key_is('<', apart[-1][1])}{outside_gaps(apart)}")
+
+
 def _in_range(salt_width: int, start: str, end: str, separator: str) -> Column:
     after_salt = F.substr("row_key", F.lit(salt_width + 1))
     return (after_salt >= separator + start) & (after_salt < separator + end)
