@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from webtally.functions import clock
 from webtally.migration import trial_store
 from webtally.operators.records import without_empty_cells
-from webtally.plans import audience, health, identity, registrations, retention, sketches, traffic, users
+from webtally.plans import audience, health, identity, journeys, registrations, retention, sketches, traffic, users
 from webtally.sources import key_ranges
 from webtally.sources.exports import read_backlog, read_table, read_today
 
@@ -103,6 +103,19 @@ def visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return users.visits(_log(spark, folder))
 
 
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How users move through each application: per page, which one they view next and how often they leave.
+
+    A view that no other follows within 30 minutes is an exit, with a null `next_page`. A page's shares add up to 1.
+    """
+    return journeys.page_transitions(_log(spark, folder))
+
+
+def payment_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily payments, payers and revenue, credited to the referrer that last brought the payer in within a week."""
+    return journeys.payment_attribution(_log(spark, folder))
+
+
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every known user's activity, and who has gone quiet or never came back.
 

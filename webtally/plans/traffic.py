@@ -15,6 +15,7 @@ from webtally.functions import clock
 from webtally.functions.bits import bit
 from webtally.operators import records
 from webtally.operators.counting import busiest, calendar_periods, views_and_visitors
+from webtally.session import materialize
 
 APP_DAY = ("aid", "report_date")
 
@@ -109,5 +110,5 @@ def top_applications(rows: DataFrame, places: int) -> DataFrame:
 def top_pages(rows: DataFrame, places: int) -> DataFrame:
     """Each application's most viewed pages, which are compared exactly as written."""
     views = records.events(rows.where(F.col("event_type") == "view")).withColumn("page", records.extra_cell("page"))
-    pages = views_and_visitors(views.where(F.col("page").isNotNull()), ["aid", "page"])
+    pages = materialize(views_and_visitors(views.where(F.col("page").isNotNull()), ["aid", "page"]), "pages")
     return busiest(pages, "aid", "page", places).select("aid", "place", "page", "pv", "uv", "pv_share")
