@@ -23,11 +23,6 @@ class Folder:
         """The names of the entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._fs.globStatus(self._path(pattern)) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest of `names`, without fetching the others."""
-        matches = self._fs.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def read(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

@@ -159,13 +159,16 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        newest = self.folder.last_name("commits/*.json")
-        self._known_version = int(newest.removesuffix(".json")) if newest else 0
+        self._known_version = 0
 
     def snapshot(self) -> Snapshot:
-        version = self._known_version
-        while self.folder.exists(_commit_file(version + 1)):
-            version += 1
+        # Commits are numbered without gaps, so the newest is found in leaps and none has to be listed.
+        version, leap = self._known_version, 1
+        while leap:
+            if self.folder.exists(_commit_file(version + leap)):
+                version, leap = version + leap, 2 * leap
+            else:
+                leap //= 2
         self._known_version = version
         if version == 0:
             return Snapshot(self.folder, 0, {}, {})
@@ -177,9 +180,9 @@ class Store:
         return self.snapshot().read(table)
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Commits what the block changed, unless it raises. Fails if another writer has committed meanwhile."""
-        changes = Transaction(self.snapshot())
+    def transaction(self, base: Snapshot | None = None) -> Iterator[Transaction]:
+        """Commits what the block changed, unless it raises. Fails if another writer has committed since `base`."""
+        changes = Transaction(base or self.snapshot())
         try:
             yield changes
             changes.commit()
