@@ -35,7 +35,7 @@ def test_wrong_clocks_do_not_multiply_the_folders(store):
     assert store.unused_folders() == []
 
 
-@pytest.mark.parametrize("threshold", [-1, 200, 10**7], ids=["nothing fits", "strays fit", "all fits"])
+@pytest.mark.parametrize("threshold", [-1, 200, 10**7], ids=["no broadcasts", "little fits", "all fits"])
 def test_a_counter_is_found_wherever_it_was_filed(adopting_store, broadcast_threshold, threshold):
     broadcast_threshold(threshold)
     count(adopting_store, crowd(YESTERDAY) | {"late": YESTERDAY, "early": TODAY, "lost": LONG_AGO, "adopted": TODAY})

@@ -7,14 +7,15 @@ from tests.builders import ANN, BOB, CY, frame, log_row, ms, rows_of
 from tests.odd_tables import odd_log_rows
 from webtally import offsets, polling
 from webtally.functions.clock import DAY_MS
-from webtally.indicators import repair
-from webtally.indicators.custom import CUSTOM_REPORT, SqlIndicators
+from webtally.indicators import audits, late_rows, repair
+from webtally.indicators.custom import CUSTOM_REPORT, DailyCounter, SqlIndicators
 from webtally.indicators.first_seen import SEEN_COUNTERS
 from webtally.indicators.job import LOG_VIEW, REJECTED_ROWS, Indicator, IndicatorJob
 from webtally.indicators.profiles import USER_PROFILES
 from webtally.indicators.reports import COME_REPORT, COMMON_REPORT
-from webtally.indicators.standard import PAGE_VIEWS_ONLY, STANDARD, TRAFFIC, USERS, counter_expiry
-from webtally.ingest.log_table import import_rows, read_log
+from webtally.indicators.standard import PAGE_VIEWS_ONLY, RETENTION, STANDARD, TRAFFIC, USERS, counter_expiry
+from webtally.ingest.log_table import import_rows, read_log, write_lines
+from webtally.operators.records import keyed_rows
 from webtally.sinks.store import Store
 
 WEEK = [
@@ -173,16 +174,112 @@ def test_sql_indicators_see_the_nested_view_which_is_always_released(spark, job_
 
     job.tick()
     assert not spark.catalog.tableExists(LOG_VIEW)
-    assert rows_of(store.read(CUSTOM_REPORT)) == [("mornings", "8", march(4), 1, 1, "20240301000000000")]
+    assert rows_of(store.read(CUSTOM_REPORT)) == [("mornings", "8", march(4), 1, 1, 1)]
 
 
-def test_repairs_take_in_a_late_row_and_the_job_goes_on(job_over, log_store, store):
+def test_repairs_take_in_a_late_row_and_the_job_goes_on(job_over, store):
     job_over(WEEK[:3], STANDARD, ingested="2024-03-04 12:03").tick()
     job = job_over([*WEEK[3:], log_row("2024-03-09 10:00", CY)], STANDARD)
 
-    counted = repair.counted_rows(log_store.snapshot(), store.snapshot())
-    for rebuild in (repair.backfill_traffic, repair.backfill_retention, repair.rebuild_counters):
-        rebuild(store, counted, march(2))
+    repair.backfill_traffic(store, counted(job), march(2))
+    repair.backfill_retention(store, counted(job), march(2))
+    repair.rebuild_counters(store, counted(job))
     job.tick()
     assert rows_of(store.read(COMMON_REPORT)) == WEEK_TRAFFIC
     assert rows_of(store.read(COME_REPORT)) == WEEK_RETENTION
+
+
+def counted(job):
+    return repair.counted_rows(job.log.snapshot(), job.state.snapshot())
+
+
+def ingest(job, rows, until):
+    with job.log.transaction() as changes:
+        write_lines(changes, keyed_rows(frame(changes.spark, "log_rows", rows)).withColumnRenamed("key_ms", "log_ms"))
+        changes.offsets[offsets.INGEST] = ms(until)
+
+
+def test_rebuilt_counters_cover_the_days_of_wrong_clocks(job_over, store):
+    first, second = (log_row(f"2024-03-01 {hour}:00", time_ms="1709251200") for hour in (10, 12))
+    job = job_over([first, log_row("2024-03-01 10:30", BOB)], [TRAFFIC], ingested="2024-03-01 11:03")
+    job.tick()
+    repair.rebuild_counters(store, counted(job))
+    audit = audits.audit_counters(counted(job), store.read(SEEN_COUNTERS), ms("2024-03-01 11:00"))
+    assert rows_of(audit, "status") == [("equal",)] * 4
+
+    job_over([second], [TRAFFIC]).tick()
+    assert rows_of(store.read(COMMON_REPORT))[0] == (7, date(1970, 1, 20), 2, 1)
+
+
+def test_repairing_traffic_alone_doubles_no_visitor_and_costs_retention_none(job_over, store):
+    job = job_over([WEEK[1], log_row("2024-03-04 09:00")], STANDARD, ingested="2024-03-04 12:03")
+    job.tick()
+    ingest(job, [log_row("2024-03-04 10:00", BOB), log_row("2024-03-04 13:00", BOB)], until="2024-03-05")
+
+    repaired = repair.repair_and_resume(job, march(1))
+    assert rows_of(repaired.read(COMMON_REPORT))[-1] == (7, march(4), 2, 2)
+    late_rows.catch_up(store, counted(job))
+    assert rows_of(store.read(COMMON_REPORT))[-1] == (7, march(4), 3, 2)
+    assert rows_of(store.read(COME_REPORT))[-1] == (7, march(4), 1, 0, 0)
+
+
+def test_a_backfill_leaves_a_healthy_retention_report_alone(spark, job_over, store):
+    """Ann comes back on day 3 and registers again a tick later. Bob does both within one tick."""
+    with store.transaction() as changes:
+        stored = [(uid, "7", None, "2024-02-27T10:00:00.000") for uid in (ANN, BOB)]
+        changes.append(USER_PROFILES, frame(spark, "user_profiles", stored))
+    rows = [log_row("2024-03-01 09:00", uid) for uid in (ANN, BOB)]
+    rows += [log_row("2024-03-01 20:00", BOB, event_type="register"), log_row("2024-03-02 09:00", event_type="register")]
+    job = job_over(rows, [USERS, RETENTION], ingested="2024-03-03", longest_slice_ms=DAY_MS)
+    job.catch_up()
+
+    healthy = [(7, march(1), 1, 0, 0), (7, march(2), 0, 0, 0)]
+    assert rows_of(store.read(COME_REPORT)) == healthy
+    repair.backfill_retention(store, counted(job), march(1))
+    assert rows_of(store.read(COME_REPORT)) == healthy
+
+
+def test_a_backfill_flags_the_rows_whose_old_profiles_are_gone(spark, store):
+    with store.transaction() as changes:
+        changes.append(USER_PROFILES, frame(spark, "user_profiles", [(ANN, "7", None, "2024-03-02T09:00:00.000")]))
+        changes.append(COME_REPORT, frame(spark, "come_report", [(7, march(1), 1, 0, 9), (7, march(2), 4, 0, 0)]))
+    rows = [log_row("2024-03-01 09:00"), log_row("2024-03-02 09:00", event_type="register"), log_row(0, time_ms="?")]
+    repair.backfill_retention(store, frame(spark, "log_rows", rows), march(1))
+    assert rows_of(repair.report_with_origins(store.snapshot(), COME_REPORT)) == [
+        (7, march(1), 1, 0, 1, "uncertain"),
+        (7, march(2), 0, 0, 0, "replaced"),
+    ]
+    assert rows_of(store.read(REJECTED_ROWS), "reason") == [("bad_event_time",)]
+
+
+def test_late_rows_are_added_once_unless_their_tick_ran_later_still(job_over, store):
+    job = job_over([WEEK[1]], STANDARD)
+    ingest(job, [log_row("2024-03-04 09:00")], until="2024-03-04 12:03")
+    job.tick()
+    for hour, traffic in ((10, (2, 2)), (11, (3, 2))):
+        ingest(job, [log_row(f"2024-03-04 {hour}:00", BOB), log_row("2024-03-04 09:00")], until="2024-03-04 12:03")
+        late_rows.catch_up(store, counted(job))
+        assert rows_of(store.read(COMMON_REPORT))[-1] == (7, march(4), *traffic)
+    assert rows_of(store.read(COME_REPORT))[-1] == (7, march(4), 1, 0, 0)
+    assert store.snapshot().offsets[offsets.INDICATOR] == ms("2024-03-04 12:00")
+
+
+@pytest.mark.parametrize(("slice_ms", "ticks"), [(None, 1), (DAY_MS // 2, 2)])
+def test_sql_indicators_count_once_a_day_and_see_registrations(job_over, store, slice_ms, ticks):
+    rows = [log_row("2024-03-01 08:00", event_type="register"), log_row("2024-03-01 22:00", None, event_type="pay")]
+    rows += [log_row(f"2024-03-01 {at}:00", uid, event_type="pay") for at, uid in ((10, ANN), (20, ANN), (21, BOB))]
+    third_events = """
+        SELECT aid, dt.date AS report_date, count_if(dt.regTime LIKE '%T08:00%') AS indicator_value
+        FROM log WHERE ext.render = 3 GROUP BY ALL
+    """
+    own = SqlIndicators().register_distinct("payers", "Users who pay", "uid", where="type = 'pay'")
+    own.register_query("keen", "Early registrants with a third event", third_events, DailyCounter(["uid"]))
+    job_over(rows, [USERS, *own], ingested="2024-03-02", longest_slice_ms=slice_ms).catch_up()
+    assert rows_of(store.read(CUSTOM_REPORT)) == [("keen", "7", march(1), 2, 1, 1), ("payers", "7", march(1), 1, 2, ticks)]
+
+
+def test_a_tick_labels_its_spark_jobs(spark, job_over):
+    labels = []
+    reading = Indicator("label", "", lambda _: labels.append(spark.sparkContext.getLocalProperty("spark.job.description")))
+    job_over(WEEK, [reading]).tick()
+    assert labels == ["Indicators for key times 20240301000000000 to 20240308235700000"]

@@ -6,14 +6,16 @@ import pyarrow as pa
 import pytest
 from pyarrow.fs import LocalFileSystem
 
-from tests.builders import ANN, BOB, CY, append, log_line, md5, ms, rows_of
+from tests.builders import ANN, BOB, CY, append, frame, log_line, md5, ms, rows_of
 from webtally import offsets
 from webtally.ingest.job import SHRUNK_FILES, IngestJob, LogTableSink
 from webtally.ingest.lines import REJECTED_LINES, BadLine
 from webtally.ingest.log_table import LOG_WRITES, read_log
 from webtally.ingest.seeks import FILE_SEEKS
 from webtally.sources import line_reader, log_files
-from webtally.sources.log_files import LogRoot
+from webtally.sources.log_files import ExportedLogs, LogRoot
+
+LINE_BYTES = len(log_line("2024-03-01 10:00"))
 
 
 @pytest.fixture
@@ -28,12 +30,13 @@ def ingest(logs, store, **settings):
 
 
 def test_any_two_adjacent_ranges_give_each_line_once(tmp_path, monkeypatch):
-    monkeypatch.setattr(line_reader, "LOOK_BACK_BYTES", 4)
+    monkeypatch.setattr(line_reader, "LOOK_AHEAD_BYTES", 4)
     # Made-up content with a byte that is no UTF-8.
     data = "één\r\n\nlong 𝔲 line\r\r\n".encode() + b"b\xffd\nunfinished"
     append(tmp_path / "a.log", data)
     for cut in range(len(data) + 1):
         ranges = pa.record_batch({"file_path": ["a.log"] * 2, "start_byte": [0, cut], "end_byte": [cut, len(data)]})
+        ranges = ranges.append_column("file_bytes", pa.array([len(data)] * 2))
         batches = line_reader.read_chunks(LocalFileSystem(), str(tmp_path), [ranges])
         lines = [tuple(line.values())[1:] for batch in batches for line in batch.to_pylist()]
         assert lines == [(0, 7, "één"), (7, 1, ""), (8, 17, "long 𝔲 line\r"), (25, 4, "b\ufffdd")]
@@ -60,7 +63,7 @@ def test_a_large_file_is_read_in_chunks(spark, logs, monkeypatch):
     monkeypatch.setattr(log_files, "CHUNK_BYTES", 100)
     texts = ["x" * length for length in (5, 250, 0, 42, 99, 100) * 8]
     append(logs / "a.log", "".join(f"{text}\n" for text in texts).encode())
-    ranges = spark.sql("SELECT 'a.log' AS file_path, 6L AS start_byte, 502L * 8 AS end_byte")
+    ranges = spark.sql("SELECT 'a.log' AS file_path, 6L AS start_byte, 502L * 8 AS end_byte, end_byte AS file_bytes")
     lines = LogRoot(spark, str(logs)).lines(ranges)
     assert lines.rdd.getNumPartitions() > 1
     assert [text for _, text in rows_of(lines, "byte_offset", "line_text")] == texts[1:]
@@ -109,6 +112,11 @@ def test_dates_in_the_future_are_stored_but_move_no_offset_there(logs, store):
     assert read_log(saved).count() == 2
     assert saved.offsets[offsets.INGEST] == ms("2024-03-01 10:00")
     assert saved.offsets[offsets.SEEK_DAY] == ms("2024-03-01")
+    assert saved.offsets[offsets.FUTURE_LINES] == 1
+
+    append(logs / "2224-03-01/a.log", log_line("2224-03-01 11:00"))
+    trusting = ingest(logs, store, distrust_future=False).offsets
+    assert (trusting[offsets.INGEST], trusting[offsets.SEEK_DAY]) == (ms("2224-03-01 11:00"), ms("2224-03-01"))
 
 
 def test_a_backlog_resumes_after_its_last_committed_batch(logs, store):
@@ -122,15 +130,40 @@ def test_a_backlog_resumes_after_its_last_committed_batch(logs, store):
         LogTableSink()(changes, parsed)
 
     with pytest.raises(OSError):
-        ingest(logs, store, sink=failing_third, commit_bytes=1)
+        ingest(logs, store, sink=failing_third, commit_bytes=LINE_BYTES)
     assert store.read(LOG_WRITES).count() == 2
     assert offsets.INGEST not in store.snapshot().offsets
 
-    saved = ingest(logs, store, commit_bytes=1)
+    saved = ingest(logs, store, commit_bytes=LINE_BYTES)
     assert rows_of(saved.read(LOG_WRITES), "uid") == [(ANN,), (BOB,), (CY,)]
     assert saved.offsets[offsets.INGEST] == ms("2024-03-09 10:00")
 
 
+def test_one_large_file_takes_several_commits_and_resumes_between_them(logs, store):
+    append(logs / "2024-03-01/a.log", b"".join(log_line(f"2024-03-01 10:0{minute}") for minute in range(7)))
+    batch_sizes = []
+
+    def failing_once(changes, parsed):
+        batch_sizes.append(parsed.count())
+        if len(batch_sizes) == 2:
+            raise OSError("lost the cluster")
+        LogTableSink()(changes, parsed)
+
+    with pytest.raises(OSError):
+        ingest(logs, store, sink=failing_once, commit_bytes=5 * LINE_BYTES // 2)
+    saved = ingest(logs, store, sink=failing_once, commit_bytes=5 * LINE_BYTES // 2)
+    assert batch_sizes == [3, 2, 3, 1]
+    assert rows_of(saved.read(LOG_WRITES), "byte_offset") == [(number * LINE_BYTES,) for number in range(7)]
+
+
+def test_files_and_exports_agree_on_a_seek_inside_a_line(spark, logs):
+    append(logs / "a.log", b"the first line\nsecond\n")
+    exported = ExportedLogs(frame(spark, "log_lines", [("a.log", 0, "the first line"), ("a.log", 15, "second")]))
+    ranges = spark.sql("SELECT 'a.log' AS file_path, 10L AS start_byte, 17L AS end_byte, 22L AS file_bytes")
+    for source in (LogRoot(spark, str(logs)), exported):
+        assert rows_of(source.lines(ranges), "byte_offset", "line_text") == [(15, "second")]
+
+
 def test_lines_that_are_read_again_after_a_lost_cache_are_the_same(spark, logs, store):
     line = log_line("2024-03-01 10:00")
     append(logs / "2024-03-01/a.log", line)

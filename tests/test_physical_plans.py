@@ -44,6 +44,10 @@ def test_lines_are_parsed_once_and_in_the_jvm(plan_of):
     assert "Python" not in plan
 
 
+def test_merging_cells_shuffles_once(plan_of):
+    assert count_nodes(plan_of("ingest_log_folders"), "Exchange") == 1
+
+
 def test_a_table_that_was_never_written_costs_no_join(spark, store, capsys):
     files = spark.range(3).selectExpr("CAST(id AS string) AS path_md5")
     files.join(store.read(FILE_SEEKS), "path_md5", "left").explain()

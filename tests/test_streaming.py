@@ -10,6 +10,7 @@ from tests.builders import ANN, BOB, CY, frame, log_line, log_row, moment, ms, r
 from webtally import offsets
 from webtally.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from webtally.indicators import statements
+from webtally.indicators.first_seen import SEEN_COUNTERS
 from webtally.indicators.reports import COMMON_REPORT
 from webtally.ingest.lines import REJECTED_LINES
 from webtally.ingest.log_table import LOG_WRITES
@@ -65,6 +66,13 @@ def test_a_day_closes_three_minutes_after_midnight(deliver, store):
     assert rows_in_state(query) == 1
 
 
+def test_a_row_delivered_after_its_day_was_dropped_is_late_for_both_counts(deliver, store):
+    deliver(traffic.DAILY_JOB, [log_row("2024-03-01 10:00"), log_row("2024-03-03 10:00")])
+    deliver(traffic.DAILY_JOB, [log_row("2024-03-03 11:00")])
+    deliver(traffic.DAILY_JOB, [log_row("2024-03-01 11:00", BOB)])
+    assert rows_of(store.read(traffic.DAILY_TRAFFIC)) == [("7", FIRST, 1, 1, 1), ("7", date(2024, 3, 3), 2, 1, 0)]
+
+
 def test_online_windows_span_batches_and_are_then_forgotten(deliver, store):
     deliver(traffic.ONLINE_JOB, [log_row("2024-03-01 10:00:30")])
     too_late = log_row("2024-03-01 10:00", BOB, delay_ms=4 * MINUTE_MS)
@@ -142,6 +150,25 @@ def test_a_line_may_span_batches_even_inside_a_character(deliver, store):
         deliver(appends.LOG_TABLE_JOB, blocks(b"again", first_no=3))
 
 
+def test_a_block_that_overtakes_another_waits_for_it(deliver, store):
+    data = log_line("2024-03-01 10:00") + log_line("2024-03-01 11:00", BOB)
+    half = len(data) // 2
+    zeroth, first, second = blocks(data[:40], data[40 : half + 40], data[half + 40 :])
+    deliver(appends.LOG_TABLE_JOB, [zeroth, second])
+    assert store.read(LOG_WRITES).isEmpty()
+    deliver(appends.LOG_TABLE_JOB, [first])
+    written = rows_of(store.read(LOG_WRITES), "key_ms", "uid", "byte_offset")
+    assert written == [(ms("2024-03-01 10:00"), ANN, 0), (ms("2024-03-01 11:00"), BOB, half)]
+    assert store.read(appends.WAITING_BLOCKS).isEmpty()
+
+
+def test_a_stream_can_forget_the_counters_of_old_days(deliver, store):
+    job = users.forgetting(users.COMEBACKS_JOB, keep_days=2)
+    deliver(job, [log_row("2024-03-01 10:00"), log_row("2024-03-02 10:00")])
+    deliver(job, [log_row("2024-03-04 10:00")])
+    assert store.snapshot().days(SEEN_COUNTERS) == {"2024-03-02", "2024-03-04"}
+
+
 def test_a_line_resent_in_a_later_batch_is_one_page_view(deliver, store):
     line = log_line("2024-03-01 10:00")
     deliver(appends.REPORT_JOB, blocks(line))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 
-from webtally.indicators import custom, first_seen, profiles, repair, reports, standard, statements
+from webtally.indicators import custom, first_seen, history, late_rows, profiles, repair, reports, standard, statements
 from webtally.indicators import queries as indicator_queries
 from webtally.indicators.job import REJECTED_ROWS
 from webtally.ingest import lines, log_table, seeks
@@ -14,6 +14,7 @@ from webtally.models import queries as model_queries
 from webtally.plans import queries as report_queries
 from webtally.streaming import appends, traffic, updates, users
 from webtally.streaming import queries as stream_queries
+from webtally.streaming.job import StreamJob
 
 # The public functions of the `queries` modules. Each takes a session and the folder of an export.
 QUERIES = {
@@ -23,21 +24,6 @@ QUERIES = {
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-STREAM_JOBS = {
-    job.name: job
-    for job in (
-        appends.LOG_TABLE_JOB,
-        appends.REPORT_JOB,
-        traffic.DAILY_JOB,
-        traffic.ONLINE_JOB,
-        traffic.FIRST_VISITS_JOB,
-        users.PROFILES_JOB,
-        users.COUNTER_JOB,
-        users.COMEBACKS_JOB,
-        updates.STATEMENTS_JOB,
-    )
-}
-
 TABLES = {
     table.name: table
     for table in (
@@ -50,11 +36,15 @@ TABLES = {
         custom.CUSTOM_REPORT,
         profiles.USER_PROFILES,
         first_seen.SEEN_COUNTERS,
+        first_seen.CUSTOM_COUNTERS,
         standard.JOURNAL,
+        history.TICKS,
+        late_rows.CAUGHT_UP_ROWS,
         REJECTED_ROWS,
         repair.BACKFILLED_ROWS,
         statements.APPLIED_STATEMENTS,
         statements.REJECTED_STATEMENTS,
+        appends.WAITING_BLOCKS,
         traffic.DAILY_TRAFFIC,
         traffic.ONLINE_TRAFFIC,
         traffic.FIRST_VISITS,
@@ -62,3 +52,19 @@ TABLES = {
         users.COMEBACKS,
     )
 }
+
+
+def stream_jobs(keep_days: int | None = None) -> dict[str, StreamJob]:
+    """The streaming jobs by name. With `keep_days`, those that keep first-seen counters forget older days."""
+    jobs = (
+        appends.LOG_TABLE_JOB,
+        appends.report_job(keep_days),
+        traffic.DAILY_JOB,
+        traffic.ONLINE_JOB,
+        traffic.FIRST_VISITS_JOB,
+        users.PROFILES_JOB,
+        users.forgetting(users.COUNTER_JOB, keep_days),
+        users.forgetting(users.COMEBACKS_JOB, keep_days),
+        updates.STATEMENTS_JOB,
+    )
+    return {job.name: job for job in jobs}

@@ -14,22 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from webtally import catalog, migration, offsets, polling
 from webtally.functions import clock
-from webtally.indicators import end_to_end, publish, repair, standard
-from webtally.indicators.direct import count_lines
+from webtally.indicators import end_to_end, late_rows, publish, repair, standard
+from webtally.indicators.direct import report_sink
 from webtally.indicators.job import IDLE_SECONDS, IndicatorJob
-from webtally.ingest.job import IngestJob, LogTableSink
+from webtally.ingest.job import COMMIT_BYTES, IngestJob, LineSink, LogTableSink
 from webtally.ingest.seeks import DEFAULT_START_DAY
 from webtally.session import build_session
 from webtally.sinks.database import Database
 from webtally.sinks.store import Store
 from webtally.sources.exports import SCHEMAS
 from webtally.sources.log_files import LogRoot
+from webtally.streaming.job import BATCH_BYTES
 
-REPAIRS = {
-    "traffic": repair.backfill_traffic,
-    "retention": repair.backfill_retention,
-    "counters": repair.rebuild_counters,
-}
+BACKFILLS = {"traffic": repair.backfill_traffic, "retention": repair.backfill_retention}
+OTHER_REPAIRS = {"counters": repair.rebuild_counters, "late-rows": late_rows.catch_up}
 # Credentials come from the environment, which keeps them out of the process list.
 JDBC_VARIABLES = {"user": "WEBTALLY_JDBC_USER", "password": "WEBTALLY_JDBC_PASSWORD"}
 
@@ -43,8 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """read new log lines into the log table"""
-    sink = count_lines if options.direct else LogTableSink(options.fail_on_bad_line)
-    job, root = IngestJob(Store(spark, options.store), options.start_day, sink), LogRoot(spark, options.log_root)
+    sink = report_sink(options.keep_days) if options.direct else LogTableSink(options.fail_on_bad_line)
+    job, root = _ingest_job(Store(spark, options.store), sink, options), LogRoot(spark, options.log_root)
     if options.follow:
         job.follow(root, polling.watch_stop_requests(job.store))
     else:
@@ -66,7 +64,7 @@ def _count(spark: SparkSession, options: Namespace) -> None:
 def _run(spark: SparkSession, options: Namespace) -> None:
     """ingest and count in one application"""
     root, counting = LogRoot(spark, options.log_root), _indicator_job(spark, options)
-    ingest = IngestJob(counting.log, options.start_day)
+    ingest = _ingest_job(counting.log, LogTableSink(), options)
     if options.follow:
         end_to_end.run_live(root, ingest, counting, polling.watch_stop_requests(counting.log, counting.state))
     else:
@@ -75,9 +73,10 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """run a streaming job over the Parquet files that arrive in a folder"""
-    job, store = catalog.STREAM_JOBS[options.job], Store(spark, options.store)
+    job, store = catalog.stream_jobs(options.keep_days)[options.job], Store(spark, options.store)
     should_stop = polling.watch_stop_requests(store)
-    rows = spark.readStream.schema(SCHEMAS[job.reads]).parquet(options.inbox)
+    reader = spark.readStream.schema(SCHEMAS[job.reads]).option("maxBytesPerTrigger", options.batch_bytes)
+    rows = reader.parquet(options.inbox)
     query = job.start(rows, store, f"{IDLE_SECONDS} seconds" if options.follow else None)
     while not query.awaitTermination(IDLE_SECONDS):
         if should_stop():
@@ -114,9 +113,14 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
     """recount a part of the state from the log; stop the counting job first"""
+    if (options.part in BACKFILLS) != bool(options.first_day):
+        raise SystemExit(f"a first_day goes with {' and '.join(BACKFILLS)}, and with no other repair")
     log, state = Store(spark, options.log_store).snapshot(), Store(spark, options.state_store)
     rows = repair.counted_rows(log, state.snapshot())
-    REPAIRS[options.part](state, rows, options.first_day, options.zone)
+    if options.part in BACKFILLS:
+        BACKFILLS[options.part](state, rows, options.first_day, options.zone)
+    else:
+        OTHER_REPAIRS[options.part](state, rows, options.zone)
 
 
 def _status(spark: SparkSession, options: Namespace) -> None:
@@ -144,6 +148,10 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     _deliver(catalog.QUERIES[options.name](spark, options.export), options.output)
 
 
+def _ingest_job(store: Store, sink: LineSink, options: Namespace) -> IngestJob:
+    return IngestJob(store, options.start_day, sink, options.commit_bytes, distrust_future=not options.trust_future)
+
+
 def _indicator_job(spark: SparkSession, options: Namespace) -> IndicatorJob:
     expiry = [] if options.keep_days is None else [standard.counter_expiry(options.keep_days)]
     return IndicatorJob(
@@ -179,12 +187,12 @@ def _parser() -> ArgumentParser:
     ingest = command(_ingest, "log_root", "store")
     count = command(_count, "log_store", "state_store")
     run = command(_run, "log_root", "log_store", "state_store")
-    stream = command(_stream, "inbox", "store", job=catalog.STREAM_JOBS)
+    stream = command(_stream, "inbox", "store", job=catalog.stream_jobs())
     command(_stop, "store")
     publishing = command(_publish, "store", "jdbc_url")
     command(_import, "export", "store", part=["log", "state"])
     export = command(_export, "log_store", "state_store", "export")
-    repairing = command(_repair, "log_store", "state_store", part=REPAIRS)
+    repairing = command(_repair, "log_store", "state_store", part=BACKFILLS | OTHER_REPAIRS)
     command(_status, "store")
     command(_unused, "store")
     table = command(_table, "store", name=catalog.TABLES)
@@ -199,13 +207,17 @@ def _parser() -> ArgumentParser:
     sinks.add_argument("--direct", action="store_true", help="count into the daily report and keep no log table")
     count.add_argument("--start-day", type=day, help="where a new state store begins to count")
     export.add_argument("--first-day", type=day, help="leave out the log before this day")
-    repairing.add_argument("first_day", type=day, help="yyyy-mm-dd")
+    repairing.add_argument("first_day", type=day, nargs="?", help="the first day that the log covers in full")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="the most input in one micro-batch")
     for arguments in (ingest, run):
         arguments.add_argument("--start-day", type=day, default=DEFAULT_START_DAY, help="where a new store begins")
+        arguments.add_argument("--commit-bytes", type=int, default=COMMIT_BYTES, help="the most to read in one commit")
+        arguments.add_argument("--trust-future", action="store_true", help="let future dates move the offsets")
     for arguments in (count, run):
         wait = offsets.LATE_WAIT_MS // clock.MINUTE_MS
         arguments.add_argument("--wait-minutes", type=int, default=wait, help="how long to wait for late rows")
         arguments.add_argument("--slice-hours", type=int, default=24, help="the most key time to count in one commit")
+    for arguments in (count, run, ingest, stream):
         arguments.add_argument("--keep-days", type=int, help="forget who was seen on days older than this")
     for arguments in (count, run, repairing):
         arguments.add_argument("--zone", default="UTC", help="the time zone whose days are reported")

@@ -6,6 +6,7 @@ A zone enters only through `in_zone`.
 
 from __future__ import annotations
 
+import time
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -101,6 +102,10 @@ def key_text_at(ms: int) -> str:
     return f"{moment.year:04d}{moment:%m%d%H%M%S}{ms % SECOND_MS:03d}"
 
 
+def now_ms() -> int:
+    return int(time.time() * SECOND_MS)
+
+
 def date_at(ms: int) -> date:
     return (_EPOCH + timedelta(milliseconds=ms)).date()
 

@@ -1,23 +1,51 @@
-"""Indicators of one's own, each written as a SQL query over the `log` view."""
+"""Indicators of one's own, each written as a SQL query over the `log` view.
+
+Every tick's values are added to the day's. To count something only once a day, an indicator declares a counter:
+`ext.render` then numbers the events of each counter across ticks, and is 1 for the first. `dt.regTime` is the user's
+last registration, as the user table has it when the indicator runs.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webtally.functions import clock
+from webtally.functions import keys
+from webtally.indicators import first_seen, profiles
 from webtally.indicators.job import LOG_VIEW, Indicator, Tick
+from webtally.operators.joins import lookup
+from webtally.operators.records import as_log_view
 from webtally.sinks.store import Table
 
-# Values are kept per slice: counts and sums may be added up over slices, but distinct counts may not.
+
+def _daily_values(rows: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("indicator_value", "ticks")]
+    days = rows.groupBy("indicator_name", "aid", "report_date").agg(F.max("run_order").alias("run_order"), *sums)
+    return days.withColumn("ticks", F.col("ticks").cast("int"))
+
+
+# `ticks` is the number of slices that have changed the value.
 CUSTOM_REPORT = Table(
     "custom_report",
-    "indicator_name string, aid string, report_date date, run_order int, indicator_value bigint, slice_start string",
+    "indicator_name string, aid string, report_date date, run_order int, indicator_value bigint, ticks int",
+    fold=_daily_values,
 )
 
 
+@dataclass(frozen=True)
+class DailyCounter:
+    """Numbers the events that meet the condition `where`, per day and per value of the SQL expressions `per`.
+
+    Events are numbered by tick, then by row key. Other events have a `render` of 0.
+    """
+
+    per: Sequence[str]
+    where: str = "true"
+
+
 class SqlIndicators:
     """Indicators in the order of their registration, to be given to an `IndicatorJob`."""
 
@@ -27,20 +55,60 @@ class SqlIndicators:
     def __iter__(self) -> Iterator[Indicator]:
         return iter(self._indicators)
 
-    def register_query(self, name: str, description: str, query: str) -> SqlIndicators:
+    def register_query(
+        self, name: str, description: str, query: str, counter: DailyCounter | None = None
+    ) -> SqlIndicators:
         """Adds a query that returns `aid`, `report_date` and `indicator_value`. Values of 0 are not stored."""
-        run_order = len(self._indicators) + 1
-        self._indicators.append(Indicator(name, description, partial(_store_result, name, run_order, query)))
+        update = _SqlUpdate(name, len(self._indicators) + 1, query, counter)
+        self._indicators.append(Indicator(name, description, update))
         return self
 
     def register(self, name: str, description: str, aggregate: str, where: str = "true") -> SqlIndicators:
-        """Adds an aggregate, such as `count(DISTINCT uid)`, over each application's matching events of a day."""
-        columns = f"aid, dt.date AS report_date, {aggregate} AS indicator_value"
-        return self.register_query(name, description, f"SELECT {columns} FROM {LOG_VIEW} WHERE {where} GROUP BY 1, 2")
+        """Adds a count or a sum over each application's matching events of a day."""
+        return self.register_query(name, description, _daily_query(aggregate, where))
+
+    def register_distinct(self, name: str, description: str, value: str, where: str = "true") -> SqlIndicators:
+        """Adds the number of different values, nulls aside, among each application's matching events of a day."""
+        counter = DailyCounter(["aid", value], f"({where}) AND ({value}) IS NOT NULL")
+        return self.register_query(name, description, _daily_query("count(*)", "ext.render = 1"), counter)
+
+
+@dataclass(frozen=True)
+class _SqlUpdate:
+    name: str
+    run_order: int
+    query: str
+    counter: DailyCounter | None
+
+    def __call__(self, tick: Tick) -> None:
+        view = shared = as_log_view(tick.events)
+        # Looking users up takes a join, which the other indicators are spared.
+        if "regtime" in f"{self.query} {self.counter}".lower():
+            view = _with_reg_time(view, tick)
+        if self.counter:
+            view = self._with_render(view, tick)
+        view.createOrReplaceTempView(LOG_VIEW)
+        values = view.sparkSession.sql(self.query).select("aid", "report_date", "indicator_value")
+        shared.createOrReplaceTempView(LOG_VIEW)
+        labels = {"indicator_name": F.lit(self.name), "run_order": F.lit(self.run_order), "ticks": F.lit(1)}
+        tick.changes.append(CUSTOM_REPORT, values.withColumns(labels).where(F.col("indicator_value") != 0))
+
+    def _with_render(self, view: DataFrame, tick: Tick) -> DataFrame:
+        is_counted, day = F.expr(self.counter.where).eqNullSafe(True), F.col("dt.date")
+        # As JSON, a null differs from the text "null", and no value can imitate a separator.
+        values = F.to_json(F.array(day, *(F.expr(value).cast("string") for value in self.counter.per)))
+        counters = {"counter_key": keys.counter_key(self.name, values), "report_date": day.cast("date")}
+        events = view.where(is_counted).withColumns(counters)
+        numbered = first_seen.count_events(tick.changes, events, ["row_key"], first_seen.CUSTOM_COUNTERS)
+        filled = numbered.withColumn("ext", F.col("ext").withField("render", F.col("render")))
+        return filled.select(*view.columns).union(view.where(~is_counted))
+
+
+def _with_reg_time(view: DataFrame, tick: Tick) -> DataFrame:
+    known = lookup(view, profiles.registration_times(tick.changes, tick.events), ["uid"], spread_by="row_key")
+    return known.withColumn("dt", F.col("dt").withField("regTime", F.col("reg_time"))).drop("reg_time")
 
 
-def _store_result(name: str, run_order: int, query: str, tick: Tick) -> None:
-    values = tick.events.sparkSession.sql(query).select("aid", "report_date", "indicator_value")
-    labels = {"indicator_name": name, "run_order": run_order, "slice_start": clock.key_text_at(tick.span.start_ms)}
-    labelled = values.withColumns({column: F.lit(label) for column, label in labels.items()})
-    tick.changes.append(CUSTOM_REPORT, labelled.where(F.col("indicator_value") != 0))
+def _daily_query(aggregate: str, where: str) -> str:
+    columns = f"aid, dt.date AS report_date, {aggregate} AS indicator_value"
+    return f"SELECT {columns} FROM {LOG_VIEW} WHERE {where} GROUP BY 1, 2"

@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from webtally.functions import keys
 from webtally.indicators import first_seen, reports
 from webtally.ingest import lines
+from webtally.ingest.job import LineSink
 from webtally.operators import records
 from webtally.sinks.store import Transaction
 
 VIEW_FAMILY = "view"
 
 
+def report_sink(keep_days: int | None = None) -> LineSink:
+    """`count_lines`. It keeps a counter for every event, so a job that runs for long should give `keep_days`."""
+    if keep_days is None:
+        return count_lines
+    return first_seen.expiring(count_lines, F.when(F.col("reason").isNull(), F.col("log_ms")), keep_days)
+
+
 def count_lines(changes: Transaction, parsed: DataFrame) -> None:
     """A sink for ingest that adds page views and visitors to the report, and quarantines what it can't count.
 

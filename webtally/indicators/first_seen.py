@@ -1,30 +1,28 @@
 """Counters that outlive a slice, and so tell whether a user has been counted that day already.
 
 Nearly all of a slice's counters belong to a few busy days, but wrong client clocks scatter the rest over any number of
-others. These strays are treated apart. Otherwise each would cost a folder of its own and a shuffle of its whole day.
+others. These strays share one folder. Of the stored counters, only those that a slice meets are ever shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webtally.functions import keys
+from webtally.functions import clock, keys
 from webtally.operators.counting import rows_per_day
 from webtally.operators.joins import prefilter
 from webtally.operators.running import running
 from webtally.operators.upsert import summed_by
-from webtally.session import broadcast_limit, fits_broadcast
-from webtally.sinks.store import Snapshot, Table, Transaction
+from webtally.sinks.store import Table, Transaction
 from webtally.sources.exports import SCHEMAS
 
 # A day is busy if it has this share of a slice's counters, or this many.
 BUSY_SHARE, BUSY_COUNTERS = 0.1, 100_000
-# What a broadcast needs for one key, which is always 32 digits long.
-BYTES_PER_KEY = 48
 
 
 def _summed_hits(rows: DataFrame) -> DataFrame:
@@ -41,6 +39,8 @@ SEEN_COUNTERS = Table(
     sort_by=("counter_key",),
     rebalance=True,
 )
+# The counters that SQL indicators declare. They are kept apart, as no repair could recount them.
+CUSTOM_COUNTERS = replace(SEEN_COUNTERS, name="custom_counters")
 
 
 def visitor_hits(events: DataFrame) -> DataFrame:
@@ -76,14 +76,19 @@ def all_hits(events: DataFrame) -> DataFrame:
     return summed_by("counter_key", "family", "report_date")(hits.where(F.col("counter_key").isNotNull()))
 
 
-def raise_counters(changes: Transaction, hits: DataFrame) -> DataFrame:
-    """Adds `hits` to their counters. Returns them with their `stored_hits` before, and `is_new` if there were none."""
+def save_hits(changes: Transaction, hits: DataFrame, table: Table = SEEN_COUNTERS) -> set[str]:
+    """Adds `hits` to their counters, and returns their days."""
     day, sizes = F.col("report_date"), rows_per_day(changes.cache(hits))
     least_busy = min(BUSY_SHARE * sum(sizes.values()), BUSY_COUNTERS)
     busy_days = {name for name, size in sizes.items() if size >= least_busy}
-    changes.append(SEEN_COUNTERS, hits.withColumn("busy_day", F.when(_is_among(busy_days), day)))
+    changes.append(table, hits.withColumn("busy_day", F.when(_is_among(busy_days), day)))
+    return set(sizes)
+
 
-    candidates = prefilter(_counters_for(changes.base, hits, sizes, busy_days), hits, "counter_key")
+def raise_counters(changes: Transaction, hits: DataFrame, table: Table = SEEN_COUNTERS) -> DataFrame:
+    """Adds `hits` to their counters. Returns them with their `stored_hits` before, and `is_new` if there were none."""
+    days = save_hits(changes, hits, table)
+    candidates = prefilter(changes.base.unfolded(table, days), hits, "counter_key")
     stored = candidates.groupBy("counter_key").agg(F.sum("hits").alias("stored_hits"))
     return hits.join(stored, "counter_key", "left").withColumn("is_new", F.col("stored_hits").isNull())
 
@@ -91,12 +96,19 @@ def raise_counters(changes: Transaction, hits: DataFrame) -> DataFrame:
 def number_events(events: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
     """Gives each event the value of its counter after counting it, as `render`. 1 marks a first sight.
 
-    `stored` has at most one row per `counter_key`, with its `stored_hits`.
+    `stored` has at most one row per `counter_key`, with its `stored_hits`. `events` are read several times, so they
+    should be cached or written first.
     """
     opening = stored.select("counter_key", F.col("stored_hits").alias("render"))
-    narrow = events.select(*dict.fromkeys(["row_key", "counter_key", *order]))
-    numbered = running(narrow, ["counter_key"], order, totals={"render": F.lit(1)}, opening=opening)
-    return numbered.select("row_key", "counter_key", "render")
+    return running(events, ["counter_key"], order, totals={"render": F.lit(1)}, opening=opening)
+
+
+def count_events(
+    changes: Transaction, events: DataFrame, order: Sequence[str], table: Table = SEEN_COUNTERS
+) -> DataFrame:
+    """Raises each event's `counter_key`, which must depend on its day, and returns the events with their `render`."""
+    hits = changes.cache(events).groupBy("counter_key", "report_date").agg(F.count("*").alias("hits"))
+    return number_events(events, changes.cache(raise_counters(changes, hits, table).where("NOT is_new")), order)
 
 
 def expire_counters(changes: Transaction, before: date) -> None:
@@ -104,23 +116,29 @@ def expire_counters(changes: Transaction, before: date) -> None:
 
     The strays have to be rewritten for that, so they wait until a busy day goes too.
     """
-    old_days = {day for day in changes.days(SEEN_COUNTERS) if day < before.isoformat()}
+    for table in (SEEN_COUNTERS, CUSTOM_COUNTERS):
+        _expire(changes, table, before)
+
+
+def expiring(
+    count: Callable[[Transaction, DataFrame], None], arrival_ms: Column, keep_days: int
+) -> Callable[[Transaction, DataFrame], None]:
+    """`count`, followed by the expiry of the days that lie over `keep_days` before all arrivals of its batch."""
+
+    def count_and_expire(changes: Transaction, batch: DataFrame) -> None:
+        count(changes, batch)
+        if (earliest_ms := batch.agg(F.min(arrival_ms)).first()[0]) is not None:
+            expire_counters(changes, clock.date_at(earliest_ms) - timedelta(days=keep_days))
+
+    return count_and_expire
+
+
+def _expire(changes: Transaction, table: Table, before: date) -> None:
+    old_days = {day for day in changes.days(table) if day < before.isoformat()}
     if old_days:
-        strays = changes.base.unfolded(SEEN_COUNTERS, days=())
-        changes.forget(SEEN_COUNTERS, lambda part: part.day in {None, *old_days} and not part.is_adopted)
-        changes.append(SEEN_COUNTERS, strays.where(F.col("report_date") >= before))
-
-
-def _counters_for(state: Snapshot, hits: DataFrame, sizes: Mapping[str, int], busy_days: set[str]) -> DataFrame:
-    """The stored rows of the days in `hits`. If the strays are few enough to broadcast, their days give only them."""
-    stray_days, everything = sizes.keys() - busy_days, state.unfolded(SEEN_COUNTERS, sizes)
-    stray_bytes = BYTES_PER_KEY * sum(sizes[day] for day in stray_days)
-    if stray_bytes > broadcast_limit(state.spark) or fits_broadcast(everything):
-        return everything
-    is_stray = F.col("report_date").isNotNull() & ~_is_among(busy_days)
-    stray_keys = F.broadcast(hits.where(is_stray).select("counter_key"))
-    strays = state.unfolded(SEEN_COUNTERS, stray_days).where(is_stray).join(stray_keys, "counter_key", "left_semi")
-    return state.unfolded(SEEN_COUNTERS, busy_days).where(~is_stray).unionByName(strays)
+        strays = changes.base.unfolded(table, days=())
+        changes.forget(table, lambda part: part.day in {None, *old_days} and not part.is_adopted)
+        changes.append(table, strays.where(F.col("report_date") >= before))
 
 
 def _is_among(days: set[str]) -> Column:

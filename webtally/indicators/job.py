@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from webtally import offsets, polling
 from webtally.functions import clock
+from webtally.indicators.history import record_tick
 from webtally.ingest.log_table import LOG_WRITES, read_log, skip_empty_days
 from webtally.operators import records
+from webtally.session import job_description
 from webtally.sinks.store import Store, Table, Transaction
 
 IDLE_SECONDS = 3
@@ -79,13 +81,15 @@ class IndicatorJob:
 
     def tick(self) -> offsets.Slice | None:
         """Counts the next slice, if one is due, and returns it. A tick that fails leaves no trace in the tables."""
-        log = self.log.snapshot()
-        with self.state.transaction() as changes:
-            span = offsets.backlog(changes.offsets, log.offsets, self.wait_ms)
-            if self.longest_slice_ms:
-                span = span._replace(end_ms=min(span.end_ms, skip_empty_days(log, span) + self.longest_slice_ms))
-            if not span.is_due:
-                return None
+        log, state = self.log.snapshot(), self.state.snapshot()
+        span = offsets.backlog(state.offsets, log.offsets, self.wait_ms)
+        if self.longest_slice_ms:
+            span = span._replace(end_ms=min(span.end_ms, skip_empty_days(log, span) + self.longest_slice_ms))
+        if not span.is_due:
+            return None
+        key_times = "key times {} to {}".format(*map(clock.key_text_at, span))
+        with job_description(state.spark, f"Indicators for {key_times}"), self.state.transaction(state) as changes:
+            record_tick(changes, span, log)
             rows = read_log(log, span).select("row_key", *records.CELLS)
             # For a single indicator, and with no writes to merge, scanning a few columns is cheaper than a cache.
             if len(self.indicators) > 1 or log.days(LOG_WRITES):
@@ -96,7 +100,7 @@ class IndicatorJob:
                 for indicator in self.indicators:
                     indicator.update(tick)
             changes.offsets[offsets.INDICATOR] = span.end_ms
-        _log.info("counted key times %s to %s", *map(clock.key_text_at, span))
+        _log.info("counted %s", key_times)
         return span
 
     def catch_up(self, should_stop: polling.ShouldStop = polling.never) -> list[offsets.Slice]:

@@ -23,6 +23,8 @@ def _newest_values(rows: DataFrame) -> DataFrame:
 
 
 USER_PROFILES = Table("user_profiles", f"{SCHEMAS['user_profiles']}, commit_no bigint", fold=_newest_values)
+# The user table as it was taken over. A recount needs it once later registrations have replaced these profiles.
+IMPORTED_PROFILES = Table("imported_profiles", "uid string, reg_time string")
 
 
 def registrations(events: DataFrame) -> DataFrame:
@@ -42,7 +44,17 @@ def save_profiles(changes: Transaction, profiles: DataFrame, table: Table = USER
     changes.append(table, profiles.withColumn("commit_no", F.lit(changes.version)))
 
 
+def registration_times(state: Snapshot, users: DataFrame) -> DataFrame:
+    """`uid` and `reg_time` of the profiles that belong to `users`, and of a few others."""
+    return USER_PROFILES.fold(prefilter(state.unfolded(USER_PROFILES), users, "uid")).select("uid", "reg_time")
+
+
 def registration_days(state: Snapshot, users: DataFrame) -> DataFrame:
-    """`uid` and `reg_date` of at least those profiles that belong to `users`."""
-    profiles = USER_PROFILES.fold(prefilter(state.unfolded(USER_PROFILES), users, "uid"))
-    return profiles.select("uid", registration_day(F.col("reg_time")).alias("reg_date"))
+    """As `registration_times`, with the `reg_date`."""
+    return registration_times(state, users).select("uid", registration_day(F.col("reg_time")).alias("reg_date"))
+
+
+def imported_profiles(state: Snapshot) -> DataFrame:
+    """`uid` and `reg_time` as they stood before the store's first tick."""
+    untouched = state.unfolded(USER_PROFILES).where(F.col("commit_no").isNull()).select("uid", "reg_time")
+    return untouched.union(state.read(IMPORTED_PROFILES)).distinct()

@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from webtally import offsets, polling
 from webtally.functions import clock, keys
-from webtally.indicators import audits, first_seen, publish, repair, statements
-from webtally.indicators.custom import CUSTOM_REPORT, SqlIndicators
+from webtally.indicators import audits, first_seen, late_rows, publish, repair, statements
+from webtally.indicators.custom import CUSTOM_REPORT, DailyCounter, SqlIndicators
 from webtally.indicators.end_to_end import files_to_reports
 from webtally.indicators.first_seen import SEEN_COUNTERS
 from webtally.indicators.job import Indicator, IndicatorJob, Tick, quarantine_rows
 from webtally.indicators.profiles import USER_PROFILES
 from webtally.indicators.reports import COME_REPORT, COMMON_REPORT, KEY
 from webtally.indicators.standard import JOURNAL, PAGE_VIEWS_ONLY, RETENTION, TRAFFIC, USERS, VISITORS_ONLY
-from webtally.ingest.job import IngestJob, LogTableSink
-from webtally.ingest.log_table import ADOPTED_LOG
+from webtally.ingest.job import IngestJob
+from webtally.ingest.log_table import ADOPTED_LOG, import_rows
 from webtally.migration import trial_store
 from webtally.operators import records
+from webtally.operators.joins import prefilter
 from webtally.session import materialize
 from webtally.sinks.database import embedded_database
 from webtally.sinks.store import Store, Table
@@ -32,6 +33,12 @@ from webtally.sources.log_files import ExportedLogs
 # The first day that the log covers in full; the stored report reaches further back.
 FIRST_LOGGED_DAY = date(2024, 2, 15)
 RECORD_VIEW = "log_records"
+DAY_14_RETENTION = """
+    SELECT aid, dt.date AS report_date, count(*) AS indicator_value
+    FROM log
+    WHERE ext.render = 1 AND left(dt.regTime, 10) = CAST(date_sub(dt.date, 14) AS string)
+    GROUP BY aid, dt.date
+"""
 
 
 def indicator_tick(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,14 +57,14 @@ def indicator_loop_restart(spark: SparkSession, folder: str, slice_days: int = 7
     One row per slice, application and day. The successor knows only what the store holds, and the slices add up to what
     a single tick would count.
     """
-    tables = [ADOPTED_LOG, USER_PROFILES, SEEN_COUNTERS, COMMON_REPORT]
+    log, tables = _log_filed_by_day(spark, folder), [USER_PROFILES, SEEN_COUNTERS, COMMON_REPORT]
     root = trial_store(spark, folder, *tables, progress=read_offsets(spark, folder)).folder.uri
 
     def run(stop_during_first_tick: bool) -> None:
         store, indicators = Store(spark, root), [USERS, TRAFFIC]
         if stop_during_first_tick:
             indicators.append(Indicator("stop", "Files a stop request", lambda tick: polling.request_stop(store)))
-        job = IndicatorJob(store, store, indicators, longest_slice_ms=slice_days * clock.DAY_MS)
+        job = IndicatorJob(log, store, indicators, longest_slice_ms=slice_days * clock.DAY_MS)
         job.catch_up(polling.watch_stop_requests(store))
 
     run(stop_during_first_tick=True)
@@ -128,21 +135,40 @@ def custom_indicator_run(spark: SparkSession, folder: str) -> DataFrame:
         SqlIndicators()
         .register("registrations", "Registrations", "count(*)", where="type = 'register'")
         .register("errors", "Errors that clients report", "count(*)", where="type = 'error'")
-        .register("payers", "Users who pay", "count(DISTINCT uid)", where="type = 'pay'")
-        .register("addresses", "Addresses that send events", "count(DISTINCT ip)")
+        .register_distinct("payers", "Users who pay", "uid", where="type = 'pay'")
+        .register_distinct("addresses", "Addresses that send events", "ip")
     )
-    return _caught_up(spark, folder, list(indicators), []).read(CUSTOM_REPORT).drop("slice_start")
+    return _caught_up(spark, folder, list(indicators), []).read(CUSTOM_REPORT).drop("ticks")
+
+
+def sql_indicator_reports(spark: SparkSession, folder: str, slice_days: int = 7) -> DataFrame:
+    """Daily payers and day-14 retention, both plugged in as SQL, after the backlog was worked off slice by slice.
+
+    A payer counts once per application and day, in however many slices they pay. A user who is back counts for the
+    application of their first event. `ticks` is the number of slices that raised a value.
+    """
+    first_of_day = DailyCounter(per=["uid"], where="uid IS NOT NULL")
+    indicators = (
+        SqlIndicators()
+        .register_distinct("payers", "Users who pay", "uid", where="type = 'pay'")
+        .register_query("come14", "Users back 14 days after registering", DAY_14_RETENTION, first_of_day)
+    )
+    log = _log_filed_by_day(spark, folder)
+    state = trial_store(spark, folder, USER_PROFILES, progress=log.snapshot().offsets)
+    IndicatorJob(log, state, [USERS, *indicators], longest_slice_ms=slice_days * clock.DAY_MS).catch_up()
+    return state.read(CUSTOM_REPORT).drop("run_order")
 
 
 def log_files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The daily report after both jobs have run from nothing over all date folders.
 
-    The last three minutes of the logs are stored, but wait for the next run to be counted.
+    The last three minutes of the logs are stored, but wait for the next run to be counted. Like
+    `webtally run --trust-future`, it does not consult the clock, so an export always gives the same report.
     """
     log, state = trial_store(spark, folder), trial_store(spark, folder)
     files_to_reports(
         ExportedLogs(read_table(spark, folder, "log_lines")),
-        IngestJob(log, start_day=date.min, sink=LogTableSink(distrust_future=False)),
+        IngestJob(log, start_day=date.min, distrust_future=False),
         IndicatorJob(log, state, [USERS, TRAFFIC]),
     )
     return state.read(COMMON_REPORT)
@@ -177,9 +203,9 @@ def running_visit_counter(spark: SparkSession, folder: str) -> DataFrame:
     `render` is the counter's value after the event, so 1 marks a visitor's first event of the day.
     """
     rows = due_rows(read_table(spark, folder, "log_rows"), read_backlog(spark, folder))
-    events = records.events(rows).withColumn("counter_key", keys.visitor_key())
-    stored = read_table(spark, folder, "seen_counters").withColumnRenamed("hits", "stored_hits")
-    return first_seen.number_events(events, stored, ["row_key"])
+    events = materialize(records.events(rows).select("row_key", keys.visitor_key().alias("counter_key")), "visits")
+    stored = prefilter(read_table(spark, folder, "seen_counters"), events, "counter_key")
+    return first_seen.number_events(events, stored.withColumnRenamed("hits", "stored_hits"), ["row_key"])
 
 
 def apply_report_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,14 +234,38 @@ def come_report_backfill(spark: SparkSession, folder: str, first_day: date = FIR
     return repair.report_with_origins(store.snapshot(), COME_REPORT)
 
 
-def seen_counter_rebuild(spark: SparkSession, folder: str, first_day: date = FIRST_LOGGED_DAY) -> DataFrame:
+def seen_counter_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """The first-seen counters after a recount that restores the missing, drops the stale and files them all by day."""
     store = trial_store(spark, folder, ADOPTED_LOG, SEEN_COUNTERS, progress=read_offsets(spark, folder))
     before = store.snapshot()
-    repair.rebuild_counters(store, repair.counted_rows(before, before), first_day)
+    repair.rebuild_counters(store, repair.counted_rows(before, before))
     return store.read(SEEN_COUNTERS).select("counter_key", "report_date", "hits")
 
 
+def repair_and_resume(spark: SparkSession, folder: str, first_day: date = FIRST_LOGGED_DAY) -> DataFrame:
+    """The daily report after a crash: first recounted from `first_day` on, then continued by an ordinary tick.
+
+    The visitor counters are recounted in the same commit as the report, so the tick neither loses nor doubles anyone.
+    """
+    tables = [ADOPTED_LOG, SEEN_COUNTERS, COMMON_REPORT]
+    store = trial_store(spark, folder, *tables, progress=read_offsets(spark, folder))
+    repaired = repair.repair_and_resume(IndicatorJob(store, store, [TRAFFIC]), first_day).read(COMMON_REPORT)
+    between = repaired.withColumnsRenamed({"pv": "repaired_pv", "uv": "repaired_uv"})
+    return between.join(store.read(COMMON_REPORT), KEY, "right").fillna(0)
+
+
+def late_rows_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """The report rows that gain from the log rows which were stored after their slice had been counted.
+
+    One row per application and day, with the page views and visitors added and all five counters afterwards.
+    """
+    tables = [SEEN_COUNTERS, USER_PROFILES, COMMON_REPORT, COME_REPORT]
+    store = trial_store(spark, folder, *tables, progress=read_offsets(spark, folder))
+    late_rows.catch_up(store, read_table(spark, folder, "log_rows"))
+    added = store.read(JOURNAL).select(*KEY, F.col("pv").alias("pv_added"), F.col("uv").alias("uv_added"))
+    return added.join(store.read(COMMON_REPORT), KEY).join(store.read(COME_REPORT), KEY, "left").fillna(0)
+
+
 def common_report_audit(spark: SparkSession, folder: str, first_day: date = FIRST_LOGGED_DAY) -> DataFrame:
     """Where the stored daily report differs from the log that it should have counted.
 
@@ -260,3 +310,13 @@ def _caught_up(spark: SparkSession, folder: str, indicators: Sequence[Indicator]
     store = trial_store(spark, folder, ADOPTED_LOG, *tables, progress=read_offsets(spark, folder))
     IndicatorJob(store, store, indicators).tick()
     return store
+
+
+def _log_filed_by_day(spark: SparkSession, folder: str) -> Store:
+    """A trial store with the due rows. Each of many ticks then opens only its own days, and not the whole export."""
+    saved = read_offsets(spark, folder)
+    store = trial_store(spark, folder, progress=saved)
+    with store.transaction() as changes:
+        rows = due_rows(read_table(spark, folder, "log_rows"), offsets.backlog(saved, saved))
+        import_rows(changes, rows.drop("more_cells"))
+    return store

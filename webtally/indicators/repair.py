@@ -1,23 +1,25 @@
 """Rebuilding the stored state from the log. Each repair is one commit, and repeating it changes nothing.
 
-If the indicator job is to go on afterwards, pass only the `counted_rows`; it would add the others again.
+A report is repaired together with its first-seen counters, so each repair is safe on its own. If the indicator job is
+to go on afterwards, pass only the `counted_rows`; it would add the others again.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webtally import offsets
-from webtally.indicators import first_seen, reports
-from webtally.indicators.job import quarantine_rows
-from webtally.indicators.profiles import USER_PROFILES
+from webtally.functions import keys
+from webtally.indicators import first_seen, late_rows, profiles, reports
+from webtally.indicators.history import with_tick
+from webtally.indicators.job import IndicatorJob, quarantine_rows
+from webtally.indicators.standard import RETENTION, TRAFFIC
 from webtally.ingest.log_table import read_log
 from webtally.operators import records
-from webtally.operators.counting import views_and_visitors
-from webtally.plans import retention
+from webtally.operators.counting import comeback_counts, views_and_visitors
 from webtally.sinks.store import Snapshot, Store, Table, Transaction
 from webtally.sources.key_ranges import keyed_between
 
@@ -35,49 +37,120 @@ def counted_rows(log: Snapshot, state: Snapshot) -> DataFrame:
 
 def recount_traffic(rows: DataFrame, first_day: date, zone: str = "UTC") -> DataFrame:
     """The rows of the daily report from `first_day` on, from the log alone."""
-    events = records.events(rows, zone).where(F.col("report_date") >= first_day)
-    return records.with_report_aid(views_and_visitors(events, reports.KEY))
+    return records.with_report_aid(views_and_visitors(_events_since(rows, first_day, zone), reports.KEY))
 
 
 def backfill_traffic(store: Store, rows: DataFrame, first_day: date, zone: str = "UTC") -> None:
     """Overwrites the daily report from `first_day` on with a recount. Report rows without events stay."""
-    with store.transaction() as changes:
-        quarantine_rows(changes, rows)
-        _overwrite(changes, reports.COMMON_REPORT, recount_traffic(rows, first_day, zone))
+    _replace_traffic(store, rows, recount_traffic(rows, first_day, zone), first_day, zone)
 
 
 def backfill_retention(store: Store, rows: DataFrame, first_day: date, zone: str = "UTC") -> None:
-    """Overwrites the retention report from `first_day` on with what a tick every minute would have counted.
+    """Overwrites the retention report from `first_day` on with what the ticks should have counted.
 
-    Earlier rows are needed too, for their registrations.
+    Earlier rows are needed too, for their registrations. A user whose imported profile stems from the log may have
+    had an older one, which is gone, so their visits before that can't be aged. A stored row with such visits is
+    marked 'uncertain', and its counters change only as far as no age of these visits could explain them.
     """
     with store.transaction() as changes:
-        counts = retention.as_of_tick(rows, changes.read(USER_PROFILES), offsets.MIN_SLICE_MS, zone=zone)
-        recounted = records.with_report_aid(counts.where(F.col("report_date") >= first_day))
-        _overwrite(changes, reports.COME_REPORT, recounted)
+        quarantine_rows(changes, rows)
+        keyed = records.keyed_rows(rows)
+        visits = _aged_visits(keyed, changes.base, zone).where(F.col("report_date") >= first_day)
+        counts = visits.groupBy(*reports.KEY).agg(*comeback_counts(), F.count_if("is_unknown").alias("leeway"))
+        _overwrite(changes, reports.COME_REPORT, records.with_report_aid(counts), F.col("leeway"))
+        _recount_family(changes, records.events(keyed, zone), keys.RETENTION_FAMILY)
+        _note_late_rows(changes, _events_since(rows, first_day, zone), RETENTION.name)
 
 
-def rebuild_counters(store: Store, rows: DataFrame, first_day: date, zone: str = "UTC") -> None:
-    """Replaces all first-seen counters with a recount of the days from `first_day` on.
+def rebuild_counters(store: Store, rows: DataFrame, zone: str = "UTC") -> None:
+    """Replaces the first-seen counters of visitors and retention with a recount of every day that has events.
 
     Unlike imported counters, the new ones know their day, so a tick reads only the days it meets and old days can
     expire.
     """
-    events = records.events(rows, zone).where(F.col("report_date") >= first_day)
     with store.transaction() as changes:
         changes.clear(first_seen.SEEN_COUNTERS)
-        first_seen.raise_counters(changes, first_seen.all_hits(events))
+        first_seen.save_hits(changes, first_seen.all_hits(records.events(rows, zone)))
+
+
+def repair_and_resume(job: IndicatorJob, first_day: date) -> Snapshot:
+    """Recounts the traffic that `job` should have counted, then lets it catch up. Returns the state in between."""
+    rows = counted_rows(job.log.snapshot(), job.state.snapshot())
+    # Ticks take a missing uid and the uid "null" for one visitor, as the two share a counter.
+    as_ticked = rows.withColumn("uid", F.nullif("uid", F.lit(keys.NULL_TEXT)))
+    _replace_traffic(job.state, rows, recount_traffic(as_ticked, first_day, job.zone), first_day, job.zone)
+    repaired = job.state.snapshot()
+    job.catch_up()
+    return repaired
 
 
 def report_with_origins(state: Snapshot, report: Table) -> DataFrame:
-    """A report right after its backfill, each row with its `origin`: 'replaced', 'inserted' or 'kept'."""
+    """A report after its backfill, each row with its `origin`: 'replaced', 'uncertain', 'inserted' or 'kept'."""
     origins = state.read(BACKFILLED_ROWS).select(*reports.KEY, "origin")
     return state.read(report).join(origins, reports.KEY, "left").fillna({"origin": "kept"})
 
 
-def _overwrite(changes: Transaction, report: Table, recounted: DataFrame) -> None:
-    changes.cache(recounted)
-    before = changes.read(report).withColumn("origin", F.lit("replaced"))
-    written = recounted.select(*reports.KEY).join(before, reports.KEY, "left")
-    changes.replace(BACKFILLED_ROWS, written.fillna({"origin": "inserted"}))
-    reports.overwrite_in_report(changes, report, recounted)
+def _replace_traffic(store: Store, rows: DataFrame, recounted: DataFrame, first_day: date, zone: str) -> None:
+    with store.transaction() as changes:
+        quarantine_rows(changes, rows)
+        _overwrite(changes, reports.COMMON_REPORT, recounted)
+        _recount_family(changes, records.events(rows, zone), keys.VISITOR_FAMILY)
+        _note_late_rows(changes, _events_since(rows, first_day, zone), TRAFFIC.name)
+
+
+def _events_since(rows: DataFrame, first_day: date, zone: str) -> DataFrame:
+    return records.events(rows, zone).where(F.col("report_date") >= first_day)
+
+
+def _aged_visits(keyed: DataFrame, state: Snapshot, zone: str) -> DataFrame:
+    """Each user's first visit of a day, with the `reg_date` that its tick knew, or else marked `is_unknown`.
+
+    The window sees at most one row per user and day, and one per user and tick.
+    """
+    logged = profiles.registrations(records.user_events(keyed, records.REGISTER, zone))
+    echoes = logged.select("uid", "reg_time", F.lit(True).alias("is_unknown")).distinct()
+    imported = profiles.imported_profiles(state).join(echoes, ["uid", "reg_time"], "left")
+    imported_day = F.when(F.col("is_unknown").isNull(), records.registration_day(F.col("reg_time")))
+    registered = (
+        with_tick(logged.select("uid", "row_key", "key_ms", "report_date"), state)
+        .groupBy("uid", "start_ms")
+        .agg(F.max_by("report_date", "row_key").alias("reg_date"))
+        .unionByName(imported.withColumn("reg_date", imported_day), allowMissingColumns=True)
+        .select("uid", F.col("start_ms").alias("key_ms"), F.struct("start_ms", "reg_date", "is_unknown").alias("known"))
+    )
+    first = F.min(F.struct("start_ms", "row_key", "aid")).alias("first")
+    events = records.user_events(keyed, zone=zone).select("uid", "row_key", "key_ms", "report_date", "aid")
+    days = with_tick(events, state).groupBy("uid", "report_date").agg(first)
+    visits = days.select("uid", "report_date", "first.aid", F.col("first.start_ms").alias("key_ms"))
+    known = F.max("known").over(Window.partitionBy("uid").orderBy(F.asc_nulls_first("key_ms")))
+    timeline = visits.unionByName(registered, allowMissingColumns=True).withColumn("known", known)
+    return timeline.where(F.col("report_date").isNotNull()).select(*reports.KEY, "known.*")
+
+
+def _overwrite(changes: Transaction, report: Table, recounted: DataFrame, leeway: Column | int = 0) -> None:
+    """Brings each stored counter into the range from its recount to `leeway` more."""
+    counters = reports.COUNTERS[report]
+    stored = changes.read(report).select(*reports.KEY, F.struct(*counters).alias("before"))
+    both = changes.cache(recounted.withColumn("leeway", F.lit(leeway)).join(stored, reports.KEY, "left"))
+    origin = F.when(F.col("before").isNull(), "inserted").when(F.col("leeway") > 0, "uncertain").otherwise("replaced")
+    changes.replace(BACKFILLED_ROWS, both.select(*reports.KEY, origin.alias("origin"), "before.*"))
+    mended = {name: F.least(F.greatest(f"before.{name}", name), F.col(name) + F.col("leeway")) for name in counters}
+    reports.overwrite_in_report(changes, report, both.withColumns(mended))
+
+
+def _recount_family(changes: Transaction, events: DataFrame, family: str) -> None:
+    """Recounts one family of counters. Those of the other, whose report stays as it is, keep their stored hits.
+
+    A key does not tell its family, so counters that no event backs are dropped from both.
+    """
+    stored = changes.read(first_seen.SEEN_COUNTERS).select("counter_key", F.col("hits").alias("stored_hits"))
+    hits = F.when(F.col("family") == family, F.col("hits")).otherwise(F.col("stored_hits"))
+    counters = first_seen.all_hits(events).join(stored, "counter_key", "left").withColumn("hits", hits)
+    changes.clear(first_seen.SEEN_COUNTERS)
+    first_seen.save_hits(changes, counters.dropna(subset="hits"))
+
+
+def _note_late_rows(changes: Transaction, rows: DataFrame, indicator_name: str) -> None:
+    """A recount includes the late rows, so a later catch-up must not add them again."""
+    if offsets.INDICATOR in changes.offsets:
+        late_rows.take_in(changes, late_rows.missed_rows(rows, changes.base), indicator_name)

@@ -1,25 +1,27 @@
-"""The stored daily reports. They have one row per application and day, so a change rewrites them whole."""
+"""The stored daily reports, with one row per application and day.
+
+A tick appends only its own amounts, and reading adds them up. So a tick neither reads nor rewrites other days.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from webtally.operators.upsert import upsert
+from webtally.operators.upsert import summed_by, upsert
 from webtally.sinks.store import Table, Transaction
 from webtally.sources.exports import SCHEMAS
 
 KEY = ["aid", "report_date"]
 
-COMMON_REPORT = Table("common_report", SCHEMAS["common_report"])
-COME_REPORT = Table("come_report", SCHEMAS["come_report"])
+COMMON_REPORT = Table("common_report", SCHEMAS["common_report"], fold=summed_by(*KEY))
+COME_REPORT = Table("come_report", SCHEMAS["come_report"], fold=summed_by(*KEY))
 
 COUNTERS = {COMMON_REPORT: ("pv", "uv"), COME_REPORT: ("come3", "come5", "come7")}
 
 
 def add_to_report(changes: Transaction, report: Table, amounts: DataFrame) -> None:
-    """Adds those of the report's counters that `amounts` has; its other counters and rows stay as they are."""
-    given = {counter: counter for counter in COUNTERS[report] if counter in amounts.columns}
-    changes.replace(report, upsert(changes.read(report), amounts, KEY, add=given))
+    """Adds those of the report's counters that `amounts` has, and 0 to the others. A null counter counts as 0."""
+    changes.append(report, report.conform(amounts).fillna(0, COUNTERS[report]))
 
 
 def overwrite_in_report(changes: Transaction, report: Table, totals: DataFrame) -> None:

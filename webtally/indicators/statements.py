@@ -14,7 +14,6 @@ from webtally.indicators import reports
 from webtally.operators.counting import rows_per_day
 from webtally.operators.joins import lookup, prefilter
 from webtally.operators.records import with_report_aid
-from webtally.operators.upsert import upsert
 from webtally.sinks.store import Snapshot, Table, Transaction
 from webtally.sources.exports import SCHEMAS
 
@@ -28,6 +27,11 @@ APPLIED_STATEMENTS = Table(
     sort_by=("update_id",),
     rebalance=True,
 )
+LAST_SETS = Table(
+    "last_sets",
+    "aid bigint, report_date date, counter_name string, issued struct<issued_at: timestamp, update_id: bigint>",
+    fold=lambda rows: rows.groupBy(*COUNTER).agg(F.max("issued").alias("issued")),
+)
 REJECTED_STATEMENTS = Table(
     "rejected_statements",
     f"{SCHEMAS['report_updates']}, reason string",
@@ -46,11 +50,10 @@ def apply_statements(changes: Transaction, statements: DataFrame) -> None:
     fresh = changes.cache(valid.distinct().join(prefilter(earlier, valid, "update_id"), "update_id", "left_anti"))
     changes.append(APPLIED_STATEMENTS, fresh)
 
-    effects = changes.cache(_effects(fresh, earlier))
+    amounts = changes.cache(_amounts(changes, fresh, earlier).groupBy(*COUNTER).agg(F.sum("amount").alias("amount")))
     for report, names in reports.COUNTERS.items():
-        add, overwrite = ({name: f"{kind}_{name}" for name in names} for kind in ("add", "set"))
-        concerned = effects.dropna(how="all", subset=list(add.values()))
-        changes.replace(report, upsert(changes.read(report), concerned, reports.KEY, add=add, overwrite=overwrite))
+        own = amounts.where(F.col("counter_name").isin(*names)).groupBy(*reports.KEY)
+        reports.add_to_report(changes, report, own.pivot("counter_name", list(names)).sum("amount"))
 
 
 def both_reports(state: Snapshot) -> DataFrame:
@@ -61,29 +64,34 @@ def both_reports(state: Snapshot) -> DataFrame:
 
 def updated_counters(state: Snapshot) -> DataFrame:
     """Each counter that a statement has named, with its value and the id of the 'set' that it builds on."""
-    values = _all_counters(state).unpivot(reports.KEY, COUNTER_NAMES, "counter_name", "counter_value")
     last_set = F.max(F.when(_is("set"), _order()))["update_id"].alias("last_set_id")
-    return values.join(state.read(APPLIED_STATEMENTS).groupBy(*COUNTER).agg(last_set), COUNTER)
+    return _counter_values(state).join(state.read(APPLIED_STATEMENTS).groupBy(*COUNTER).agg(last_set), COUNTER)
 
 
-def _effects(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Per report row, what to overwrite each counter with (`set_pv`, ...) and what to add to it (`add_pv`, ...).
+def _amounts(changes: Transaction, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Rows of a counter and an `amount`, which together have the effect of the fresh statements.
 
-    A 'set' that arrives late brings the 'inc's after it back into play, even those that were applied already.
+    A counter with a new last 'set' starts over: its value is taken back, and the 'inc's after that 'set' count again,
+    even those that were applied already. Only for such counters are earlier statements and the reports read.
     """
-    known = fresh.withColumn("is_fresh", F.lit(True)).unionByName(earlier.withColumn("is_fresh", F.lit(False)))
-    last_sets = known.where(_is("set")).groupBy(*COUNTER)
-    last_sets = last_sets.agg(F.max(F.struct(_order().alias("order"), "amount", "is_fresh")).alias("last_set"))
-    placed = lookup(known, last_sets, COUNTER, spread_by="update_id")
-
-    last_set = F.col("last_set")
-    is_added = _is("inc") & (last_set.isNull() | (_order() > last_set["order"]))
-    effects = []
-    for name in COUNTER_NAMES:
-        is_named = F.col("counter_name") == name
-        effects.append(F.max(F.when(is_named & last_set["is_fresh"], last_set["amount"])).alias(f"set_{name}"))
-        effects.append(F.sum(F.when(is_named, F.when(is_added, F.col("amount")).otherwise(0))).alias(f"add_{name}"))
-    return placed.where(F.col("is_fresh") | last_set["is_fresh"]).groupBy(*reports.KEY).agg(*effects)
+    sets = fresh.where(_is("set")).select(*COUNTER, _order().alias("issued"), F.lit(True).alias("is_new"))
+    known_sets = prefilter(changes.base.unfolded(LAST_SETS), fresh, *COUNTER).withColumn("is_new", F.lit(False))
+    newest = F.max(F.struct("issued", "is_new")).alias("newest")
+    last_sets = changes.cache(sets.unionByName(known_sets).groupBy(*COUNTER).agg(newest).select(*COUNTER, "newest.*"))
+    in_force = F.col("issued").isNull() | (_order() >= F.col("issued"))
+    amounts = lookup(fresh, last_sets, COUNTER, spread_by="update_id").where(in_force).select(*COUNTER, "amount")
+
+    renewed = last_sets.where("is_new")
+    if renewed.isEmpty():
+        return amounts
+    changes.append(LAST_SETS, renewed)
+    again = lookup(prefilter(earlier, renewed, *COUNTER), renewed, COUNTER, "update_id", "inner").where(in_force)
+    taken_back = _counter_values(changes.base).join(renewed, COUNTER).select(*COUNTER, -F.col("counter_value"))
+    return amounts.union(again.select(*COUNTER, "amount")).union(taken_back)
+
+
+def _counter_values(state: Snapshot) -> DataFrame:
+    return _all_counters(state).unpivot(reports.KEY, COUNTER_NAMES, "counter_name", "counter_value")
 
 
 def _all_counters(state: Snapshot) -> DataFrame:

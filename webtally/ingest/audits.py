@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from webtally.functions import clock, json_lines, keys
 from webtally.ingest.lines import parse_lines, valid
+from webtally.operators.joins import prefilter
+from webtally.session import materialize
 
 JSON_TYPES = ("string", "number", "boolean", "nested", "null")
 
@@ -14,10 +16,13 @@ JSON_TYPES = ("string", "number", "boolean", "nested", "null")
 def key_collisions(lines: DataFrame) -> DataFrame:
     """Row keys that several valid lines share: a 'clash' of users, an 'overwrite' by another event, or a 'resend'.
 
-    Texts are compared by their SHA-256, so that they stay out of the shuffle.
+    Texts are compared by their SHA-256, so that they stay out of the shuffle. So do the keys with a single line.
     """
     keyed = valid(parse_lines(lines)).withColumn("digest", F.unhex(F.sha2("line_text", 256)))
-    counts = keyed.groupBy("row_key").agg(
+    narrow = materialize(keyed.select("row_key", "file_path", "byte_offset", "digest", "uid"), "line-keys")
+    repeated = narrow.groupBy("row_key").count().where(F.col("count") > 1)
+    suspects = prefilter(narrow, repeated, "row_key")
+    counts = suspects.groupBy("row_key").agg(
         F.count_distinct("file_path", "byte_offset").alias("line_count"),
         F.count_distinct("file_path").alias("file_count"),
         F.count_distinct("digest").alias("text_count"),

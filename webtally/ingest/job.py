@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from webtally import offsets, polling
@@ -32,30 +32,26 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LogTableSink:
-    """Writes parsed lines to the log table or the quarantine, and notes their newest time.
-
-    The indicators follow that time and never go back. With `distrust_future`, a line dated after the present is
-    stored but not noted, so that one collector's wrong clock can't make them skip the days between.
-    """
+    """Writes parsed lines to the log table or the quarantine."""
 
     fail_on_bad_line: bool = False
-    distrust_future: bool = True
 
     def __call__(self, changes: Transaction, parsed: DataFrame) -> None:
         lines.quarantine(changes, parsed, self.fail_on_bad_line)
-        valid = lines.valid(parsed)
-        log_table.write_lines(changes, valid)
-        if self.distrust_future:
-            valid = valid.where(F.col("log_ms") <= _now_ms())
-        _advance(changes, offsets.NEWEST_LINE, valid.agg(F.max("log_ms")).first()[0])
+        log_table.write_lines(changes, lines.valid(parsed))
 
 
 @dataclass(frozen=True)
 class IngestJob:
     """Passes each line of the log files to `sink` once, and keeps the read positions in the same `store`.
 
-    `start_day` matters only until the store has saved a newest folder. A backlog is committed in batches of date
-    folders, each ending once it has `commit_bytes`, which bounds the cache and the work that a crash can waste.
+    `start_day` matters only until the store has saved a newest folder. The unread bytes are taken by folder and path,
+    and each commit has the lines that start in the next `commit_bytes` of them. That bounds the cache and the work
+    that a crash can waste, however large a folder or a file is.
+
+    The indicators follow the newest line's time, and the next pass starts from the newest folder. Neither goes back.
+    With `distrust_future`, lines and folders dated after the present are read but move no offset, so that one wrong
+    clock can't make the jobs skip the days between. The store counts such lines as FUTURE_LINES.
     """
 
     store: Store
@@ -63,26 +59,28 @@ class IngestJob:
     sink: LineSink = LogTableSink()
     commit_bytes: int = COMMIT_BYTES
     poll_seconds: float = POLL_SECONDS
+    distrust_future: bool = True
 
     def catch_up(self, source: LogSource) -> None:
         """One pass over all that is unread."""
         saved = self.store.snapshot()
         first_day = seeks.first_folder_day(saved.offsets, self.start_day)
         ranges = seeks.pending_ranges(source.files(first_day), saved.read(seeks.FILE_SEEKS), first_day)
-        with cached(ranges.withColumn("day_ms", clock.midnight_ms(F.col("folder_day")))) as plan:
+        with cached(_in_reading_order(ranges)) as plan:
             folders = _folder_sizes(plan)
-            for days in _batches(folders, self.commit_bytes):
-                unread = plan.where(F.col("day_ms").between(days[0], days[-1]) & (F.col("pending_bytes") > 0))
+            if not folders:
+                return
+            *starts, total = accumulate((folder.pending_bytes for folder in folders), initial=0)
+            folder_starts = {folder.day_ms: start for folder, start in zip(folders, starts)}
+            for first in range(0, max(total, 1), self.commit_bytes):
+                end = min(first + self.commit_bytes, total)
                 with self.store.transaction() as changes:
-                    parsed = parse_once(changes, source.lines(unread))
-                    self.sink(changes, parsed)
-                    seeks.save_seeks(changes, parsed)
-                    # A stray folder dated in the future must not hide the real ones from the next pass.
-                    _advance(changes, offsets.SEEK_DAY, max((day for day in days if day <= _now_ms()), default=None))
-                    if days[-1] == folders[-1].day_ms:
+                    self._read(changes, source.lines(_clipped(plan, folder_starts, first, end)))
+                    self._note_folders(changes, [day for day, start in folder_starts.items() if start <= end])
+                    if end == total:
                         _report_shrunk_files(changes, plan, sum(folder.shrunk_files for folder in folders))
                         finish_pass(changes)
-                _log.info("read the folders %s to %s", clock.date_at(days[0]), clock.date_at(days[-1]))
+                _log.info("read %d of %d new bytes", end, total)
 
     def follow(self, root: LogRoot, should_stop: polling.ShouldStop) -> None:
         """Polls a log root, and runs a pass whenever a file has appeared or changed its length."""
@@ -92,6 +90,16 @@ class IngestJob:
 
         polling.poll(polling.on_change(listing, lambda: self.catch_up(root)), self.poll_seconds, should_stop)
 
+    def _read(self, changes: Transaction, new_lines: DataFrame) -> None:
+        parsed = parse_once(changes, new_lines)
+        self.sink(changes, parsed)
+        note_newest_line(changes, parsed, self.distrust_future)
+        seeks.save_seeks(changes, parsed)
+
+    def _note_folders(self, changes: Transaction, days_ms: list[int]) -> None:
+        trusted = [day_ms for day_ms in days_ms if day_ms <= clock.now_ms() or not self.distrust_future]
+        _advance(changes, offsets.SEEK_DAY, max(trusted, default=None))
+
 
 def parse_once(changes: Transaction, new_lines: DataFrame) -> DataFrame:
     """Parsed lines, kept for the several tables that a sink writes. Only those it may quarantine keep their text."""
@@ -101,10 +109,28 @@ def parse_once(changes: Transaction, new_lines: DataFrame) -> DataFrame:
     return changes.cache(lines.parse_lines(new_lines).select(*place, "reason", text, *event))
 
 
+def note_newest_line(changes: Transaction, parsed: DataFrame, distrust_future: bool = True) -> None:
+    """Keeps the newest time of the valid lines for `finish_pass`; see `IngestJob` for `distrust_future`."""
+    is_future = F.col("log_ms") > clock.now_ms() if distrust_future else F.lit(False)
+    trusted_ms = F.when(~is_future, F.col("log_ms"))
+    newest_ms, future = lines.valid(parsed).agg(F.max(trusted_ms), F.count_if(is_future)).first()
+    _advance(changes, offsets.NEWEST_LINE, newest_ms)
+    if future:
+        _log.warning("%d lines are dated in the future and move no offset", future)
+        changes.offsets[offsets.FUTURE_LINES] = changes.offsets.get(offsets.FUTURE_LINES, 0) + future
+
+
 def finish_pass(changes: Transaction) -> None:
     """Lets the indicators move on. Doing so midway would lose the late lines in folders that are still unread."""
     _advance(changes, offsets.INGEST, changes.offsets.get(offsets.NEWEST_LINE))
-    changes.offsets[offsets.LAST_PASS] = _now_ms()
+    changes.offsets[offsets.LAST_PASS] = clock.now_ms()
+
+
+def _in_reading_order(ranges: DataFrame) -> DataFrame:
+    """Adds each file's `day_ms`, and the unread `bytes_before` it in that folder."""
+    earlier = Window.partitionBy("folder_day").orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
+    bytes_before = F.zeroifnull(F.sum("pending_bytes").over(earlier))
+    return ranges.withColumns({"day_ms": clock.midnight_ms(F.col("folder_day")), "bytes_before": bytes_before})
 
 
 def _folder_sizes(plan: DataFrame) -> list[Row]:
@@ -115,16 +141,16 @@ def _folder_sizes(plan: DataFrame) -> list[Row]:
     return sorted(sizes.collect())
 
 
-def _batches(folders: list[Row], commit_bytes: int) -> list[list[int]]:
-    """The `day_ms` of the folders in each batch."""
-    batches, size = [], commit_bytes
-    for folder in folders:
-        if size >= commit_bytes:
-            batches.append([])
-            size = 0
-        batches[-1].append(folder.day_ms)
-        size += folder.pending_bytes
-    return batches
+def _clipped(plan: DataFrame, folder_starts: dict[int, int], first: int, end: int) -> DataFrame:
+    """The parts of the files that lie from `first` to `end`, counted along all unread bytes."""
+    starts = F.create_map(*(F.lit(number).cast("bigint") for entry in folder_starts.items() for number in entry))
+    shift = F.col("start_byte") - starts[F.col("day_ms")] - F.col("bytes_before")
+    return plan.select(
+        "file_path",
+        F.greatest("start_byte", shift + first).alias("start_byte"),
+        F.least("end_byte", shift + end).alias("end_byte"),
+        F.col("end_byte").alias("file_bytes"),
+    ).where(F.col("start_byte") < F.col("end_byte"))
 
 
 def _report_shrunk_files(changes: Transaction, plan: DataFrame, count: int) -> None:
@@ -137,7 +163,3 @@ def _report_shrunk_files(changes: Transaction, plan: DataFrame, count: int) -> N
 def _advance(changes: Transaction, name: str, reached_ms: int | None) -> None:
     if reached_ms is not None:
         changes.offsets[name] = max(reached_ms, changes.offsets.get(name, reached_ms))
-
-
-def _now_ms() -> int:
-    return int(time.time() * clock.SECOND_MS)

@@ -3,7 +3,7 @@
 Writing to a key overwrites the cells that the line has and leaves the others. Ingest only appends one write per
 line, filed under its key's day, and needs no shuffle. The writes of a key are merged when it is read: per cell, the
 line with the greatest path and offset wins, and any line wins over an imported row. So reading a line twice, or
-reading files in another order, changes nothing.
+reading files in another order, changes nothing. Few keys have a second write, and only these are shuffled.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webtally import offsets
 from webtally.functions import clock, keys
 from webtally.ingest.lines import FIXED_CELLS
 from webtally.offsets import Slice
+from webtally.operators.bloom import might_occur_in
 from webtally.operators.records import keyed_rows
 from webtally.operators.upsert import last_given
 from webtally.sinks.store import Snapshot, Table, Transaction
@@ -30,40 +32,48 @@ LOG_WRITES = Table(
 )
 # An exported table, one row per key, that a store reads where it lies. `import_rows` makes slices of it cheaper.
 ADOPTED_LOG = Table("log_rows", SCHEMAS["log_rows"])
+IMPORTED_ROWS = Table(
+    "imported_rows", f"{SCHEMAS['log_rows']}, key_ms bigint, key_day date", day_column="key_day", sort_by=("key_ms",)
+)
 # Imported rows whose keys hold no time, and which are therefore in no slice.
 UNDATED_ROWS = Table("undated_rows", SCHEMAS["log_rows"], rebalance=True)
 
 
 def write_lines(changes: Transaction, valid_lines: DataFrame) -> None:
-    log_ms = F.col("log_ms")
-    columns = {"written_at": F.current_timestamp(), "key_ms": log_ms, "key_day": clock.day_of(log_ms)}
+    """Each commit has a later `written_at` than the one before, which tells exactly what a tick has seen."""
+    log_ms, written_ms = F.col("log_ms"), max(clock.now_ms(), changes.offsets.get(offsets.LAST_WRITE, 0) + 1)
+    changes.offsets[offsets.LAST_WRITE] = written_ms
+    columns = {"written_at": F.timestamp_millis(F.lit(written_ms)), "key_ms": log_ms, "key_day": clock.day_of(log_ms)}
     changes.append(LOG_WRITES, valid_lines.withColumns(columns))
 
 
 def import_rows(changes: Transaction, rows: DataFrame) -> None:
     """Copies an exported log table into the store, filed by day."""
     dated = keyed_rows(rows).withColumn("key_day", clock.day_of(F.col("key_ms")))
-    changes.append(LOG_WRITES, dated.repartitionByRange("key_ms"))
+    changes.append(IMPORTED_ROWS, dated.repartitionByRange("key_ms"))
     changes.append(UNDATED_ROWS, rows.where(~keyed_between()))
 
 
 def read_log(snapshot: Snapshot, span: Slice | None = None) -> DataFrame:
     """One row per key, of the whole table or of a slice, for which only the folders of its days are opened.
 
-    Adopted rows take part in the merge, and so in a shuffle, only on days that ingest has written to.
+    Adopted and imported rows take part in the merge only on days that ingest has written to.
     """
+
+    def filed(table: Table) -> DataFrame:
+        rows = snapshot.unfolded(table, _stored_days(snapshot, table, span))
+        return rows.where(F.col("key_ms").between(span.start_ms, span.end_ms - 1)) if span else rows
+
     adopted = snapshot.read(ADOPTED_LOG)
-    if span:
-        days, adopted = _stored_days(snapshot, span), adopted.where(keyed_between(*span))
-        writes = snapshot.unfolded(LOG_WRITES, days).where(F.col("key_ms").between(span.start_ms, span.end_ms - 1))
-    else:
-        days, adopted = snapshot.days(LOG_WRITES), adopted.unionByName(snapshot.read(UNDATED_ROWS))
-        writes = snapshot.unfolded(LOG_WRITES)
+    adopted = adopted.where(keyed_between(*span)) if span else adopted.unionByName(snapshot.read(UNDATED_ROWS))
+    if snapshot.days(IMPORTED_ROWS):
+        adopted = adopted.unionByName(filed(IMPORTED_ROWS).select(*adopted.columns))
+    days = _stored_days(snapshot, LOG_WRITES, span)
     if not days:
         return adopted
     day_text = keys.key_time_text(F.col("row_key")).substr(1, len("yyyyMMdd"))
     shares_day = day_text.isin([day.replace("-", "") for day in days])
-    merged = merged_rows(writes.unionByName(adopted.where(shares_day), allowMissingColumns=True))
+    merged = merged_rows(filed(LOG_WRITES).unionByName(adopted.where(shares_day), allowMissingColumns=True))
     return adopted.where(~shares_day).unionByName(merged.drop("line_count"))
 
 
@@ -71,40 +81,61 @@ def skip_empty_days(snapshot: Snapshot, span: Slice) -> int:
     """The first key time of a slice that the table may have a row for, as far as its folders tell."""
     if ADOPTED_LOG.name in snapshot.parts:
         return span.start_ms
-    starts = (clock.start_of(date.fromisoformat(day)) for day in _stored_days(snapshot, span))
+    days = _stored_days(snapshot, LOG_WRITES, span) | _stored_days(snapshot, IMPORTED_ROWS, span)
+    starts = (clock.start_of(date.fromisoformat(day)) for day in days)
     return max(min(starts, default=span.end_ms), span.start_ms)
 
 
 def merged_rows(writes: DataFrame) -> DataFrame:
-    """One row per key, with the `line_count` written to it. Spark drops the join if `more_cells` is not selected."""
+    """One row per key, with the `line_count` written to it and the `written_at` of the first write."""
+    is_shared = _may_share_key(writes)
+    shared = writes.where(is_shared)
+    fixed = shared.groupBy("row_key").agg(
+        F.min("written_at").alias("written_at"),
+        *[last_given(column, _position()) for column in FIXED_CELLS.values()],
+        F.count("file_path").alias("line_count"),
+    )
+    # Spark drops this join if `more_cells` is not selected.
     more_cells = F.sort_array(F.collect_list(F.struct("cell_name", "cell_value"))).alias("more_cells")
-    return _fixed_cells(writes).join(_other_cells(writes).groupBy("row_key").agg(more_cells), "row_key", "left")
+    others = _last_values(_cells(shared, F.col("more_cells"))).groupBy("row_key").agg(more_cells)
+    merged = fixed.join(others, "row_key", "left")
 
+    is_line = F.col("file_path").isNotNull()
+    own_cells = F.when(~is_line, F.col("more_cells")).when(F.array_size("more_cells") > 0, F.sort_array("more_cells"))
+    single = writes.where(~is_shared).withColumns({"line_count": is_line.cast("bigint"), "more_cells": own_cells})
+    return merged.unionByName(single.select(*merged.columns))
 
-def merged_cells(writes: DataFrame) -> DataFrame:
+
+def merged_cells(line_writes: DataFrame) -> DataFrame:
     """One row per key and `cell_name`, with its `cell_value`."""
-    members = [F.col(column).alias(member) for member, column in FIXED_CELLS.items()]
-    fixed = _fixed_cells(writes).unpivot("row_key", members, "cell_name", "cell_value")
-    return fixed.dropna(subset="cell_value").unionByName(_other_cells(writes))
+    fixed = [
+        F.struct(F.lit(member).alias("cell_name"), F.col(column).alias("cell_value"))
+        for member, column in FIXED_CELLS.items()
+    ]
+    cells = _cells(line_writes, F.concat(F.array(*fixed), F.coalesce("more_cells", F.array())))
+    is_shared = _may_share_key(line_writes)
+    return _last_values(cells.where(is_shared)).unionByName(cells.where(~is_shared).drop("file_path", "byte_offset"))
+
+
+def _stored_days(snapshot: Snapshot, table: Table, span: Slice | None) -> set[str]:
+    if not span:
+        return snapshot.days(table)
+    first, last = (clock.date_at(ms).isoformat() for ms in (span.start_ms, span.end_ms - 1))
+    return {day for day in snapshot.days(table) if first <= day <= last}
 
 
-def _stored_days(snapshot: Snapshot, span: Slice) -> set[str]:
-    first, last = (clock.date_at(ms).isoformat() for ms in (span.start_ms, span.end_ms - 1))
-    return {day for day in snapshot.days(LOG_WRITES) if first <= day <= last}
+def _may_share_key(writes: DataFrame) -> Column:
+    """Holds for all writes of the keys that have several, and for few others. Finding out shuffles only the keys."""
+    return might_occur_in(writes.groupBy("row_key").count().where(F.col("count") > 1), "row_key")
 
 
-def _fixed_cells(writes: DataFrame) -> DataFrame:
-    return writes.groupBy("row_key").agg(
-        F.max("written_at").alias("written_at"),
-        *[last_given(column, _position()) for column in FIXED_CELLS.values()],
-        F.count("file_path").alias("line_count"),
-    )
+def _cells(writes: DataFrame, cells: Column) -> DataFrame:
+    listed = writes.select("row_key", "file_path", "byte_offset", F.inline(cells))
+    return listed.dropna(subset=["cell_name", "cell_value"])
 
 
-def _other_cells(writes: DataFrame) -> DataFrame:
-    cells = writes.select("row_key", "file_path", "byte_offset", F.inline("more_cells"))
-    given = cells.dropna(subset=["cell_name", "cell_value"])
-    return given.groupBy("row_key", "cell_name").agg(F.max_by("cell_value", _position()).alias("cell_value"))
+def _last_values(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("row_key", "cell_name").agg(F.max_by("cell_value", _position()).alias("cell_value"))
 
 
 def _position() -> Column:

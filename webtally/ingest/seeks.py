@@ -13,7 +13,12 @@ from webtally.functions import clock, keys
 from webtally.sinks.store import Table, Transaction
 from webtally.sources.exports import SCHEMAS
 
-FILE_SEEKS = Table("file_seeks", SCHEMAS["file_seeks"])
+# A pass writes only the seeks that it has moved.
+FILE_SEEKS = Table(
+    "file_seeks",
+    SCHEMAS["file_seeks"],
+    fold=lambda rows: rows.groupBy("path_md5").agg(F.max("seek_bytes").alias("seek_bytes")),
+)
 
 # The day that the first run starts from, unless it is given another.
 DEFAULT_START_DAY = date(2019, 3, 4)
@@ -58,4 +63,4 @@ def advanced_seeks(seeks: DataFrame, reached: DataFrame) -> DataFrame:
 def save_seeks(changes: Transaction, lines: DataFrame) -> None:
     """Moves each file's seek to the end of the last of these lines."""
     reached = lines.groupBy("file_path").agg(F.max(F.col("byte_offset") + F.col("line_bytes")).alias("seek_bytes"))
-    changes.replace(FILE_SEEKS, advanced_seeks(changes.read(FILE_SEEKS), reached))
+    changes.append(FILE_SEEKS, reached.withColumn("path_md5", F.md5("file_path")))

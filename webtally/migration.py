@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from webtally import offsets
 from webtally.functions import clock
 from webtally.indicators.first_seen import SEEN_COUNTERS
-from webtally.indicators.profiles import USER_PROFILES
+from webtally.indicators.profiles import IMPORTED_PROFILES, USER_PROFILES
 from webtally.indicators.reports import COME_REPORT, COMMON_REPORT
 from webtally.ingest.log_table import import_rows, read_log
 from webtally.ingest.seeks import FILE_SEEKS
@@ -49,6 +49,7 @@ def import_state(folder: str, store: Store) -> None:
     with store.transaction() as changes:
         for table in (USER_PROFILES, COMMON_REPORT, COME_REPORT):
             changes.append(table, read_table(store.spark, folder, table.name))
+        changes.append(IMPORTED_PROFILES, read_table(store.spark, folder, USER_PROFILES.name))
         changes.adopt(SEEN_COUNTERS, table_path(folder, SEEN_COUNTERS.name))
         changes.offsets.update(saved)
 

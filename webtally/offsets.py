@@ -12,8 +12,11 @@ NEWEST_LINE = "newest_line"  # the newest log time that ingest has stored
 INGEST = "ingest"  # the same as of its last finished pass; the indicators follow this one
 SEEK_DAY = "seek_day"  # the newest date folder that ingest has read
 LAST_PASS = "last_pass"  # when ingest last finished a pass, by the clock: its sign of life
+LAST_WRITE = "last_write"  # the `written_at` of the newest lines in the log table
 INDICATOR = "indicator"  # the key time before which the indicators have counted everything
-TIMES = (NEWEST_LINE, INGEST, SEEK_DAY, LAST_PASS, INDICATOR)
+TIMES = (NEWEST_LINE, INGEST, SEEK_DAY, LAST_PASS, LAST_WRITE, INDICATOR)
+# No time, but the number of stored lines that were dated in the future and so moved no offset.
+FUTURE_LINES = "future_lines"
 
 # The indicators stay three minutes behind ingest, so that slower collectors can catch up, and wait for a full minute.
 LATE_WAIT_MS = 3 * MINUTE_MS

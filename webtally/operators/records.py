@@ -69,7 +69,7 @@ def registration_day(reg_time: Column) -> Column:
 
 
 def as_log_view(log_events: DataFrame) -> DataFrame:
-    """Events in the shape that SQL indicators query. `dt.regTime` and `ext.render` are theirs to fill."""
+    """Events in the shape that SQL indicators query. `SqlIndicators` fills `dt.regTime` and `ext.render`."""
     dt = F.struct(
         clock.iso_text(F.col("local_ms")).alias("time"),
         F.col("report_date").cast("string").alias("date"),

@@ -42,6 +42,17 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+@contextmanager
+def job_description(spark: SparkSession, description: str) -> Iterator[None]:
+    """Labels the Spark jobs that a block starts."""
+    before = spark.sparkContext.getLocalProperty("spark.job.description")
+    spark.sparkContext.setJobDescription(description)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setJobDescription(before)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -81,9 +81,15 @@ def reached_positions(blocks: DataFrame) -> DataFrame:
     )
 
 
-def along_files(blocks: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-    """Adds these sums over each file's blocks, up to and including the block."""
-    return running(blocks, ["file_path"], ["block_no"], totals=totals, block=_run())
+def along_files(blocks: DataFrame, totals: Mapping[str, Column], opening: DataFrame | None = None) -> DataFrame:
+    """Adds these sums over each file's blocks, up to and including the block, on top of the file's `opening`."""
+    return running(blocks, ["file_path"], ["block_no"], totals=totals, opening=opening, block=_run())
+
+
+def without_gaps(blocks: DataFrame) -> DataFrame:
+    """All blocks of some files, numbered 0, 1, 2 and so on in each."""
+    counted = along_files(blocks, {"blocks_here": F.lit(1)})
+    return counted.withColumn("block_no", F.col("blocks_here") - 1).select(*blocks.columns)
 
 
 def _characters() -> Column:

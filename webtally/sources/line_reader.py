@@ -1,7 +1,7 @@
 """Reads the lines of byte ranges inside a task. Spark's own text source knows neither offsets nor open files.
 
-A range owns the lines whose LF lies in it. Adjacent ranges thus share no line and miss none, and an unfinished
-last line belongs to a later range.
+A range owns the lines that start in it. Adjacent ranges thus share no line and miss none. A line whose LF is not
+within the listed `file_bytes` is left for a later pass, even if the file has grown since.
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 
 SCHEMA = "file_path string, byte_offset bigint, line_bytes bigint, line_text string"
-LOOK_BACK_BYTES = 1 << 16
+LOOK_AHEAD_BYTES = 1 << 16
 
 
 def read_chunks(filesystem: FileSystem, root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in (chunk for batch in batches for chunk in batch.to_pylist()):
         with filesystem.open_input_file(f"{root}/{chunk['file_path']}") as file:
-            first_byte, data = _whole_lines(file, chunk["start_byte"], chunk["end_byte"])
+            first_byte, data = _whole_lines(file, chunk["start_byte"], chunk["end_byte"], chunk["file_bytes"])
         ends = np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")) + 1
         sizes = np.diff(ends, prepend=0)
         texts = data.decode(errors="replace").replace("\r\n", "\n").split("\n")[:-1]
@@ -30,15 +30,15 @@ def read_chunks(filesystem: FileSystem, root: str, batches: Iterable[pa.RecordBa
             )
 
 
-def _whole_lines(file: pa.NativeFile, start: int, end: int) -> tuple[int, bytes]:
-    """Where the range's first line starts, and the bytes from there to its last LF."""
-    data = file.read_at(end - start, start)
-    parts = [data[: data.rfind(b"\n") + 1]]
-    while parts[0] and start > 0:
-        step = min(start, LOOK_BACK_BYTES)
-        _, line_feed, head = file.read_at(step, start - step).rpartition(b"\n")
-        parts.append(head)
-        start -= len(head)
-        if line_feed:
-            break
-    return start, b"".join(reversed(parts))
+def _whole_lines(file: pa.NativeFile, start: int, end: int, file_bytes: int) -> tuple[int, bytes]:
+    """Where the range's first line starts, and the bytes from there to the end of its last whole line."""
+    # The byte before the range tells whether it starts with a line.
+    data = file.read_at(end - start + 1, start - 1) if start else b"\n" + file.read_at(end, 0)
+    skipped, _, data = data.partition(b"\n")
+    first_byte, parts = start + len(skipped), [data]
+    while parts[-1] and not parts[-1].endswith(b"\n") and end < file_bytes:
+        rest, line_feed, _ = file.read_at(min(LOOK_AHEAD_BYTES, file_bytes - end), end).partition(b"\n")
+        parts.append(rest + line_feed)
+        end += len(rest)
+    data = b"".join(parts)
+    return first_byte, data[: data.rfind(b"\n") + 1]

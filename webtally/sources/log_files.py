@@ -35,7 +35,10 @@ class LogSource(Protocol):
         """`file_path` below the root and `file_bytes` of at least the log files from this day's folder on."""
 
     def lines(self, ranges: DataFrame) -> DataFrame:
-        """The whole lines in each `file_path` between `start_byte` and `end_byte`, as in `line_reader.SCHEMA`."""
+        """The lines of each `file_path` that start from `start_byte` to before `end_byte` and end within `file_bytes`.
+
+        Their columns are those of `line_reader.SCHEMA`.
+        """
 
 
 class LogRoot:
@@ -114,4 +117,5 @@ def _chunks(ranges: DataFrame, chunk_bytes: int) -> DataFrame:
         "file_path",
         F.greatest(start, number * chunk_bytes).alias("start_byte"),
         F.least(end, (number + 1) * chunk_bytes).alias("end_byte"),
+        "file_bytes",
     )

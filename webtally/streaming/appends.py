@@ -10,38 +10,67 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webtally.indicators.direct import count_lines
-from webtally.ingest.job import LineSink, LogTableSink, finish_pass, parse_once
+from webtally.indicators.direct import report_sink
+from webtally.ingest.job import LineSink, LogTableSink, finish_pass, note_newest_line, parse_once
+from webtally.operators.joins import prefilter
 from webtally.sinks.store import Table, Transaction
-from webtally.sources.blocks import cut_lines, finished_lines
+from webtally.sources.blocks import along_files, cut_lines, finished_lines
 from webtally.streaming.job import StreamJob
 
+
+def _latest_per_file(rows: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("last_block", "byte_offset", "payload")).alias("latest")
+    return rows.groupBy("file_path").agg(latest).select("file_path", "latest.*")
+
+
 # Per file, the byte offset that has been read and the unfinished line that starts there.
 OPEN_LINES = Table(
-    "open_lines", "file_path string, byte_offset bigint, payload binary, last_block bigint", rebalance=True
+    "open_lines",
+    "file_path string, byte_offset bigint, payload binary, last_block bigint",
+    fold=_latest_per_file,
+    rebalance=True,
 )
+# Blocks that have overtaken an earlier one of their file.
+WAITING_BLOCKS = Table("waiting_blocks", "file_path string, block_no bigint, payload binary")
 
 
 class BlockOutOfOrder(ValueError):
-    """A block came in a later batch than one that follows it in its file, so lines may have been cut wrongly."""
+    """A block came under a number that its file has already passed, so the file is not what was read of it."""
 
 
 def line_job(name: str, sink: LineSink) -> StreamJob:
-    """A job that hands each line to `sink` once its LF has arrived. Within a batch, blocks may be in any order."""
+    """A job that hands each line to `sink` once its LF and all blocks before it have arrived.
+
+    A file's blocks are numbered from 0 without gaps, and may arrive in any order.
+    """
     return StreamJob(name, "log_appends", partial(_pass_on_lines, sink))
 
 
-def _pass_on_lines(sink: LineSink, changes: Transaction, blocks: DataFrame) -> None:
-    open_lines = changes.read(OPEN_LINES)
-    first_blocks = blocks.groupBy("file_path").agg(F.min("block_no").alias("block_no"))
-    if stray := first_blocks.join(open_lines, "file_path").where(F.col("block_no") <= F.col("last_block")).first():
-        raise BlockOutOfOrder(f"block {stray.block_no} of {stray.file_path} after block {stray.last_block}")
+def report_job(keep_days: int | None = None) -> StreamJob:
+    """From blocks straight to the daily report; see `report_sink`."""
+    return line_job("direct_report", report_sink(keep_days))
+
+
+def _pass_on_lines(sink: LineSink, changes: Transaction, arrived: DataFrame) -> None:
+    blocks = WAITING_BLOCKS.conform(arrived).union(changes.read(WAITING_BLOCKS))
+    stored = OPEN_LINES.fold(prefilter(changes.unfolded(OPEN_LINES), blocks, "file_path"))
+    open_lines = changes.cache(stored.join(blocks.select("file_path").distinct(), "file_path"))
+
+    # `blocks_here` counts a file's blocks up to this one. With none missing, that is its number plus one.
+    read_before = open_lines.select("file_path", (F.col("last_block") + 1).alias("blocks_here"))
+    counted = along_files(blocks.dropDuplicates(["file_path", "block_no"]), {"blocks_here": F.lit(1)}, read_before)
+    placed = changes.cache(counted.withColumn("missing", F.col("block_no") + 1 - F.col("blocks_here")))
+    if stray := placed.where("missing < 0").first():
+        raise BlockOutOfOrder(f"block {stray.block_no} of {stray.file_path} has been read already")
+    changes.replace(WAITING_BLOCKS, placed.where("missing > 0"))
 
-    lines = changes.cache(cut_lines(blocks, open_lines))
-    changes.replace(OPEN_LINES, lines.where(~F.col("finished")))
-    sink(changes, parse_once(changes, finished_lines(lines)))
+    lines = changes.cache(cut_lines(placed.where("missing = 0"), open_lines))
+    changes.append(OPEN_LINES, lines.where(~F.col("finished")))
+    parsed = parse_once(changes, finished_lines(lines))
+    sink(changes, parsed)
+    note_newest_line(changes, parsed)
     finish_pass(changes)
 
 
 LOG_TABLE_JOB = line_job("log_table", LogTableSink())
-REPORT_JOB = line_job("direct_report", count_lines)
+REPORT_JOB = report_job()

@@ -12,6 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from webtally.session import default_settings, runs_on_one_machine
 from webtally.sinks.store import Store, Transaction
 
+# The size of the input files that one micro-batch should stay under.
+BATCH_BYTES = 64 << 30
+
 # State that grows with the visitors belongs on disk. No result here waits for a watermark, so batches without data
 # would only rewrite tables; expired state goes with the next real batch.
 STREAM_DEFAULTS = {

@@ -10,7 +10,9 @@ from webtally.indicators.profiles import USER_PROFILES
 from webtally.indicators.reports import COME_REPORT, COMMON_REPORT
 from webtally.ingest import log_table
 from webtally.migration import trial_store
+from webtally.session import materialize
 from webtally.sinks.store import Store
+from webtally.sources.blocks import without_gaps
 from webtally.sources.exports import read_offsets, read_table
 from webtally.streaming import appends, traffic, users
 from webtally.streaming.job import StreamJob
@@ -94,7 +96,8 @@ def stream_report_updates(spark: SparkSession, folder: str) -> DataFrame:
     that a value builds on.
     """
     store = trial_store(spark, folder, COMMON_REPORT, COME_REPORT)
-    replay(STATEMENTS_JOB, read_table(spark, folder, "report_updates"), "update_id", store)
+    # They arrive as they lie in the export, so a retry may come in a later batch than its original.
+    replay(STATEMENTS_JOB, read_table(spark, folder, "report_updates"), "_metadata.row_index", store)
     return statements.updated_counters(store.snapshot())
 
 
@@ -105,5 +108,7 @@ def _replay_log(job: StreamJob, store: Store, folder: str, *columns: str) -> Non
 
 def _replay_appends(job: StreamJob, spark: SparkSession, folder: str) -> Store:
     store = trial_store(spark, folder)
-    replay(job, read_table(spark, folder, "log_appends"), "block_no", store)
+    # A number that an export skips will never arrive, so the job must not wait for it.
+    blocks = materialize(without_gaps(read_table(spark, folder, "log_appends")), "blocks")
+    replay(job, blocks, "appended_at", store)
     return store

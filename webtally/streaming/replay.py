@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webtally.session import scratch_folder
+from webtally.session import estimated_bytes, scratch_folder
 from webtally.sinks.store import Store
-from webtally.streaming.job import StreamJob
+from webtally.streaming.job import BATCH_BYTES, StreamJob
 
 
 def replay(job: StreamJob, rows: DataFrame, arrival: str, store: Store, deliveries: int = 2) -> None:
-    """Runs a job that is new to `store` over `rows`, delivered in equal spans of a time or whole number, `arrival`.
+    """Runs a job that is new to `store` over stored `rows`, in the order of a time or whole number, `arrival`.
 
-    Each delivery is one micro-batch, and the job is resumed from its checkpoint for each.
+    They are delivered in about equal parts: at least `deliveries`, and more if a part would exceed BATCH_BYTES. Each
+    is one micro-batch, and the job is resumed from its checkpoint for each.
     """
-    spark, column, kind = rows.sparkSession, F.col(arrival), rows.schema[arrival].dataType
-    first, last = rows.agg(F.min(column).cast("bigint"), F.max(column).cast("bigint")).first()
+    spark, column, kind = rows.sparkSession, F.col(arrival), rows.select(arrival).schema[0].dataType
+    parts = max(deliveries, ceil(estimated_bytes(rows) / BATCH_BYTES))
+    number, shares = column.cast("bigint"), [part / parts for part in range(parts)]
+    first, cuts, last = rows.agg(F.min(number), F.percentile_approx(number, shares), F.max(number)).first()
     if first is None:
         return
     inbox = scratch_folder(spark, "inbox")
-    bounds = sorted({first + (last + 1 - first) * step // deliveries for step in range(deliveries + 1)})
-    for start, end in pairwise(F.lit(bound).cast(kind) for bound in bounds):
+    for start, end in pairwise(F.lit(bound).cast(kind) for bound in sorted({first, *cuts, last + 1})):
         rows.where((column >= start) & (column < end)).write.mode("append").parquet(inbox)
         job.start(spark.readStream.schema(rows.schema).parquet(inbox), store).awaitTermination()

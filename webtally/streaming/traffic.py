@@ -3,6 +3,9 @@
 Who has been seen is kept in Spark's state by aggregations. `dropDuplicates` would send all rows of a hot visitor to
 one task, whereas an aggregation is reduced before the shuffle. It emits a key in every batch that has it, and the key
 is new if its first and its last row have the same batch time.
+
+A row that is delivered out of order may find its visitor's state dropped. Nothing then comes out of the aggregation
+for its day or window, and the row is treated as late for page views too.
 """
 
 from __future__ import annotations
@@ -44,8 +47,8 @@ def _daily_changes(rows: DataFrame) -> DataFrame:
     day, day_end_ms = ["aid", "report_date"], clock.midnight_ms(F.col("report_date")) + clock.DAY_MS
     events, in_time = records.events(rows), _arrived_in_time(day_end_ms)
     views = events.select(*day, "written_at", in_time.cast("int").alias("pv")).withColumn("late_rows", 1 - F.col("pv"))
-    visitors = _first_sightings(_ending_at(events.where(in_time), day_end_ms), [*day, "uid", "ends_at"])
-    return _views_and_visitors(views, visitors.select(*day))
+    visitors = _sightings(_ending_at(events.where(in_time), day_end_ms), [*day, "uid", "ends_at"])
+    return _views_and_visitors(views, visitors.select(*day, "is_new"))
 
 
 def _online_changes(rows: DataFrame) -> DataFrame:
@@ -56,13 +59,13 @@ def _online_changes(rows: DataFrame) -> DataFrame:
         .select("aid", "uid", "written_at", clock.period_no(F.col("key_ms"), clock.MINUTE_MS).alias("minute"))
     )
     views = kept.select("aid", "written_at", F.explode(F.sequence(minute - ONLINE_MINUTES + 1, minute)).alias("start"))
-    changes = _views_and_visitors(views.withColumn("pv", F.lit(1)), _new_to_windows(kept))
+    changes = _views_and_visitors(views.withColumn("pv", F.lit(1)), _window_sightings(kept))
     start_ms = F.col("start") * clock.MINUTE_MS
     return changes.withColumns({"window_start_ms": start_ms, "window_day": clock.day_of(start_ms)}).drop("start")
 
 
-def _new_to_windows(rows: DataFrame) -> DataFrame:
-    """`aid` and the `start` minute of a window, once for each visitor who is new to it.
+def _window_sightings(rows: DataFrame) -> DataFrame:
+    """`aid` and the `start` minute of a window, once for each visitor of the batch, who `is_new` to it or not.
 
     One row of state serves a whole run of windows, so that an event touches one or two rows and not five.
     """
@@ -78,21 +81,22 @@ def _new_to_windows(rows: DataFrame) -> DataFrame:
         .groupBy("aid", "uid", "run", "ends_at")
         .agg(F.array(*first_seen).alias("windows"), F.max("batch_time").alias("last_seen"))
         .select("aid", "run", "last_seen", F.posexplode("windows").alias("window", "first_seen"))
-        .where(F.col("first_seen") == F.col("last_seen"))
-        .select("aid", (run_start + F.col("window")).alias("start"))
+        .where(F.col("first_seen").isNotNull())
+        .withColumn("is_new", F.col("first_seen") == F.col("last_seen"))
+        .select("aid", (run_start + F.col("window")).alias("start"), "is_new")
     )
 
 
 def _first_visits(rows: DataFrame) -> DataFrame:
     visitor = ["uid", "aid", "report_date"]
     first = F.min(F.struct("written_at", "row_key", "event_ms", "event_type")).alias("first")
-    return _first_sightings(records.events(rows), visitor, first).select(*visitor, "first.*")
+    return _sightings(records.events(rows), visitor, first).where("is_new").select(*visitor, "first.*")
 
 
-def _first_sightings(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Each key once, in the batch where it first occurs, with `aggregates` over its rows there."""
+def _sightings(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each key once in every batch that has it, with `aggregates` over its rows so far. It `is_new` in the first."""
     is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    return _with_batch_time(rows).groupBy(*keys).agg(is_new, *aggregates).where("is_new")
+    return _with_batch_time(rows).groupBy(*keys).agg(is_new, *aggregates)
 
 
 def _with_batch_time(rows: DataFrame) -> DataFrame:
@@ -108,23 +112,34 @@ def _ending_at(rows: DataFrame, end_ms: Column) -> DataFrame:
     return rows.withColumn("ends_at", F.timestamp_millis(end_ms)).withWatermark("ends_at", "0 seconds")
 
 
-def _views_and_visitors(views: DataFrame, new_visitors: DataFrame) -> DataFrame:
-    """Both as one stream of amounts to add, each new visitor with a `uv` of 1.
+def _views_and_visitors(views: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Both as one stream of amounts to add, each new visitor with a `uv` of 1 and each known one with 0.
 
     The visitors' state is dropped once arrivals are LATE_WAIT_MS past its `ends_at`. Spark takes the lesser of the two
     watermarks, so a client clock that runs ahead can't end anything early.
     """
     arrivals = views.withWatermark("written_at", f"{LATE_WAIT_MS} milliseconds").drop("written_at")
-    return arrivals.unionByName(new_visitors.withColumn("uv", F.lit(1)), allowMissingColumns=True)
+    visitors = sightings.withColumn("uv", F.col("is_new").cast("int")).drop("is_new")
+    return arrivals.unionByName(visitors, allowMissingColumns=True)
+
+
+def _add_to_days(changes: Transaction, batch: DataFrame) -> None:
+    overtaken = F.when(F.col("uv").isNull(), F.col("pv")).otherwise(0)
+    moved = {"pv": F.col("pv") - overtaken, "late_rows": F.col("late_rows") + overtaken}
+    changes.append(DAILY_TRAFFIC, DAILY_TRAFFIC.fold(batch).withColumns(moved).fillna(0))
+
+
+def _add_to_windows(changes: Transaction, batch: DataFrame) -> None:
+    changes.append(ONLINE_TRAFFIC, ONLINE_TRAFFIC.fold(batch).dropna(subset=["pv", "uv"]))
 
 
-def _adding_to(table: Table) -> Callable[[Transaction, DataFrame], None]:
-    return lambda changes, batch: changes.append(table, table.fold(batch).fillna(0))
+def _add_first_visits(changes: Transaction, batch: DataFrame) -> None:
+    changes.append(FIRST_VISITS, batch)
 
 
 # Each day closes three minutes after midnight; what arrives for it later is only counted in `late_rows`.
-DAILY_JOB = StreamJob("daily_traffic", "log_rows", _adding_to(DAILY_TRAFFIC), _daily_changes)
+DAILY_JOB = StreamJob("daily_traffic", "log_rows", _add_to_days, _daily_changes)
 # The last five minutes of key time, for every minute. Rows stored over three minutes after their minute are left out.
-ONLINE_JOB = StreamJob("online_traffic", "log_rows", _adding_to(ONLINE_TRAFFIC), _online_changes)
+ONLINE_JOB = StreamJob("online_traffic", "log_rows", _add_to_windows, _online_changes)
 # Each visitor's first arriving event. Nothing is too late for it, so its state is never dropped.
-FIRST_VISITS_JOB = StreamJob("first_visits", "log_rows", _adding_to(FIRST_VISITS), _first_visits)
+FIRST_VISITS_JOB = StreamJob("first_visits", "log_rows", _add_first_visits, _first_visits)

@@ -33,6 +33,13 @@ COMEBACKS = Table(
 )
 
 
+def forgetting(job: StreamJob, keep_days: int | None) -> StreamJob:
+    """`job`, but dropping the first-seen counters of the days over `keep_days` before a batch, if that is given."""
+    if keep_days is None:
+        return job
+    return replace(job, apply_batch=first_seen.expiring(job.apply_batch, F.unix_millis("written_at"), keep_days))
+
+
 def _latest_profiles(rows: DataFrame) -> DataFrame:
     return profiles.latest_profiles(records.user_events(rows, records.REGISTER))
 
@@ -43,11 +50,8 @@ def _save_profiles(changes: Transaction, changed: DataFrame) -> None:
 
 def _number_events(changes: Transaction, rows: DataFrame) -> None:
     uncounted = rows.where(keyed_between(start_ms=offsets.required(changes.offsets, offsets.INDICATOR)))
-    events = records.events(uncounted)
-    known = first_seen.raise_counters(changes, first_seen.visitor_hits(events)).where(~F.col("is_new"))
-    stored = known.select("counter_key", "stored_hits").distinct()
-    keyed = events.withColumn("counter_key", keys.visitor_key())
-    changes.append(NUMBERED_EVENTS, first_seen.number_events(keyed, stored, ARRIVAL))
+    events = records.events(uncounted).select(*ARRIVAL, "report_date", keys.visitor_key().alias("counter_key"))
+    changes.append(NUMBERED_EVENTS, first_seen.count_events(changes, events, ARRIVAL))
 
 
 def _add_comebacks(changes: Transaction, rows: DataFrame) -> None:
