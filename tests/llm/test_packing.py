@@ -21,7 +21,8 @@ def optimum(lengths, capacity, loads=()):
 
 
 def pieces_of(spark, lengths):
-    return local_rows(spark, [(n, 0, length) for n, length in enumerate(lengths)], "doc_id long, piece int, length long")
+    rows = [(doc_id, 0, length) for doc_id, length in enumerate(lengths)]
+    return local_rows(spark, rows, "doc_id bigint, piece int, length bigint")
 
 
 def count_sequences(rows, capacity):
@@ -41,7 +42,8 @@ def test_the_optimum_lies_between_the_bound_and_best_fit():
         lengths = chance.integers(1, capacity + 1, chance.integers(1, 9))
         loads = np.bincount(best_fit_decreasing(lengths, capacity), lengths)
         assert loads.max() <= capacity
-        assert lengths.sum() / capacity <= fewest_bins(lengths, capacity) <= optimum(list(lengths), capacity) <= len(loads)
+        bound = fewest_bins(lengths, capacity)
+        assert lengths.sum() / capacity <= bound <= optimum(list(lengths), capacity) <= len(loads)
 
 
 def test_the_bound_sees_more_than_the_total_and_best_fit_takes_the_fullest_bin():

@@ -91,10 +91,10 @@ def read_back(examples: DataFrame) -> DataFrame:
         F.struct("example", trainable_text(text, F.col("loss_start"), F.col("loss_end")).alias("text")).alias("reply"),
         F.length(text).alias("chars"),
     )
-    plain = F.array_join(F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))), "")
+    plain = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     totals = parts.groupBy("conv_id").agg(
         F.max(F.array_size("turns")).cast("bigint").alias("n_turns"),
-        F.max(F.sha2(plain, 256)).alias("turns_sha256"),
+        F.max(F.sha2(F.array_join(plain, ""), 256)).alias("turns_sha256"),
         F.array_join(F.sort_array(F.collect_list("reply"))["text"], "").alias("loss"),
         F.sum("chars").alias("formatted_chars"),
     )

@@ -47,12 +47,12 @@ class ChainCrf:
 
     def marginals(self, observed: Observations) -> np.ndarray:
         """For each element and label, the probability of that label given the element's whole sequence."""
-        return forward_backward(self._scores(observed), observed.symbols, observed.offsets, self.transitions)[0]
+        return self._expectations(observed)[0]
 
     def gradient(self, observed: Observations, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of the log-likelihood, by the weights and by the transitions: counts seen less counts expected."""
         labels, slots = self.weights.shape
-        marginals, steps = forward_backward(self._scores(observed), observed.symbols, observed.offsets, self.transitions)
+        marginals, steps = self._expectations(observed)
         by_weight = np.empty_like(self.weights)
         for label in range(labels):
             surprise = np.bincount(observed.symbols, (truth == label) - marginals[:, label])
@@ -61,8 +61,9 @@ class ChainCrf:
         seen = np.bincount(truth[followers - 1] * labels + truth[followers], minlength=labels * labels)
         return by_weight, seen.reshape(labels, labels) - steps
 
-    def _scores(self, observed: Observations) -> np.ndarray:
-        return np.stack([np.bincount(observed.holders, row[observed.slots]) for row in self.weights], axis=1)
+    def _expectations(self, observed: Observations) -> tuple[np.ndarray, np.ndarray]:
+        scores = np.stack([np.bincount(observed.holders, row[observed.slots]) for row in self.weights], axis=1)
+        return forward_backward(scores, observed.symbols, observed.offsets, self.transitions)
 
 
 def forward_backward(

@@ -57,7 +57,9 @@ class Repetition(NamedTuple):
     is_everywhere: bool
 
 
-def extract_main_text(pages: DataFrame, repeat_tokens: int = REPEAT_TOKENS, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, repeat_tokens: int = REPEAT_TOKENS, group_bytes: int = GROUP_BYTES
+) -> DataFrame:
     """One row per row of `pages`: `page_id`, `url`, `text`, its `n_chars`, and the page's `n_repeated_blocks`.
 
     White space within a block becomes one space, and blocks are joined by one. Only `page_id`, `url` and `html` are

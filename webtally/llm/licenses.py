@@ -77,7 +77,8 @@ def scan_licenses(
 def _scan(texts: DataFrame, vocabulary: list[str], phrases: Sequence[tuple[str, str]]) -> DataFrame:
     """The one pass over the texts. Of each block it keeps the words that some template has, as no other can match."""
     blocks = F.split(lower_ascii(F.col("text")), BLOCK_END)
-    split = texts.select("doc_id", F.transform(blocks, lambda b: F.regexp_extract_all(b, F.lit(WORD), 0)).alias("blocks"))
+    block_words = F.transform(blocks, lambda block: F.regexp_extract_all(block, F.lit(WORD), 0))
+    split = texts.select("doc_id", block_words.alias("blocks"))
     worded = split.withColumn("words", F.flatten("blocks")).withColumn("joined", F.array_join("words", " "))
     no_places = F.array().cast("array<struct<word: int, label: string>>")
     return worded.select(

@@ -107,7 +107,8 @@ def _pairs_across_classes(
     members: DataFrame, classes: DataFrame, profiles: DataFrame, edit_share: Fraction, block_members: int
 ) -> DataFrame:
     """The pairs that could still join two classes. Only members outside a bucket's largest class look for partners."""
-    labelled = stored(_relabelled(members.select("bucket", "doc_id", F.col("doc_id").alias("class_id")), classes), "seats")
+    unlabelled = members.select("bucket", "doc_id", F.col("doc_id").alias("class_id"))
+    labelled = stored(_relabelled(unlabelled, classes), "seats")
     shares = labelled.groupBy("bucket", "class_id").count()
     buckets = shares.groupBy("bucket").agg(
         F.max_by("class_id", "count").alias("largest"),

@@ -96,9 +96,8 @@ def sequences(packed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda earlier, more: F.concat(earlier, more))
     grouped = packed.groupBy("sequence_id").agg(pieces)
-    return grouped.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"), F.col("pieces.doc_id").alias("doc_ids")
-    )
+    listed = F.col("pieces.offset").alias("offsets"), F.col("pieces.doc_id").alias("doc_ids")
+    return grouped.select("sequence_id", ids.alias("ids"), *listed)
 
 
 def _cut(encoder: Encoder, capacity: int, batch: pa.RecordBatch) -> pa.RecordBatch:
