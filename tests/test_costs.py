@@ -90,8 +90,9 @@ def test_a_salted_scan_skips_the_row_groups_between_its_ranges(spark, tmp_path):
     salts = numbered_salts("0", "ff", 16)
     keys = [row_key(salt, ms("2024-03-01") + hour * HOUR_MS) for salt in salts[::8] for hour in range(240)]
     pq.write_table(pa.table({"row_key": keys}), tmp_path / "sorted.parquet", row_group_size=24)
+    table = spark.read.parquet(str(tmp_path / "sorted.parquet"))
     with counting_rows(spark) as totals:
-        found = scan_ranges(spark.read.parquet(str(tmp_path / "sorted.parquet")), "20240303", "20240304", salts).collect()
+        found = scan_ranges(table, "20240303", "20240304", salts).collect()
     assert len(found) == totals["read"] == len(keys) // 10
 
 

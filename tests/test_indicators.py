@@ -229,7 +229,8 @@ def test_a_backfill_leaves_a_healthy_retention_report_alone(spark, job_over, sto
         stored = [(uid, "7", None, "2024-02-27T10:00:00.000") for uid in (ANN, BOB)]
         changes.append(USER_PROFILES, frame(spark, "user_profiles", stored))
     rows = [log_row("2024-03-01 09:00", uid) for uid in (ANN, BOB)]
-    rows += [log_row("2024-03-01 20:00", BOB, event_type="register"), log_row("2024-03-02 09:00", event_type="register")]
+    rows.append(log_row("2024-03-01 20:00", BOB, event_type="register"))
+    rows.append(log_row("2024-03-02 09:00", event_type="register"))
     job = job_over(rows, [USERS, RETENTION], ingested="2024-03-03", longest_slice_ms=DAY_MS)
     job.catch_up()
 
@@ -275,11 +276,14 @@ def test_sql_indicators_count_once_a_day_and_see_registrations(job_over, store,
     own = SqlIndicators().register_distinct("payers", "Users who pay", "uid", where="type = 'pay'")
     own.register_query("keen", "Early registrants with a third event", third_events, DailyCounter(["uid"]))
     job_over(rows, [USERS, *own], ingested="2024-03-02", longest_slice_ms=slice_ms).catch_up()
-    assert rows_of(store.read(CUSTOM_REPORT)) == [("keen", "7", march(1), 2, 1, 1), ("payers", "7", march(1), 1, 2, ticks)]
+    assert rows_of(store.read(CUSTOM_REPORT)) == [
+        ("keen", "7", march(1), 2, 1, 1),
+        ("payers", "7", march(1), 1, 2, ticks),
+    ]
 
 
 def test_a_tick_labels_its_spark_jobs(spark, job_over):
-    labels = []
-    reading = Indicator("label", "", lambda _: labels.append(spark.sparkContext.getLocalProperty("spark.job.description")))
+    context, labels = spark.sparkContext, []
+    reading = Indicator("label", "", lambda _: labels.append(context.getLocalProperty("spark.job.description")))
     job_over(WEEK, [reading]).tick()
     assert labels == ["Indicators for key times 20240301000000000 to 20240308235700000"]

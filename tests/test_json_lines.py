@@ -17,7 +17,8 @@ LINES = [
     '{"time":1,"time":2,"data":{"a":1,"b":2,"a":3,"b":null}}',
     '{"time":1,"data":{"screen":{"a":1,"a":2}}}',
     '{"time":1,"data":{"screen":["😀","é"]}}',
-    r'{"time":1,"data":{"s":[{"a":{},"b":[true,null,[]],"a":{"}":"b","}":1.50}},{"a":"\\😀\"\n","😀":"\\uD83D\\uDE00"}]}}',
+    r'{"time":1,"data":{"s":[{"a":{},"b":[true,null,[]],"a":{"}":"b","}":1.50}},{"a":[]}]}}',
+    r'{"time":1,"data":{"s":[{"a":"\\😀\"\n","😀":"\\uD83D\\uDE00"}]}}',
     '{"time":1,"data":{"a":1},"data":{"b":2}}',
     '{"time":1,"data":{"a":1},"data":5}',
     '{"time":1,"data":[],"data":{"a":1}}',

@@ -115,7 +115,8 @@ def test_users_are_new_continuing_or_returning(log, profiles):
 
 
 def test_applications_share_users_on_the_same_day_or_not(log):
-    rows = log(*(log_row(at(1), uid) for uid in (ANN, BOB, CY)), log_row(at(1, 11), aid="8"), log_row(at(2), BOB, aid="8"))
+    elsewhere = log_row(at(1, 11), aid="8"), log_row(at(2), BOB, aid="8")
+    rows = log(*(log_row(at(1), uid) for uid in (ANN, BOB, CY)), *elsewhere)
     assert rows_of(audience.overlap(rows)) == [("7", "8", 3, 2, 2, 2 / 3, 1)]
 
 
@@ -141,7 +142,7 @@ def test_the_peak_minute_is_a_minute_of_the_clock(log):
 
 
 def test_devices_connect_users_but_not_through_the_placeholder(log, profiles):
-    uses = [(ANN, "tv"), (BOB, "phone"), (identity.PLACEHOLDER_UID, "phone"), (identity.PLACEHOLDER_UID, "pc"), (CY, "pc")]
+    uses = [(ANN, "tv"), (BOB, "phone"), (CY, "pc"), *((identity.PLACEHOLDER_UID, tid) for tid in ("phone", "pc"))]
     rows = log(*(log_row(at(1) + n, uid, tid=tid) for n, (uid, tid) in enumerate(uses)))
     groups = identity.device_groups(rows, profiles((BOB, None, "tv", None)))
     assert rows_of(groups) == [(ANN, ANN, 2, 2), (BOB, ANN, 2, 2), (CY, CY, 1, 1)]
@@ -221,7 +222,8 @@ def test_a_page_follows_within_exactly_thirty_minutes(log):
 
 
 def test_a_referrer_is_credited_for_exactly_168_hours_and_a_retry_not_at_all(log):
-    payments = [("1.5", at(8), at(8)), ("9", at(8) + 5, at(8)), ("1.234", at(8) + 1, at(8) + 1), ("2", at(1) - 1, at(1))]
+    payments = [("1.5", at(8), at(8)), ("9", at(8) + 5, at(8)), ("1.234", at(8) + 1, at(8) + 1)]
+    payments.append(("2", at(1) - 1, at(1)))
     rows = [with_cell("amount", paid, key, event_type="pay", time_ms=str(time)) for paid, key, time in payments]
     assert rows_of(journeys.payment_attribution(log(with_cell("ref", "mail", at(1)), *rows))) == [
         ("7", day(1), "mail", 1, 1, 200, 0),
@@ -234,14 +236,14 @@ def test_a_key_range_has_its_start_but_not_its_end_or_other_salts(log):
     rows = log(log_row(at(1, 0)), log_row(at(2, 0)), log_row(at(1), "AA111111"), log_row(at(1), BOB))
     span = "20240301000000000", "20240302000000000"
     assert rows_of(key_ranges.scan_ranges(rows, *span, ["aa", "a", "cc"]), "row_key") == [(row_key(ANN, START),)]
-    sizes = key_ranges.split_sizes(rows, *span, {"own": ["aa", "cc"]})
-    assert rows_of(sizes.where("salt IN ('aa', 'cc')")) == [("none", "aa", 2, 1), ("own", "aa", 1, 1), ("own", "cc", 0, 0)]
+    sizes = key_ranges.split_sizes(rows, *span, {"own": ["aa", "cc"]}).where("salt IN ('aa', 'cc')")
+    assert rows_of(sizes) == [("none", "aa", 2, 1), ("own", "aa", 1, 1), ("own", "cc", 0, 0)]
 
 
 def test_the_report_audit_stops_before_the_offset(spark, log):
     rows = log(*(log_row(at(number)) for number in range(1, 6)))
-    stored = frame(spark, "common_report", [(7, day(1), 1, 1), (7, day(2), 2, 0), (7, day(3), 1, None), (7, day(5), 1, 1)])
-    audit = state_audits.audit_report(rows, stored, at(5), day(1)).orderBy("report_date")
+    stored = [(7, day(1), 1, 1), (7, day(2), 2, 0), (7, day(3), 1, None), (7, day(5), 1, 1)]
+    audit = state_audits.audit_report(rows, frame(spark, "common_report", stored), at(5), day(1)).orderBy("report_date")
     assert [row.status for row in audit.collect()] == ["equal", "over", "under", "missing", "no_log"]
 
 
@@ -249,7 +251,12 @@ def test_the_counter_audit_knows_both_families(spark, log):
     stored = [(md5(f"2024-03-01|7|{ANN}|uv2"), 1), (md5("2024-03-01|7|null|uv2"), 3), (md5("stale"), 1)]
     rows = log(log_row(at(1)), log_row(at(1), None))
     audit = state_audits.audit_counters(rows, frame(spark, "seen_counters", stored), at(2))
-    assert rows_of(audit, "family", "status") == [(None, "orphan"), ("come", "missing"), ("uv2", "differs"), ("uv2", "equal")]
+    assert rows_of(audit, "family", "status") == [
+        (None, "orphan"),
+        ("come", "missing"),
+        ("uv2", "differs"),
+        ("uv2", "equal"),
+    ]
 
 
 def test_a_field_that_the_log_does_not_give_is_no_difference(log, profiles):
@@ -268,7 +275,8 @@ def test_shared_keys_are_resends_overwrites_or_clashes(lines):
 
 
 def test_progress_never_falls_from_folder_to_folder(lines):
-    rows = [("2024-03-01/a.log", 0, log_line("2024-03-02")), ("2024-03-02/a.log", 0, log_line("2024-03-01 23:59:59.999"))]
+    rows = [("2024-03-01/a.log", 0, log_line("2024-03-02"))]
+    rows.append(("2024-03-02/a.log", 0, log_line("2024-03-01 23:59:59.999")))
     assert rows_of(line_audits.folder_progress(lines(*rows, ("2024-03-02/a.log", 200, b"?")))) == [
         (day(1), 1, 1, 1, 0, at(2, 0), at(2, 0), False),
         (day(2), 1, 2, 1, 1, at(2, 0) - 1, at(2, 0), True),
