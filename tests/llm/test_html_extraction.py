@@ -65,11 +65,12 @@ def test_copies_of_a_page_do_not_erase_each_other():
     [
         ("just text", "just text"),
         ("<nav>only a menu</nav>", ""),
+        ("<form><nav>Home</nav><article><h1>All in</h1><p>one form</article>Legal</form>", "All in one form"),
         ("</div></p>stray<![if x]> ends<script>never closed", "stray ends"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<p>a b</p>" * 20_000, " ".join(["a b"] * 20_000)),
     ],
-    ids=["plain", "menu", "broken", "deep", "long"],
+    ids=["plain", "menu", "wrapped", "broken", "deep", "long"],
 )
 def test_any_string_is_a_page(html, text):
     assert extract([html]) == [text]

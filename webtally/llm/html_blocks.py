@@ -51,9 +51,9 @@ class Element:
     tag: str
     parent: Element | None = None
     slot: int = 0
-    is_furniture: bool = False
     is_unseen: bool = False
-    # The nearest container and the outermost article, the element itself included.
+    # The nearest furniture, the nearest container and the outermost article, the element itself included.
+    furniture: Element | None = None
     container: Element | None = None
     article: Element | None = None
     in_main: bool = False
@@ -142,12 +142,12 @@ class _BlockParser(HTMLParser):
             tag,
             parent,
             slot=zlib.crc32(f"/{tag}.{classes}".encode().translate(None, b"0123456789"), parent.slot),
-            is_furniture=not is_main and (marked or parent.is_furniture),
             is_unseen=is_unseen,
             in_main=is_main or parent.in_main,
             is_styled=tag not in CONTAINERS and (bool(classes) or parent.is_styled),
             first_block=len(self.blocks),
         )
+        element.furniture = None if is_main else element if marked else parent.furniture
         element.container = element if tag in CONTAINERS else parent.container
         element.article = parent.article or (element if is_article else None)
         return element

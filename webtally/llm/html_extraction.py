@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -44,6 +44,8 @@ COVERED_SHARE = 0.8
 MENU_LINK_SHARE = 0.8
 # An untitled `article` element with less than this share of the unique text is not the article.
 TEASER_SHARE = 0.25
+# A title that is followed by this many words is no logo with a slogan.
+LEAD_WORDS = 20
 
 HOST = r"^(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_repeated_blocks": pa.int64()})
@@ -104,10 +106,12 @@ def repetitions(pages: Sequence[list[Block]], repeat_tokens: int = REPEAT_TOKENS
 
 def main_blocks(blocks: list[Block], found: list[Repetition]) -> list[Block]:
     """The blocks of one page that make up its article."""
+    # A form or a box that only sounds like a sidebar may wrap the whole page, title and prose included.
+    wrappers = {None, *(title.element.furniture for title, after in pairwise(blocks) if _opens_article(title, after))}
     weights = {
         number: block.n_words * found[number].uniqueness * max(1 - block.link_share, 0.01)
         for number, block in enumerate(blocks)
-        if not block.element.is_furniture
+        if block.element.furniture in wrappers
     }
     if not weights:
         return []
@@ -128,6 +132,13 @@ def main_blocks(blocks: list[Block], found: list[Repetition]) -> list[Block]:
     return [blocks[number] for number in numbers if stays(blocks[number], found[number])]
 
 
+def _opens_article(title: Block, after: Block) -> bool:
+    furniture, container = title.element.furniture, title.element.container
+    is_wrapped = furniture is not None and furniture.tag in ("div", "form") and furniture is not container
+    has_lead = after.element.container is container and after.n_words >= LEAD_WORDS
+    return title.element.tag == "h1" and is_wrapped and (has_lead or title.element.article is not None)
+
+
 def _locate_article(blocks: list[Block], weights: dict[int, float]) -> tuple[list[int], Element]:
     """The numbers of the blocks around the heaviest run of unique text, and an element of that text."""
 
