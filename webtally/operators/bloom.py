@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from webtally.session import constant_array
 
-# Each key sets its bits in one 64-bit word, and there are more words than keys. Under one in 10,000 others passes.
+# Each key sets its bits in one 64-bit word, and there are more words than keys. About one in 5,000 others passes.
 BITS_PER_KEY = 4
-# 32 MB. Beyond two million keys, the filter stays this large and lets more of the other keys pass.
+LEAST_WORDS = 1 << 12
+# 32 MB. Beyond four million keys, the filter stays this large and lets more of the other keys pass.
 MOST_WORDS = 1 << 22
 
 
@@ -30,7 +31,7 @@ def might_occur_in(wanted: DataFrame, *keys: str) -> Column:
         return digest.bitwiseAND(count - 1).cast("int")
 
     filled = wanted.groupBy(word_among(MOST_WORDS).alias("word")).agg(F.bit_or(bits).alias("bits")).toArrow()
-    count = min(2 << len(filled).bit_length(), MOST_WORDS)
+    count = min(max(1 << len(filled).bit_length(), LEAST_WORDS), MOST_WORDS)
     words = np.zeros(count, np.int64)
     np.bitwise_or.at(words, filled["word"].to_numpy() % count, filled["bits"].to_numpy())
     return F.bitwise_not(constant_array(wanted.sparkSession, words)[word_among(count)]).bitwiseAND(bits) == 0
