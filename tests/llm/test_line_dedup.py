@@ -32,13 +32,15 @@ def test_the_lines_removed_are_those_of_comparing_all_pairs(spark, broadcast_thr
         lines += [base, base[: -(size // 5)], base[: -(size // 5) - 1][::-1]]
     lines += [edited(random_words(0, 30), n % 6, seed=n) for n in range(300)]
     chance.shuffle(lines)
+    # Long words are ordered by their frequency and short ones by their length.
+    lines = [[word * 4 if word[-1] in "0123" else word for word in line] for line in lines]
     texts = ["\n".join(map(" ".join, lines[first : first + 5])) for first in range(0, len(lines), 5)]
 
     found = drop_repeated_lines(documents(spark, texts), float(similarity))
     assert in_order(found) == list(by_all_pairs(texts, Fraction(similarity)))
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, no_python_on_executors):
     long = random_words(0, 40_000)
     rows = [(None, "a b c d"), (1, None), (2, ""), (3, "A, b c d!\n\n---\n---\nd c b a e"), *[(4, "x y\na b c d")] * 2]
     rows += [(4, "z\nother"), (5, "a b c d e f"), (6, " ".join(long)), (7, " ".join(edited(long, 900, seed=0)))]

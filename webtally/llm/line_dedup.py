@@ -3,44 +3,36 @@
 A line is the set of its words, and two lines match if their Jaccard similarity reaches a threshold. The join is
 exact; `set_filters` has the conditions by which it avoids comparing all lines.
 
-1. One pass counts the words. A second orders each line's words from rare to frequent, and keeps its outline.
-2. Lines with the same set are reduced to the first of them.
-3. Where many lines share a rare word, each is compared with the first of them. That settles a group of near copies in
+1. `line_sets` reduces lines with the same set to the first of them, and orders its words from rare to frequent.
+2. Where many lines share a rare word, each is compared with the first of them. That settles a group of near copies in
    linear time, and two settled lines never meet again.
-4. The remaining lines are joined on their rare words. Only pairs that pass all filters fetch their words.
+3. The remaining lines are joined on their rare words. Only pairs that pass all filters fetch their words.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webtally.llm import line_sets
 from webtally.llm.columns import ids_and_texts
+from webtally.llm.line_sets import DIGEST, PLACE
 from webtally.llm.set_filters import PARITIES, JaccardFilters
 from webtally.llm.tasks import stored
 from webtally.operators.bloom import might_occur_in
 from webtally.operators.joins import lookup, prefilter, sparse_lookup
-from webtally.session import constant_array, spread
+from webtally.session import spread
 
 SIMILARITY = 0.8
-# Words are separated by ASCII white space, punctuation and control characters.
-WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Words are counted in this many cells, whatever the size of the corpus. Words that share a cell seem more frequent
-# than they are, which costs time but never a match: any order is right if all lines use the same.
-COUNT_CELLS = 1 << 20
 # The join runs in this many parts, one after the other, so that only one part's shuffle is on disk at a time.
 WAVES = 2
 # A key is crowded if it has this many lines in a sample of one in CROWD_SAMPLING. This steers the plan only.
-CROWD_HITS = 4
+CROWD_HITS = 3
 CROWD_SAMPLING = 16
 
-_PLACE = ["doc_id", "line_no"]
-_DIGEST = ["digest", "digest_tail"]
-_OUTLINE = ["size", *PARITIES]
-_TOKEN_BITS = 56
+_ENTRY = [*PLACE, "size", *PARITIES, "position"]
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, waves: int = WAVES) -> DataFrame:
@@ -58,74 +50,37 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, waves:
     # The `version` tells apart different texts under one id.
     texts = ids_and_texts(docs).withColumn("version", F.hash("text"))
     ordered = texts.where(F.col("doc_id").isNotNull())
-    outlines = stored(_outlines(spread(ordered), filters), "outlines")
-    first = F.min(F.struct(*_PLACE, "version", *_OUTLINE, "prefix")).alias("first")
-    grouped = outlines.groupBy(*_DIGEST).agg(first, F.count("*").alias("copies"))
-    sets = stored(grouped.select(*_DIGEST, "copies", "first.*"), "sets")
+    outlines = stored(line_sets.outlines(spread(ordered), filters), "outlines")
+    repeats = stored(line_sets.repeats(outlines), "repeats")
+    sets = stored(line_sets.distinct_sets(outlines, repeats, filters), "sets")
 
     crowded = _crowded_keys(sets, filters)
     settled = _verified(_pairs_with_first(sets, crowded, filters), ordered, filters)
-    marked = sparse_lookup(sets, settled.withColumn("settled", F.lit(True)), [*_PLACE, "version"]).fillna(False)
+    marked = sparse_lookup(sets, settled.withColumn("settled", F.lit(True)), DIGEST).fillna(False)
     pairs = [stored(_open_pairs(marked, crowded, filters, wave, waves), "line-pairs") for wave in range(waves)]
     matched = settled.union(_verified(reduce(DataFrame.union, pairs), ordered, filters))
-    return _without_lines(texts, _removed_lines(outlines, sets, matched))
 
-
-def _lines(texts: DataFrame) -> DataFrame:
-    return texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-
-
-def _words(text: str) -> Column:
-    """The words, and an empty string where the text starts or ends with a gap."""
-    return F.split(F.lower(text), WORD_GAP)
-
-
-def _outlines(texts: DataFrame, filters: JaccardFilters) -> DataFrame:
-    """Each line as a digest of its set, its `size`, its parities and the `prefix` of its rarest words."""
-
-    def cell(word: Column) -> Column:
-        return F.hash(word).bitwiseAND(COUNT_CELLS - 1)
-
-    def token(word: Column) -> Column:
-        """A hash with the word's frequency in the high bits, so that tokens sort from rare to frequent."""
-        frequency = F.get("frequencies", cell(word)).cast("bigint")
-        return F.shiftleft(frequency, _TOKEN_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _TOKEN_BITS))
-
-    words = texts.select(F.explode(_words("text")).alias("word"))
-    counts = words.groupBy(cell(F.col("word")).alias("cell")).count().toArrow()
-    frequencies = np.zeros(COUNT_CELLS, np.int8)
-    frequencies[counts["cell"].to_numpy()] = 2 * np.log2(counts["count"].to_numpy())
-
-    tokens = F.sort_array(F.array_distinct(F.transform(F.array_remove(_words("line"), ""), token)))
-    tabled = _lines(texts).withColumn("frequencies", constant_array(texts.sparkSession, frequencies))
-    ordered = tabled.select(*_PLACE, "version", tokens.alias("tokens"))
-    size = F.size("tokens")
-    return ordered.select(
-        *_PLACE,
-        "version",
-        F.xxhash64("tokens").alias("digest"),
-        F.hash("tokens").alias("digest_tail"),
-        size.alias("size"),
-        *filters.parities(F.col("tokens")),
-        F.transform(F.slice("tokens", 1, filters.probe_prefix(size)), lambda rare: F.hash(rare)).alias("prefix"),
-    )
+    near_copies = lookup(prefilter(outlines, matched, *DIGEST), matched, DIGEST, spread_by="doc_id", how="inner")
+    removed = repeats.union(near_copies.select(*repeats.columns)).groupBy("doc_id", "version")
+    numbers = F.sort_array(F.collect_set("line_no")).alias("removed_lines")
+    return _without_lines(texts, stored(removed.agg(numbers), "removed-lines"))
 
 
-def _entries(sets: DataFrame, band: Column, length: Column) -> DataFrame:
-    """One row for each of the first `length` words of each set, under a `key` of the word and a band of sizes."""
-    words = sets.select("*", band.alias("band"), F.posexplode(F.slice("prefix", 1, length)).alias("position", "word"))
-    return words.withColumn("key", F.shiftleft(F.col("word").cast("bigint"), 16) + F.col("band") * 2)
+def _entries(banded_sets: DataFrame, length: Column) -> DataFrame:
+    """One row for each of the first `length` words of each set, under a `key` of the word and a `band` of sizes."""
+    words = banded_sets.select("*", F.posexplode(F.slice("prefix", 1, length)).alias("position", "word"))
+    return words.withColumn("key", F.shiftleft("word", 16) + F.col("band") * 2)
 
 
 def _probes(sets: DataFrame, filters: JaccardFilters) -> DataFrame:
     """The entries by which a set looks for partners of its size or less."""
-    return _entries(sets, filters.band(F.col("size")), F.size("prefix"))
+    return _entries(sets.withColumn("band", filters.band(F.col("size"))), F.size("prefix"))
 
 
 def _postings(sets: DataFrame, filters: JaccardFilters) -> DataFrame:
     """The entries by which a set is found by partners of its size or more."""
-    banded = sets.withColumn("partner_band", F.explode(filters.partner_bands(F.col("size"))))
-    return _entries(banded, F.col("partner_band"), filters.index_prefix(F.col("size"), F.col("partner_band")))
+    banded = sets.withColumn("band", F.explode(filters.partner_bands(F.col("size"))))
+    return _entries(banded, filters.index_prefix(F.col("size"), F.col("band")))
 
 
 def _crowded_keys(sets: DataFrame, filters: JaccardFilters) -> Column:
@@ -135,8 +90,8 @@ def _crowded_keys(sets: DataFrame, filters: JaccardFilters) -> Column:
 
 def _pairs_with_first(sets: DataFrame, crowded: Column, filters: JaccardFilters) -> DataFrame:
     # A line's postings serve as probes too, as the first line may be the longer of the two.
-    entry = F.struct(*_PLACE, *_OUTLINE, "position").alias("probe")
-    probes = stored(_postings(sets, filters).where(crowded).select("key", "digest", entry), "crowded-lines")
+    entries = _postings(sets, filters).where(crowded).select("key", "digest", F.struct(*_ENTRY).alias("probe"))
+    probes = stored(entries, "crowded-lines")
     firsts = probes.groupBy("key").agg(F.min("probe").alias("posting"))
     met = lookup(probes, firsts, ["key"], spread_by="digest", how="inner")
     return _ordered_pairs(met.where(filters.might_match("probe", "posting")))
@@ -145,28 +100,24 @@ def _pairs_with_first(sets: DataFrame, crowded: Column, filters: JaccardFilters)
 def _open_pairs(sets: DataFrame, crowded: Column, filters: JaccardFilters, wave: int, waves: int) -> DataFrame:
     """Candidate pairs whose later line is not settled.
 
-    Under a crowded key, settled lines probe a second key that only the unsettled ones are posted under.
+    Under a crowded key, settled lines probe a second lane that only the unsettled ones are posted to. A lane that is
+    still large is split over tasks by Spark's adaptive skew join.
     """
-    in_wave = F.pmod("word", waves) == wave
+    in_wave = F.col("band") % waves == wave
     key, settled = F.col("key"), F.col("settled")
-    carried = [*_PLACE, *_OUTLINE, "position", "settled"]
-    probe_key = F.when(settled & crowded, key + 1).otherwise(key)
-    posting_keys = F.when(~settled & crowded, F.array(key, key + 1)).otherwise(F.array(key))
-    probes = _probes(sets, filters).where(in_wave).select(probe_key.alias("lane"), *carried)
-    postings = _postings(sets, filters).where(in_wave).select(posting_keys.alias("lanes"), *carried)
-    postings = postings.select(F.explode("lanes").alias("lane"), *carried)
+    probe_lane = F.when(settled & crowded, key + 1).otherwise(key).alias("lane")
+    posting_lane = F.explode(F.when(~settled & crowded, F.array(key, key + 1)).otherwise(F.array(key))).alias("lane")
+    probes = _probes(sets, filters).where(in_wave).select(probe_lane, settled, *_ENTRY)
+    postings = _postings(sets, filters).where(in_wave).select(posting_lane, settled, *_ENTRY)
     met = probes.alias("probe").join(postings.alias("posting").hint("merge"), "lane")
-    later_is_settled = F.when(_probe_is_later(), F.col("probe.settled")).otherwise(F.col("posting.settled"))
+    later_is_settled = F.when(_place("probe") > _place("posting"), F.col("probe.settled"))
+    is_open = ~later_is_settled.otherwise(F.col("posting.settled"))
     is_longer = F.col("probe.size") >= F.col("posting.size")
-    return _ordered_pairs(met.where(is_longer & filters.might_match("probe", "posting") & ~later_is_settled))
+    return _ordered_pairs(met.where(is_longer & filters.might_match("probe", "posting") & is_open))
 
 
 def _place(side: str) -> Column:
-    return F.struct(*(F.col(f"{side}.{name}") for name in _PLACE))
-
-
-def _probe_is_later() -> Column:
-    return _place("probe") > _place("posting")
+    return F.struct(*(F.col(f"{side}.{name}") for name in PLACE))
 
 
 def _ordered_pairs(met: DataFrame) -> DataFrame:
@@ -176,29 +127,15 @@ def _ordered_pairs(met: DataFrame) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, filters: JaccardFilters) -> DataFrame:
-    """The place and `version` of each `later` line that does match its `earlier` one, judged by the words."""
+    """The digest of each `later` line that does match its `earlier` one, judged by all their words."""
     pairs = stored(candidates.distinct(), "line-candidates")
     involved = pairs.select(F.inline(F.array("later", "earlier")))
-    lines = prefilter(_lines(prefilter(texts, involved, "doc_id")), involved, *_PLACE)
-    words = F.array_distinct(F.array_remove(_words("line"), "")).alias("words")
-    fetched = stored(lines.select(F.struct(*_PLACE).alias("later"), "version", words), "candidate-words")
-    earlier = fetched.select(F.col("later").alias("earlier"), F.col("words").alias("earlier_words"))
+    lines = prefilter(line_sets.lines(prefilter(texts, involved, "doc_id")), involved, *PLACE)
+    fetched = stored(lines.select(F.struct(*PLACE).alias("later"), line_sets.tokens().alias("tokens")), "line-tokens")
+    earlier = fetched.toDF("earlier", "earlier_tokens")
     both = lookup(pairs, earlier, ["earlier"], spread_by="later", how="inner").join(fetched, "later")
-    matching = both.where(filters.match(F.col("words"), F.col("earlier_words")))
-    return stored(matching.select("later.*", "version").distinct(), "matched-lines")
-
-
-def _removed_lines(outlines: DataFrame, sets: DataFrame, matched: DataFrame) -> DataFrame:
-    """Per document, the `removed_lines`: all lines of a set whose first line is matched, else all but the first."""
-    firsts = sets.where("size > 0").select(*_DIGEST, *_PLACE, "version", "copies")
-    judged = firsts.join(matched.distinct().withColumn("matched", F.lit(True)), [*_PLACE, "version"], "left")
-    verdicts = judged.where("matched OR copies > 1").select(*_DIGEST, "matched", F.struct(*_PLACE).alias("first"))
-    verdicts = stored(verdicts, "set-verdicts")
-    affected = prefilter(outlines.select(*_DIGEST, *_PLACE, "version"), verdicts, *_DIGEST)
-    found = lookup(affected, verdicts, _DIGEST, spread_by="doc_id", how="inner")
-    removed = found.where(F.col("matched") | (F.struct(*_PLACE) > F.col("first")))
-    numbers = F.sort_array(F.collect_set("line_no")).alias("removed_lines")
-    return stored(removed.groupBy("doc_id", "version").agg(numbers), "removed-lines")
+    sizes = map(line_sets.size, (F.array_intersect("tokens", "earlier_tokens"), "tokens", "earlier_tokens"))
+    return stored(both.where(filters.suffices(*sizes)).select(*line_sets.digest("tokens")).distinct(), "matched-sets")
 
 
 def _without_lines(texts: DataFrame, removed: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ class JaccardFilters:
         self._shared, self._all = Fraction(similarity).limit_denominator(10_000).as_integer_ratio()
         self._band_ratio = 1.001 * max(self._all / self._shared, 1.1)
 
-    def match(self, one: Column, other: Column) -> Column:
-        """The exact test, on two arrays of distinct elements."""
-        return self._suffices(F.size(F.array_intersect(one, other)), F.size(one), F.size(other))
+    def suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
+        """The exact test: whether two sets of these sizes match if they share `overlap` elements."""
+        return overlap.cast("bigint") * (self._shared + self._all) >= (size + other_size).cast("bigint") * self._shared
 
     def band(self, size: Column) -> Column:
         """Bands of sizes are so wide that matching sets lie in one band or in two adjacent ones."""
@@ -81,8 +81,5 @@ class JaccardFilters:
             .when(F.least(*sizes) < PARITIES["parity_3"][1], F.bit_count(low) + F.bit_count(not_low))
             .otherwise(sum(map(F.bit_count, quarters)))
         )
-        by_length, by_position = self._suffices(F.least(*sizes), *sizes), self._suffices(left, *sizes)
-        return by_length & by_position & self._suffices(F.shiftright(sizes[0] + sizes[1] - unshared, 1), *sizes)
-
-    def _suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        return overlap.cast("bigint") * (self._shared + self._all) >= (size + other_size).cast("bigint") * self._shared
+        by_length, by_position = self.suffices(F.least(*sizes), *sizes), self.suffices(left, *sizes)
+        return by_length & by_position & self.suffices(F.shiftright(sizes[0] + sizes[1] - unshared, 1), *sizes)
