@@ -10,7 +10,7 @@ from tests.builders import ANN, BOB, CY, append, frame, log_line, md5, ms, rows_
 from webtally import offsets
 from webtally.ingest.job import SHRUNK_FILES, IngestJob, LogTableSink
 from webtally.ingest.lines import REJECTED_LINES, BadLine
-from webtally.ingest.log_table import LOG_WRITES, read_log
+from webtally.ingest.log_table import LOG_WRITES, merged_cells, read_log
 from webtally.ingest.seeks import FILE_SEEKS
 from webtally.sources import line_reader, log_files
 from webtally.sources.log_files import ExportedLogs, LogRoot
@@ -77,12 +77,20 @@ def test_only_logs_from_the_day_before_the_start_are_read(logs, store):
     assert rows_of(saved.read(LOG_WRITES), "file_path") == [("2024-03-02/a.log",)]
 
 
-def test_a_later_line_overwrites_only_the_cells_it_has(logs, store):
+@pytest.mark.parametrize("threshold", [-1, 10**7], ids=["only shared keys merge", "all keys merge"])
+def test_a_later_line_overwrites_only_the_cells_it_has(logs, store, broadcast_threshold, threshold):
+    broadcast_threshold(threshold)
+    append(logs / "2024-03-01/b.log", log_line("2024-03-01", BOB, q="?", os="") + log_line("2024-03-01", CY))
     append(logs / "2024-03-01/b.log", log_line("2024-03-01 10:00", aid="", tid=None, page="/new"))
     ingest(logs, store)
     append(logs / "2024-03-01/a.log", log_line("2024-03-01 10:00", tid="phone", page="/old", os="tv"))
-    (row,) = read_log(ingest(logs, store)).collect()
-    assert (row.aid, row.tid, row.more_cells) == ("", "phone", [("os", "tv"), ("page", "/new")])
+    assert rows_of(read_log(ingest(logs, store)), "uid", "aid", "tid", "more_cells") == [
+        (ANN, "", "phone", [("os", "tv"), ("page", "/new")]),
+        (BOB, "7", None, [("os", ""), ("q", "?")]),
+        (CY, "7", None, None),
+    ]
+    cells = merged_cells(store.read(LOG_WRITES)).where("cell_name IN ('page', 'q', 'tid')")
+    assert rows_of(cells, "cell_name", "cell_value") == [("page", "/new"), ("q", "?"), ("tid", "phone")]
 
 
 def test_a_shrunk_file_is_reported_and_not_read(logs, store):

@@ -20,6 +20,7 @@ from webtally.offsets import Slice
 from webtally.operators.bloom import might_occur_in
 from webtally.operators.records import keyed_rows
 from webtally.operators.upsert import last_given
+from webtally.session import fits_broadcast
 from webtally.sinks.store import Snapshot, Table, Transaction
 from webtally.sources.exports import SCHEMAS
 from webtally.sources.key_ranges import keyed_between
@@ -125,7 +126,12 @@ def _stored_days(snapshot: Snapshot, table: Table, span: Slice | None) -> set[st
 
 
 def _may_share_key(writes: DataFrame) -> Column:
-    """Holds for all writes of the keys that have several, and for few others. Finding out shuffles only the keys."""
+    """Holds for all writes of the keys that have several, and for few others. Finding out shuffles only the keys.
+
+    Writes under the session's broadcast threshold are sooner merged than sorted out.
+    """
+    if fits_broadcast(writes):
+        return F.lit(True)
     return might_occur_in(writes.groupBy("row_key").count().where(F.col("count") > 1), "row_key")
 
 
