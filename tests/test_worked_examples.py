@@ -261,9 +261,9 @@ def test_the_counter_audit_knows_both_families(spark, log):
 
 def test_a_field_that_the_log_does_not_give_is_no_difference(log, profiles):
     time = "2024-03-01T10:00:00.000"
-    stored = profiles((ANN, "7", "tv", time), (BOB, "8", None, time), ("old-user", "7", None, None))
+    stored = profiles((ANN, "7", "tv", time), (BOB, "8", None, time), ("old", "7", None, None))
     audit = state_audits.audit_profiles(log(*(register(at(1), uid) for uid in (ANN, BOB, CY))), stored, at(2))
-    assert rows_of(audit, "uid", "status") == [(ANN, "equal"), (BOB, "differs"), (CY, "missing"), ("old-user", "no_log")]
+    assert rows_of(audit, "uid", "status") == [(ANN, "equal"), (BOB, "differs"), (CY, "missing"), ("old", "no_log")]
 
 
 def test_shared_keys_are_resends_overwrites_or_clashes(lines):

@@ -6,13 +6,15 @@ let the tests check them on any export whose tables are registered as views.
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 from importlib import resources
+from pathlib import Path
 
 
 def plain_sql(query: Callable) -> str | None:
     """The statement for a function of a `queries` module; None where SQL can't state the result."""
-    statement = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     if not statement.is_file():
         return None
     shared = resources.files("webtally.sources") / "sql" / "typed_tables.sql"
