@@ -60,7 +60,7 @@ def test_classes_are_those_of_aligning_all_pairs(spark, broadcast_threshold):
     expected = classes_by_all_pairs(texts)
     assert expected[12] == 5 and expected[-4:] == [39, 40, 39, 42]
 
-    found = near_duplicate_classes(documents(spark, [" ".join(words) for words in texts]), block_members=4)
+    found = near_duplicate_classes(documents(spark, [" ".join(words) for words in texts]), block_seats=4)
     assert in_order(found) == [(n, name, n == name) for n, name in enumerate(expected)]
 
 

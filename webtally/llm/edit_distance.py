@@ -1,4 +1,4 @@
-"""Levenshtein distance between sequences of integers, with a whole column of the table in two machine integers.
+"""Levenshtein distance between sequences of integers, with a whole column of the table in two integers.
 
 The recurrence is that of Myers, "A fast bit-vector algorithm for approximate string matching based on dynamic
 programming" (1999). Bit `i` of `rises` or `falls` says that the cell in row `i + 1` is one more or one less than the
@@ -7,8 +7,12 @@ cell above it. Python's integers have any width, so a sequence may have any leng
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
+from webtally.llm.arrays import offsets_of
+
 STRIP_COLUMNS = 256
 FIRST_BAND = 128
 
@@ -26,6 +30,27 @@ def substring_distance(pattern: np.ndarray, text: np.ndarray) -> int:
     return best
 
 
+def distances(text: np.ndarray, patterns: Sequence[np.ndarray]) -> np.ndarray:
+    """The edit distance from `text` to each of many short patterns, all in one pass.
+
+    The patterns are stacked into one column, with a spare bit after each that takes up its carry.
+    """
+    offsets = offsets_of([len(pattern) for pattern in patterns])
+    stacked = np.insert(np.concatenate(patterns), offsets[1:], 0)
+    is_row = np.insert(np.ones(offsets[-1], bool), offsets[1:], False)
+    rows = int.from_bytes(np.packbits(is_row, bitorder="little"), "little")
+    rises, falls, first_rows = rows, 0, rows & ~(rows << 1)
+    for left in range(0, len(text), STRIP_COLUMNS):
+        for equal in _equality_masks(stacked, text[left : left + STRIP_COLUMNS]):
+            rises, falls = _next_column(rises, falls, equal, rows, top_step=first_rows)
+
+    def per_pattern(bits: int) -> np.ndarray:
+        each = np.unpackbits(np.frombuffer(bits.to_bytes(len(stacked) // 8 + 1, "little"), np.uint8), bitorder="little")
+        return np.add.reduceat(each, offsets[:-1] + np.arange(len(patterns)), dtype=np.int64)
+
+    return len(text) + per_pattern(rises) - per_pattern(falls)
+
+
 def distance_within(first: np.ndarray, second: np.ndarray, budget: int) -> int | None:
     """The edit distance, or None if it exceeds `budget`.
 
@@ -68,9 +93,9 @@ def _banded_distance(longer: np.ndarray, shorter: np.ndarray, band: int) -> int:
 def _next_column(rises: int, falls: int, equal: int, rows: int, top_step: int) -> tuple[int, int]:
     """`top_step` is what the row above the first one costs per column: 0 lets a match start anywhere."""
     level = (((equal & rises) + rises) ^ rises) | equal | falls
-    grew = (falls | ~(level | rises)) << 1 | top_step
+    grew = (falls | (rows ^ (level | rises))) << 1 | top_step
     shrank = (rises & level) << 1
-    return (shrank | ~(level | grew)) & rows, grew & level & rows
+    return (shrank | (rows ^ (level | grew))) & rows, grew & level & rows
 
 
 def _equality_masks(rows: np.ndarray, columns: np.ndarray) -> list[int]:

@@ -6,13 +6,12 @@ alignment decides whether they are linked.
 
 The classes are those that aligning every two members of every bucket would give, but that is never done. Equal
 word sequences are merged first. Then each member is aligned with the first of its bucket, which settles a group of
-near copies in linear time. What remains are members of different classes in one bucket. They meet in blocks of
-bounded size, where a lower bound on the distance rules out those that merely share a passage.
+near copies in linear time. What remains are members of different classes in one bucket. They meet in tiles of
+bounded size, where a lower bound on the distance rules out those that merely share a passage. Only links leave a tile.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -22,21 +21,22 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webtally.llm.arrays import owners
+from webtally.llm import alignment
 from webtally.llm.columns import ids_and_texts
-from webtally.llm.edit_distance import distance_within
 from webtally.llm.order_minhash import OrderMinHash
 from webtally.llm.selection import without_ids
-from webtally.llm.tasks import map_partitions, map_texts, stored, text_batches
+from webtally.llm.tasks import map_partitions, map_texts, stored
 from webtally.llm.words import Words
 from webtally.operators.components import connected_components
 from webtally.operators.joins import lookup, prefilter, sparse_lookup
 from webtally.session import spread
 
 SIMILARITY = 0.8
-BLOCK_MEMBERS = 1024
-PARITY_WORDS = 32
+# A tile is one or two blocks of a bucket. A document takes one seat in a block for every SEAT_WORDS words it begins.
+BLOCK_SEATS = 1024
+SEAT_WORDS = 1024
 
+_TILE = ["bucket", "low", "high"]
 _SKETCHES = "doc_id bigint, digest binary, n_words bigint, parity array<bigint>, buckets array<bigint>"
 
 
@@ -44,7 +44,7 @@ def near_duplicate_classes(
     docs: DataFrame,
     similarity: float = SIMILARITY,
     sketcher: OrderMinHash = OrderMinHash(),
-    block_members: int = BLOCK_MEMBERS,
+    block_seats: int = BLOCK_SEATS,
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `class_id` (the smallest `doc_id` of its class) and whether it is `kept`.
 
@@ -59,14 +59,13 @@ def near_duplicate_classes(
     everything = ids_and_texts(docs)
     texts = everything.where(F.col("doc_id").isNotNull())
     sketches = stored(map_texts(spread(texts), partial(_sketch, sketcher), _SKETCHES), "sketches")
-    profiles = sketches.select("doc_id", F.struct("n_words", "parity").alias("profile"))
 
     copies = _copies(sketches)
     members = _bucket_members(sketches, copies)
-    first_links = _aligned(_pairs_with_first(members, profiles, edit_share), texts, edit_share)
+    first_links = _links_with_first(members, sketches, texts, edit_share)
     classes = _classes(first_links.union(copies.select("doc_id", "original")))
-    other_pairs = _pairs_across_classes(members, classes, profiles, edit_share, block_members)
-    merges = _classes(_aligned(other_pairs, texts, edit_share))
+    seats = _seats_in_mixed_buckets(members, classes, block_seats)
+    merges = _classes(_links_across_classes(seats, sketches, texts, edit_share))
 
     classified = _relabelled(everything.select("doc_id", F.col("doc_id").alias("class_id")), classes)
     return _relabelled(classified, merges).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
@@ -87,78 +86,78 @@ def _copies(sketches: DataFrame) -> DataFrame:
 
 def _bucket_members(sketches: DataFrame, copies: DataFrame) -> DataFrame:
     """Each `bucket` with its `first` member, once for every other member's `doc_id`."""
-    worded = sketches.where("n_words > 0").select("doc_id", "digest", "buckets")
+    worded = sketches.where("n_words > 0").drop("parity")
     distinct = sparse_lookup(worded, copies, ["doc_id", "digest"]).where(F.col("original").isNull())
-    entries = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
+    entries = distinct.select("doc_id", "n_words", F.explode("buckets").alias("bucket"))
     spans = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = stored(spans.where("first < last").drop("last"), "buckets")
     joined = lookup(prefilter(entries, shared, "bucket"), shared, ["bucket"], "doc_id", "inner")
     return stored(joined.where("first < doc_id"), "members")
 
 
-def _pairs_with_first(members: DataFrame, profiles: DataFrame, edit_share: Fraction) -> DataFrame:
+def _links_with_first(members: DataFrame, sketches: DataFrame, texts: DataFrame, edit_share: Fraction) -> DataFrame:
     pairs = stored(members.select("doc_id", F.col("first").alias("other_id")).distinct(), "pairs")
-    described = _with_both(pairs, profiles, "profile")
+    described = _with_both(pairs, sketches.select("doc_id", F.struct("n_words", "parity").alias("profile")), "profile")
     close = described.where(_might_be_linked(F.col("profile"), F.col("other_profile"), edit_share))
-    return close.select("doc_id", "other_id", F.col("doc_id").alias("node"), F.col("other_id").alias("other"))
-
-
-def _pairs_across_classes(
-    members: DataFrame, classes: DataFrame, profiles: DataFrame, edit_share: Fraction, block_members: int
-) -> DataFrame:
-    """The pairs that could still join two classes. Only members outside a bucket's largest class look for partners."""
-    unlabelled = members.select("bucket", "doc_id", F.col("doc_id").alias("class_id"))
-    labelled = stored(_relabelled(unlabelled, classes), "seats")
-    shares = labelled.groupBy("bucket", "class_id").count()
-    buckets = shares.groupBy("bucket").agg(
-        F.max_by("class_id", "count").alias("largest"),
-        F.ceil(F.sum("count") / block_members).alias("blocks"),
-        F.count("*").alias("classes"),
-    )
-    mixed = stored(buckets.where("classes > 1").drop("classes"), "mixed-buckets")
-    seats = stored(lookup(labelled, mixed, ["bucket"], "doc_id", "inner"), "mixed-seats")
-    described = seats.join(prefilter(profiles, seats, "doc_id"), "doc_id")
-
-    hosts = described.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    guests = described.where("class_id != largest")
-    guests = guests.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    meetings = guests.alias("guest").join(hosts.alias("host"), ["bucket", "block"])
-    return (
-        meetings.where("host.class_id = host.largest OR guest.class_id < host.class_id")
-        .where(_might_be_linked(F.col("guest.profile"), F.col("host.profile"), edit_share))
-        .selectExpr("guest.doc_id", "host.doc_id AS other_id", "guest.class_id AS node", "host.class_id AS other")
-        .distinct()
-    )
+    candidates = _with_both(stored(close.select(*pairs.columns), "candidates"), texts, "text")
+    return map_partitions(candidates, partial(alignment.linked_pairs, edit_share), alignment.LINKS)
 
 
 def _might_be_linked(one: Column, other: Column, edit_share: Fraction) -> Column:
-    """False only for profiles that are too far apart: an edit changes the length by one and flips two parities."""
+    """The bound of `alignment.parities`, which saves fetching the texts of most unlike pairs."""
     lengths = one["n_words"], other["n_words"]
     budget = F.floor(F.greatest(*lengths) * edit_share.numerator / edit_share.denominator)
-    flips = sum(F.bit_count(F.get(one["parity"], n).bitwiseXOR(F.get(other["parity"], n))) for n in range(PARITY_WORDS))
-    return (F.abs(lengths[0] - lengths[1]) <= budget) & (flips <= 2 * budget)
-
-
-def _aligned(candidates: DataFrame, texts: DataFrame, edit_share: Fraction) -> DataFrame:
-    """`node` and `other` of those candidates whose documents, `doc_id` and `other_id`, are linked."""
-    pairs = stored(candidates, "candidates")
-    if pairs.isEmpty():
-        return pairs.select("node", "other")
-    align = partial(_align, edit_share)
-    return map_partitions(_with_both(pairs, texts, "text"), align, "node bigint, other bigint")
+    flips = F.zip_with(one["parity"], other["parity"], lambda bits, more: F.bit_count(bits.bitwiseXOR(more)))
+    return F.aggregate(flips, F.abs(lengths[0] - lengths[1]), lambda total, more: total + more) <= 2 * budget
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, name: str) -> DataFrame:
     """Adds the column `name` of `table` for `doc_id`, and as `other_<name>` for `other_id`, which may be hot."""
     involved = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
     values = stored(prefilter(table, involved, "doc_id"), name)
-    others = values.toDF("other_id", f"other_{name}")
-    return lookup(pairs, others, ["other_id"], "doc_id", "inner").join(values, "doc_id")
+    others = prefilter(values.toDF("other_id", f"other_{name}"), pairs, "other_id")
+    return lookup(pairs, others, ["other_id"], "doc_id", "inner").join(prefilter(values, pairs, "doc_id"), "doc_id")
+
+
+def _seats_in_mixed_buckets(members: DataFrame, classes: DataFrame, block_seats: int) -> DataFrame:
+    """The members of buckets with several classes, each with its `block` and the number of blocks that it `meets`.
+
+    In a bucket of more than one block, the largest class gets the last blocks to itself. These need not meet each
+    other, so a huge group of near copies with a few strangers among them still takes linear time.
+    """
+    labelled = stored(_relabelled(members.withColumn("class_id", F.col("doc_id")), classes), "labelled-members")
+    shares = labelled.groupBy("bucket", "class_id").agg(F.sum(F.ceil(F.col("n_words") / SEAT_WORDS)).alias("seats"))
+    is_large = F.sum("seats") > block_seats
+    set_apart = F.when(is_large, F.max("seats")).otherwise(0)
+    buckets = shares.groupBy("bucket").agg(
+        F.when(is_large, F.max_by("class_id", "seats")).alias("largest"),
+        F.ceil((F.sum("seats") - set_apart) / block_seats).alias("mixed_blocks"),
+        F.ceil(set_apart / block_seats).alias("pure_blocks"),
+        F.count("*").alias("classes"),
+    )
+    seated = lookup(labelled, stored(buckets.where("classes > 1"), "mixed-buckets"), ["bucket"], "doc_id", "inner")
+    is_apart, draw = F.col("class_id") == F.col("largest"), F.xxhash64("doc_id")
+    mixed, pure = F.col("mixed_blocks"), F.col("pure_blocks")
+    block = F.when(is_apart, mixed + F.pmod(draw, pure)).otherwise(F.pmod(draw, mixed))
+    meets = F.when(is_apart, mixed).otherwise(mixed + pure)
+    return stored(seated.select("bucket", "doc_id", "class_id", block.alias("block"), meets.alias("meets")), "seats")
+
+
+def _links_across_classes(seats: DataFrame, sketches: DataFrame, texts: DataFrame, edit_share: Fraction) -> DataFrame:
+    described = seats.join(prefilter(sketches, seats, "doc_id").drop("digest"), "doc_id")
+    meetings = described.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
+    tiles = meetings.withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
+    partnered = tiles.groupBy(*_TILE).applyInArrow(
+        lambda tile: alignment.members_with_partners(tile, edit_share), tiles.schema
+    )
+    thinned = stored(partnered, "tiles")
+    with_texts = thinned.join(prefilter(texts, thinned, "doc_id"), "doc_id").groupBy(*_TILE)
+    return with_texts.applyInArrow(lambda tile: alignment.links_across_classes(tile, edit_share), alignment.LINKS)
 
 
 def _classes(links: DataFrame) -> DataFrame:
     """Each linked node as a `class_id`, with the `smallest` node that it is connected to."""
-    components = connected_components(links)
+    components = connected_components(stored(links, "links"))
     smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
     named = lookup(components, smallest, ["component"], spread_by="node")
     return stored(named.select(F.col("node").alias("class_id"), "smallest"), "classes")
@@ -170,39 +169,23 @@ def _relabelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _sketch(sketcher: OrderMinHash, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """`parity` has one bit for each share of all possible words: whether the text has an odd number of these."""
     words = Words.of(batch["text"])
     hashes = words.hashes()
     digests = [
         xxhash.xxh3_128_digest(own if len(own) else text.as_buffer())
         for own, text in zip(np.split(hashes, words.offsets[1:-1]), batch["text"])
     ]
-    parity = np.zeros((len(batch), PARITY_WORDS), np.uint64)
-    cells = owners(words.offsets) * PARITY_WORDS + ((hashes >> 6) % PARITY_WORDS).view(np.int64)
-    np.bitwise_xor.at(parity.reshape(-1), cells, np.uint64(1) << (hashes & np.uint64(63)))
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
             "digest": pa.array(digests, pa.binary()),
             "n_words": np.diff(words.offsets),
-            "parity": _as_lists(parity),
+            "parity": _as_lists(alignment.parities(hashes, words.offsets)),
             "buckets": _as_lists(sketcher.sketch(hashes, words.offsets)),
         }
     )
 
 
-def _align(edit_share: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pairs in text_batches(batches):
-        texts = pa.concat_arrays([pairs["text"], pairs["other_text"]]).dictionary_encode()
-        words = Words.of(texts.dictionary)
-        sequences = np.split(words.hashes(), words.offsets[1:-1])
-        linked = [
-            distance_within(one, other, int(edit_share * max(len(one), len(other)))) is not None
-            for one, other in ((sequences[a], sequences[b]) for a, b in texts.indices.to_numpy().reshape(2, -1).T)
-        ]
-        yield pairs.select(["node", "other"]).filter(pa.array(linked))
-
-
 def _as_lists(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, matrix.reshape(-1).view(np.int64))
