@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,7 @@ def parse_lines(lines: DataFrame, parser: Callable[[Column], Column] = json_line
 
     The reason is null for valid lines; for the others, the added columns mean nothing.
     """
-    # Filters are not pushed through a generator, so a line is parsed once however many conditions follow.
-    parsed = lines.select("*", F.explode(F.array(parser(F.col("line_text")))).alias("event"))
+    parsed = lines.select("*", _event(parser))
     event = F.col("event")
     data, uid, log_ms = event["data"], event["data"]["uid"], clock.parse_epoch_ms(event["time"])
     reason = (
@@ -58,3 +58,10 @@ def quarantine(changes: Transaction, parsed: DataFrame, fail_on_bad_line: bool =
     if fail_on_bad_line and (line := rejects.first()):
         raise BadLine(f"{line.reason} at byte {line.byte_offset} of {line.file_path}")
     changes.append(REJECTED_LINES, rejects)
+
+
+@cache
+def _event(parser: Callable[[Column], Column]) -> Column:
+    """The parsed line. The expression is large, so a job that commits every second builds it only once."""
+    # Filters are not pushed through a generator, so a line is parsed once however many conditions follow.
+    return F.explode(F.array(parser(F.col("line_text")))).alias("event")
