@@ -66,7 +66,7 @@ def rebuild_counters(store: Store, rows: DataFrame, zone: str = "UTC") -> None:
     """Replaces the first-seen counters of visitors and retention with a recount of every day that has events.
 
     Unlike imported counters, the new ones know their day, so a tick reads only the days it meets and old days can
-    expire.
+    expire. The visitors of late rows then count as seen, so catch those up first.
     """
     with store.transaction() as changes:
         changes.clear(first_seen.SEEN_COUNTERS)
