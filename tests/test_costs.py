@@ -6,6 +6,7 @@ from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.builders import frame, log_row, moment, ms, row_key, write_export
@@ -35,7 +36,11 @@ def counting_rows(spark):
     yield totals
     context.listenerBus().waitUntilEmpty()
     for number in range(first_stage, context.dagScheduler().nextStageId()):
-        stage = context.statusStore().lastStageAttempt(number)
+        try:
+            stage = context.statusStore().lastStageAttempt(number)
+        except Py4JJavaError:
+            # In a long session, Spark soon forgets the stages that it has skipped.
+            continue
         totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
 
 
