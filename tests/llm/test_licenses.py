@@ -30,13 +30,13 @@ def test_matches_are_those_of_comparing_every_block_with_every_template(spark, p
 
 def test_notices_and_odd_rows(spark, no_python_on_executors):
     # The documents are made up; one has a deliberately damaged BSD clause.
-    wrapped = "Redistribution and use in source and binary\nforms, with or without changes, are permitted provided\nthat"
+    wrapped = "Redistribution and use in source and binary\nforms, with or without changes, are permitted provided"
     rows = [
         (None, "All rights reserved."),
         (1, None),
         (2, ""),
         (3, "Released UNDER the MIT_License; cc-by-nc cc by nc"),
-        (4, f"{wrapped} the following conditions are met:"),
+        (4, f"{wrapped}\nthat the following conditions are met:"),
         (5, "thunder the mit license, cc by ncÉ. All is well.\nRights are\n\nreserved"),
         *[(6, "word " * 400_000 + "Apache License,\nVersion 2.0")] * 2,
     ]

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from webtally.llm.arrays import mix, offsets_of, places
+from webtally.llm.arrays import mix, places
 
 LETTER = r"[\p{L}\p{M}]"
 LETTER_OR_DIGIT = r"[\p{L}\p{M}\p{N}]"
