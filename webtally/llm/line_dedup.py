@@ -139,15 +139,16 @@ def _verified(candidates: DataFrame, texts: DataFrame, filters: JaccardFilters)
 
 
 def _without_lines(texts: DataFrame, removed: DataFrame) -> DataFrame:
-    joined = sparse_lookup(texts, removed, ["doc_id", "version"])
-    split = joined.select("doc_id", "text", "removed_lines", F.split("text", "\n").alias("lines"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
-    shortened = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
-    gone = F.coalesce("removed_lines", F.array())
-    return split.select(
-        "doc_id",
-        F.coalesce(shortened, "text").alias("text"),
-        F.size("lines").cast("bigint").alias("n_lines"),
-        F.size(gone).cast("bigint").alias("n_removed"),
-        gone.alias("removed_lines"),
+    """The documents that lose no line are neither shuffled nor split."""
+    is_affected = might_occur_in(removed, "doc_id")
+    joined = texts.where(is_affected).join(removed, ["doc_id", "version"], "left")
+    split = joined.withColumns({"lines": F.split("text", "\n"), "gone": F.coalesce("removed_lines", F.array())})
+    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    rest = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
+    shortened = split.select("doc_id", rest.alias("text"), F.size("lines").alias("n_lines"), "gone")
+
+    line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    whole = texts.where(~is_affected).select("doc_id", "text", line_feeds + 1, F.array())
+    return shortened.union(whole).selectExpr(
+        "doc_id", "text", "bigint(n_lines) AS n_lines", "bigint(size(gone)) AS n_removed", "gone AS removed_lines"
     )
