@@ -29,8 +29,8 @@ def text_digest(text: Column) -> Column:
 class DigestIndex:
     """The digest of every text seen so far, with the `keep_id` of the document that stays for it.
 
-    All state is in `folder`, so any later session can open it. `buckets` applies when the index is first made; allow
-    one for every ten million documents or so. An index has one writer at a time.
+    All state is in `folder`, which any session can open as an external table. `buckets` applies when the index is
+    first made; allow one for every ten million documents or so. An index has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1024):
@@ -73,7 +73,8 @@ class DigestIndex:
         texts = spread(ids_and_texts(docs))
         digests = stored(texts.select("doc_id", text_digest(F.col("text")).alias("digest")), "digests")
         groups = digests.groupBy("digest").agg(F.max("doc_id").alias("largest_id"), F.count("*").alias("group_size"))
-        bucketed = groups.repartition(self.buckets, "digest")
+        # Written first, or Spark would move the anti-join below the count and send all copies of a text to one task.
+        bucketed = stored(groups, "groups").repartition(self.buckets, "digest")
         self.unseen(bucketed).select("digest", "largest_id").write.insertInto(self.table)
 
         verdicts = bucketed.join(self.entries().hint("merge"), "digest").select("digest", "keep_id", "group_size")
