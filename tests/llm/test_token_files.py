@@ -18,7 +18,7 @@ from webtally.llm.seekable import CorruptFileError, FrameReader, FrameWriter
 from webtally.llm.token_files import TokenFiles
 from webtally.llm.tokenization import Encoder
 
-FRAGMENTS = [*" \n\t\r.1aZéΣ東😀'́  \x1c\x85\x00", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,!&1aZéΣ東😀'́  \x1c\x85\x00", "  ", "'s", "the", "<|endoftext|>"]
 
 
 def library(name):

@@ -1,8 +1,8 @@
 """Token ids for batches of texts, from a vocabulary file of the `tokenizers` library.
 
-Most words of a corpus recur, and the usual tokenizers never merge across the start of white space. So texts are cut
-there, and each worker asks the library only for the chunks that it has not met yet. The ids are those of the whole
-texts. A tokenizer for which that does not hold is given whole texts.
+Most words of a corpus recur, and the usual tokenizers merge neither across the start of white space nor from a letter
+into punctuation. So texts are cut there, and each worker asks the library only for the chunks that it has not met
+yet. The ids are those of the whole texts. A tokenizer for which that does not hold is given whole texts.
 """
 
 from __future__ import annotations
@@ -20,10 +20,13 @@ from tokenizers import Tokenizer
 
 from webtally.llm.words import as_strings, matching_bytes, utf8_bytes
 
-# What a worker remembers of chunks and their ids.
-MEMO_BYTES = 64 << 20
+# What a worker remembers of chunks and their ids. It is kept in pages, so that adding to it copies little.
+MEMO_BYTES = 32 << 20
+MEMO_PAGES = 16
+# Marks that never continue a word, unlike an apostrophe or the bar in a special token.
+PUNCTUATION = b"!#$%&*,.:;?"
 # Has every kind of cut, so that it shows whether a tokenizer looks across them.
-PROBE = "It's one of the  tests,\nin a\r\n\r\n  list:\t1 2.\n\nÉté  à 東京 's ;\n) end \n"
+PROBE = "It's one of the  tests,\nin a\r\n\r\n  list:\t1 2.\n\nÉté  à 東京 's ;\n) end \ne.g. R&D: café!! C#?"
 
 
 @dataclass(frozen=True)
@@ -54,9 +57,9 @@ class _Memo:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._chunks = pa.array([], pa.large_string())
-        self._ids = self._ask(self._chunks)
-        probe = pa.array([PROBE])
+        self._pages = [self._page(pa.array([], pa.string()))]
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([" ".join([PROBE, *added, PROBE])])
         self._may_cut = self._by_chunks(probe)[0].tolist() == self._ask(probe)[0].as_py()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,34 +70,47 @@ class _Memo:
 
     def _by_chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = utf8_bytes(texts)
-        blank = matching_bytes(data, r"\p{White_Space}")
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = blank[1:] & ~blank[:-1]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _cuts(data, bounds)
         chunks = as_strings(data, cuts).dictionary_encode()
-        ids = self._recall(chunks.dictionary).take(chunks.indices)
+        ids = self._recall(chunks.dictionary.cast(pa.string())).take(chunks.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
     def _recall(self, chunks: pa.Array) -> pa.Array:
-        """The ids of distinct chunks. A full memo keeps its older half, where the frequent words are."""
-        while self._chunks.nbytes + self._ids.nbytes > MEMO_BYTES:
-            half = len(self._chunks) // 2
-            self._chunks, self._ids = self._chunks[:half], self._ids[:half]
-        wanted_as = pc.index_in(self._chunks, value_set=chunks)
-        entries = np.full(len(chunks), -1)
-        entries[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
-        unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._chunks) + np.arange(len(unknown))
-        new = chunks.take(unknown)
-        self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), pa.concat_arrays([self._ids, self._ask(new)])
-        return self._ids.take(entries)
+        """The ids of distinct chunks."""
+        known = pa.Table.from_batches(self._pages)
+        found = known.filter(pc.is_in(known["chunk"], chunks))
+        new = self._page(chunks.filter(pc.invert(pc.is_in(chunks, found["chunk"]))))
+        self._remember(new)
+        both = pa.concat_batches([*found.to_batches(), new])
+        return both["ids"].take(pc.index_in(chunks, both["chunk"]))
+
+    def _remember(self, new: pa.RecordBatch) -> None:
+        """A full memo keeps its older half, where the frequent words are."""
+        if self._pages[-1].nbytes < MEMO_BYTES / MEMO_PAGES:
+            new = pa.concat_batches([self._pages.pop(), new])
+        self._pages.append(new)
+        while len(self._pages) > 1 and sum(page.nbytes for page in self._pages) > MEMO_BYTES:
+            del self._pages[len(self._pages) // 2 :]
+
+    def _page(self, chunks: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"chunk": chunks, "ids": self._ask(chunks)})
 
     def _ask(self, texts: pa.Array) -> pa.Array:
         """Asks the library in small portions, as its results are many times larger than their ids."""
         portions = (texts[first : first + 2048].to_pylist() for first in range(0, len(texts), 2048))
         encodings = (self.tokenizer.encode_batch_fast(portion, add_special_tokens=False) for portion in portions)
-        return pa.array([encoding.ids for encoding in chain.from_iterable(encodings)], pa.large_list(pa.uint32()))
+        return pa.array([encoding.ids for encoding in chain.from_iterable(encodings)], pa.list_(pa.uint32()))
+
+
+def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    blank = matching_bytes(data, r"\p{White_Space}")
+    marks = np.frombuffer(data.tobytes().translate(bytes(byte in PUNCTUATION for byte in range(256))), bool)
+    # Only after the Latin letters, on which all versions of Unicode agree.
+    letters = matching_bytes(data, "[A-Za-zÀ-ÖØ-öø-ÿ]")
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (blank[1:] & ~blank[:-1]) | (marks[1:] & letters[:-1])
+    is_cut[bounds] = True
+    return np.flatnonzero(is_cut)
 
 
 @lru_cache(maxsize=1)
