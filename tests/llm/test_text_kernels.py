@@ -31,8 +31,8 @@ def test_windows_end_with_their_sequence():
 
 def test_batches_are_cut_between_texts(monkeypatch):
     monkeypatch.setattr(tasks, "BATCH_BYTES", 10)
-    assert tasks.text_slices(pa.array(["1234", None, "1234", "x" * 50, ""])) == [slice(0, 3), slice(3, 5)]
-    assert tasks.text_slices(pa.array([], pa.string())) == []
+    assert list(tasks.text_slices(pa.array(["1234", None, "1234", "x" * 50, ""]))) == [slice(0, 4), slice(4, 5)]
+    assert list(tasks.text_slices(pa.array([], pa.string()))) == []
 
 
 def test_bit_parallel_distances_equal_the_full_table(monkeypatch):
@@ -47,6 +47,8 @@ def test_bit_parallel_distances_equal_the_full_table(monkeypatch):
         for budget in {0, max(distance - 1, 0), distance, distance + 7}:
             assert edit_distance.distance_within(first, second, budget) == (distance if distance <= budget else None)
         assert edit_distance.substring_distance(first[9:], second) == levenshtein(first[9:], second, anywhere=True)
+        stack = [second, first[:0], first[::-1], first]
+        assert edit_distance.distances(first, stack).tolist() == [levenshtein(first, other) for other in stack]
 
 
 @repeatable

@@ -79,7 +79,7 @@ class LanguageTagger:
         ship_package(spark)
 
         def tag(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self.tag(texts[rows]) for rows in text_slices(texts) or [slice(0, 0)]])
+            return pa.concat_arrays([self.tag(texts[rows]) for rows in text_slices(texts)] or [self.tag(texts)])
 
         return F.arrow_udf(tag, RESULT)(whole_text(text))
 

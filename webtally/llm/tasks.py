@@ -10,26 +10,29 @@ from pathlib import Path
 from weakref import WeakSet
 from zipfile import ZipFile
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from webtally.llm.arrays import offsets_of, run_offsets
 from webtally.session import default_settings, materialize, scratch_folder
 from webtally.sinks.folder import Folder
 
 # The arrays derived from a batch take some 30 times the size of its text.
-BATCH_BYTES = 4 << 20
-# Otherwise a finished step's shuffle files stay until a garbage collection happens to notice them.
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+BATCH_BYTES = 1 << 20
+STEP_DEFAULTS = {
+    # Otherwise a finished step's shuffle files stay until a garbage collection happens to notice them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+}
 
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """`rows` written to the shared folder, where they outlive any executor. Spark may then drop their shuffles."""
-    with default_settings(rows.sparkSession, RELEASE_SHUFFLES):
+    with default_settings(rows.sparkSession, STEP_DEFAULTS):
         return materialize(rows, purpose)
 
 
@@ -65,8 +68,13 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[rows] for rows in text_slices(batch["text"]))
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    """Consecutive runs of whole texts that hold BATCH_BYTES and one more text at most."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // BATCH_BYTES)) + 1
-    return [slice(first, end) for first, end in pairwise([0, *cuts.tolist(), len(texts)]) if first < end]
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive runs of whole texts that hold BATCH_BYTES and one more text at most.
+
+    What the work on a run has freed is given back before the next. Arrow and numpy would each hold on to their own.
+    """
+    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    for first, end in pairwise(run_offsets(starts // BATCH_BYTES).tolist()):
+        yield slice(first, end)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
