@@ -85,6 +85,31 @@ def test_hosts_are_compared_whole_or_in_groups(spark, group_bytes):
     assert in_order(result) == [(n, urls[n], text, len(text)) for n, (_, _, text) in enumerate(made)]
 
 
+def extract_on_spark(spark, hosts, **settings):
+    listed = [(f"http://{host}/", html) for host, htmls in hosts.items() for html in htmls]
+    pages = local_rows(spark, [(n, *page) for n, page in enumerate(listed)], PAGES)
+    return in_order(extract_main_text(pages, **settings).select("page_id", "text", "n_repeated_blocks"))
+
+
+@pytest.mark.parametrize("group_bytes", [1, 1 << 22])
+def test_groups_of_one_page_give_the_same_texts_as_the_whole_host(spark, group_bytes):
+    htmls, articles = zip(*map(unmarked_page, [0] * 9 + [1, 2, 3, 4, 5]))
+    pleading = [f"<article><p>{prose(number)}<p>{prose('plea')}</article>" for number in range(5)]
+    hosts = {
+        "template": htmls,
+        "five": pleading,
+        "four-and-copies": pleading[:4] * 3,
+        "minority": pleading + [f"<article><p>{prose(number)}</article>" for number in range(5, 12)],
+        "odd": ["", "<div>" * 5_000 + "deep", "<p>&lt;0> &lt;0> \x00", "<nav>only a menu</nav>"],
+    }
+    found = extract_on_spark(spark, hosts, group_bytes=group_bytes)
+    texts = [text for _, text, _ in found]
+    assert texts[:20] == [*articles, *map(prose, range(5)), f"{prose(0)} {prose('plea')}"]
+    assert texts == [text for host in hosts.values() for text in extract(host)]
+    whole = [page for host in hosts.values() for page in repetitions([text_blocks(html) for html in host])]
+    assert [repeats for _, _, repeats in found] == [sum(block.is_repeated for block in page) for page in whole]
+
+
 def test_odd_rows(spark):
     rows = [(None, None, "<p>😀"), (1, "no url", None), (2, None, ""), (3, "http://a", "<p>b"), (3, "http://a", "<p>b")]
     pages = with_columns(local_rows(spark, rows, PAGES), "host", "group", "text", "n_chars")

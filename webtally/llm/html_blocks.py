@@ -8,6 +8,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
+from operator import attrgetter
 
 # Groups of HTML elements.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -42,6 +43,8 @@ ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_OWN_FIELDS = attrgetter("tag", "slot", "is_unseen", "in_main", "is_styled", "first_block", "end_block")
+_LINKS = attrgetter("parent", "furniture", "container", "article")
 
 
 @dataclass(eq=False, slots=True)
@@ -81,6 +84,29 @@ def text_blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
+def flat_markup(blocks: list[Block]) -> tuple[list, list]:
+    """All of a page's blocks but their texts, as plain values. Elements name each other by number, so nothing nests."""
+    numbers: dict[Element | None, int] = {None: 0}
+    for block in blocks:
+        element = block.element
+        while element not in numbers:
+            numbers[element] = len(numbers)
+            element = element.parent
+    elements = [(_OWN_FIELDS(element), [numbers[link] for link in _LINKS(element)]) for element in numbers if element]
+    return elements, [(block.n_words, block.link_share, numbers[block.element]) for block in blocks]
+
+
+def restored_blocks(texts: list[str], markup: tuple[list, list]) -> list[Block]:
+    """The reverse of `flat_markup`."""
+    flat, blocks = markup
+    elements = [None]
+    for (tag, slot, is_unseen, *rest), _ in flat:
+        elements.append(Element(tag, None, slot, is_unseen, None, None, None, *rest))
+    for element, (_, links) in zip(elements[1:], flat):
+        element.parent, element.furniture, element.container, element.article = (elements[link] for link in links)
+    return [Block(text, n_words, share, elements[number]) for text, (n_words, share, number) in zip(texts, blocks)]
+
+
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()

@@ -4,6 +4,9 @@ The pages of a host become streams of tokens, words and markup alike, and are co
 the long substrings that recur on distinct pages. Blocks covered by them are the site's template and go; the unique
 runs show where the article is, and stay.
 
+Pages are worked on in groups of bounded size, each with its own suffix array, in which hosts share no token. The pages
+that have a substring are added up over all groups by its hash, so every page is judged against its whole host.
+
 Repetition alone errs both ways, so the markup corrects it. Adverts and comments differ from page to page: what is
 marked up as such goes, repeated or not. Articles quote each other: a repeated paragraph that is set like the
 article's own prose stays, unless nearly all pages of the host have it.
@@ -11,32 +14,36 @@ article's own prose stays, unless nearly all pages of the host have it.
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+import zstandard
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from webtally.llm.arrays import offsets_of, owners
+from webtally.llm.arrays import mix, offsets_of, owners, run_offsets, window_hashes
 from webtally.llm.columns import whole_text
-from webtally.llm.html_blocks import HEADINGS, Block, Element, text_blocks
+from webtally.llm.group_counts import shared_totals, single_rows
+from webtally.llm.html_blocks import HEADINGS, Block, Element, flat_markup, restored_blocks, text_blocks
 from webtally.llm.suffix_array import sharing_counts
 from webtally.llm.tasks import map_partitions, stored, text_slices
-from webtally.operators.joins import lookup
+from webtally.llm.words import Words
+from webtally.session import default_settings, spread
 
 REPEAT_TOKENS = 8
-# A host with more HTML than this is dealt at random into groups of about this size, each with its own suffix array.
+# A group holds this much HTML and one more page at most. Its size bounds the memory used, and changes no text.
 GROUP_BYTES = 4 << 20
-# A repeat counts from two pages and this share of a group on, so that it means the same in groups of any size.
+# A repeat counts from two pages and this share of a host on.
 REPEAT_SHARE = 0.01
-# A repeat is everywhere from this many pages and this share of a group on.
+# A repeat is everywhere from this many pages and this share of a host on.
 EVERYWHERE_PAGES = 5
 EVERYWHERE_SHARE = 0.8
 # The share of a block's tokens that must be covered, and of its letters that must be links to make it a menu.
@@ -49,6 +56,12 @@ LEAD_WORDS = 20
 
 HOST = r"^(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_repeated_blocks": pa.int64()})
+_GROUPS = "streams binary, markup binary, digests array<binary>, n_tokens bigint"
+# A group is one large row, and Parquet would gather a hundred rows before it first looks at their size.
+_LARGE_ROWS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
+
+# A page's host, followed by the tokens of each of its blocks.
+Stream = tuple[str, ...]
 
 
 class Repetition(NamedTuple):
@@ -76,32 +89,22 @@ def extract_main_text(
         whole_text("html").alias("html"),
         host.alias("host"),
     )
-    sizes = hosted.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html") + 256) / group_bytes).alias("groups"))
-    sized = lookup(hosted, stored(sizes.where("groups > 1"), "large-hosts"), ["host"], spread_by="page_id")
-    group = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1)))
-    grouped = sized.withColumn("group", group).repartition("host", "group").sortWithinPartitions("host", "group")
+    parsed = map_partitions(spread(hosted), partial(_parse_groups, repeat_tokens, group_bytes), _GROUPS)
+    with default_settings(pages.sparkSession, _LARGE_ROWS):
+        groups = stored(parsed.withColumn("group", F.monotonically_increasing_id()), "page-groups")
+    streams = groups.select("group", "streams").join(stored(_copies(groups), "page-copies"), "group", "left")
+    n_tokens = groups.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
+    totals = shared_totals(streams, partial(_count_pages, repeat_tokens), n_tokens)
+    informed = groups.select("group", "streams", "markup").join(totals, "group", "left")
     schema = "page_id bigint, url string, text string, n_repeated_blocks bigint"
-    texts = map_partitions(grouped, partial(_extract_groups, repeat_tokens), schema)
+    texts = map_partitions(informed, partial(_extract_groups, repeat_tokens), schema)
     return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_repeated_blocks")
 
 
 def repetitions(pages: Sequence[list[Block]], repeat_tokens: int = REPEAT_TOKENS) -> list[list[Repetition]]:
-    """How each block of each page recurs on the other pages."""
-    streams = [tuple(_token_stream(block, repeat_tokens) for block in page) for page in pages]
-    distinct = [stream for stream in dict.fromkeys(streams) if stream]
-    tokens = pc.split_pattern(pa.array([block for stream in distinct for block in stream], pa.large_string()), " ")
-    block_offsets, page_offsets = tokens.offsets.to_numpy(), offsets_of([len(stream) for stream in distinct])
-    symbols = tokens.values.dictionary_encode().indices.to_numpy()
-    sharing = sharing_counts(symbols, block_offsets[page_offsets], repeat_tokens)
-
-    def mean(values: np.ndarray) -> np.ndarray:
-        return np.bincount(owners(block_offsets), values) / np.diff(block_offsets)
-
-    repeated = mean(sharing >= max(2, REPEAT_SHARE * len(distinct))) >= COVERED_SHARE
-    everywhere = mean(sharing >= max(EVERYWHERE_PAGES, EVERYWHERE_SHARE * len(distinct))) >= COVERED_SHARE
-    found = list(map(Repetition, mean(1 / sharing).tolist(), repeated.tolist(), everywhere.tolist()))
-    by_stream = {stream: found[first : first + len(stream)] for stream, first in zip(distinct, page_offsets.tolist())}
-    return [by_stream.get(stream, []) for stream in streams]
+    """How each block of each page recurs on the other pages, for a whole host in memory."""
+    nothing = pa.array([], pa.int64())
+    return _repetitions([_page_stream("", page, repeat_tokens) for page in pages], repeat_tokens, nothing, nothing)
 
 
 def main_blocks(blocks: list[Block], found: list[Repetition]) -> list[Block]:
@@ -174,11 +177,115 @@ def _token_stream(block: Block, repeat_tokens: int) -> str:
     return f"<{block.element.slot:x}> " * max(repeat_tokens - block.n_words, 1) + block.text
 
 
-def _extract_groups(repeat_tokens: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _block_text(tokens: str, n_words: int) -> str:
+    """The reverse of `_token_stream`."""
+    return tokens.split(" ", tokens.count(" ") + 1 - n_words)[-1]
+
+
+def _page_stream(host: str, page: list[Block], repeat_tokens: int) -> Stream:
+    return host, *(_token_stream(block, repeat_tokens) for block in page)
+
+
+def _distinct(streams: Iterable[Sequence[str]]) -> list[Stream]:
+    """The different pages that have any text, in the order in which they first occur."""
+    return [stream for stream in dict.fromkeys(map(tuple, streams)) if len(stream) > 1]
+
+
+def _hashed(distinct: list[Stream]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each page's host and each token as a hash that depends on the host, and the offsets of blocks and of pages."""
+    tokens = pc.split_pattern(pa.array([block for stream in distinct for block in stream[1:]], pa.large_string()), " ")
+    block_offsets, encoded = tokens.offsets.to_numpy(), tokens.values.dictionary_encode()
+    offsets = block_offsets[offsets_of([len(stream) - 1 for stream in distinct])]
+    hosts = np.array([xxhash.xxh3_64_intdigest(stream[0].encode()) for stream in distinct], np.uint64)
+    words = Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+    return hosts.view(np.int64), mix(words.hashes() ^ np.repeat(hosts, np.diff(offsets))), block_offsets, offsets
+
+
+def _repetitions(streams: list[Stream], repeat_tokens: int, keys: pa.Array, counts: pa.Array) -> list[list[Repetition]]:
+    """`keys` are the hashes of the substrings and hosts that other groups have too, and `counts` all their pages."""
+    distinct = _distinct(streams)
+    hosts, tokens, block_offsets, offsets = _hashed(distinct)
+
+    def known(hashes: np.ndarray) -> np.ndarray:
+        return counts.take(pc.index_in(hashes.view(np.int64), keys)).fill_null(0).to_numpy()
+
+    def mean(values: np.ndarray) -> np.ndarray:
+        return np.bincount(owners(block_offsets), values) / np.diff(block_offsets)
+
+    sharing = sharing_counts(tokens >> 1, offsets, repeat_tokens, known(window_hashes(tokens, offsets, repeat_tokens)))
+    _, host_of, pages_here = np.unique(hosts, return_inverse=True, return_counts=True)
+    host_pages = np.repeat(np.maximum(pages_here[host_of], known(hosts)), np.diff(offsets))
+    repeated = mean(sharing >= np.maximum(2, REPEAT_SHARE * host_pages)) >= COVERED_SHARE
+    everywhere = mean(sharing >= np.maximum(EVERYWHERE_PAGES, EVERYWHERE_SHARE * host_pages)) >= COVERED_SHARE
+    found = map(Repetition, mean(1 / sharing).tolist(), repeated.tolist(), everywhere.tolist())
+    by_stream = {stream: [next(found) for _ in stream[1:]] for stream in distinct}
+    return [by_stream.get(stream, []) for stream in streams]
+
+
+def _parse_groups(
+    repeat_tokens: int, group_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for part in text_slices(batch["html"]) for row in batch[part].to_pylist())
-    for _, group in groupby(rows, itemgetter("host", "group")):
-        ids, urls, pages = zip(*((row["page_id"], row["url"], text_blocks(row["html"])) for row in group))
-        found = repetitions(pages, repeat_tokens)
+    for group in _bounded_groups(rows, group_bytes):
+        streams, markup = [], []
+        for row in group:
+            page = text_blocks(row["html"])
+            streams.append(_page_stream(row["host"], page, repeat_tokens))
+            markup.append((row["page_id"], row["url"], [block.n_words for block in page], flat_markup(page)))
+        distinct = _distinct(streams)
+        digests = [xxhash.xxh3_128_digest(json.dumps(stream).encode()) for stream in distinct]
+        n_tokens = sum(block.count(" ") + 1 for stream in distinct for block in stream[1:])
+        columns = [[_packed(streams)], [_packed(markup)], pa.array([digests], pa.list_(pa.binary())), [n_tokens]]
+        yield pa.record_batch(columns, ["streams", "markup", "digests", "n_tokens"])
+
+
+def _bounded_groups(rows: Iterable[dict], group_bytes: int) -> Iterator[list[dict]]:
+    group, size = [], 0
+    for row in rows:
+        group.append(row)
+        size += len(row["html"].encode()) + 256
+        if size >= group_bytes:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def _packed(values: list) -> bytes:
+    return zstandard.compress(json.dumps(values, ensure_ascii=False, separators=(",", ":")).encode())
+
+
+def _unpacked(cell: pa.Array) -> list:
+    return json.loads(zstandard.decompress(cell[0].as_py()))
+
+
+def _copies(groups: DataFrame) -> DataFrame:
+    """For each `group`, the numbers of those of its distinct pages that an earlier group has too."""
+    pages = groups.select("group", F.posexplode("digests").alias("number", "digest"))
+    ranked = pages.withColumn("rank", F.row_number().over(Window.partitionBy("digest").orderBy("group")))
+    return ranked.where("rank > 1").groupBy("group").agg(F.collect_list("number").alias("copies"))
+
+
+def _count_pages(repeat_tokens: int, group: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a group's substrings and hosts, and how many of its pages have each, `copies` not counted."""
+    hosts, tokens, _, offsets = _hashed(_distinct(_unpacked(group["streams"])))
+    page_of = owners(offsets)
+    is_whole = np.arange(len(tokens)) + repeat_tokens <= offsets[1:][page_of]
+    keys = np.concatenate([window_hashes(tokens, offsets, repeat_tokens).view(np.int64)[is_whole], hosts])
+    pages = np.concatenate([page_of[is_whole], np.arange(len(hosts))])
+    keys, key_of = np.unique(keys, return_inverse=True)
+    is_counted = ~np.isin(np.arange(len(hosts)), group["copies"].flatten().to_numpy())
+    pairs = np.sort((key_of << 32 | pages)[is_counted[pages]])
+    return keys, np.bincount(pairs[run_offsets(pairs)[:-1]] >> 32, minlength=len(keys))
+
+
+def _extract_groups(repeat_tokens: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in single_rows(batches):
+        streams = list(map(tuple, _unpacked(group["streams"])))
+        found = _repetitions(streams, repeat_tokens, group["keys"].flatten(), group["counts"].flatten())
+        ids, urls, lengths, markup = zip(*_unpacked(group["markup"]))
+        block_texts = (list(map(_block_text, stream[1:], n_words)) for stream, n_words in zip(streams, lengths))
+        pages = map(restored_blocks, block_texts, markup)
         texts = [" ".join(block.text for block in main_blocks(*page)) for page in zip(pages, found)]
         repeats = [sum(block.is_repeated for block in page) for page in found]
         yield pa.record_batch([ids, urls, texts, repeats], schema=_TEXTS)

@@ -24,11 +24,12 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         keys, sorted_to = ranks[:-step] * len(runs) + ranks[step:], sorted_to + step
 
 
-def sharing_counts(symbols: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+def sharing_counts(symbols: np.ndarray, offsets: np.ndarray, length: int, known: np.ndarray | int = 0) -> np.ndarray:
     """For each symbol, the most sequences that share a substring of `length` or more which covers it; else 1.
 
     A longer repeat is made up of repeats of exactly `length`, so suffixes need not be sorted any deeper. Symbols
-    must not be negative, as those numbers separate the sequences.
+    must not be negative, as those numbers separate the sequences. Where these are a part of all sequences, `known`
+    gives the whole count of the substring that starts at each symbol, or 0 if the other parts add nothing.
     """
     count = len(offsets) - 1
     joined = np.insert(symbols.astype(np.int64), offsets[1:], -1 - np.arange(count))
@@ -37,6 +38,7 @@ def sharing_counts(symbols: np.ndarray, offsets: np.ndarray, length: int) -> np.
     sequences_in_run = np.bincount(run_of[run_offsets(run_of, sequence_of)[:-1]])
     from_here = np.empty(len(joined), np.int64)
     from_here[order] = sequences_in_run[run_of]
+    from_here[joined >= 0] = np.maximum(from_here[joined >= 0], known)
     covering = from_here.copy()
     for step in range(1, length):
         np.maximum(covering[step:], from_here[:-step], out=covering[step:])
