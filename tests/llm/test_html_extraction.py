@@ -110,6 +110,15 @@ def test_groups_of_one_page_give_the_same_texts_as_the_whole_host(spark, group_b
     assert [repeats for _, _, repeats in found] == [sum(block.is_repeated for block in page) for page in whole]
 
 
+def test_the_template_of_a_small_section_goes_from_a_large_host_and_a_quote_stays(spark):
+    box, quote = f"<div class=z>{prose('section', 9)}</div>", prose("quote")
+    extras = {0: box, 599: box, 1: f"<p>{quote}", 598: f"<p>{quote}"}
+    htmls = [f"<article><p>{prose(number)}</p>{extras.get(number, '')}</article>" for number in range(600)]
+    articles = [f"{prose(number)} {quote}" if number in (1, 598) else prose(number) for number in range(600)]
+    assert extract(htmls) == articles
+    assert [text for _, text, _ in extract_on_spark(spark, {"large": htmls}, group_bytes=20_000)] == articles
+
+
 def test_odd_rows(spark):
     rows = [(None, None, "<p>😀"), (1, "no url", None), (2, None, ""), (3, "http://a", "<p>b"), (3, "http://a", "<p>b")]
     pages = with_columns(local_rows(spark, rows, PAGES), "host", "group", "text", "n_chars")

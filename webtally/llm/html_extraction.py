@@ -41,8 +41,8 @@ from webtally.session import default_settings, spread
 REPEAT_TOKENS = 8
 # A group holds this much HTML and one more page at most. Its size bounds the memory used, and changes no text.
 GROUP_BYTES = 4 << 20
-# A repeat counts from two pages and this share of a host on.
-REPEAT_SHARE = 0.01
+# A repeat counts from this many distinct pages on, however large their host is.
+REPEAT_PAGES = 2
 # A repeat is everywhere from this many pages and this share of a host on.
 EVERYWHERE_PAGES = 5
 EVERYWHERE_SHARE = 0.8
@@ -215,16 +215,14 @@ def _repetitions(streams: list[Stream], repeat_tokens: int, keys: pa.Array, coun
     sharing = sharing_counts(tokens >> 1, offsets, repeat_tokens, known(window_hashes(tokens, offsets, repeat_tokens)))
     _, host_of, pages_here = np.unique(hosts, return_inverse=True, return_counts=True)
     host_pages = np.repeat(np.maximum(pages_here[host_of], known(hosts)), np.diff(offsets))
-    repeated = mean(sharing >= np.maximum(2, REPEAT_SHARE * host_pages)) >= COVERED_SHARE
+    repeated = mean(sharing >= REPEAT_PAGES) >= COVERED_SHARE
     everywhere = mean(sharing >= np.maximum(EVERYWHERE_PAGES, EVERYWHERE_SHARE * host_pages)) >= COVERED_SHARE
     found = map(Repetition, mean(1 / sharing).tolist(), repeated.tolist(), everywhere.tolist())
     by_stream = {stream: [next(found) for _ in stream[1:]] for stream in distinct}
     return [by_stream.get(stream, []) for stream in streams]
 
 
-def _parse_groups(
-    repeat_tokens: int, group_bytes: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _parse_groups(repeat_tokens: int, group_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for part in text_slices(batch["html"]) for row in batch[part].to_pylist())
     for group in _bounded_groups(rows, group_bytes):
         streams, markup = [], []
