@@ -20,7 +20,7 @@ from webtally.llm.tasks import stored
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents without letters, and those in which no learned language has a third of the words."""
+    """Drops the documents without letters, unlike all learned languages, or where none has a third of the words."""
     return keep_identified(docs, corpus_tagger(docs))
 
 

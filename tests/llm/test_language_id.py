@@ -1,5 +1,6 @@
 import random
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,29 @@ def test_odd_rows(spark, tagger):
     assert keep_identified(docs.limit(0), tagger).collect() == []
 
 
+def jumble(letters, words, seed):
+    chance = random.Random(seed)
+    return " ".join("".join(chance.choices(letters, k=chance.randint(3, 8))) for _ in range(words))
+
+
+def test_junk_and_unlearned_scripts_go_while_clean_and_mixed_texts_stay(spark, tagger):
+    # The junk and the words in other scripts are made up for the test.
+    foreign = [jumble(letters, 40, 0) for letters in (ascii_lowercase, "kairunto", "абвгдежзик", "αβγδεζη")]
+    clean = [speech(lang, words, "new") for lang in SYLLABLES for words in (1, 3, 200)]
+    mixed = [" ".join(speech(lang, 20 + n, n) for n, lang in enumerate(SYLLABLES))]
+    mixed.append(f"{speech('ka', 40, 0)} {foreign[2]}")
+    kept = keep_identified(documents(spark, clean + mixed + foreign), tagger)
+    assert [text for _, text in in_order(kept)] == clean + mixed
+
+
+def test_a_learned_script_with_thousands_of_letters_stays(spark):
+    # A made-up language, in which hardly any three letters follow each other twice.
+    signs = [chr(0x4E00 + number) for number in range(2_000)]
+    rows = [(n, jumble(signs, 60, n), "xi") if n % 2 else (n, speech("ka", 60, n), "ka") for n in range(60)]
+    tagger = LanguageTagger.fit(local_rows(spark, rows, LABELLED))
+    assert tagger.accepts(pa.array([jumble(signs, words, "new") for words in (1, 5, 500)])).to_pylist() == [True] * 3
+
+
 def test_without_labels_nothing_is_determined(spark):
     untaught = LanguageTagger.fit(local_rows(spark, [], LABELLED))
     assert untaught.tag(pa.array(["kaki"])).to_pylist() == [{"lang_pred": "und", "score": 0.0, "spans": []}]

@@ -3,12 +3,16 @@
 A conditional random field scores a word by its prefixes, suffixes and letter n-grams, and by the lexicons it is in.
 Learned transitions carry that evidence to its neighbours. Corpora label whole documents, so the mixed sequences to
 learn from are made by splicing runs of words from documents of different languages.
+
+The field only chooses among the learned languages. Whether a text resembles any of them shows in its familiar words,
+which are those whose letter trigrams were all seen in training.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,10 @@ PASSAGE_CHARS = 600
 MOST_LANGUAGES = 256
 # A document is rejected if no language has this share of its words.
 MIN_SCORE = 1 / 3
+# It is also rejected if it has under this share of the familiar words that are usual in its languages, unless one
+# rare word and so many standard deviations explain the lack.
+MIN_FAMILIAR = 1 / 3
+CHANCE_DEVIATIONS = 4
 
 LEXICON_WORDS = 300
 NGRAM_LETTERS = 3
@@ -45,11 +53,17 @@ RESULT = "lang_pred string, score double, spans array<struct<lang: string, first
 
 @dataclass(frozen=True)
 class LanguageTagger:
-    """`lexicons` has the commonest words of each of the `languages`, which are the labels of `crf`."""
+    """`lexicons` has the commonest words of each of the `languages`, which are the labels of `crf`.
+
+    `ngrams` are the hashes of the trigrams seen in training. `familiar_shares` tells for each label what share of the
+    words of a new text is familiar, which is small for a script with thousands of letters.
+    """
 
     languages: list[str]
     lexicons: list[pa.Array]
     crf: ChainCrf
+    ngrams: np.ndarray
+    familiar_shares: np.ndarray
 
     @classmethod
     def fit(cls, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, passage_chars: int = PASSAGE_CHARS):
@@ -62,12 +76,13 @@ class LanguageTagger:
         sample = sample.filter(_has_letter(sample["passage"]))
         languages = sorted(set(sample["lang"].to_pylist()))
         if not languages:
-            return cls([], [], ChainCrf.fit([], 1, 1 << SLOT_BITS))
+            return cls([], [], ChainCrf.fit([], 1, 1 << SLOT_BITS), np.zeros(0, np.uint64), np.zeros(1))
         words = Words.of(sample["passage"].combine_chunks(), LETTER)
         labels = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()[owners(words.offsets)]
         lexicons = [_commonest(words, labels == label) for label in range(len(languages))]
         batches = ((_observe(mixed, lexicons), truth) for mixed, truth in _spliced(words, labels))
-        return cls(languages, lexicons, ChainCrf.fit(batches, len(languages), (1 << SLOT_BITS) + len(languages)))
+        crf = ChainCrf.fit(batches, len(languages), (1 << SLOT_BITS) + len(languages))
+        return cls(languages, lexicons, crf, *_learn_spelling(words, labels))
 
     def identify(self, spark: SparkSession, text: Column | str) -> Column:
         """A struct of `lang_pred`, `score` and `spans`, which depends on nothing but the text, and on all of it.
@@ -76,23 +91,15 @@ class LanguageTagger:
         languages, the first by name wins. `spans` are the runs of words, counted from 0, with the same likeliest
         language. A text that is null, empty or without a letter is UNDETERMINED with score 0 and no spans.
         """
-        ship_package(spark)
-
-        def tag(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self.tag(texts[rows]) for rows in text_slices(texts)] or [self.tag(texts)])
-
-        return F.arrow_udf(tag, RESULT)(whole_text(text))
+        return _per_text(spark, self.tag, RESULT, text)
 
     def tag(self, texts: pa.Array) -> pa.StructArray:
         """What `identify` gives, for texts in memory."""
-        readable = pc.and_(_has_letter(texts), bool(self.languages))
-        words = Words.of(pc.if_else(readable, texts, ""), LETTER)
-        marginals = self.crf.marginals(_observe(words, self.lexicons))
+        words, marginals, expected = self._read(texts)
         rows, lengths = owners(words.offsets), np.diff(words.offsets)
-        expected = np.stack([np.bincount(rows, column, len(texts)) for column in marginals.T], axis=1)
         names = pa.array([*self.languages, UNDETERMINED])
         best = names.take(np.where(lengths > 0, expected.argmax(axis=1), len(self.languages)))
-        score = np.minimum(expected.max(axis=1) / np.maximum(lengths, 1), 1).round(5)
+        score = _score(expected, lengths)
 
         labels = marginals.argmax(axis=1)
         runs = run_offsets(rows, labels)
@@ -102,11 +109,46 @@ class LanguageTagger:
         span_lists = pa.ListArray.from_arrays(np.searchsorted(firsts, words.offsets).astype(np.int32), spans)
         return pa.StructArray.from_arrays([best, score, span_lists], ["lang_pred", "score", "spans"])
 
+    def accepts(self, texts: pa.Array, min_score: float = MIN_SCORE) -> pa.BooleanArray:
+        """Whether `keep_identified` keeps them, for texts in memory."""
+        words, _, expected = self._read(texts)
+        holders, hashes = _trigrams(words.vocabulary)
+        is_familiar = np.bincount(holders, ~np.isin(hashes, self.ngrams), len(words.vocabulary)) == 0
+        familiar = np.bincount(owners(words.offsets), is_familiar[words.entries], len(texts))
+        shares, lengths = self.familiar_shares, np.diff(words.offsets)
+        # A few words that are put down to another language must not raise the demand on the main one.
+        share = np.minimum((expected * shares).sum(axis=1) / np.maximum(lengths, 1), shares[expected.argmax(axis=1)])
+        usual, variance = lengths * share, lengths * share * (1 - share)
+        needed = np.minimum(MIN_FAMILIAR * usual, usual - 1 - CHANCE_DEVIATIONS * np.sqrt(variance)).round(3)
+        return pa.array((lengths > 0) & (_score(expected, lengths) >= min_score) & (familiar >= needed))
+
+    def _read(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        """The words, the probability of each language for each word, and its expected words in each text."""
+        readable = pc.and_(_has_letter(texts), bool(self.languages))
+        words = Words.of(pc.if_else(readable, texts, ""), LETTER)
+        marginals, rows = self.crf.marginals(_observe(words, self.lexicons)), owners(words.offsets)
+        return words, marginals, np.stack([np.bincount(rows, column, len(texts)) for column in marginals.T], axis=1)
+
 
 def keep_identified(docs: DataFrame, tagger: LanguageTagger, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of `docs`, unchanged, in which a learned language has `min_score` of the words. Each is judged alone."""
-    found = tagger.identify(docs.sparkSession, "text")
-    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
+    """The rows of `docs`, unchanged, in which a learned language has `min_score` of the words. Each is judged alone.
+
+    Texts with far too few familiar words, such as letter junk or an unlearned script, go whatever their score.
+    """
+    return docs.where(_per_text(docs.sparkSession, lambda texts: tagger.accepts(texts, min_score), "boolean", "text"))
+
+
+def _per_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], kind: str, text: Column | str) -> Column:
+    ship_package(spark)
+
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)] or [function(texts)])
+
+    return F.arrow_udf(apply, kind)(whole_text(text))
+
+
+def _score(expected: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.minimum(expected.max(axis=1) / np.maximum(lengths, 1), 1).round(5)
 
 
 def _draw_passages(labelled: DataFrame, sample_rows: int, passage_chars: int) -> pa.Table:
@@ -145,24 +187,51 @@ def _spliced(words: Words, labels: np.ndarray) -> Iterator[tuple[Words, np.ndarr
         yield Words(words.vocabulary.take(used), entries, runs[::SEQUENCE_RUNS]), labels[picked]
 
 
-def _observe(words: Words, lexicons: list[pa.Array]) -> Observations:
-    """The features of each distinct word. Affixes are the n-grams that take in a blank before or after the word."""
-    offsets = offsets_of(pc.utf8_length(words.vocabulary).to_numpy() + 2)
+def _learn_spelling(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The trigrams of the passages, and each language's share of words that are familiar from the other passages."""
+    holders, hashes = _trigrams(words.vocabulary)
+    ngrams, ngram_of = np.unique(hashes, return_inverse=True)
+
+    def largest(by_word: np.ndarray) -> np.ndarray:
+        by_entry, by_ngram = np.full(len(words.vocabulary), by_word.min()), np.full(len(ngrams), by_word.min())
+        np.maximum.at(by_entry, words.entries, by_word)
+        np.maximum.at(by_ngram, ngram_of, by_entry[holders])
+        return by_ngram
+
+    passages = owners(words.offsets)
+    in_one_passage = largest(passages) == -largest(-passages)
+    is_familiar = np.bincount(holders, in_one_passage[ngram_of]) == 0
+    return ngrams, np.bincount(labels, is_familiar[words.entries]) / np.bincount(labels)
+
+
+def _ngrams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each width from 1 on, the word and the hash of each n-gram. Affixes take in a blank beside the word."""
+    offsets = offsets_of(pc.utf8_length(vocabulary).to_numpy() + 2)
     holder, before = owners(offsets), places(offsets)
     remaining = offsets[holder + 1] - np.arange(len(holder))
     letters = np.full(len(holder) + AFFIX_LETTERS, ord(" "), np.uint32)
-    spelled = utf8_bytes(words.vocabulary)[0].tobytes().decode().encode("utf-32-le")
+    spelled = utf8_bytes(vocabulary)[0].tobytes().decode().encode("utf-32-le")
     letters[np.flatnonzero((before > 0) & (remaining > 1))] = np.frombuffer(spelled, "<u4")
     letter_hashes = mix(letters)
 
-    holders, slots = [], []
     hashes = np.zeros(len(holder), np.uint64)
     for width in range(1, AFFIX_LETTERS + 2):
         hashes = hashes * GOLDEN_GAMMA + letter_hashes[width - 1 : width - 1 + len(holder)]
         is_affix = (before == 0) | (remaining == width)
         chosen = np.flatnonzero((remaining >= width) & (is_affix | (width <= NGRAM_LETTERS)))
-        holders.append(holder[chosen])
-        slots.append((hashes[chosen] >> (64 - SLOT_BITS)).view(np.int64))
+        yield holder[chosen], hashes[chosen]
+
+
+def _trigrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return next(islice(_ngrams(vocabulary), 2, None))
+
+
+def _observe(words: Words, lexicons: list[pa.Array]) -> Observations:
+    """The features of each distinct word."""
+    holders, slots = [], []
+    for holder, hashes in _ngrams(words.vocabulary):
+        holders.append(holder)
+        slots.append((hashes >> (64 - SLOT_BITS)).view(np.int64))
     for number, lexicon in enumerate(lexicons):
         holders.append(np.flatnonzero(pc.is_in(words.vocabulary, lexicon).to_numpy(zero_copy_only=False)))
         slots.append(np.full(len(holders[-1]), (1 << SLOT_BITS) + number))
