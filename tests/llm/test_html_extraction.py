@@ -1,6 +1,9 @@
+from random import Random
+
 import pytest
 
 from tests.llm.corpus import in_order, random_words, with_columns
+from tests.test_costs import counting_rows
 from webtally.llm.html_blocks import text_blocks
 from webtally.llm.html_extraction import extract_main_text, main_blocks, repetitions
 from webtally.session import local_rows
@@ -119,6 +122,20 @@ def test_the_template_of_a_small_section_goes_from_a_large_host_and_a_quote_stay
     assert [text for _, text, _ in extract_on_spark(spark, {"large": htmls}, group_bytes=20_000)] == articles
 
 
+def test_parsed_pages_are_not_shuffled_to_meet_their_copies_and_totals(spark, broadcast_threshold):
+    broadcast_threshold(-1)
+    # Made-up words so long that their hashes weigh next to nothing beside them.
+    articles = [Random(number % 30).randbytes(30_000).hex(" ", 1_000) for number in range(40)]
+    htmls = [f"<article><p>{article}<p>{prose('plea')}</article>" for article in articles]
+    tables = spark.catalog.listTables()
+    with counting_rows(spark) as totals:
+        found = extract_on_spark(spark, {"host": htmls}, group_bytes=200_000)
+    assert [text for _, text, _ in found] == articles
+    # An input as small as this one is dealt out to the cores once, before it is parsed.
+    assert 0 < totals["shuffled_bytes"] < 1.1 * sum(map(len, htmls))
+    assert spark.catalog.listTables() == tables
+
+
 def test_odd_rows(spark):
     rows = [(None, None, "<p>😀"), (1, "no url", None), (2, None, ""), (3, "http://a", "<p>b"), (3, "http://a", "<p>b")]
     pages = with_columns(local_rows(spark, rows, PAGES), "host", "group", "text", "n_chars")

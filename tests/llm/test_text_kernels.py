@@ -8,6 +8,7 @@ from tests.llm.corpus import levenshtein
 from webtally.llm import edit_distance, tasks
 from webtally.llm.arrays import offsets_of, window_hashes
 from webtally.llm.suffix_array import sharing_counts, suffix_array
+from webtally.llm.token_streams import TokenStreams
 from webtally.llm.words import Words
 
 repeatable = settings(deadline=None, database=None, derandomize=True)
@@ -66,3 +67,24 @@ def test_suffix_array_finds_the_repeats_that_a_search_finds(sequences, length):
 
     counts = sharing_counts(np.array(symbols, int), offsets_of([len(text) for text in texts]), length)
     assert counts.tolist() == [most_sharing(text, place) for text in texts for place in range(len(text))]
+
+
+@repeatable
+@given(st.lists(st.sampled_from([-3, 0, 1, 2**58, 2**59, 2**63 - 1]), max_size=20), st.integers(1, 5))
+def test_suffix_array_sorts_symbols_of_any_width(symbols, depth):
+    order, _ = suffix_array(np.array(symbols, np.int64), depth)
+    assert order.tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start : start + depth])
+
+
+@repeatable
+@given(st.lists(st.lists(st.lists(st.text("aAß\0😀", min_size=1), min_size=1), min_size=1, max_size=3), max_size=4))
+def test_packed_token_streams_keep_their_hashes_and_texts(pages):
+    streams = TokenStreams.of([(f"host {number % 2}", *map(" ".join, page)) for number, page in enumerate(pages)])
+    restored = TokenStreams.unpacked(streams.packed())
+    assert restored.hashes().tolist() == streams.hashes().tolist()
+    assert np.diff(restored.page_offsets()).tolist() == [sum(map(len, page)) for page in pages]
+
+    blocks = [block for page in pages for block in page]
+    whole, ends = list(enumerate(map(len, blocks))), [(number, 1) for number in range(len(blocks))]
+    texts = [" ".join(map(" ".join, blocks)), "", " ".join(block[-1] for block in blocks)]
+    assert restored.texts([whole, [], ends]).to_pylist() == texts

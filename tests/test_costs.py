@@ -42,6 +42,7 @@ def counting_rows(spark):
             # In a long session, Spark soon forgets the stages that it has skipped.
             continue
         totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+        totals.update(shuffled_bytes=stage.shuffleWriteBytes())
 
 
 def store_with(spark, root, size):

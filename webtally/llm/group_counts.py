@@ -21,7 +21,8 @@ PASSES = 4
 # About so many keys are added up in memory at once.
 SHARD_KEYS = 1 << 20
 
-Counting = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+KeyFilter = Callable[[np.ndarray], np.ndarray]
+Counting = Callable[[pa.RecordBatch, KeyFilter], tuple[np.ndarray, np.ndarray]]
 
 _TOTALS = "group bigint, keys array<bigint>, counts array<bigint>"
 
@@ -29,8 +30,9 @@ _TOTALS = "group bigint, keys array<bigint>, counts array<bigint>"
 def shared_totals(groups: DataFrame, counting: Counting, n_keys: int) -> DataFrame:
     """For each `group`, those of its `keys` that another group has too and whose total `counts` are 2 or more.
 
-    `counting` turns one row of `groups` into its distinct, well-mixed keys and their counts. With a count of 0, a group
-    only asks for the total. `n_keys` estimates how many keys all groups have together, and does not change the result.
+    `counting` turns one row of `groups` into its distinct, well-mixed keys and their counts. It is called in each pass,
+    with a filter for the keys of that pass, and returns no others. With a count of 0, a group only asks for the total.
+    `n_keys` estimates how many keys all groups have together, and does not change the result.
     """
     shards = max(n_keys // (PASSES * SHARD_KEYS) + 1, shuffle_partitions(groups.sparkSession))
     found = []
@@ -48,9 +50,8 @@ def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _deal(counting: Counting, turn: int, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in single_rows(batches):
-        keys, counts = counting(row)
-        is_due = keys % PASSES == turn
-        shard, *lists = _lists_by(keys[is_due] // PASSES % shards, keys[is_due], counts[is_due])
+        keys, counts = counting(row, lambda hashes: hashes % PASSES == turn)
+        shard, *lists = _lists_by(keys // PASSES % shards, keys, counts)
         group = np.full(len(shard), row["group"][0].as_py())
         yield pa.record_batch([group, *lists, shard], ["group", "keys", "counts", "shard"])
 

@@ -96,15 +96,15 @@ def flat_markup(blocks: list[Block]) -> tuple[list, list]:
     return elements, [(block.n_words, block.link_share, numbers[block.element]) for block in blocks]
 
 
-def restored_blocks(texts: list[str], markup: tuple[list, list]) -> list[Block]:
-    """The reverse of `flat_markup`."""
+def restored_blocks(markup: tuple[list, list]) -> list[Block]:
+    """The reverse of `flat_markup`, with empty texts."""
     flat, blocks = markup
     elements = [None]
     for (tag, slot, is_unseen, *rest), _ in flat:
         elements.append(Element(tag, None, slot, is_unseen, None, None, None, *rest))
     for element, (_, links) in zip(elements[1:], flat):
         element.parent, element.furniture, element.container, element.article = (elements[link] for link in links)
-    return [Block(text, n_words, share, elements[number]) for text, (n_words, share, number) in zip(texts, blocks)]
+    return [Block("", n_words, share, elements[number]) for n_words, share, number in blocks]
 
 
 class _BlockParser(HTMLParser):

@@ -6,6 +6,7 @@ runs show where the article is, and stay.
 
 Pages are worked on in groups of bounded size, each with its own suffix array, in which hosts share no token. The pages
 that have a substring are added up over all groups by its hash, so every page is judged against its whole host.
+The groups are written once and read in place: only hashes and counts travel between them.
 
 Repetition alone errs both ways, so the markup corrects it. Adverts and comments differ from page to page: what is
 marked up as such goes, repeated or not. Articles quote each other: a repeated paragraph that is set like the
@@ -29,13 +30,13 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from webtally.llm.arrays import mix, offsets_of, owners, run_offsets, window_hashes
+from webtally.llm.arrays import offsets_of, owners, run_offsets, window_hashes
 from webtally.llm.columns import whole_text
-from webtally.llm.group_counts import shared_totals, single_rows
+from webtally.llm.group_counts import KeyFilter, shared_totals, single_rows
 from webtally.llm.html_blocks import HEADINGS, Block, Element, flat_markup, restored_blocks, text_blocks
 from webtally.llm.suffix_array import sharing_counts
-from webtally.llm.tasks import map_partitions, stored, text_slices
-from webtally.llm.words import Words
+from webtally.llm.tasks import map_partitions, stored, stored_by, text_slices
+from webtally.llm.token_streams import Stream, TokenStreams
 from webtally.session import default_settings, spread
 
 REPEAT_TOKENS = 8
@@ -56,13 +57,10 @@ LEAD_WORDS = 20
 
 HOST = r"^(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_repeated_blocks": pa.int64()})
-_GROUPS = "streams binary, markup binary, digests array<binary>, n_tokens bigint"
+_GROUPS = "streams array<binary>, markup binary, digests array<binary>, n_tokens bigint"
 # A group is one large row, and Parquet would gather a hundred rows before it first looks at their size.
 _LARGE_ROWS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 
-# A page's host, followed by the tokens of each of its blocks.
-Stream = tuple[str, ...]
-
 
 class Repetition(NamedTuple):
     """How a block recurs. Its `uniqueness` is 1 if no other page shares any of it, and 1/n if n pages share it all."""
@@ -91,7 +89,7 @@ def extract_main_text(
     )
     parsed = map_partitions(spread(hosted), partial(_parse_groups, repeat_tokens, group_bytes), _GROUPS)
     with default_settings(pages.sparkSession, _LARGE_ROWS):
-        groups = stored(parsed.withColumn("group", F.monotonically_increasing_id()), "page-groups")
+        groups = stored_by(parsed.withColumn("group", F.monotonically_increasing_id()), "group", "page-groups")
     streams = groups.select("group", "streams").join(stored(_copies(groups), "page-copies"), "group", "left")
     n_tokens = groups.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
     totals = shared_totals(streams, partial(_count_pages, repeat_tokens), n_tokens)
@@ -104,11 +102,19 @@ def extract_main_text(
 def repetitions(pages: Sequence[list[Block]], repeat_tokens: int = REPEAT_TOKENS) -> list[list[Repetition]]:
     """How each block of each page recurs on the other pages, for a whole host in memory."""
     nothing = pa.array([], pa.int64())
-    return _repetitions([_page_stream("", page, repeat_tokens) for page in pages], repeat_tokens, nothing, nothing)
+    streams = [_page_stream("", page, repeat_tokens) for page in pages]
+    distinct = _distinct(streams)
+    found = _repetitions(TokenStreams.of(distinct), repeat_tokens, nothing, nothing)
+    firsts = (distinct.get(stream, 0) for stream in streams)
+    return [found[first : first + len(page)] for first, page in zip(firsts, pages)]
 
 
 def main_blocks(blocks: list[Block], found: list[Repetition]) -> list[Block]:
     """The blocks of one page that make up its article."""
+    return [blocks[number] for number in _main_numbers(blocks, found)]
+
+
+def _main_numbers(blocks: list[Block], found: list[Repetition]) -> list[int]:
     # A form or a box that only sounds like a sidebar may wrap the whole page, title and prose included.
     wrappers = {None, *(title.element.furniture for title, after in pairwise(blocks) if _opens_article(title, after))}
     weights = {
@@ -132,7 +138,7 @@ def main_blocks(blocks: list[Block], found: list[Repetition]) -> list[Block]:
         is_plain = element.container.slot == body.container.slot and not element.is_styled
         return not repetition.is_repeated or is_plain or element.slot == body.slot or element.tag == "h1"
 
-    return [blocks[number] for number in numbers if stays(blocks[number], found[number])]
+    return [number for number in numbers if stays(blocks[number], found[number])]
 
 
 def _opens_article(title: Block, after: Block) -> bool:
@@ -177,49 +183,40 @@ def _token_stream(block: Block, repeat_tokens: int) -> str:
     return f"<{block.element.slot:x}> " * max(repeat_tokens - block.n_words, 1) + block.text
 
 
-def _block_text(tokens: str, n_words: int) -> str:
-    """The reverse of `_token_stream`."""
-    return tokens.split(" ", tokens.count(" ") + 1 - n_words)[-1]
-
-
 def _page_stream(host: str, page: list[Block], repeat_tokens: int) -> Stream:
     return host, *(_token_stream(block, repeat_tokens) for block in page)
 
 
-def _distinct(streams: Iterable[Sequence[str]]) -> list[Stream]:
-    """The different pages that have any text, in the order in which they first occur."""
-    return [stream for stream in dict.fromkeys(map(tuple, streams)) if len(stream) > 1]
+def _distinct(streams: Iterable[Stream]) -> dict[Stream, int]:
+    """The different pages that have any text, as they first occur, each with the number of blocks before it."""
+    distinct = [stream for stream in dict.fromkeys(streams) if len(stream) > 1]
+    return dict(zip(distinct, offsets_of([len(stream) - 1 for stream in distinct]).tolist()))
 
 
-def _hashed(distinct: list[Stream]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each page's host and each token as a hash that depends on the host, and the offsets of blocks and of pages."""
-    tokens = pc.split_pattern(pa.array([block for stream in distinct for block in stream[1:]], pa.large_string()), " ")
-    block_offsets, encoded = tokens.offsets.to_numpy(), tokens.values.dictionary_encode()
-    offsets = block_offsets[offsets_of([len(stream) - 1 for stream in distinct])]
-    hosts = np.array([xxhash.xxh3_64_intdigest(stream[0].encode()) for stream in distinct], np.uint64)
-    words = Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
-    return hosts.view(np.int64), mix(words.hashes() ^ np.repeat(hosts, np.diff(offsets))), block_offsets, offsets
+def _digest(stream: Stream) -> bytes:
+    """No block has a line break, and neither has a quoted host."""
+    return xxhash.xxh3_128_digest("\n".join((json.dumps(stream[0]), *stream[1:])).encode())
 
 
-def _repetitions(streams: list[Stream], repeat_tokens: int, keys: pa.Array, counts: pa.Array) -> list[list[Repetition]]:
+def _repetitions(streams: TokenStreams, repeat_tokens: int, keys: pa.Array, counts: pa.Array) -> list[Repetition]:
     """`keys` are the hashes of the substrings and hosts that other groups have too, and `counts` all their pages."""
-    distinct = _distinct(streams)
-    hosts, tokens, block_offsets, offsets = _hashed(distinct)
+    offsets, block_offsets = streams.page_offsets(), streams.tokens.offsets
+    page_lengths, block_of = np.diff(offsets), owners(block_offsets)
 
     def known(hashes: np.ndarray) -> np.ndarray:
         return counts.take(pc.index_in(hashes.view(np.int64), keys)).fill_null(0).to_numpy()
 
     def mean(values: np.ndarray) -> np.ndarray:
-        return np.bincount(owners(block_offsets), values) / np.diff(block_offsets)
+        return np.bincount(block_of, values) / np.diff(block_offsets)
 
-    sharing = sharing_counts(tokens >> 1, offsets, repeat_tokens, known(window_hashes(tokens, offsets, repeat_tokens)))
-    _, host_of, pages_here = np.unique(hosts, return_inverse=True, return_counts=True)
-    host_pages = np.repeat(np.maximum(pages_here[host_of], known(hosts)), np.diff(offsets))
+    _, host_of, pages_here = np.unique(streams.hosts, return_inverse=True, return_counts=True)
+    symbols = np.repeat(host_of * len(streams.tokens.vocabulary), page_lengths) + streams.tokens.entries
+    totals = known(window_hashes(streams.hashes(), offsets, repeat_tokens))
+    sharing = sharing_counts(symbols, offsets, repeat_tokens, totals)
+    host_pages = np.repeat(np.maximum(pages_here[host_of], known(streams.hosts)), page_lengths)
     repeated = mean(sharing >= REPEAT_PAGES) >= COVERED_SHARE
     everywhere = mean(sharing >= np.maximum(EVERYWHERE_PAGES, EVERYWHERE_SHARE * host_pages)) >= COVERED_SHARE
-    found = map(Repetition, mean(1 / sharing).tolist(), repeated.tolist(), everywhere.tolist())
-    by_stream = {stream: [next(found) for _ in stream[1:]] for stream in distinct}
-    return [by_stream.get(stream, []) for stream in streams]
+    return list(map(Repetition, mean(1 / sharing).tolist(), repeated.tolist(), everywhere.tolist()))
 
 
 def _parse_groups(repeat_tokens: int, group_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,11 +226,12 @@ def _parse_groups(repeat_tokens: int, group_bytes: int, batches: Iterable[pa.Rec
         for row in group:
             page = text_blocks(row["html"])
             streams.append(_page_stream(row["host"], page, repeat_tokens))
-            markup.append((row["page_id"], row["url"], [block.n_words for block in page], flat_markup(page)))
+            markup.append((row["page_id"], row["url"], flat_markup(page)))
         distinct = _distinct(streams)
-        digests = [xxhash.xxh3_128_digest(json.dumps(stream).encode()) for stream in distinct]
-        n_tokens = sum(block.count(" ") + 1 for stream in distinct for block in stream[1:])
-        columns = [[_packed(streams)], [_packed(markup)], pa.array([digests], pa.list_(pa.binary())), [n_tokens]]
+        pages = [(*page, distinct.get(stream, 0)) for page, stream in zip(markup, streams)]
+        encoded = TokenStreams.of(distinct)
+        digests = pa.array([list(map(_digest, distinct))], pa.list_(pa.binary()))
+        columns = [[encoded.packed()], [_packed(pages)], digests, [len(encoded.tokens.entries)]]
         yield pa.record_batch(columns, ["streams", "markup", "digests", "n_tokens"])
 
 
@@ -264,14 +262,17 @@ def _copies(groups: DataFrame) -> DataFrame:
     return ranked.where("rank > 1").groupBy("group").agg(F.collect_list("number").alias("copies"))
 
 
-def _count_pages(repeat_tokens: int, group: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of a group's substrings and hosts, and how many of its pages have each, `copies` not counted."""
-    hosts, tokens, _, offsets = _hashed(_distinct(_unpacked(group["streams"])))
+def _count_pages(repeat_tokens: int, group: pa.RecordBatch, due: KeyFilter) -> tuple[np.ndarray, np.ndarray]:
+    """The `due` hashes of a group's substrings and hosts, and how many of its pages have each, `copies` not counted."""
+    streams = TokenStreams.unpacked(group["streams"][0].as_py())
+    hosts, tokens, offsets = streams.hosts.view(np.int64), streams.hashes(), streams.page_offsets()
     page_of = owners(offsets)
     is_whole = np.arange(len(tokens)) + repeat_tokens <= offsets[1:][page_of]
     keys = np.concatenate([window_hashes(tokens, offsets, repeat_tokens).view(np.int64)[is_whole], hosts])
     pages = np.concatenate([page_of[is_whole], np.arange(len(hosts))])
-    keys, key_of = np.unique(keys, return_inverse=True)
+    is_due = due(keys)
+    keys, key_of = np.unique(keys[is_due], return_inverse=True)
+    pages = pages[is_due]
     is_counted = ~np.isin(np.arange(len(hosts)), group["copies"].flatten().to_numpy())
     pairs = np.sort((key_of << 32 | pages)[is_counted[pages]])
     return keys, np.bincount(pairs[run_offsets(pairs)[:-1]] >> 32, minlength=len(keys))
@@ -279,11 +280,12 @@ def _count_pages(repeat_tokens: int, group: pa.RecordBatch) -> tuple[np.ndarray,
 
 def _extract_groups(repeat_tokens: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in single_rows(batches):
-        streams = list(map(tuple, _unpacked(group["streams"])))
+        streams = TokenStreams.unpacked(group["streams"][0].as_py())
         found = _repetitions(streams, repeat_tokens, group["keys"].flatten(), group["counts"].flatten())
-        ids, urls, lengths, markup = zip(*_unpacked(group["markup"]))
-        block_texts = (list(map(_block_text, stream[1:], n_words)) for stream, n_words in zip(streams, lengths))
-        pages = map(restored_blocks, block_texts, markup)
-        texts = [" ".join(block.text for block in main_blocks(*page)) for page in zip(pages, found)]
-        repeats = [sum(block.is_repeated for block in page) for page in found]
-        yield pa.record_batch([ids, urls, texts, repeats], schema=_TEXTS)
+        ids, urls, markup, firsts = zip(*_unpacked(group["markup"]))
+        articles, repeats = [], []
+        for blocks, first in zip(map(restored_blocks, markup), firsts):
+            own = found[first : first + len(blocks)]
+            articles.append([(first + number, blocks[number].n_words) for number in _main_numbers(blocks, own)])
+            repeats.append(sum(block.is_repeated for block in own))
+        yield pa.record_batch([ids, urls, streams.texts(articles), repeats], schema=_TEXTS)

@@ -14,8 +14,8 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     """
     keys, sorted_to = symbols.astype(np.int64), 1
     while True:
-        order = np.argsort(keys, kind="stable" if sorted_to >= depth else None)
-        runs = run_offsets(keys[order])
+        order, sorted_keys = _stably_sorted(keys)
+        runs = run_offsets(sorted_keys)
         if sorted_to >= depth:
             return order, runs
         step = min(sorted_to, depth - sorted_to)
@@ -43,3 +43,15 @@ def sharing_counts(symbols: np.ndarray, offsets: np.ndarray, length: int, known:
     for step in range(1, length):
         np.maximum(covering[step:], from_here[:-step], out=covering[step:])
     return covering[joined >= 0]
+
+
+def _stably_sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of `keys` and the keys in it. Where a key and its position fit one number, a plain sort is faster."""
+    bits = len(keys).bit_length()
+    packed = keys << bits
+    if np.array_equal(packed >> bits, keys):
+        packed |= np.arange(len(keys))
+        packed.sort()
+        return packed & ((1 << bits) - 1), packed >> bits
+    order = np.argsort(keys, kind="stable")
+    return order, keys[order]

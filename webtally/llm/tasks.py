@@ -16,7 +16,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from webtally.llm.arrays import offsets_of, run_offsets
-from webtally.session import default_settings, materialize, scratch_folder
+from webtally.session import default_settings, materialize, scratch_folder, shuffle_partitions
 from webtally.sinks.folder import Folder
 
 # The arrays derived from a batch take some 30 times the size of its text.
@@ -36,6 +36,21 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def stored_by(rows: DataFrame, key: str, purpose: str) -> DataFrame:
+    """Like `stored`, with a bucket for each shuffle partition. A join on `key` then shuffles only its other side.
+
+    Spark keeps buckets for tables alone, so an external one is registered until it has been opened. Its files stay.
+    """
+    spark, table = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(shuffle_partitions(spark), key)
+    try:
+        with default_settings(spark, STEP_DEFAULTS):
+            writer.saveAsTable(table, "parquet", path=scratch_folder(spark, purpose))
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Makes this library importable on the executors, where it need not be installed."""
     if spark.sparkContext in _SUPPLIED:
