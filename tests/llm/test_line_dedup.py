@@ -3,9 +3,13 @@ import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, edited, in_order, random_words, with_columns
+from webtally.llm import line_sets
 from webtally.llm.line_dedup import drop_repeated_lines
+from webtally.llm.set_filters import JaccardFilters
+from webtally.session import local_rows
 
 
 def by_all_pairs(texts, similarity):
@@ -60,3 +64,25 @@ def test_odd_rows(spark, no_python_on_executors):
 
 def test_no_documents(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_words_are_split_without_a_pattern_and_sliced_in_generated_code(spark):
+    texts = local_rows(spark, [(0, 0, "a b, c")], "doc_id bigint, version int, text string")
+    plan = line_sets.outlines(texts, JaccardFilters(0.8))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"transform\(split\(.*,  , -1\)", plan)
+    slicing = [step for step in plan.splitlines() if "slice(" in step]
+    assert slicing and all(re.match(r"[ +-]*\*\(\d+\)", step) for step in slicing)
+
+
+def test_all_ascii_but_letters_and_digits_separates_words_and_nothing_else_does(spark):
+    characters = [*map(chr, range(128)), "\x85", "\xa0", "ß", "\u2028", "語", "😀"]
+    rows = local_rows(spark, [(f"{mark}a{mark}b{mark}{mark}c{mark}A",) for mark in characters], "line string")
+    sizes = [size for (size,) in rows.select(line_sets.size(line_sets.tokens())).collect()]
+    assert sizes == [3 if mark.isascii() and not mark.isalnum() else 1 for mark in characters]
+
+
+def test_the_threshold_is_exact_for_the_largest_sets(spark):
+    rows = [(1_600_000_000 - lacking, 1_800_000_000, 1_800_000_000 + more) for lacking in (0, 1) for more in (0, 1)]
+    sets = local_rows(spark, rows, "overlap int, size int, other_size int")
+    verdicts = sets.select(JaccardFilters(0.8).suffices(*map(F.col, sets.columns))).collect()
+    assert [matches for (matches,) in verdicts] == [True, False, False, False]

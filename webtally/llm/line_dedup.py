@@ -20,7 +20,7 @@ from webtally.llm import line_sets
 from webtally.llm.columns import ids_and_texts
 from webtally.llm.line_sets import DIGEST, PLACE
 from webtally.llm.set_filters import PARITIES, JaccardFilters
-from webtally.llm.tasks import stored
+from webtally.llm.tasks import stored, stored_hashes
 from webtally.operators.bloom import might_occur_in
 from webtally.operators.joins import lookup, prefilter, sparse_lookup
 from webtally.session import spread
@@ -50,9 +50,9 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, waves:
     # The `version` tells apart different texts under one id.
     texts = ids_and_texts(docs).withColumn("version", F.hash("text"))
     ordered = texts.where(F.col("doc_id").isNotNull())
-    outlines = stored(line_sets.outlines(spread(ordered), filters), "outlines")
+    outlines = stored_hashes(line_sets.outlines(spread(ordered), filters), "outlines")
     repeats = stored(line_sets.repeats(outlines), "repeats")
-    sets = stored(line_sets.distinct_sets(outlines, repeats, filters), "sets")
+    sets = stored_hashes(line_sets.distinct_sets(outlines, repeats, filters), "sets")
 
     crowded = _crowded_keys(sets, filters)
     settled = _verified(_pairs_with_first(sets, crowded, filters), ordered, filters)
@@ -94,7 +94,8 @@ def _pairs_with_first(sets: DataFrame, crowded: Column, filters: JaccardFilters)
     probes = stored(entries, "crowded-lines")
     firsts = probes.groupBy("key").agg(F.min("probe").alias("posting"))
     met = lookup(probes, firsts, ["key"], spread_by="digest", how="inner")
-    return _ordered_pairs(met.where(filters.might_match("probe", "posting")))
+    is_other_line = _follows("probe", "posting") | _follows("posting", "probe")
+    return _ordered_pairs(met.where(filters.might_match("probe", "posting") & is_other_line))
 
 
 def _open_pairs(sets: DataFrame, crowded: Column, filters: JaccardFilters, wave: int, waves: int) -> DataFrame:
@@ -110,8 +111,8 @@ def _open_pairs(sets: DataFrame, crowded: Column, filters: JaccardFilters, wave:
     probes = _probes(sets, filters).where(in_wave).select(probe_lane, settled, *_ENTRY)
     postings = _postings(sets, filters).where(in_wave).select(posting_lane, settled, *_ENTRY)
     met = probes.alias("probe").join(postings.alias("posting").hint("merge"), "lane")
-    later_is_settled = F.when(_place("probe") > _place("posting"), F.col("probe.settled"))
-    is_open = ~later_is_settled.otherwise(F.col("posting.settled"))
+    is_open = _follows("probe", "posting") & ~F.col("probe.settled")
+    is_open |= _follows("posting", "probe") & ~F.col("posting.settled")
     is_longer = F.col("probe.size") >= F.col("posting.size")
     return _ordered_pairs(met.where(is_longer & filters.might_match("probe", "posting") & is_open))
 
@@ -120,10 +121,15 @@ def _place(side: str) -> Column:
     return F.struct(*(F.col(f"{side}.{name}") for name in PLACE))
 
 
+def _follows(one: str, other: str) -> Column:
+    """Whether `one` is the later line. Comparing their places as structs would build two objects for every pair."""
+    (doc, line), (other_doc, other_line) = ([F.col(f"{side}.{name}") for name in PLACE] for side in (one, other))
+    return (doc > other_doc) | ((doc == other_doc) & (line > other_line))
+
+
 def _ordered_pairs(met: DataFrame) -> DataFrame:
     places = _place("probe"), _place("posting")
-    pairs = met.where(places[0] != places[1])
-    return pairs.select(F.greatest(*places).alias("later"), F.least(*places).alias("earlier")).distinct()
+    return met.select(F.greatest(*places).alias("later"), F.least(*places).alias("earlier")).distinct()
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, filters: JaccardFilters) -> DataFrame:

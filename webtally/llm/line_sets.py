@@ -16,8 +16,9 @@ from webtally.llm.tasks import stored
 from webtally.operators.joins import lookup, prefilter, sparse_lookup
 from webtally.session import constant_array
 
-# Words are separated by ASCII white space, punctuation and control characters.
-WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are separated by spaces and by these: the other ASCII white space, punctuation and control characters. Listed
+# one by one, they cost a regular expression one lookup, where ranges would be tried in turn.
+GAP_MARKS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum() and chr(code) != " ")
 LONG_WORD_BYTES = 8
 # Words are counted in 2 ** CELL_BITS cells, whatever the size of the corpus. Words that share a cell seem more
 # frequent than they are.
@@ -38,8 +39,9 @@ def lines(texts: DataFrame) -> DataFrame:
 
 def tokens() -> Column:
     """The sorted tokens of `line`. They always include the empty word, which stands between long and short ones."""
-    words = F.split(F.concat(F.lower("line"), F.lit(" ")), WORD_GAP)
-    return F.sort_array(F.array_distinct(F.transform(words, _token)))
+    # Splitting at a plain space needs no regular expression, so only the marks pay for a match.
+    spaced = F.regexp_replace(F.concat(F.lower("line"), F.lit(" ")), f"[{GAP_MARKS}][ {GAP_MARKS}]*", " ")
+    return F.sort_array(F.array_distinct(F.transform(F.split(spaced, " "), _token)))
 
 
 def size(line_tokens: Column | str) -> Column:
@@ -58,14 +60,15 @@ def outlines(texts: DataFrame, filters: JaccardFilters) -> DataFrame:
     long_words = F.array_position("tokens", _token(F.lit(""))).cast("int") - 1
     missing = F.greatest(filters.probe_prefix(words) - long_words, F.lit(0))
     rare = F.concat(F.slice("tokens", 1, long_words), F.slice("tokens", long_words + 2, missing))
-    tokenized = lines(texts).withColumn("tokens", tokens())
+    # Exploding a single element keeps the slicing in generated code. As the argument of `transform` it is interpreted.
+    tokenized = lines(texts).withColumn("tokens", tokens()).withColumn("rare", F.explode_outer(F.array(rare)))
     return tokenized.select(
         *PLACE,
         "version",
         *digest("tokens"),
         words.alias("size"),
         *filters.parities(F.col("tokens")),
-        F.transform(rare, lambda token: F.shiftright(token, 32).cast("int")).alias("rare"),
+        F.transform("rare", lambda token: F.shiftright(token, 32).cast("int")).alias("rare"),
     )
 
 
@@ -82,18 +85,18 @@ def distinct_sets(line_outlines: DataFrame, repeated: DataFrame, filters: Jaccar
     """The outlines of the lines that have words and are not `repeated`, with the `prefix` of their rarest words."""
 
     def cell(short_token: Column) -> Column:
-        """All short words share the last cell."""
-        return F.least(F.shiftright(short_token, _SHORT_HASH_BITS - CELL_BITS), F.lit(1 << CELL_BITS))
+        """The short words lie beyond the last cell."""
+        return F.shiftright(short_token, _SHORT_HASH_BITS - CELL_BITS)
 
     def by_frequency(short_token: Column) -> Column:
-        frequency = F.coalesce(F.get("frequencies", cell(short_token)).cast("bigint"), F.lit(0))
-        return F.shiftleft(frequency, 32) + short_token
+        """Never null, which lets Spark sort these as plain numbers."""
+        frequency = F.coalesce(F.get("frequencies", cell(short_token)).cast("bigint"), F.lit(np.iinfo(np.int8).max))
+        return F.coalesce(F.shiftleft(frequency, 32).bitwiseOR(short_token), F.lit(0))
 
-    counted = line_outlines.select(F.explode("rare").alias("word")).groupBy(cell(F.col("word")).alias("cell"))
-    counts = counted.count().toArrow()
-    frequencies = np.zeros((1 << CELL_BITS) + 1, np.int8)
+    cells = line_outlines.select(F.explode("rare").alias("word")).select(cell(F.col("word")).alias("cell"))
+    counts = cells.where(F.col("cell") < 1 << CELL_BITS).groupBy("cell").count().toArrow()
+    frequencies = np.zeros(1 << CELL_BITS, np.int8)
     frequencies[counts["cell"].to_numpy()] = 2 * np.log2(counts["count"].to_numpy())
-    frequencies[-1] = np.iinfo(np.int8).max
 
     marks = repeated.withColumn("is_repeat", F.lit(True))
     first = sparse_lookup(line_outlines.where("size > 0"), marks, [*PLACE, "version"]).where("is_repeat IS NULL")

@@ -29,7 +29,7 @@ class JaccardFilters:
 
     def suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """The exact test: whether two sets of these sizes match if they share `overlap` elements."""
-        return overlap.cast("bigint") * (self._shared + self._all) >= (size + other_size).cast("bigint") * self._shared
+        return _number(overlap) * (self._shared + self._all) >= (_number(size) + other_size) * self._shared
 
     def band(self, size: Column) -> Column:
         """Bands of sizes are so wide that matching sets lie in one band or in two adjacent ones."""
@@ -69,9 +69,10 @@ class JaccardFilters:
         """For two sets with `size`, PARITIES and the `position`, from 0, of an element that they share.
 
         It holds at the first element that two matching sets share. Each element that only one of them has can make
-        one parity bit differ.
+        one parity bit differ. The parity of all elements is asked first, as it rejects most pairs at the least cost.
         """
-        sizes = F.col(f"{one}.size"), F.col(f"{other}.size")
+        sizes = _number(F.col(f"{one}.size")), _number(F.col(f"{other}.size"))
+        total = sizes[0] + sizes[1]
         left = F.least(sizes[0] - F.col(f"{one}.position"), sizes[1] - F.col(f"{other}.position"))
         every, low, high, both = (F.col(f"{one}.{name}").bitwiseXOR(F.col(f"{other}.{name}")) for name in PARITIES)
         not_low, only_high = every.bitwiseXOR(low), high.bitwiseXOR(both)
@@ -81,5 +82,11 @@ class JaccardFilters:
             .when(F.least(*sizes) < PARITIES["parity_3"][1], F.bit_count(low) + F.bit_count(not_low))
             .otherwise(sum(map(F.bit_count, quarters)))
         )
+        at_a_glance = _number(F.bit_count(every)) * (self._all + self._shared) <= total * (self._all - self._shared)
         by_length, by_position = self.suffices(F.least(*sizes), *sizes), self.suffices(left, *sizes)
-        return by_length & by_position & self.suffices(F.shiftright(sizes[0] + sizes[1] - unshared, 1), *sizes)
+        return at_a_glance & by_length & by_position & self.suffices(F.floor((total - unshared) * 0.5), *sizes)
+
+
+def _number(count: Column) -> Column:
+    """Doubles hold these products, all below 2 ** 53, exactly, and Spark spends no overflow checks on them."""
+    return count.cast("double")

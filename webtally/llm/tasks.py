@@ -36,6 +36,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def stored_hashes(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `stored`, for rows that are mostly hashes. No dictionary or codec shrinks those, so plain ORC is cheaper."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, purpose)
+    with default_settings(spark, STEP_DEFAULTS):
+        rows.write.orc(path, compression="none")
+    return spark.read.schema(rows.schema).orc(path)
+
+
 def stored_by(rows: DataFrame, key: str, purpose: str) -> DataFrame:
     """Like `stored`, with a bucket for each shuffle partition. A join on `key` then shuffles only its other side.
 
